@@ -22,3 +22,12 @@ def first_label(cases: Iterable[tuple[str, str]]) -> str:
 def any_of(conditions: Iterable[str]) -> str:
     """True if some condition is true, otherwise false; never null."""
     return f"(({' OR '.join(f'({condition})' for condition in conditions) or 'false'}) IS TRUE)"
+
+
+def none_of(conditions: Iterable[str]) -> str:
+    """The opposite of ``any_of``, for filters.
+
+    It is a conjunction because the optimizer tracks each conjunct of a filter through later renames,
+    at a cost that doubles with every column that a single conjunct mentions.
+    """
+    return " AND ".join(f"({condition}) IS NOT TRUE" for condition in conditions) or "true"

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from starloom.functions.casts import TEXT_PARSERS, CellRule
-from starloom.functions.syntax import any_of, first_label, literal, quoted
+from starloom.functions.syntax import any_of, first_label, literal, none_of, quoted
 from starloom.functions.text import unless_missing
 from starloom.model import Field, Table
 from starloom.operators.columns import computed_once
@@ -34,11 +34,11 @@ class StagingRules:
     def accepted(self, raw: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
         """The typed sound rows, after the unchanged ``origin`` columns."""
         cells = self._cells(raw)
-        fitting = raw.where(f"NOT {any_of(self._raw_faults(raw, cells))}")
+        fitting = raw.where(none_of(self._raw_faults(raw, cells)))
         parsed = [cell for cell in cells if cell.parser]
         if parsed:
             values = {cell.checked: cell.parsed for cell in parsed}
-            readable = f"NOT {any_of(cell.unreadable for cell in parsed)}"
+            readable = none_of(cell.unreadable for cell in parsed)
             fitting = computed_once(_parse(fitting, parsed), values, where=readable)
         return fitting.selectExpr(*map(quoted, origin), *(f"{cell.staged} AS {cell.name}" for cell in cells))
 

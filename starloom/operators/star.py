@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.syntax import any_of, first_label, quoted
+from starloom.functions.syntax import first_label, none_of, quoted
 from starloom.model import ID, Calendar, Field, Lookup, Star, Table
 from starloom.operators.calendars import DAY_OF_MEMBER, calendar_days, with_day_key
 from starloom.operators.checkpoints import Measured, checkpoint, measure_stored
@@ -22,7 +22,7 @@ def star_join(staged: DataFrame, star: Star, members: Mapping[Lookup, Measured])
     Small dimensions go first, so only their keys, not their text, travel through the shuffle that a
     large one may need. The result has no ``id`` yet.
     """
-    rows = staged.where(f"NOT {any_of(condition for _, condition in star.exclusions)}")
+    rows = staged.where(none_of(condition for _, condition in star.exclusions))
     for calendar in star.calendars:
         rows = with_day_key(rows, calendar)
     for dimension in sorted(star.lookups, key=lambda dimension: members[dimension].bytes):

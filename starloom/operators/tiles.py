@@ -68,16 +68,14 @@ class TileSearch:
         self._summary = summary
         self._combined = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in summary.items()]
         self.points = self._along_curve(points)
-        levels = self._levels(tile_points)
-        pairs = self._top_pairs(levels.pop())
+        self._top_down = self._levels(tile_points)[::-1]
         self.settled: list[DataFrame] = []
         wholly_near = f"a.node <> b.node AND {_SPAN} <= pow({self._reach}, 2)"
-        self._upper_levels = []
-        while levels:
+        pairs = self._top_pairs(self._top_down[0])
+        for children in self._top_down[1:]:
             pairs = checkpoint(pairs)
             self.settled.append(pairs.where(wholly_near))
-            self._upper_levels.append(pairs.where("a.node = b.node").select("a.node", "a.children"))
-            pairs = self._child_pairs(pairs.where(f"NOT ({wholly_near})"), levels.pop())
+            pairs = self._child_pairs(pairs.where(f"NOT ({wholly_near})"), children)
         self.open_pairs = pairs.selectExpr("a.points AS a", "b.points AS b")
 
     def settled_summaries(self, side: str) -> list[DataFrame]:
@@ -86,11 +84,16 @@ class TileSearch:
         The list is empty if no cell was crowded enough to settle anything, else it has one frame.
         """
         inherited = []
-        for settled, tiles in zip(self.settled, self._upper_levels, strict=True):
+        *upper, lowest = self._top_down
+        for settled, tiles in zip(self.settled, upper, strict=True):
             own = settled.select("a.node", *(f"{side}.{name}" for name in self._summary))
             totals = union_by_name([own, *inherited]).groupBy("node").agg(*self._combined)
-            inherited = [totals.join(tiles, "node").selectExpr("explode(children) AS node", *self._summary)]
-        return inherited
+            inherited = [self._hand_down(totals, tiles, "children")]
+        return [self._hand_down(totals, lowest, "points.node") for totals in inherited]
+
+    def _hand_down(self, totals: DataFrame, tiles: DataFrame, heirs: str) -> DataFrame:
+        inheritance = totals.join(tiles.selectExpr("node", f"{heirs} AS heirs").hint("merge"), "node")
+        return inheritance.selectExpr("explode(heirs) AS node", *self._summary)
 
     def _cell(self, within: Sequence[str], indexes: Sequence[str]) -> str:
         members = [*within, *(f"{index} AS {v}" for v, index in zip(AXES, indexes, strict=True))]

@@ -10,7 +10,7 @@ from starloom.operators.checkpoints import checkpoint
 from starloom.operators.joins import rows_not_in
 from starloom.operators.staging import MALFORMED
 from starloom.plans.registry.model import COLUMNS, CSV, RECORD, RECORD_FIELDS, RULES, STAGE
-from starloom.plans.registry.staging import stage_registrations
+from starloom.plans.registry.staging import stage_registrations, trial_rows
 from starloom.session import concurrently
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.archives import OK, archive_blocks
@@ -34,12 +34,17 @@ def _unusable(scan: CsvScan) -> DataFrame:
     return scan.files.where(F.col("status") != OK)
 
 
-def delivery_tables(archives: DataFrame) -> dict[Table, DataFrame]:
-    """Archives divided into staged records, rejected records and archives that cannot be used."""
+def delivery_tables(archives: DataFrame, row_limit: int | None = None) -> dict[Table, DataFrame]:
+    """Archives divided into staged records, rejected records and archives that cannot be used.
+
+    A ``row_limit`` makes it a trial of only the first records of each archive.
+    """
+    taken = "true" if row_limit is None else f"record_no <= {trial_rows(row_limit)}"
     scan = scan_archives(archives)
+    records = scan.records.where(taken)
     return {
-        DELIVERED: RULES.accepted(scan.records, RECORD),
-        REJECTED_RECORDS: RULES.rejected(scan.records, RECORD),
+        DELIVERED: RULES.accepted(records, RECORD),
+        REJECTED_RECORDS: RULES.rejected(records, RECORD),
         UNUSABLE_ARCHIVES: _unusable(scan),
     }
 

@@ -79,19 +79,24 @@ def registry_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str |
     return Warehouse(spark, output_dir).store(REJECTED_CELLS, rejected.selectExpr(*LINE, "inline(faults)"))
 
 
+def trial_rows(row_limit: int) -> int:
+    """How many rows a trial load takes from each file: the limit in whole tens."""
+    if row_limit < _TRIAL_STEP:
+        raise ValueError(f"A row limit must be at least {_TRIAL_STEP}")
+    return row_limit // _TRIAL_STEP * _TRIAL_STEP
+
+
 def head_per_file(spark: SparkSession, data_dir: str, row_limits: Sequence[int] = (4755, 2_000_000)) -> DataFrame:
     """Make trial loads that stage only the first rows of each yearly file, one load per ``row_limit``.
 
     A limit counts in whole tens and applies before cleaning, so rejected rows use up places.
     """
-    if min(row_limits) < _TRIAL_STEP:
-        raise ValueError(f"A row limit must be at least {_TRIAL_STEP}")
+    counts = [trial_rows(limit) for limit in row_limits]
     files = yearly_files(spark, data_dir)
 
-    def heads(limit: int) -> DataFrame:
-        count = limit // _TRIAL_STEP * _TRIAL_STEP
+    def heads(count: int) -> DataFrame:
         taken = concurrently(spark, (partial(first_rows, rows, "line_no", count) for rows in files.values()))
         return combine_files(dict(zip(files, taken, strict=True)), data_dir)
 
-    trials = concurrently(spark, (partial(heads, limit) for limit in row_limits))
+    trials = concurrently(spark, (partial(heads, count) for count in counts))
     return RULES.accepted(union_labelled(dict(zip(row_limits, trials, strict=True)), "row_limit"), ["row_limit", *LINE])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.casts import CellRule
 from starloom.functions.dates import date_key, date_parts
-from starloom.functions.numbers import parse_money, parse_percent
+from starloom.functions.numbers import parse_integer, parse_money, parse_percent
 from starloom.functions.text import flag_to_int
 from starloom.model import ID, Calendar, Field
 from starloom.operators.calendars import calendar_days
@@ -106,7 +106,7 @@ def hosts_as_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Export the raw hosts as CSV and return what the files hold."""
     path = Warehouse(spark, output_dir).path("hosts.csv")
     write_csv(read_table(spark, data_dir, model.RAW_HOSTS), path, inputs=[table_path(data_dir, model.RAW_HOSTS)])
-    return read_csv(spark, path, model.CSV, multiline=True, line_end=LINE_END)
+    return map_cells(read_csv(spark, path, model.CSV, multiline=True, line_end=LINE_END), parse_integer, ["host_id"])
 
 
 def staged_nights_by_sql(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -17,9 +17,9 @@ from starloom.operators.star import build_star, star_join
 from starloom.sinks.warehouse import Warehouse
 
 LOADED = "loaded"
+FULL_LOAD = "full"
 
 _STALE, _STARTED = "stale", "started"
-_FULL_LOAD = "full"
 
 
 class UnfinishedLoad(RuntimeError):
@@ -36,12 +36,12 @@ def publish(
     """
     enforce_constraints(tables)
     children = {table: rows for table, rows in tables.items() if table.foreign_keys}
-    batch = _FULL_LOAD if extensible else None
+    batch = FULL_LOAD if extensible else None
     for child in children:
-        warehouse.mark(child, _STALE, _FULL_LOAD)
+        warehouse.mark(child, _STALE, FULL_LOAD)
     warehouse.replace_all({table: rows for table, rows in tables.items() if table not in children}, batch)
     warehouse.replace_all(children, batch)
-    for name in (*deliveries, _FULL_LOAD):
+    for name in (*deliveries, FULL_LOAD):
         for child in children:
             warehouse.mark(child, LOADED, name)
 
@@ -55,7 +55,7 @@ def loaded_deliveries(warehouse: Warehouse, star: Star) -> set[str] | None:
     """The names of the deliveries that a complete star holds, or ``None`` if it is not complete."""
     loaded = warehouse.marks(star.table, LOADED)
     unfinished = warehouse.marks(star.table, _STALE) or warehouse.marks(star.table, _STARTED) - loaded
-    return loaded - {_FULL_LOAD} if _FULL_LOAD in loaded and not unfinished else None
+    return loaded - {FULL_LOAD} if FULL_LOAD in loaded and not unfinished else None
 
 
 def read_star(warehouse: Warehouse, star: Star) -> dict[Table, DataFrame]:
@@ -72,10 +72,10 @@ def extend_star(warehouse: Warehouse, star: Star, staged: DataFrame, delivery: s
     starts one. A delivery that was stopped halfway must be offered again before any other, since the
     ids it handed out are not final.
     """
-    if star.keyed or delivery == _FULL_LOAD:
-        raise ValueError(f"Only a fact can be extended, by a delivery not named {_FULL_LOAD!r}")
+    if star.keyed or delivery == FULL_LOAD:
+        raise ValueError(f"Only a fact can be extended, by a delivery not named {FULL_LOAD!r}")
     loaded, started = warehouse.marks(star.table, LOADED), warehouse.marks(star.table, _STARTED)
-    if warehouse.marks(star.table, _STALE) or (warehouse.exists(star.table) and not started and _FULL_LOAD not in loaded):
+    if warehouse.marks(star.table, _STALE) or (warehouse.exists(star.table) and not started and FULL_LOAD not in loaded):
         raise UnfinishedLoad(f"Finish the full load of {star.name} first")
     if unfinished := started - loaded - {delivery}:
         raise UnfinishedLoad(f"Offer {sorted(unfinished)} to {star.name} again first")
@@ -83,7 +83,7 @@ def extend_star(warehouse: Warehouse, star: Star, staged: DataFrame, delivery: s
         return False
 
     warehouse.mark(star.table, _STARTED, delivery)
-    if _FULL_LOAD in loaded:
+    if FULL_LOAD in loaded:
         tables = warehouse.read_all((dimension.table for dimension in star.lookups), without_batch=delivery)
         stored = {dimension: tables[dimension.table] for dimension in star.lookups}
     else:
@@ -92,6 +92,6 @@ def extend_star(warehouse: Warehouse, star: Star, staged: DataFrame, delivery: s
     members = build_lookups(staged, star.lookups, stored)
     warehouse.write_batches({dimension.table: found.new_rows for dimension, found in members.items()}, delivery)
     warehouse.write_batch(star.table, star_join(staged, star, members), delivery)
-    for name in (_FULL_LOAD, delivery):
+    for name in (FULL_LOAD, delivery):
         warehouse.mark(star.table, LOADED, name)
     return True

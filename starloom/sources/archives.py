@@ -12,6 +12,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -82,8 +83,9 @@ def _unpack_all(
             except _DAMAGE:
                 yield origin | {"status": DAMAGED}
             else:
-                blocks = _cut(_pieces(archive, member.as_py(), piece_characters), header_pattern, block_pattern)
-                for block_no, (header, block) in enumerate(blocks):
+                header, body = _behead(_pieces(archive, member.as_py(), piece_characters), header_pattern)
+                blocks = _blocks(body, block_pattern)
+                for block_no, block in enumerate(chain([next(blocks, None)], blocks)):
                     yield origin | {"header": header, "block_no": block_no, "block": block}
 
 
@@ -93,22 +95,27 @@ def _pieces(archive: zipfile.ZipFile, member: str, characters: int) -> Iterator[
             yield piece
 
 
-def _cut(pieces: Iterator[str], header_pattern: str, block_pattern: str) -> Iterator[tuple[str, str | None]]:
-    """The header with each block. A piece may end in mid-record, so its last block waits for the next."""
+def _behead(pieces: Iterator[str], header_pattern: str) -> tuple[str, Iterator[str]]:
+    """The header, and the pieces of what follows it."""
     text = ""
     for piece in pieces:
         text += piece
         if re.match(header_pattern, text).end() < len(text):
             break
     start = re.match(header_pattern, text)
-    header, text = start.group(1) or "", text[start.end() :]
+    return start.group(1) or "", chain([text[start.end() :]], pieces)
+
+
+def _blocks(pieces: Iterator[str], block_pattern: str) -> Iterator[str]:
+    """A piece may end in mid-record, so its last block waits for the next piece."""
+    text = next(pieces)
     for piece in pieces:
         text += piece
         blocks = list(re.finditer(block_pattern, text))
         if blocks:
-            yield from ((header, block.group()) for block in blocks[:-1])
+            yield from (block.group() for block in blocks[:-1])
             text = text[blocks[-1].start() :]
-    yield from ((header, block) for block in re.findall(block_pattern, text) or [None])
+    yield from re.findall(block_pattern, text)
 
 
 def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:

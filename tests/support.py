@@ -1,20 +1,29 @@
-"""Comparing results, and building small raw tables."""
+"""Building small inputs, comparing results, and plain-Python versions of what Spark computes."""
 
+import csv
 import io
 import math
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from starloom.functions.text import MISSING_MARKERS
+from starloom.model import Table
 from starloom.plans.registry.model import COLUMNS, YEARS
 from starloom.plans.rentals.model import HOST_COLUMNS, IDENTIFIERS, LISTING_COLUMNS
 from starloom.plans.statements import load_statements
+from starloom.sinks.warehouse import Warehouse
 
 _AFTER_HOST_ID = LISTING_COLUMNS.index("host_id") + 1
 RAW_COLUMNS = {
@@ -44,6 +53,15 @@ def write_raw_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def csv_text(rows: Sequence[Mapping], separator: str = ",") -> str:
+    """Rows as a CSV file, with the first row's keys as its header."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, list(rows[0]), delimiter=separator, lineterminator="\n")
+    writer.writeheader()
+    writer.writerows(rows)
+    return text.getvalue()
+
+
 def zipped(members: Mapping[str, str | bytes]) -> bytes:
     """A ZIP file with the given members."""
     buffer = io.BytesIO()
@@ -97,4 +115,96 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert sorted(got.column_names) == sorted(expected.column_names)
     expected = expected.select(got.column_names)
     assert got.schema.types == expected.schema.types, f"{got.schema} instead of {expected.schema}"
-    assert_rows(*(zip(*(column.to_pylist() for column in table.columns), strict=True) for table in (got, expected)))
+    assert_rows(tuples(got), tuples(expected))
+
+
+def jobs(*names: str) -> pytest.MarkDecorator:
+    """Run a test once per named job; the ``result`` fixture then holds that job's rows."""
+    return pytest.mark.parametrize("job", names)
+
+
+def tuples(table: pa.Table) -> list[tuple]:
+    """The rows of an Arrow table."""
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+
+
+def raw_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of a raw table."""
+    return pq.read_table(f"{data_dir}/{table}.parquet", columns=RAW_COLUMNS[table]).to_pylist()
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+    """Rows as a DataFrame. Going through Arrow spares each action the start of Python workers."""
+    struct = StructType.fromDDL(schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def linked_groups(nodes: Iterable, edges: Iterable[tuple]) -> list[set]:
+    """The connected components of a small graph, by merging sets."""
+    groups = {node: {node} for node in nodes}
+    for one, other in edges:
+        smaller, larger = sorted((groups[one], groups[other]), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return list({id(group): group for group in groups.values()}.values())
+
+
+def metres_between(latitudes: Sequence[float], longitudes: Sequence[float]) -> np.ndarray:
+    """The great-circle distance of every pair of positions, by the haversine formula."""
+    lat, lon = np.radians(latitudes), np.radians(longitudes)
+    across = np.sin(np.subtract.outer(lat, lat) / 2) ** 2
+    along = np.outer(np.cos(lat), np.cos(lat)) * np.sin(np.subtract.outer(lon, lon) / 2) ** 2
+    return 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(across + along, 1)))
+
+
+def parse_csv(text: str, separator: str = ",") -> tuple[list[str], list[list[str]]]:
+    """The header and records of a CSV text, by the standard library."""
+    lines = io.StringIO(text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"), newline="")
+    header, *records = [record for record in csv.reader(lines, delimiter=separator) if record] or [[]]
+    return header, records
+
+
+def bound(header: Sequence[str], record: Sequence[str], columns: Iterable[str]) -> list[str | None]:
+    """A record's cells for the named columns, with absent and missing ones as ``None``."""
+    cells = {name: cell for name, cell in zip(header, record, strict=False) if cell not in ("", *MISSING_MARKERS)}
+    return [cells.get(name) for name in columns]
+
+
+def unzip(content: bytes, member: str) -> tuple[str, str]:
+    """An archive's status and the text of its member, by the standard library."""
+    try:
+        return "ok", zipfile.ZipFile(io.BytesIO(content)).read(member).decode()
+    except KeyError:
+        return "no_member", ""
+    except Exception:
+        return "damaged", ""
+
+
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+def stopping_at(warehouse: Warehouse, fatal_table: Table, fatal_batch: str | None = None) -> Warehouse:
+    """The same warehouse, as seen by a process that dies instead of writing one table or batch."""
+
+    class Dying(Warehouse):
+        def replace(self, table, rows, batch=None):
+            if table == fatal_table and fatal_batch is None:
+                raise Stopped
+            super().replace(table, rows, batch)
+
+        def write_batch(self, table, rows, batch):
+            if table == fatal_table and fatal_batch in (None, batch):
+                raise Stopped
+            super().write_batch(table, rows, batch)
+
+    return Dying(warehouse.spark, warehouse.root)
