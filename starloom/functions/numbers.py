@@ -9,6 +9,12 @@ from starloom.functions.syntax import literal
 _DECIMAL = literal(r"^ *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
 _INTEGER = literal(r"^ *+[+-]?+[0-9]++ *+\z")
 _DIGITS = literal(r"^[0-9]++\z")
+_FEW_DIGITS = literal(r"^[0-9]{1,9}+\z")
+
+
+def _plain_first(cell: str, kind: str, otherwise: str) -> str:
+    """Most cells are a few plain digits, which are read several times faster than a general decimal."""
+    return f"IF({cell} RLIKE {_FEW_DIGITS}, CAST(try_cast({cell} AS int) AS {kind}), {otherwise})"
 
 
 def parse_number(cell: str) -> str:
@@ -17,7 +23,8 @@ def parse_number(cell: str) -> str:
     Adding zero turns ``-0`` into plain zero.
     """
     value = f"try_cast({cell} AS double)"
-    return f"IF({cell} RLIKE {_DECIMAL} AND abs({value}) < double('inf'), {value} + 0D, NULL)"
+    decimal = f"IF({cell} RLIKE {_DECIMAL} AND abs({value}) < double('inf'), {value} + 0D, NULL)"
+    return _plain_first(cell, "double", decimal)
 
 
 def parse_integer(cell: str) -> str:
@@ -36,7 +43,7 @@ def _truncated(cell: str, whole_type: str) -> str:
 
 def parse_int(cell: str) -> str:
     """A decimal cut toward zero, so ``2015.0`` is 2015; null beyond 32 bits."""
-    return _truncated(cell, "int")
+    return _plain_first(cell, "int", _truncated(cell, "int"))
 
 
 def parse_bigint(cell: str) -> str:

@@ -30,9 +30,10 @@ _WHOLE_WITH_ZERO_SUFFIX = r"^(-?[0-9]+)[.]0\z"
 
 
 def _is_marker(cell: str, markers: Sequence[str]) -> str:
-    if any("," in marker for marker in markers):
-        raise ValueError("A missing marker cannot hold a comma")
-    return f"find_in_set({cell}, {literal(','.join(['', *markers]))}) > 0"
+    """Testing the length first spares most cells, and all prose, from being hashed."""
+    texts = ["", *markers]
+    longest = max(len(text.encode()) for text in texts)
+    return f"octet_length({cell}) <= {longest} AND {cell} IN ({', '.join(map(literal, texts))})"
 
 
 def unless_missing(cell: str, value: str, markers: Sequence[str] = MISSING_MARKERS) -> str:

@@ -1,6 +1,7 @@
 """Constraint checks as queries, since Parquet tables enforce none themselves."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from starloom.functions.syntax import any_of, literal, quoted
 from starloom.functions.text import longer_than
 from starloom.model import ID, Field, Table
 from starloom.operators.columns import union_by_name
+from starloom.session import concurrently
 
 VIOLATIONS = ("bad_keys", "orphan_keys", "overlong_rows", "incomplete_rows")
 
@@ -79,11 +81,11 @@ def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     counters = ["held", "used", "overlong", "incomplete"]
     every_table = spark.range(len(tables), numPartitions=1).selectExpr(
-        "CAST(id AS int)", "CAST(NULL AS bigint)", *("0" for _ in counters)
+        "int(id) AS table_no", f"bigint(NULL) AS {ID}", *(f"0 AS {counter}" for counter in counters)
     )
-    entries = [every_table, *(_key_entries(table, rows, numbers) for table, rows in tables.items())]
+    entries = concurrently(spark, (partial(_key_entries, table, rows, numbers) for table, rows in tables.items()))
     per_key = (
-        union_by_name(part.toDF("table_no", ID, *counters) for part in entries)
+        union_by_name([every_table, *entries])
         .groupBy("table_no", ID)
         .agg(*(F.expr(f"sum({counter}) AS {counter}") for counter in counters))
     )
@@ -104,13 +106,21 @@ def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def _key_entries(table: Table, rows: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
+    """Each row's own id, at place 0, and then its foreign keys."""
+    keys = [ID if table.keyed else "bigint(NULL)", *(quoted(field.name) for field in table.foreign_keys)]
+    owners = [numbers[table.name], *(numbers[field.parent] for field in table.foreign_keys)]
     incomplete = any_of(f"{quoted(field.name)} IS NULL" for field in table.fields if field.required)
-    own_id = ID if table.keyed else "CAST(NULL AS bigint)"
-    entries = [f"{numbers[table.name]}, {own_id}, 1, 0, int({exceeds_width(table.fields)}), int({incomplete})"]
-    for field in table.foreign_keys:
-        key = quoted(field.name)
-        entries.append(f"{numbers[field.parent]}, {key}, 0, int({key} IS NOT NULL), 0, 0")
-    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)})")
+    checked = rows.selectExpr(
+        f"array({', '.join(keys)}) AS keys", f"{exceeds_width(table.fields)} AS overlong", f"{incomplete} AS incomplete"
+    )
+    return checked.selectExpr("posexplode(keys) AS (place, key)", "overlong", "incomplete").selectExpr(
+        f"array({', '.join(map(str, owners))})[place] AS table_no",
+        f"key AS {ID}",
+        "int(place = 0) AS held",
+        "int(place > 0 AND key IS NOT NULL) AS used",
+        "int(place = 0 AND overlong) AS overlong",
+        "int(place = 0 AND incomplete) AS incomplete",
+    )
 
 
 def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:

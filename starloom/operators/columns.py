@@ -72,7 +72,8 @@ def computed_once(rows: DataFrame, expressions: Mapping[str, str], where: str =
     """Add costly columns, and keep the rows that meet ``where``, evaluating each expression once.
 
     The optimizer pushes a filter below a projection by copying the projected expression into every
-    place that mentions it. It cannot do that to the output of a generator.
+    place that mentions it. It cannot do that to the output of a generator. A generator also starts a
+    new method in the generated code, which keeps methods below the size that the JVM still compiles.
     """
     members = ", ".join(f"{literal(name)}, {expression}" for name, expression in expressions.items())
     return rows.selectExpr("*", f"inline(IF({where}, array(named_struct({members})), NULL))")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.casts import TEXT_PARSERS, CellRule
 from starloom.functions.syntax import any_of, first_label, literal, none_of, quoted
-from starloom.functions.text import unless_missing
+from starloom.functions.text import MISSING_MARKERS, unless_missing
 from starloom.model import Field, Table
 from starloom.operators.columns import computed_once
 
@@ -16,6 +16,8 @@ MALFORMED = "malformed_record"
 
 FAULTS = Field("faults", "array<struct<column_name:string,reason:string,raw_value:string>>")
 
+_LONGEST_MARKER = max(map(len, MISSING_MARKERS))
+
 
 @dataclass(frozen=True)
 class StagingRules:
@@ -85,8 +87,8 @@ class _Cell:
         self.text, self.parsed, self.checked = f"_text_{place}", f"_parsed_{place}", f"_checked_{place}"
         self.raw = self.name if raw_type == "string" else f"CAST({self.name if raw_type else 'NULL'} AS string)"
         already_typed = raw_type == declared.type != "string"
-        repaired = rules.repair(self.raw) if rules.repair else self.raw
-        self.cleaned = self.name if already_typed else unless_missing(self.raw, repaired)
+        self.repaired = rules.repair(self.raw) if rules.repair else self.raw
+        self.cleaned = self.name if already_typed else unless_missing(self.raw, self.repaired)
         needs_parser = declared.type != "string" and not already_typed
         self.parser = (rules.parsers.get(declared.name) or TEXT_PARSERS[declared.type]) if needs_parser else None
 
@@ -105,7 +107,8 @@ class _Cell:
         if self.field.required:
             faults["missing"] = f"{self.cleaned} IS NULL"
         if (width := self.field.width) is not None:
-            faults["too_long"] = f"octet_length({self.raw}) > {width} AND char_length({self.cleaned}) > {width}"
+            text = self.cleaned if width < _LONGEST_MARKER else self.repaired
+            faults["too_long"] = f"octet_length({self.raw}) > {width} AND char_length({text}) > {width}"
         return faults
 
     @property
@@ -118,7 +121,9 @@ class _Cell:
 
 
 def _parse(raw: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
-    cleaned = raw.selectExpr("*", *(f"{cell.cleaned} AS {cell.text}" for cell in cells))
+    if not cells:
+        return raw
+    cleaned = computed_once(raw, {cell.text: cell.cleaned for cell in cells})
     return cleaned.selectExpr("*", *(f"{cell.parser(cell.text)} AS {cell.parsed}" for cell in cells))
 
 
