@@ -1,117 +1,167 @@
-"""Load flat-file exports into a dimensional warehouse, or run one job over raw Parquet tables."""
+"""Load flat-file exports into a dimensional warehouse, verify one, or run a single job over raw tables."""
 
-import argparse
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from starloom import plans
 from starloom.model import Table
-from starloom.operators.checks import audit
-from starloom.plans.registry.loads import load_archives
+from starloom.operators.checks import VIOLATIONS, audit
+from starloom.plans.jobs import find_jobs
+from starloom.plans.registry import model as registry
+from starloom.plans.registry.loads import load_archives, update_star
+from starloom.plans.registry.staging import yearly_csv_files
 from starloom.plans.rentals import model as rentals
 from starloom.plans.rentals.files import stage_files, stage_sound_folders
 from starloom.plans.rentals.loads import load_export, refresh_dimensions
 from starloom.session import build_session
 from starloom.sinks.database import Database
+from starloom.sinks.publishing import UnfinishedLoad, read_star
 from starloom.sinks.warehouse import Warehouse
-from starloom.sources.archives import read_archives
+from starloom.sources.archives import archive_stream, read_archives
 from starloom.sources.csv_files import read_csv, read_texts
 from starloom.storage import overlaps
+from starloom.streaming.registry import stage_archives
+
+# The stars that make up each kind of warehouse.
+MODELS = {"registry": (registry.STAR,), "rentals": rentals.STARS}
+
+_ARGUMENTS = {
+    "archives": "folder of ZIP files that each hold a CSV file of the same name",
+    "years": "folder of semicolon-separated files whose names end in their year",
+    "exports": "folder whose subfolders hold hosts.csv, listings.csv and calendar.csv",
+    "export": "CSV file with the columns of both hosts and listings",
+    "calendar": "CSV file of nights",
+    "warehouse": "folder of the warehouse's tables",
+    "url": "JDBC address of the database",
+    "job": "a name that the 'jobs' command lists",
+    "data_dir": "folder of raw Parquet tables",
+}
+
+
+def _open(root: str, *inputs: str) -> Warehouse:
+    spark = build_session()
+    if any(overlaps(spark, root, path) for path in inputs):
+        raise SystemExit("The warehouse folder must lie apart from the input, because its tables are replaced")
+    return Warehouse(spark, root)
+
+
+def _stored_tables(warehouse: Warehouse, model: str) -> dict[Table, DataFrame]:
+    return {table: rows for star in MODELS[model] for table, rows in read_star(warehouse, star).items()}
+
 
-Tables = dict[Table, DataFrame]
+def _report(tables: Mapping[Table, DataFrame]) -> None:
+    """Print each table's size and violations, and exit with an error if there are any."""
+    sound = True
+    for row in sorted(audit(tables).collect()):
+        violations = [f"{row[rule]} {rule}" for rule in VIOLATIONS if row[rule]]
+        sound &= not violations
+        print(f"{row.table_name}: {row.row_count} rows", *violations, sep=", ")
+    if not sound:
+        raise SystemExit("The stored tables break their constraints")
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``starloom.plans`` that turns a session and a ``data_dir`` into a DataFrame."""
-    jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            required = [key for key, value in signature.parameters.items() if value.default is value.empty]
-            if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame and name[0] != "_":
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
+def _load_archives(options: Namespace) -> None:
+    """Replace the registry star from a folder of ZIP files."""
+    warehouse = _open(options.warehouse, options.archives)
+    _report(load_archives(warehouse, read_archives(warehouse.spark, options.archives), options.row_limit))
 
 
-def _load_registry(warehouse: Warehouse, options: argparse.Namespace) -> Tables:
-    return load_archives(warehouse, read_archives(warehouse.spark, options.inputs[0]), options.row_limit)
+def _load_years(options: Namespace) -> None:
+    """Bring the registry star up to date with a folder of yearly CSV files, resuming after any stop."""
+    warehouse = _open(options.warehouse, options.years)
+    update_star(warehouse, yearly_csv_files(warehouse.spark, options.years))
+    _report(_stored_tables(warehouse, "registry"))
 
 
-def _load_rentals_export(warehouse: Warehouse, options: argparse.Namespace) -> Tables:
-    export_path, calendar_path = options.inputs
-    export = read_csv(warehouse.spark, export_path, rentals.CSV, multiline=True)
-    calendar = read_csv(warehouse.spark, calendar_path, rentals.CSV)
-    return load_export(warehouse, export, calendar, options.inputs)
+def _stream_archives(options: Namespace) -> None:
+    """Stage the ZIP files that have arrived in a folder since the last run."""
+    warehouse = _open(options.warehouse, options.archives)
+    stage_archives(archive_stream(warehouse.spark, options.archives), warehouse, options.every).awaitTermination()
 
 
-def _load_rentals_folders(warehouse: Warehouse, options: argparse.Namespace) -> Tables:
+def _load_folders(options: Namespace) -> None:
+    """Replace the rentals warehouse from folders of hosts, listings and calendar files."""
+    warehouse = _open(options.warehouse, options.exports)
     stage = stage_sound_folders if options.strict else stage_files
-    stage(warehouse, read_texts(warehouse.spark, options.inputs[0]))
-    return refresh_dimensions(warehouse)
+    stage(warehouse, read_texts(warehouse.spark, options.exports))
+    _report(refresh_dimensions(warehouse))
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    if any(overlaps(spark, options.warehouse, path) for path in options.inputs):
-        raise SystemExit("The warehouse folder must lie apart from the input, because its tables are replaced")
-    tables = options.load(Warehouse(spark, options.warehouse), options)
-    if options.jdbc_url:
-        database = Database(spark, options.jdbc_url)
-        for table in sorted(tables, key=lambda table: bool(table.foreign_keys)):
-            database.replace(table, tables[table])
-    audit(tables).select("table_name", "row_count").orderBy("table_name").show(len(tables), truncate=False)
+def _load_export(options: Namespace) -> None:
+    """Split one wide listings export and replace the rentals warehouse from it."""
+    warehouse = _open(options.warehouse, options.export, options.calendar)
+    export = read_csv(warehouse.spark, options.export, rentals.CSV, multiline=True)
+    calendar = read_csv(warehouse.spark, options.calendar, rentals.CSV, flag_malformed=True)
+    _report(load_export(warehouse, export, calendar, [options.export, options.calendar]))
+
+
+def _verify(options: Namespace) -> None:
+    """Check that a warehouse is completely loaded and that its constraints hold."""
+    _report(_stored_tables(_open(options.warehouse), options.model))
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+def _publish(options: Namespace) -> None:
+    """Copy a warehouse to a SQL database, with its primary and foreign keys."""
+    warehouse = _open(options.warehouse)
+    Database(warehouse.spark, options.url, schema=options.schema).publish(_stored_tables(warehouse, options.model))
+
+
+def _run_job(options: Namespace) -> None:
+    """Run one job over raw Parquet tables."""
     job = find_jobs().get(options.job)
     if job is None:
         raise SystemExit(f"There is no job named {options.job}; 'jobs' lists them")
-    if options.warehouse and "output_dir" not in inspect.signature(job).parameters:
+    storage = {"output_dir": options.warehouse} if options.warehouse else {}
+    if storage and "output_dir" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores no tables in a warehouse folder")
-    result = job(spark, options.data_dir, **({"output_dir": options.warehouse} if options.warehouse else {}))
+    result = job(build_session(), options.data_dir, **storage)
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("starloom", description=__doc__)
+def _list_jobs(_: Namespace) -> None:
+    """List the jobs that 'run' accepts."""
+    for name, job in find_jobs().items():
+        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("starloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def load_command(name: str, load: Callable[..., Tables], inputs: Sequence[str], summary: str):
-        command = commands.add_parser(name, help=summary, description=summary)
-        for metavar in inputs:
-            command.add_argument("inputs", metavar=metavar, action="append")
-        command.add_argument("warehouse", help="folder whose tables are replaced")
-        command.add_argument("--jdbc-url", help="also publish the tables to this database")
-        command.set_defaults(run=_load, load=load)
-        return command
-
-    registry = load_command("registry", _load_registry, ["archives"], "load a folder of ZIP files into the star")
-    registry.add_argument("--row-limit", type=int, help="take only the first rows of each archive, in whole tens")
-    load_command("rentals-export", _load_rentals_export, ["export", "calendar"], "split and load a wide listings CSV")
-    folders = load_command("rentals", _load_rentals_folders, ["exports"], "load hosts, listings and calendar CSVs")
+    def command(name: str, run: Callable[[Namespace], None], *arguments: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for argument in arguments:
+            added.add_argument(argument, help=_ARGUMENTS.get(argument), choices=MODELS if argument == "model" else None)
+        return added
+
+    archives = command("registry", _load_archives, "archives", "warehouse")
+    archives.add_argument("--row-limit", type=int, help="take only the first rows of each archive, in whole tens")
+    command("registry-years", _load_years, "years", "warehouse")
+    stream = command("registry-stream", _stream_archives, "archives", "warehouse")
+    stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
+    folders = command("rentals", _load_folders, "exports", "warehouse")
     folders.add_argument("--strict", action="store_true", help="skip every folder that has a bad record")
-
-    job = commands.add_parser("run", help="run one job over raw Parquet tables")
-    job.add_argument("job")
-    job.add_argument("data_dir")
+    command("rentals-export", _load_export, "export", "calendar", "warehouse")
+    command("verify", _verify, "model", "warehouse")
+    publish = command("publish", _publish, "model", "warehouse", "url")
+    publish.add_argument("--schema", help="database schema for the tables")
+    job = command("run", _run_job, "job", "data_dir")
     job.add_argument("--warehouse", help="folder for the tables that the job stores")
     job.add_argument("--result", help="new folder for the result; without it the first rows are shown")
-    job.set_defaults(run=_run_job)
-    commands.add_parser("jobs", help="list the jobs")
+    command("jobs", _list_jobs)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    if options.command == "jobs":
-        for name, job in find_jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-    else:
-        options.run(build_session(), options)
+    try:
+        options.run(options)
+    except UnfinishedLoad as error:
+        raise SystemExit(str(error)) from error

@@ -7,6 +7,7 @@ from starloom.functions.syntax import literal
 
 _ISO = literal(r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z")
 _DOTTED = literal(r"^([0-9]{1,2})[.]([0-9]{1,2})[.](?!0000)([0-9]{4})\z")
+_PADDED_DOTTED = literal(r"^[0-9][0-9][.][0-9][0-9][.][1-9][0-9]{3}\z")
 
 
 def parse_iso_date(cell: str) -> str:
@@ -25,6 +26,12 @@ def parse_date(cell: str) -> str:
     return f"coalesce({parse_dotted_date(cell)}, {parse_iso_date(cell)})"
 
 
+def parse_plain_date(cell: str) -> str:
+    """A day written ``yyyy-M-d`` or ``dd.MM.yyyy``. Fixed positions make this faster than ``parse_date``."""
+    year_first = f"concat_ws('-', substr({cell}, 7), substr({cell}, 4, 2), left({cell}, 2))"
+    return f"IF({cell} RLIKE {_PADDED_DOTTED}, try_cast({year_first} AS date), {parse_iso_date(cell)})"
+
+
 def format_date(date: str) -> str:
     """A date as zero-padded ``yyyy-MM-dd`` text."""
     return f"CAST({date} AS string)"

@@ -12,9 +12,9 @@ _DIGITS = literal(r"^[0-9]++\z")
 _FEW_DIGITS = literal(r"^[0-9]{1,9}+\z")
 
 
-def _plain_first(cell: str, kind: str, otherwise: str) -> str:
-    """Most cells are a few plain digits, which are read several times faster than a general decimal."""
-    return f"IF({cell} RLIKE {_FEW_DIGITS}, CAST(try_cast({cell} AS int) AS {kind}), {otherwise})"
+def parse_plain_digits(cell: str) -> str:
+    """Up to nine digits and nothing else, as an int. This is several times faster than ``parse_number``."""
+    return f"IF({cell} RLIKE {_FEW_DIGITS}, try_cast({cell} AS int), NULL)"
 
 
 def parse_number(cell: str) -> str:
@@ -23,8 +23,7 @@ def parse_number(cell: str) -> str:
     Adding zero turns ``-0`` into plain zero.
     """
     value = f"try_cast({cell} AS double)"
-    decimal = f"IF({cell} RLIKE {_DECIMAL} AND abs({value}) < double('inf'), {value} + 0D, NULL)"
-    return _plain_first(cell, "double", decimal)
+    return f"IF({cell} RLIKE {_DECIMAL} AND abs({value}) < double('inf'), {value} + 0D, NULL)"
 
 
 def parse_integer(cell: str) -> str:
@@ -43,7 +42,7 @@ def _truncated(cell: str, whole_type: str) -> str:
 
 def parse_int(cell: str) -> str:
     """A decimal cut toward zero, so ``2015.0`` is 2015; null beyond 32 bits."""
-    return _plain_first(cell, "int", _truncated(cell, "int"))
+    return _truncated(cell, "int")
 
 
 def parse_bigint(cell: str) -> str:

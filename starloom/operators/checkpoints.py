@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from starloom.functions.syntax import quoted
-from starloom.storage import shared_folder
+from starloom.storage import fresh_folder, shared_folder
 
 BROADCAST_SETTING = "spark.starloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -34,6 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_columns(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint`` but as Parquet, for wide rows of which later steps each read a few columns."""
+    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """Checkpoint the rows and compute one SQL aggregate over them in the same pass."""
     observation = Observation()

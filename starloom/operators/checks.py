@@ -1,7 +1,6 @@
 """Constraint checks as queries, since Parquet tables enforce none themselves."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from starloom.functions.syntax import any_of, literal, quoted
 from starloom.functions.text import longer_than
 from starloom.model import ID, Field, Table
 from starloom.operators.columns import union_by_name
-from starloom.session import concurrently
+from starloom.session import for_each
 
 VIOLATIONS = ("bad_keys", "orphan_keys", "overlong_rows", "incomplete_rows")
 
@@ -83,9 +82,9 @@ def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
     every_table = spark.range(len(tables), numPartitions=1).selectExpr(
         "int(id) AS table_no", f"bigint(NULL) AS {ID}", *(f"0 AS {counter}" for counter in counters)
     )
-    entries = concurrently(spark, (partial(_key_entries, table, rows, numbers) for table, rows in tables.items()))
+    entries = for_each(spark, lambda table: _key_entries(table, tables[table], numbers), tables)
     per_key = (
-        union_by_name([every_table, *entries])
+        union_by_name([every_table, *entries.values()])
         .groupBy("table_no", ID)
         .agg(*(F.expr(f"sum({counter}) AS {counter}") for counter in counters))
     )

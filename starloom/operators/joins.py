@@ -57,16 +57,26 @@ def salted_join(
     Counting the buckets reads the key columns of ``rows`` a second time. Pass ``keys_from`` if
     another frame has about the same keys and is cheaper to read; it affects only the balance.
     """
-    bucket = f"pmod(xxhash64({', '.join(map(quoted, on))}), {_BUCKETS}) AS _bucket"
-    hot_buckets = F.broadcast(_hot_buckets((rows if keys_from is None else keys_from).selectExpr(bucket)))
+    digest = _key_hash(rows, table, on)
+    hashed = (f"{digest} AS _digest", f"pmod({digest}, {_BUCKETS}) AS _bucket")
+    hot_buckets = F.broadcast(_hot_buckets((rows if keys_from is None else keys_from).selectExpr(*hashed)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        bucketed = side.selectExpr("*", bucket).join(hot_buckets, "_bucket", "left")
-        return bucketed.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
+        bucketed = side.selectExpr("*", *hashed).join(hot_buckets, "_bucket", "left")
+        return bucketed.selectExpr(*map(quoted, side.columns), "_digest", f"{salt} AS _salt")
 
     dealt = salted(rows, "pmod(spark_partition_id(), coalesce(_ways, 1))")
     copied = salted(table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
-    return equi_join(dealt, copied, [*on, "_salt"], how, null_safe).drop("_salt")
+    # The join sorts by its keys, and a leading hash settles nearly every comparison without reading text.
+    return equi_join(dealt, copied, ["_digest", "_salt", *on], how, null_safe).drop("_digest", "_salt")
+
+
+def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
+    """SQL for a hash of the keys that agrees on both sides, even if one has an int and the other a bigint."""
+    keys = [quoted(name) for name in on]
+    common_types = left.selectExpr(*keys).union(right.selectExpr(*keys)).schema
+    values = (f"CAST({quoted(key.name)} AS {key.dataType.simpleString()})" for key in common_types)
+    return f"xxhash64({', '.join(values)})"
 
 
 def _hot_buckets(buckets: DataFrame) -> DataFrame:
@@ -92,9 +102,9 @@ def rows_not_in(candidates: DataFrame, stored: DataFrame, on: Sequence[str]) ->
     Stored rows are first thinned out by the candidates' hashes. While those fit a broadcast, a
     small delivery is compared with a huge table without shuffling that table.
     """
-    digest = f"xxhash64({', '.join(map(quoted, on))}) AS _digest"
+    digest = f"{_key_hash(candidates, stored, on)} AS _row_hash"
     digests = measure(candidates.selectExpr(digest))
     stored = stored.selectExpr(*map(quoted, on))
     if digests.fits_broadcast:
-        stored = lookup(stored.selectExpr("*", digest), digests, ["_digest"], "semi").drop("_digest")
+        stored = lookup(stored.selectExpr("*", digest), digests, ["_row_hash"], "semi").drop("_row_hash")
     return equi_join(candidates, stored.distinct(), on, "anti", null_safe=True)

@@ -86,5 +86,5 @@ def values_at_ranks(
     reached = equi_join(sliced, offsets, [*by, "_slice"], null_safe=True).withColumn(
         "_reached", F.col("_before") + within_slice
     )
-    picks = (F.expr(f"min({quoted(value)}) FILTER (WHERE _reached >= {rank})").alias(name) for name, rank in ranks.items())
-    return reached.groupBy(*by).agg(*aggregates, *picks)
+    picks = (f"min({quoted(value)}) FILTER (WHERE _reached >= {rank}) AS {name}" for name, rank in ranks.items())
+    return reached.groupBy(*by).agg(*aggregates, *map(F.expr, picks))

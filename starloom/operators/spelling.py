@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
 from starloom.operators.components import with_component
+from starloom.operators.joins import with_group_totals
 
 
 def with_spelling_component(rows: DataFrame, text: str, within: Sequence[str], min_length: int) -> DataFrame:
@@ -33,3 +34,14 @@ def with_spelling_component(rows: DataFrame, text: str, within: Sequence[str], m
     first = F.min("_node").over(Window.partitionBy(*map(quoted, within), "_left", "_right"))
     edges = patterns.select(first.alias("_first"), "_node").where("_first <> _node")
     return with_component(nodes, "_node", edges).drop("_node")
+
+
+def with_usual_spelling(rows: DataFrame, text: str, within: Sequence[str], uses: str, min_length: int) -> DataFrame:
+    """Add the ``usual`` text of each row's spelling component and that component's ``group_size``.
+
+    The usual text has the most ``uses``, ties going to the smallest. The rows are read several times.
+    """
+    usual = F.min(F.struct(-F.col(quoted(uses)), F.col(quoted(text)).alias("text")))["text"]
+    grouped = with_spelling_component(rows, text, within, min_length)
+    totals = (usual.alias("usual"), F.count("*").alias("group_size"))
+    return with_group_totals(grouped, ["component"], *totals).drop("component")

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from starloom.functions.casts import TEXT_PARSERS, CellRule
+from starloom.functions.dates import parse_plain_date
+from starloom.functions.numbers import parse_plain_digits
 from starloom.functions.syntax import any_of, first_label, literal, none_of, quoted
 from starloom.functions.text import MISSING_MARKERS, unless_missing
 from starloom.model import Field, Table
@@ -16,6 +18,10 @@ MALFORMED = "malformed_record"
 
 FAULTS = Field("faults", "array<struct<column_name:string,reason:string,raw_value:string>>")
 
+# Most cells are well formed. These read them directly, so only the others are cleaned and fully parsed.
+_SHORTCUTS: dict[str, CellRule] = {"int": parse_plain_digits, "double": parse_plain_digits, "date": parse_plain_date}
+# The JVM interprets a generated method above 8,000 bytes, which parsing more cells than this can reach.
+_CELLS_PER_STEP = 6
 _LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 
 
@@ -24,9 +30,11 @@ class StagingRules:
     """How raw text becomes the declared ``fields``.
 
     Missing values become null, ``repair`` is applied to every other cell, and fields that are not
-    text are read by their entry in ``parsers`` or else by their type. A row is rejected if a cell is
-    unreadable, exceeds its width or is required but absent. Absent columns count as null, and a
-    column that already has its declared type is taken as it is.
+    text are read by their entry in ``parsers`` or else by their type. A repair must neither lengthen
+    a cell nor change a well-formed number or date.
+
+    A row is rejected if a cell is unreadable, exceeds its width or is required but absent. Absent
+    columns count as null, and a column that already has its declared type is taken as it is.
     """
 
     fields: tuple[Field, ...]
@@ -36,24 +44,23 @@ class StagingRules:
     def accepted(self, raw: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
         """The typed sound rows, after the unchanged ``origin`` columns."""
         cells = self._cells(raw)
-        fitting = raw.where(none_of(self._raw_faults(raw, cells)))
-        parsed = [cell for cell in cells if cell.parser]
-        if parsed:
-            values = {cell.checked: cell.parsed for cell in parsed}
-            readable = none_of(cell.unreadable for cell in parsed)
-            fitting = computed_once(_parse(fitting, parsed), values, where=readable)
-        return fitting.selectExpr(*map(quoted, origin), *(f"{cell.staged} AS {cell.name}" for cell in cells))
+        rows = raw.where(none_of(_raw_faults(raw, cells)))
+        if converted := [cell for cell in cells if cell.parser]:
+            values = {cell.checked: cell.parsed for cell in converted}
+            readable = none_of(cell.unreadable for cell in converted)
+            rows = computed_once(_parse(rows, converted), values, where=readable)
+        return rows.selectExpr(*map(quoted, origin), *(f"{cell.staged} AS {cell.name}" for cell in cells))
 
     def rejected(self, raw: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
         """Every other row: ``origin``, its raw cells as text, and the list of its ``faults``."""
         cells = self._cells(raw)
-        parsed = [cell for cell in cells if cell.parser]
-        faulty = any_of([*self._raw_faults(raw, cells), *(cell.unreadable for cell in parsed)])
+        converted = [cell for cell in cells if cell.parser]
+        faulty = any_of([*_raw_faults(raw, cells), *(cell.unreadable for cell in converted)])
         faults = [_fault(literal(cell.field.name), cell.reason, cell.raw) for cell in cells if cell.reason]
         if MALFORMED in raw.columns:
             faults.append(_fault("NULL", f"IF({MALFORMED} IS NULL, NULL, 'too_many_cells')", MALFORMED))
         listed = f"CAST(array({', '.join(faults)}) AS {FAULTS.type})"
-        return computed_once(_parse(raw, parsed), {"_faulty": "true"}, where=faulty).selectExpr(
+        return computed_once(_parse(raw, converted), {"_faulty": "true"}, where=faulty).selectExpr(
             *map(quoted, origin),
             *(f"{cell.raw} AS {cell.name}" for cell in cells),
             f"filter({listed}, fault -> fault.reason IS NOT NULL) AS {FAULTS.name}",
@@ -71,26 +78,27 @@ class StagingRules:
         types = dict(raw.dtypes)
         return [_Cell(self, declared, place, types.get(declared.name)) for place, declared in enumerate(self.fields)]
 
-    @staticmethod
-    def _raw_faults(raw: DataFrame, cells: Sequence["_Cell"]) -> list[str]:
-        """The faults that show without parsing. They are cheap enough to test at the scan."""
-        faults = [condition for cell in cells for condition in cell.raw_faults.values()]
-        return [*faults, f"{MALFORMED} IS NOT NULL"] if MALFORMED in raw.columns else faults
-
 
 class _Cell:
-    """The SQL for one field at each step: raw, cleaned, parsed and staged."""
+    """The SQL for one field at each step from raw to staged. ``raw_type`` is ``None`` if it is absent."""
 
     def __init__(self, rules: StagingRules, declared: Field, place: int, raw_type: str | None) -> None:
         self.field = declared
         self.name = quoted(declared.name)
-        self.text, self.parsed, self.checked = f"_text_{place}", f"_parsed_{place}", f"_checked_{place}"
         self.raw = self.name if raw_type == "string" else f"CAST({self.name if raw_type else 'NULL'} AS string)"
-        already_typed = raw_type == declared.type != "string"
         self.repaired = rules.repair(self.raw) if rules.repair else self.raw
+        already_typed = raw_type == declared.type != "string"
         self.cleaned = self.name if already_typed else unless_missing(self.raw, self.repaired)
-        needs_parser = declared.type != "string" and not already_typed
-        self.parser = (rules.parsers.get(declared.name) or TEXT_PARSERS[declared.type]) if needs_parser else None
+
+        self.parser: CellRule | None = None
+        self.shortcut: CellRule | None = None
+        if declared.type != "string" and not already_typed:
+            self.parser = rules.parsers.get(declared.name) or TEXT_PARSERS[declared.type]
+            self.shortcut = None if declared.name in rules.parsers else _SHORTCUTS.get(declared.type)
+
+        # The working columns of a field that has a parser, in the order in which they are computed.
+        self.plain, self.text = f"_plain_{place}", f"_text_{place}"
+        self.parsed, self.checked = f"_parsed_{place}", f"_checked_{place}"
 
     @property
     def staged(self) -> str:
@@ -120,11 +128,22 @@ class _Cell:
         return first_label(faults.items()) if faults else None
 
 
-def _parse(raw: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
-    if not cells:
-        return raw
-    cleaned = computed_once(raw, {cell.text: cell.cleaned for cell in cells})
-    return cleaned.selectExpr("*", *(f"{cell.parser(cell.text)} AS {cell.parsed}" for cell in cells))
+def _raw_faults(raw: DataFrame, cells: Sequence[_Cell]) -> list[str]:
+    """The faults that show without parsing. They are cheap enough to test at the scan."""
+    faults = [condition for cell in cells for condition in cell.raw_faults.values()]
+    return [*faults, f"{MALFORMED} IS NOT NULL"] if MALFORMED in raw.columns else faults
+
+
+def _parse(rows: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
+    """Add each cell's ``parsed`` value and, unless its shortcut read it, its cleaned ``text``."""
+    for start in range(0, len(cells), _CELLS_PER_STEP):
+        step = cells[start : start + _CELLS_PER_STEP]
+        rows = (
+            computed_once(rows, {cell.plain: cell.shortcut(cell.raw) if cell.shortcut else "NULL" for cell in step})
+            .selectExpr("*", *(f"IF({cell.plain} IS NULL, {cell.cleaned}, NULL) AS {cell.text}" for cell in step))
+            .selectExpr("*", *(f"coalesce({cell.plain}, {cell.parser(cell.text)}) AS {cell.parsed}" for cell in step))
+        )
+    return rows
 
 
 def _fault(column_name: str, reason: str, raw_value: str) -> str:

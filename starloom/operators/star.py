@@ -1,7 +1,6 @@
 """Assembling a declared star from staged rows, and taking it apart again."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +12,7 @@ from starloom.operators.columns import conform
 from starloom.operators.dimensions import build_lookups
 from starloom.operators.joins import lookup
 from starloom.operators.keys import surrogate_keys
-from starloom.session import concurrently
+from starloom.session import for_each
 
 
 def star_join(staged: DataFrame, star: Star, members: Mapping[Lookup, Measured]) -> DataFrame:
@@ -58,12 +57,10 @@ def flatten_star(star: Star, tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The central table with every key swapped back for the staged columns it stands for."""
     rows = center = tables[star.table]
     dimensions = [part for part in star.parts if not isinstance(part, Field)]
-    attributes = concurrently(
-        center.sparkSession, (partial(_attributes, dimension, tables[dimension.table]) for dimension in dimensions)
-    )
+    attributes = for_each(center.sparkSession, lambda part: _attributes(part, tables[part.table]), dimensions)
     # Large dimensions go first, while the rows to be shuffled are still only keys.
-    for dimension, members in sorted(zip(dimensions, attributes, strict=True), key=lambda pair: -pair[1].bytes):
-        rows = lookup(rows, members, [dimension.key], keys_from=center)
+    for dimension in sorted(dimensions, key=lambda dimension: -attributes[dimension].bytes):
+        rows = lookup(rows, attributes[dimension], [dimension.key], keys_from=center)
     return rows.drop(*(dimension.key for dimension in dimensions))
 
 

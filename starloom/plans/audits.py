@@ -25,7 +25,9 @@ PROPOSED_KEYS = {
 }
 
 
-def check_primary_key(spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = PROPOSED_KEYS) -> DataFrame:
+def check_primary_key(
+    spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = PROPOSED_KEYS
+) -> DataFrame:
     """Test the proposed key of each raw table, and list its null or repeated values as text."""
     places = range(max(map(len, keys.values())))
     findings = {}
@@ -43,7 +45,9 @@ def _calendar_use(staged: DataFrame, calendar: Calendar, output_dir: str | None)
     return days.join(counts, ID, "left").selectExpr(*days.columns, "coalesce(count, 0) AS matched_rows")
 
 
-def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR) -> DataFrame:
+def dim_date(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
     """Build the registry's calendar, and count the staged registrations on each day."""
     return _calendar_use(staged_registrations(spark, data_dir), calendar, output_dir)
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
+from starloom.functions.hashes import tuple_hash
 from starloom.functions.text import archive_member_name
 from starloom.model import Field, Table
 from starloom.operators.checkpoints import checkpoint
-from starloom.operators.joins import rows_not_in
+from starloom.operators.joins import rows_not_in, with_group_totals
 from starloom.operators.staging import MALFORMED
 from starloom.plans.registry.model import COLUMNS, CSV, RECORD, RECORD_FIELDS, RULES, STAGE
 from starloom.plans.registry.staging import stage_registrations, trial_rows
@@ -71,6 +72,31 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archives that hold the same records as one fetched earlier, which a load would count twice.
+
+    Sums of the records' hashes stand for an archive, so the order of records and columns doesn't
+    matter and no two archives are ever compared. ``first_url`` is the earliest with those records.
+    """
+    archives = read_table(spark, data_dir, ARCHIVES)
+    content = {
+        "records": "count(*)",
+        **{f"hashes_{seed}": f"sum(CAST({tuple_hash(COLUMNS, seed)} AS decimal(38)))" for seed in (1, 2)},
+    }
+    summaries = checkpoint(
+        scan_archives(archives)
+        .sound()
+        .groupBy("url")
+        .agg(*(F.expr(figure).alias(name) for name, figure in content.items()))
+        .join(archives.select("url", "fetched_at"), "url")
+    )
+    return (
+        with_group_totals(summaries, list(content), F.expr("min(struct(fetched_at, url)).url AS first_url"))
+        .where("url <> first_url")
+        .select("url", "first_url", "records")
+    )
+
+
 def insert_new_registrations(warehouse: Warehouse, staged: DataFrame) -> None:
     """Add to the staging table, once each, the registrations that it doesn't hold in all 20 columns.
 
@@ -81,7 +107,9 @@ def insert_new_registrations(warehouse: Warehouse, staged: DataFrame) -> None:
     warehouse.append(STAGE, rows_not_in(offered, warehouse.read(STAGE), COLUMNS))
 
 
-def merge_late_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None, merges: int = 2) -> DataFrame:
+def merge_late_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, merges: int = 2
+) -> DataFrame:
     """Stage the yearly files, merge the archives in, and count what each month gained.
 
     The archives are merged ``merges`` times, as when a supplier resends them; only the first adds rows.
@@ -100,8 +128,8 @@ def merge_late_archives(spark: SparkSession, data_dir: str, output_dir: str | No
         warehouse.read(STAGE)
         .groupBy(F.expr(f"{month_start('d_reg')} AS month_start"))
         .agg(
-            F.expr("count(line_no) AS rows_before"),
-            F.expr("count_if(line_no IS NULL) AS rows_added"),
+            F.expr("count(file_year) AS rows_before"),
+            F.expr("count_if(file_year IS NULL) AS rows_added"),
             F.expr("count(*) AS rows_after"),
         )
     )

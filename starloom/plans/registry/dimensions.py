@@ -9,14 +9,14 @@ from starloom.operators.dimensions import build_lookups, members_ignoring_case
 from starloom.operators.keys import surrogate_keys
 from starloom.operators.star import build_center
 from starloom.plans.registry import model
-from starloom.plans.registry.staging import staged_registrations
+from starloom.plans.registry.staging import staged_registrations, stored_registrations
 from starloom.sinks.warehouse import Warehouse
 
 
 def fact_registrations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the fact: eleven dimension keys and the plate for each staged row on the calendar."""
-    staged = checkpoint(staged_registrations(spark, data_dir).drop(*model.LINE))
-    return Warehouse(spark, output_dir).store(model.STAR.table, build_center(staged, model.STAR))
+    fact = build_center(stored_registrations(spark, data_dir), model.STAR)
+    return Warehouse(spark, output_dir).store(model.STAR.table, fact)
 
 
 def registry_lookup_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.hashes import tuple_hash
 from starloom.model import Field, Table
-from starloom.operators.checkpoints import checkpoint
-from starloom.operators.learning import tuple_hash
 from starloom.operators.profiles import frequent_values
 from starloom.plans.registry.model import HAS_FULL_VIN, MEASUREMENTS, ON_CALENDAR, STAR
 from starloom.plans.registry.staging import staged_registrations
@@ -83,5 +82,5 @@ def approx_heavy_keys(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = LOOKUP_COLUMNS, share: float = 0.0015
 ) -> DataFrame:
     """Find the values that dominate the lookup columns, such as hot offices and placeholder numbers."""
-    keys = checkpoint(staged_registrations(spark, data_dir).select(*columns))
-    return frequent_values(keys, columns, share).toDF("column_name", "key_value", "estimated_rows", "staged_rows")
+    heavy = frequent_values(staged_registrations(spark, data_dir), columns, share)
+    return heavy.toDF("column_name", "key_value", "estimated_rows", "staged_rows")

@@ -37,6 +37,7 @@ FIELDS = (
     Field("n_reg_new", width=16),
 )
 COLUMNS = names(FIELDS)
+RAW_SCHEMA = ", ".join(["line_no bigint", *(f"{name} string" for name in COLUMNS)])
 MEASUREMENTS = ("capacity", "own_weight", "total_weight")
 
 # What says where a row came from: a line of a yearly file, or a record of an archive.

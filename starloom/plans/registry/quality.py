@@ -13,7 +13,7 @@ from starloom.operators.checkpoints import checkpoint, checkpoint_observing
 from starloom.operators.checks import not_null_violations
 from starloom.operators.columns import constant_rows, union_by_name, union_labelled
 from starloom.operators.joins import with_group_totals
-from starloom.operators.profiles import cells_of
+from starloom.operators.profiles import value_counts
 from starloom.plans.registry.model import (
     CALENDAR,
     COLUMNS,
@@ -22,11 +22,15 @@ from starloom.plans.registry.model import (
     MEASUREMENTS,
     ON_CALENDAR,
     OPERATION,
-    RULES,
     YEARS,
     repair_cell,
 )
-from starloom.plans.registry.staging import combine_files, raw_registrations, staged_registrations, yearly_files
+from starloom.plans.registry.staging import (
+    raw_registrations,
+    registrations_to_load,
+    staged_registrations,
+    yearly_files,
+)
 
 CODES = ("reg_addr_koatuu", "oper_code", "dep_code", "make_year")
 REQUIRED = ("person", "oper_code", "d_reg", "dep_code", "brand", "model")
@@ -52,8 +56,7 @@ def targeted_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's date forms; ``ambiguous`` dates are those a month-first reader would get wrong."""
-    raw = union_labelled(yearly_files(spark, data_dir), "file_year")
-    spellings = raw.groupBy("file_year", "d_reg").count()
+    spellings = raw_registrations(spark, data_dir).groupBy("file_year", "d_reg").count()
     read = spellings.selectExpr("*", f"{parse_iso_date('d_reg')} AS iso", f"{parse_dotted_date('d_reg')} AS dotted")
     forms = {
         "missing": f"{null_if_missing('d_reg')} IS NULL",
@@ -73,12 +76,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column of every file: gaps, distinct values, lengths and the commonest value."""
     files = yearly_files(spark, data_dir)
     column = ["file_year", "column_name"]
-    values = (
-        cells_of(combine_files(files, data_dir), COLUMNS, keep=["file_year"])
-        .groupBy(*column, "value")
-        .count()
-        .withColumn("value", F.expr(null_if_missing("value")))
-    )
+    spellings = value_counts(registrations_to_load(spark, data_dir), COLUMNS, {"count": "count(*)"}, by=["file_year"])
+    values = spellings.withColumn("value", F.expr(null_if_missing("value")))
+    # A row that counts nothing marks each column that its file really has, even if the file is empty.
     present = constant_rows(
         spark,
         [*column, "count"],
@@ -105,7 +105,6 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every input row of each file: rejected, off the calendar, or in the fact."""
-    files = yearly_files(spark, data_dir)
     fates = {
         "undated_rows": "d_reg IS NULL",
         "before_calendar": f"d_reg < DATE '{CALENDAR.first_day}'",
@@ -114,11 +113,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "late_rows": f"{ON_CALENDAR} AND year(d_reg) < file_year",
     }
     staged = (
-        RULES.accepted(combine_files(files, data_dir), ["file_year"])
+        staged_registrations(spark, data_dir)
         .groupBy("file_year")
         .agg(F.expr("count(*) AS staged"), *(F.expr(f"count_if({fate}) AS {name}") for name, fate in fates.items()))
     )
-    inputs = union_labelled({year: rows.selectExpr("count(*) AS input_rows") for year, rows in files.items()}, "file_year")
+    sizes = {year: rows.selectExpr("count(*) AS input_rows") for year, rows in yearly_files(spark, data_dir).items()}
+    inputs = union_labelled(sizes, "file_year")
     return inputs.join(staged, "file_year", "left").selectExpr(
         "file_year",
         "input_rows",
@@ -151,14 +151,12 @@ def category_drift(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 
     ``distance`` is the total variation distance between the two files' shares of the values.
     """
-    counts, cells_per_year = checkpoint_observing(
-        cells_of(staged_registrations(spark, data_dir), columns, keep=["file_year"])
-        .groupBy("column_name", "value")
-        .agg(*(F.expr(f"count_if(file_year = {year}) AS in_{year}") for year in YEARS))
-        .drop("value"),
-        f"array({', '.join(f'coalesce(sum(in_{year}), 0)' for year in YEARS)})",
+    per_year = {f"in_{year}": f"count_if(file_year = {year})" for year in YEARS}
+    counts, cells = checkpoint_observing(
+        value_counts(staged_registrations(spark, data_dir), columns, per_year).drop("value"),
+        f"array({', '.join(f'coalesce(sum({name}), 0)' for name in per_year)})",
     )
-    rows = {year: cells // len(columns) for year, cells in zip(YEARS, cells_per_year or [0] * len(YEARS), strict=True)}
+    rows = {year: cells[place] // len(columns) if cells else 0 for place, year in enumerate(YEARS)}
     comparisons = ", ".join(
         f"{year}, in_{before}, in_{year}, try_divide(in_{year}, {rows[year]}) - try_divide(in_{before}, {rows[before]})"
         for before, year in pairwise(YEARS)

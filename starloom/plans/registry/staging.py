@@ -1,20 +1,22 @@
 """Reading the yearly registration files and staging them."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.numbers import parse_int, parse_integer
+from starloom.functions.numbers import parse_integer
 from starloom.model import Field, Table
-from starloom.operators.columns import add_missing_columns, union_labelled
+from starloom.operators.checkpoints import checkpoint_columns
+from starloom.operators.columns import add_missing_columns, union_by_name, union_labelled
 from starloom.operators.ordered import first_rows
 from starloom.operators.staging import MALFORMED
-from starloom.plans.registry.model import COLUMNS, CSV, LINE, LINE_FIELDS, REJECTED, RULES, STAGE, YEARS
-from starloom.session import concurrently
+from starloom.plans.registry.model import COLUMNS, CSV, LINE, LINE_FIELDS, RAW_SCHEMA, REJECTED, RULES, STAGE, YEARS
+from starloom.session import for_each
 from starloom.sinks.warehouse import Warehouse
-from starloom.sources.csv_files import SOURCE, read_csv_sources
-from starloom.sources.tables import read_table, spread, table_path
+from starloom.sources.csv_files import read_csv_sources
+from starloom.sources.tables import read_table, read_tables, spread, table_path
 
 REJECTED_CELLS = Table("rejected_cells", (*LINE_FIELDS, Field("column_name"), Field("reason"), Field("raw_value")))
 
@@ -28,30 +30,40 @@ def yearly_table(year: int) -> str:
 
 def yearly_files(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> dict[int, DataFrame]:
     """Each year's raw rows, with the columns that year has."""
-    frames = concurrently(spark, (partial(read_table, spark, data_dir, yearly_table(year)) for year in years))
-    return dict(zip(years, frames, strict=True))
+    return for_each(spark, lambda year: read_table(spark, data_dir, yearly_table(year)), years)
 
 
-def combine_files(files: Mapping[int, DataFrame], data_dir: str) -> DataFrame:
-    """Yearly files as one table with a ``file_year``, matched by column name."""
-    paths = [table_path(data_dir, yearly_table(year)) for year in files]
-    return spread(union_labelled(files, "file_year"), paths, "line_no")
+def raw_registrations(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+    """The raw rows of all years with their ``file_year``. A column that a year lacks is null."""
+    return read_tables(spark, data_dir, {year: yearly_table(year) for year in years}, RAW_SCHEMA, "file_year")
 
 
-def raw_registrations(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
-    """The raw rows of all years."""
-    return combine_files(yearly_files(spark, data_dir, years), data_dir)
+def registrations_to_load(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+    """``raw_registrations`` for work on every cell, which is worth spreading over all cores."""
+    paths = [table_path(data_dir, yearly_table(year)) for year in years]
+    return spread(raw_registrations(spark, data_dir, years), paths, "line_no")
 
 
-def read_yearly_csv(spark: SparkSession, folder: str, flag_malformed: bool = False) -> DataFrame:
-    """The raw rows of a folder of semicolon-separated files whose names end in their year.
+def yearly_csv_files(spark: SparkSession, folder: str, flag_malformed: bool = True) -> dict[int, DataFrame]:
+    """The raw rows of each year, from a folder of semicolon-separated files whose names end in their year.
 
     Headers may differ between the files. ``line_no`` is null for a file without that column.
     """
-    rows = add_missing_columns(read_csv_sources(spark, folder, CSV, flag_malformed), map(Field, ["line_no", *COLUMNS]))
-    year = parse_int(f"regexp_extract({SOURCE}, '([0-9]{{4}})[^0-9]*$', 1)")
     flags = [MALFORMED] if flag_malformed else []
-    return rows.selectExpr(f"{year} AS file_year", f"{parse_integer('line_no')} AS line_no", *COLUMNS, *flags)
+    parts = defaultdict(list)
+    for name, rows in read_csv_sources(spark, folder, CSV, flag_malformed).items():
+        year = _year_in(name)
+        padded = add_missing_columns(rows, map(Field, ["line_no", *COLUMNS]))
+        line = (f"{year} AS file_year", f"{parse_integer('line_no')} AS line_no")
+        parts[year].append(padded.selectExpr(*line, *COLUMNS, *flags))
+    return {year: union_by_name(parts[year]) for year in sorted(parts)}
+
+
+def _year_in(file_name: str) -> int:
+    found = re.search(r"([0-9]{4})[^0-9]*$", file_name)
+    if not found:
+        raise ValueError(f"The name of {file_name} does not end in a year")
+    return int(found[1])
 
 
 def staged_registrations(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
@@ -59,6 +71,11 @@ def staged_registrations(spark: SparkSession, data_dir: str, years: Sequence[int
     return RULES.accepted(raw_registrations(spark, data_dir, years), LINE)
 
 
+def stored_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 staged columns, cleaned once and kept for a job that reads them several times."""
+    return checkpoint_columns(RULES.accepted(registrations_to_load(spark, data_dir)))
+
+
 def staging_tables(raw: DataFrame) -> dict[Table, DataFrame]:
     """Raw yearly rows divided between the staging table and its quarantine."""
     return {STAGE: RULES.accepted(raw, LINE), REJECTED: RULES.rejected(raw, LINE)}
@@ -69,7 +86,7 @@ def stage_registrations(
 ) -> DataFrame:
     """Replace the staging table by the cleaned and typed yearly files, quarantining unusable rows."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.replace_all(staging_tables(raw_registrations(spark, data_dir, years)))
+    warehouse.replace_all(staging_tables(registrations_to_load(spark, data_dir, years)))
     return warehouse.read(STAGE)
 
 
@@ -91,12 +108,11 @@ def head_per_file(spark: SparkSession, data_dir: str, row_limits: Sequence[int]
 
     A limit counts in whole tens and applies before cleaning, so rejected rows use up places.
     """
-    counts = [trial_rows(limit) for limit in row_limits]
+    counts = {limit: trial_rows(limit) for limit in row_limits}
     files = yearly_files(spark, data_dir)
 
-    def heads(count: int) -> DataFrame:
-        taken = concurrently(spark, (partial(first_rows, rows, "line_no", count) for rows in files.values()))
-        return combine_files(dict(zip(files, taken, strict=True)), data_dir)
+    def heads(limit: int) -> DataFrame:
+        taken = for_each(spark, lambda year: first_rows(files[year], "line_no", counts[limit]), files)
+        return union_labelled(taken, "file_year")
 
-    trials = concurrently(spark, (partial(heads, count) for count in counts))
-    return RULES.accepted(union_labelled(dict(zip(row_limits, trials, strict=True)), "row_limit"), ["row_limit", *LINE])
+    return RULES.accepted(union_labelled(for_each(spark, heads, row_limits), "row_limit"), ["row_limit", *LINE])

@@ -10,7 +10,7 @@ from starloom.operators.columns import union_by_name
 from starloom.operators.components import with_component
 from starloom.operators.joins import lookup, with_group_totals
 from starloom.operators.ordered import first_per_key, with_previous
-from starloom.operators.spelling import with_spelling_component
+from starloom.operators.spelling import with_usual_spelling
 from starloom.plans.registry.model import (
     COLUMNS,
     FIRST_REPORTED_DAY,
@@ -20,6 +20,7 @@ from starloom.plans.registry.model import (
     LINE,
     ON_CALENDAR,
     REGION,
+    YEARS,
 )
 from starloom.plans.registry.staging import staged_registrations
 from starloom.sinks.warehouse import Warehouse
@@ -36,7 +37,12 @@ HISTORY = Table(
     ),
 )
 
+# What tells a vehicle apart when its number is missing or in doubt.
+_DESCRIPTION = ("n_reg_new", "brand", "model", "make_year")
+_IS_DESCRIBED = "n_reg_new <> '' AND brand <> '' AND model <> '' AND make_year IS NOT NULL"
+
 _SHORTEST_LINKED_MODEL = 5
+_SHORTEST_LINKED_VIN = 16
 
 
 def _known_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +55,17 @@ def _latest_per(rows: DataFrame, *key: str) -> DataFrame:
 
 def dedup_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the registrations that are equal in all 20 columns, and count the ``copies``."""
-    # The aggregation sorts by its keys, and a leading hash settles nearly every comparison.
+    # A minimum per year is a plain number. That of a (year, line) struct would make Spark sort the rows.
+    first_lines = ", ".join(f"min(IF(file_year = {year}, line_no, NULL))" for year in sorted(YEARS))
     return (
         staged_registrations(spark, data_dir)
-        .groupBy(F.expr(f"xxhash64({', '.join(COLUMNS)})"), *COLUMNS)
-        .agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("copies"))
-        .selectExpr("first.*", *COLUMNS, "copies")
+        .groupBy(*COLUMNS)
+        .agg(
+            F.expr("min(file_year) AS file_year"),
+            F.expr(f"coalesce({first_lines}) AS line_no"),
+            F.expr("count(*) AS copies"),
+        )
+        .select(*LINE, *COLUMNS, "copies")
     )
 
 
@@ -122,16 +133,15 @@ def fleet_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_missing_vin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover a missing vehicle number where exactly one vehicle has the same plate, model and year."""
-    match = ["n_reg_new", "brand", "model", "make_year"]
-    rows = checkpoint(staged_registrations(spark, data_dir).select(*LINE, "vin", *match))
+    rows = checkpoint(staged_registrations(spark, data_dir).select(*LINE, "vin", *_DESCRIPTION))
     donors = (
-        rows.where(f"{HAS_FULL_VIN} AND n_reg_new <> '' AND brand <> '' AND model <> '' AND make_year IS NOT NULL")
-        .select(*match, "vin")
+        rows.where(f"{HAS_FULL_VIN} AND {_IS_DESCRIBED}")
+        .select(*_DESCRIPTION, "vin")
         .distinct()
-        .groupBy(*match)
+        .groupBy(*_DESCRIPTION)
         .agg(F.count("*").alias("vins"), F.min("vin").alias("donor"))
     )
-    return lookup(rows.where("vin IS NULL"), measure(donors), match, "left").selectExpr(
+    return lookup(rows.where("vin IS NULL"), measure(donors), _DESCRIPTION, "left").selectExpr(
         *LINE, "coalesce(vins, 0) AS candidates", "IF(vins = 1, donor, NULL) AS filled_vin"
     )
 
@@ -170,6 +180,24 @@ def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("brand", "model")
         .agg(F.count("*").alias("registrations"))
     )
-    grouped = with_spelling_component(models, "model", ["brand"], _SHORTEST_LINKED_MODEL)
-    totals = ("min(struct(-registrations, model)).model AS usual_model", "count(*) AS group_size")
-    return with_group_totals(grouped, ["component"], *map(F.expr, totals)).drop("component")
+    grouped = with_usual_spelling(models, "model", ["brand"], "registrations", _SHORTEST_LINKED_MODEL)
+    return grouped.withColumnRenamed("usual", "usual_model")
+
+
+def mistyped_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the vehicle numbers that look like slips for another with the same plate, model and year.
+
+    Each slip splits one vehicle into two members of the vehicle dimension. Numbers are grouped by
+    chains of single-character edits, and ``usual_vin`` is the one that its group uses most.
+    """
+    numbers = checkpoint(
+        staged_registrations(spark, data_dir)
+        .where(f"char_length(vin) >= {_SHORTEST_LINKED_VIN} AND {_IS_DESCRIBED}")
+        .groupBy(*_DESCRIPTION, "vin")
+        .agg(F.count("*").alias("registrations"))
+    )
+    # Nearly every description has a single number, which is then not worth spelling out.
+    contested = measure(numbers.groupBy(*_DESCRIPTION).count().where("count > 1").drop("count"))
+    rivals = checkpoint(lookup(numbers, contested, _DESCRIPTION, "semi"))
+    grouped = with_usual_spelling(rivals, "vin", _DESCRIPTION, "registrations", _SHORTEST_LINKED_VIN)
+    return grouped.where("vin <> usual").withColumnRenamed("usual", "usual_vin")

@@ -137,3 +137,5 @@ HOSTS = Star(
 LISTING_PRICE = Star("dim_listing_price", _typed("double", *AMOUNTS), keyed=True)
 LOCATION = Star("dim_location", _typed("double", *POSITION), keyed=True)
 LISTINGS = Star("dim_listings", LOCATION.parts, keyed=True)
+
+STARS = (APARTMENT, HOSTS, LISTING_PRICE, LOCATION, LISTINGS)

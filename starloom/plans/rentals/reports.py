@@ -30,7 +30,10 @@ def nights_by_month(calendar: DataFrame) -> DataFrame:
     return (
         dated_nights(calendar)
         .groupBy("listing_id", F.expr(f"{month_start('night')} AS month_start"))
-        .agg(F.expr(f"bit_or({day_bit}) AS listed"), F.expr(f"bit_or(IF(available <=> 't', 0, {day_bit})) AS unavailable"))
+        .agg(
+            F.expr(f"bit_or({day_bit}) AS listed"),
+            F.expr(f"bit_or(IF(available <=> 't', 0, {day_bit})) AS unavailable"),
+        )
     )
 
 
@@ -79,7 +82,7 @@ def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("sum(bit_count(unavailable)) AS nights"))
     )
     listings = staged_listings(spark, data_dir).groupBy("host_id", "id").agg(F.max("price").alias("price"))
-    superhosts = staged_hosts(spark, data_dir).groupBy("host_id").agg(F.expr("max(host_is_superhost) = 1 AS is_superhost"))
+    hosts = staged_hosts(spark, data_dir).groupBy("host_id").agg(F.expr("max(host_is_superhost) = 1 AS is_superhost"))
     return (
         lookup(checkpoint(listings), measure(nights), ["id"], "left")
         .groupBy("host_id")
@@ -88,7 +91,7 @@ def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("coalesce(sum(nights), 0) AS unavailable_nights"),
             F.expr("coalesce(sum(price * nights), 0D) AS list_value"),
         )
-        .join(superhosts, "host_id", "left")
+        .join(hosts, "host_id", "left")
     )
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +9,16 @@ from starloom.model import Field, Table, names
 from starloom.operators.columns import union_labelled, without_value
 from starloom.operators.staging import StagingRules
 from starloom.plans.rentals import model
-from starloom.session import concurrently
+from starloom.session import concurrently, for_each
 from starloom.sinks.catalog import Namespace
 from starloom.sinks.warehouse import Warehouse
 from starloom.sources.tables import read_table
 
 REJECTED_CELLS = Table(
-    "rejected_rental_cells", (Field("table_name"), Field("source_id", "bigint"), Field("column_name"), Field("raw_value"))
+    "rejected_rental_cells",
+    (Field("table_name"), Field("source_id", "bigint"), Field("column_name"), Field("raw_value")),
 )
+LANDING_TABLE = "landing"
 
 _NOT_IN_PROFILE = ("host_url", "host_thumbnail_url", "host_picture_url", "host_acceptance_rate")
 
@@ -27,7 +28,7 @@ def unavailable_nights(calendar: DataFrame) -> DataFrame:
     return without_value(calendar, "available", "t")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """One of the three kinds of input: its raw table, its rules and the table it is staged in."""
 
@@ -36,14 +37,13 @@ class Feed:
     rules: StagingRules
     stage: Table
 
-    def __hash__(self) -> int:
-        return hash(self.kind)
-
     @property
     def source_id(self) -> str:
+        """The column by which reports name one of the feed's rows."""
         return self.stage.columns[0]
 
     def staged(self, raw: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+        """The cleaned and typed rows. Of a calendar, only the unavailable nights are staged."""
         rows = self.rules.accepted(raw, origin)
         return unavailable_nights(rows).drop("available") if "available" in rows.columns else rows
 
@@ -70,9 +70,10 @@ LISTINGS_FEED = Feed("listings", model.RAW_LISTINGS, model.LISTING_RULES, model.
 CALENDAR_FEED = Feed("calendar", model.RAW_CALENDAR, model.CALENDAR_RULES, model.STAGE_CALENDAR)
 
 
-def store_feeds(warehouse: Warehouse, raw: Mapping[Feed, DataFrame], origin: Sequence[Field] = ()) -> list[DataFrame]:
-    """``Feed.store`` for several feeds side by side."""
-    return concurrently(warehouse.spark, (partial(feed.store, warehouse, rows, origin) for feed, rows in raw.items()))
+def store_feeds(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> dict[Table, DataFrame]:
+    """``Feed.store`` for several feeds side by side, giving each staging table's stored rows."""
+    stored = for_each(warehouse.spark, lambda feed: feed.store(warehouse, raw[feed]), raw)
+    return {feed.stage: rows for feed, rows in stored.items()}
 
 
 def staged_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +118,16 @@ def host_profile(spark: SparkSession, data_dir: str, database: str | None = None
     namespace.overwrite(model.STAGE_HOSTS.name, staged_hosts(spark, data_dir))
     profile = ", ".join(name for name in model.HOST_COLUMNS if name not in _NOT_IN_PROFILE)
     return namespace.query(f"SELECT {profile} FROM {{hosts}}", hosts=model.STAGE_HOSTS.name)
+
+
+def replace_landing_table(
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    loads: Sequence[str] = (model.RAW_EXPORT, model.RAW_HOSTS),
+) -> DataFrame:
+    """Land raw tables in one catalog table, each replacing the rows and the schema of the one before."""
+    namespace = Namespace(spark, database)
+    for raw_table in loads:
+        namespace.overwrite(LANDING_TABLE, read_table(spark, data_dir, raw_table))
+    return namespace.read(LANDING_TABLE)

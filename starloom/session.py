@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 # None of these changes a result; the jobs also run in a session made elsewhere.
@@ -40,3 +42,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, action: Callable[[K], T], keys: Iterable[K]) -> dict[K, T]:
+    """Run one action ``concurrently`` for every key, and return each key's result."""
+    keys = list(keys)
+    return dict(zip(keys, concurrently(spark, (partial(action, key) for key in keys)), strict=True))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from starloom.storage import overlaps
+from starloom.storage import overlaps, require_replaceable
 
 LINE_END = "\n"
 
@@ -13,11 +13,12 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",", inputs: Iterable
     """Replace ``path`` by a folder of headered CSV parts. Nulls become empty cells; spaces are kept.
 
     Spark clears the target before it reads anything, so a path that overlaps one of the ``inputs``
-    would destroy it and is refused.
+    would destroy it and is refused, as is one that holds anything but an earlier output.
     """
     for source in inputs:
         if overlaps(rows.sparkSession, path, source):
             raise ValueError(f"The output {path} overlaps the input {source}")
+    require_replaceable(rows.sparkSession, path)
     rows.write.csv(
         path,
         mode="overwrite",

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
-from starloom.model import Table
+from starloom.model import ID, Table
 from starloom.operators.checkpoints import checkpoint_observing
 from starloom.operators.columns import conform
-from starloom.storage import shared_folder
+from starloom.storage import is_single_process, shared_folder
 
 URL_SETTING = "spark.starloom.jdbcUrl"
 
@@ -25,11 +26,16 @@ _UNITS_PER_CODE_POINT = 2
 
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC ``url``. ``options`` go to Spark's JDBC source, credentials for example."""
+    """A database at a JDBC ``url``, whose connector is on the class path.
+
+    ``options`` go to Spark's JDBC source, credentials for example. Tables are kept in ``schema``, or
+    else in the connection's default one, and move over at most ``connections`` at a time.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    schema: str | None = None
     batch_rows: int = 1000
     connections: int = 8
 
@@ -43,12 +49,16 @@ class Database:
         url = url or spark.conf.get(URL_SETTING, None)
         if url:
             return cls(spark, url)
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not is_single_process(spark):
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
         log = f"{urlparse(shared_folder(spark)).path}/derby.log"
         spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", log)
         return cls(spark, f"jdbc:derby:memory:starloom_{uuid.uuid4().hex};create=true")
 
+    def qualified(self, table: str) -> str:
+        """A table's name as the database's SQL needs it."""
+        return f"{self.schema}.{table}" if self.schema else table
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs, fetched over one connection."""
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()
@@ -62,10 +72,12 @@ class Database:
         return self.spark.read.jdbc(self.url, relation, key, low, high, self.connections, properties=properties)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows in batches, creating the table under its declared types if it is absent."""
-        rows = conform(rows, table.fields)
-        self._create(table, rows, "ignore")
-        self._insert(table, rows)
+        """Insert rows in batches, creating the table under its declared types if it is absent.
+
+        Unlike ``replace``, this does not notice a task that ran twice.
+        """
+        self._create(table, "ignore")
+        self._insert(table, conform(rows, table.fields))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Recreate a table under its declared types, fill it, and return the number of rows.
@@ -75,20 +87,51 @@ class Database:
         """
         rows, expected = checkpoint_observing(conform(rows, table.fields), "count(*)")
         for _ in range(_ATTEMPTS):
-            self._create(table, rows, "overwrite")
+            self._create(table, "overwrite")
             self._insert(table, rows)
-            stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {table.name}").first()[0]
+            stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {self.qualified(table.name)}").first()[0]
             if stored == (expected or 0):
                 return stored
         raise RuntimeError(f"{table.name} holds {stored} rows instead of {expected}")
 
-    def _create(self, table: Table, rows: DataFrame, mode: str) -> None:
-        widths = ", ".join(
-            f"{quoted(column.name)} VARCHAR({column.width * _UNITS_PER_CODE_POINT})"
-            for column in table.fields
-            if column.width is not None
-        )
-        self._write(table, rows.where("false"), mode, {"createTableColumnTypes": widths} if widths else {})
+    def publish(self, tables: Mapping[Table, DataFrame]) -> None:
+        """``replace`` related tables and declare their primary and foreign keys.
+
+        Children are emptied first, which frees their parents of the old constraints. The new ones
+        are added after the load, so the database checks them once rather than row by row.
+        """
+        children = [table for table in tables if table.foreign_keys]
+        for child in children:
+            self._create(child, "overwrite")
+        for table in sorted(tables, key=lambda table: table in children):
+            self.replace(table, tables[table])
+        self._execute(self._constraints(tables))
+
+    def _constraints(self, tables: Iterable[Table]) -> list[str]:
+        column = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        primary, foreign = [], []
+        for table in tables:
+            add = f"ALTER TABLE {self.qualified(table.name)} ADD"
+            if table.keyed:
+                primary.append(f"{add} PRIMARY KEY ({column(ID)})")
+            for key in table.foreign_keys:
+                parent = f"{self.qualified(key.parent)} ({column(ID)})"
+                foreign.append(f"{add} FOREIGN KEY ({column(key.name)}) REFERENCES {parent}")
+        return primary + foreign
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def _create(self, table: Table, mode: str) -> None:
+        columns = (f"{quoted(column.name)} {column.type}{' NOT NULL' * column.required}" for column in table.fields)
+        no_rows = self.spark.createDataFrame([], ", ".join(columns)).where("false")
+        widths = text_types(table, self.url)
+        self._write(table, no_rows, mode, {"createTableColumnTypes": widths} if widths else {})
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         parts = _without_null_text(table, rows) if self.url.startswith("jdbc:derby:") else [rows]
@@ -96,7 +139,20 @@ class Database:
             self._write(table, part, "append", {"batchsize": self.batch_rows, "numPartitions": self.connections})
 
     def _write(self, table: Table, rows: DataFrame, mode: str, options: Mapping[str, str | int]) -> None:
-        rows.write.save(format="jdbc", mode=mode, url=self.url, dbtable=table.name, **{**options, **self.options})
+        target = {"url": self.url, "dbtable": self.qualified(table.name), **options, **self.options}
+        rows.write.save(format="jdbc", mode=mode, **target)
+
+
+def text_types(table: Table, url: str) -> str:
+    """The column types by which a table's declared widths override Spark's unlimited text.
+
+    SQL Server keeps Spark's choice: its VARCHAR loses letters outside the database's code page, and
+    Spark cannot ask for an NVARCHAR of a given width.
+    """
+    if url.startswith("jdbc:sqlserver:"):
+        return ""
+    limited = (column for column in table.fields if column.width is not None)
+    return ", ".join(f"{quoted(column.name)} VARCHAR({column.width * _UNITS_PER_CODE_POINT})" for column in limited)
 
 
 def _without_null_text(table: Table, rows: DataFrame) -> list[DataFrame]:

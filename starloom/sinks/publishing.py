@@ -51,11 +51,16 @@ def publish_star(warehouse: Warehouse, star: Star, staged: DataFrame, deliveries
     publish(warehouse, build_star(staged, star), deliveries, extensible=not star.keyed)
 
 
+def was_published(warehouse: Warehouse, star: Star) -> bool:
+    """Whether the star's last full load finished, so that its keys are in use and must be kept."""
+    return FULL_LOAD in warehouse.marks(star.table, LOADED) and not warehouse.marks(star.table, _STALE)
+
+
 def loaded_deliveries(warehouse: Warehouse, star: Star) -> set[str] | None:
     """The names of the deliveries that a complete star holds, or ``None`` if it is not complete."""
     loaded = warehouse.marks(star.table, LOADED)
-    unfinished = warehouse.marks(star.table, _STALE) or warehouse.marks(star.table, _STARTED) - loaded
-    return loaded - {FULL_LOAD} if FULL_LOAD in loaded and not unfinished else None
+    complete = was_published(warehouse, star) and warehouse.marks(star.table, _STARTED) <= loaded
+    return loaded - {FULL_LOAD} if complete else None
 
 
 def read_star(warehouse: Warehouse, star: Star) -> dict[Table, DataFrame]:
@@ -75,12 +80,13 @@ def extend_star(warehouse: Warehouse, star: Star, staged: DataFrame, delivery: s
     if star.keyed or delivery == FULL_LOAD:
         raise ValueError(f"Only a fact can be extended, by a delivery not named {FULL_LOAD!r}")
     loaded, started = warehouse.marks(star.table, LOADED), warehouse.marks(star.table, _STARTED)
-    if warehouse.marks(star.table, _STALE) or (warehouse.exists(star.table) and not started and FULL_LOAD not in loaded):
+    written_but_unmarked = warehouse.exists(star.table) and not started and FULL_LOAD not in loaded
+    if written_but_unmarked or warehouse.marks(star.table, _STALE):
         raise UnfinishedLoad(f"Finish the full load of {star.name} first")
-    if unfinished := started - loaded - {delivery}:
-        raise UnfinishedLoad(f"Offer {sorted(unfinished)} to {star.name} again first")
     if delivery in loaded:
         return False
+    if unfinished := started - loaded - {delivery}:
+        raise UnfinishedLoad(f"Offer {sorted(unfinished)} to {star.name} again first")
 
     warehouse.mark(star.table, _STARTED, delivery)
     if FULL_LOAD in loaded:

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.syntax import literal
 from starloom.model import Table
 from starloom.operators.columns import conform
-from starloom.session import concurrently
-from starloom.storage import fresh_folder, list_names, touch
+from starloom.session import for_each
+from starloom.storage import fresh_folder, list_names, require_replaceable, touch
 
 BATCH = "batch"
 
@@ -49,28 +48,26 @@ class Warehouse:
     def read_batches(self, table: Table, batches: Iterable[str]) -> DataFrame:
         """The rows of the named batches only."""
         paths = [self.path(table, batch) for batch in batches]
-        if not paths:
-            return conform(self.spark.range(0).drop("id"), table.fields)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self._no_rows(table)
 
     def read_all(self, tables: Iterable[Table], without_batch: str | None = None) -> dict[Table, DataFrame]:
         """``read`` for several tables."""
-        tables = list(tables)
-        frames = concurrently(self.spark, (partial(self.read, table, without_batch) for table in tables))
-        return dict(zip(tables, frames, strict=True))
+        return for_each(self.spark, lambda table: self.read(table, without_batch), tables)
 
     def replace(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows and the schema. Name a first ``batch`` if the table is to take more later."""
-        rows = conform(rows, table.fields)
+        require_replaceable(self.spark, self.path(table))
         if batch is None:
-            writer = rows.write
-        else:
-            writer = rows.selectExpr("*", f"{literal(_plain(batch))} AS {BATCH}").write.partitionBy(BATCH)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(table), mode="overwrite")
+            conform(rows, table.fields).write.parquet(self.path(table), mode="overwrite")
+            return
+        if self.exists(table):
+            no_batches = self._no_rows(table).selectExpr("*", f"'' AS {BATCH}").write.partitionBy(BATCH)
+            no_batches.option("partitionOverwriteMode", "static").parquet(self.path(table), mode="overwrite")
+        self.write_batch(table, rows, batch)
 
     def replace_all(self, tables: Mapping[Table, DataFrame], batch: str | None = None) -> None:
         """``replace`` several tables side by side."""
-        concurrently(self.spark, (partial(self.replace, table, rows, batch) for table, rows in tables.items()))
+        for_each(self.spark, lambda table: self.replace(table, tables[table], batch), tables)
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table and return what it then holds."""
@@ -87,7 +84,7 @@ class Warehouse:
 
     def write_batches(self, tables: Mapping[Table, DataFrame], batch: str) -> None:
         """``write_batch`` for several tables side by side."""
-        concurrently(self.spark, (partial(self.write_batch, table, rows, batch) for table, rows in tables.items()))
+        for_each(self.spark, lambda table: self.write_batch(table, tables[table], batch), tables)
 
     def mark(self, table: Table, kind: str, name: str) -> None:
         """Record that the load or batch ``name`` has reached the state ``kind``."""
@@ -97,6 +94,9 @@ class Warehouse:
         """The names marked as ``kind`` since the table was last replaced."""
         return set(list_names(self.spark, f"{self.path(table)}/{_MARKS}/{kind}"))
 
+    def _no_rows(self, table: Table) -> DataFrame:
+        return conform(self.spark.range(0).drop("id"), table.fields)
+
 
 def _plain(name: str) -> str:
     """Names become folder names, so none may lead out of the warehouse."""

@@ -19,13 +19,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.text import archive_member_name
-from starloom.sources.csv_text import Dialect, balanced_blocks
+from starloom.sources.csv_text import Dialect, scatter
 
 OK, DAMAGED, NO_MEMBER = "ok", "damaged", "no_member"
 
+_ZIP_FILES = {"pathGlobFilter": "*.zip", "recursiveFileLookup": True}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BLOCKS = "url string, status string, header string, block_no int, block string"
-_ARROW_BLOCKS = pa.schema({"url": "string", "status": "string", "header": "string", "block_no": "int32", "block": "string"})
-_LARGE_ARCHIVE_BYTES = 512 * 1024
+_ARROW_BLOCKS = pa.schema(
+    {"url": "string", "status": "string", "header": "string", "block_no": "int32", "block": "string"}
+)
 _PIECE_CHARACTERS = 4 * 1024 * 1024
 
 # What zipfile and its codecs raise on cut-off, corrupt, encrypted or undecodable content.
@@ -44,27 +47,27 @@ _DAMAGE = (
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``url`` and ``content`` of every ZIP file at or under a path. Spark limits each to 2 GB."""
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.zip", recursiveFileLookup=True)
+    return spark.read.load(path, "binaryFile", **_ZIP_FILES).selectExpr("path AS url", "content")
+
+
+def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_archives`` as a stream of the files that arrive in a folder."""
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **_ZIP_FILES)
     return files.selectExpr("path AS url", "content")
 
 
-def archive_blocks(
-    archives: DataFrame,
-    dialect: Dialect,
-    large_bytes: int = _LARGE_ARCHIVE_BYTES,
-    piece_characters: int = _PIECE_CHARACTERS,
-) -> DataFrame:
+def archive_blocks(archives: DataFrame, dialect: Dialect, piece_characters: int = _PIECE_CHARACTERS) -> DataFrame:
     """Unpack archives into ``url``, ``status`` and blocks of records. Every archive keeps at least one row.
 
     ``status`` is ``damaged`` or ``no_member`` for an archive that cannot be used, which has no records.
     """
     patterns = (dialect.header_pattern, dialect.block_pattern)
 
-    def cut(part: DataFrame) -> DataFrame:
-        named = part.selectExpr("url", f"{archive_member_name('url')} AS member", "content")
-        return named.mapInArrow(lambda batches: _batched(_unpack_all(batches, *patterns, piece_characters)), _BLOCKS)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(_unpack_all(batches, *patterns, piece_characters))
 
-    return balanced_blocks(archives, f"octet_length(content) > {large_bytes}", cut)
+    named = archives.selectExpr("url", f"{archive_member_name('url')} AS member", "content")
+    return scatter(named.mapInArrow(unpack, _BLOCKS))
 
 
 def _unpack_all(

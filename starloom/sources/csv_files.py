@@ -1,21 +1,18 @@
 """CSV files in storage."""
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starloom.functions.syntax import literal, quoted
+from starloom.functions.syntax import quoted
 from starloom.functions.text import null_if_missing
-from starloom.operators.columns import require_columns, union_by_name
+from starloom.operators.columns import require_columns
 from starloom.operators.staging import MALFORMED
-from starloom.session import concurrently
+from starloom.session import for_each
 from starloom.sources.csv_text import Dialect
 from starloom.storage import list_names
 
-SOURCE = "source_name"
-
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` and whole ``file_text`` of every CSV file at or under a path.
@@ -43,7 +40,7 @@ def read_csv(
     allows line breaks in quoted cells; state the ``line_end`` to keep such breaks exactly as they are.
 
     Extra cells of a record are ignored. With ``flag_malformed`` its text is also given in
-    ``malformed_record``, for staging to reject; Spark sees extra cells only while all columns are read.
+    ``malformed_record``, for staging to reject; every cell of every record is then parsed.
     """
     options = {"sep": dialect.separator, "header": True, "escape": '"', "multiLine": multiline, "lineSep": line_end}
     layout = spark.read.csv(path, **options)
@@ -56,23 +53,24 @@ def read_csv(
     if flag_malformed:
         schema = StructType([*schema, StructField(MALFORMED, StringType())])
         cells.append(f"IF(size({dialect.cells(MALFORMED)}) > {len(layout.columns)}, {MALFORMED}, NULL) AS {MALFORMED}")
-    rows = spark.read.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED, **options)
+    reader = spark.read.option("columnPruning", not (multiline or flag_malformed))
+    rows = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED, **options)
     return rows.selectExpr(*cells)
 
 
-def read_csv_sources(spark: SparkSession, folder: str, dialect: Dialect, flag_malformed: bool = False) -> DataFrame:
-    """A folder of large files, such as one per year, as one table although their headers differ.
+def read_csv_sources(
+    spark: SparkSession, folder: str, dialect: Dialect, flag_malformed: bool = False
+) -> dict[str, DataFrame]:
+    """Each entry of a folder of large files, such as one per year, by its name and with its own header.
 
-    Each entry of the folder is read by its own header and named in ``source_name``. Column names
-    are lower-cased, and a column that an entry lacks is null in its rows.
+    Column names are lower-cased, so ``union_by_name`` lines the entries up however they spell them.
     """
 
     def read(name: str) -> DataFrame:
         rows = read_csv(spark, f"{folder}/{name}", dialect, flag_malformed=flag_malformed)
-        cells = (f"{quoted(column)} AS {quoted(column.lower())}" for column in rows.columns)
-        return rows.selectExpr(f"{literal(name)} AS {SOURCE}", *cells)
+        return rows.toDF(*(column.lower() for column in rows.columns))
 
     entries = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
     if not entries:
         raise FileNotFoundError(f"There are no files in {folder}")
-    return union_by_name(concurrently(spark, (partial(read, name) for name in entries)))
+    return for_each(spark, read, entries)

@@ -1,19 +1,20 @@
 """CSV files held as text in a DataFrame, each read by its own header.
 
 Spark's CSV reader applies one header to all files and binds cells by position, which silently shifts
-values when headers drift. Here a file is first cut into blocks of whole records. The blocks of large
-files are shuffled, so one file never keeps one task busy, and each block is split into cells and
-bound to the wanted columns by its file's header. All of it runs as built-in expressions.
+values when headers drift. Here a file is first cut into blocks of whole records. The blocks are
+shuffled, so one file never keeps one task busy, and each block is split into cells and bound to the
+wanted columns by its file's header. All of it runs as built-in expressions.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_integer, parse_number
-from starloom.functions.syntax import literal, quoted
+from starloom.functions.syntax import first_label, literal, quoted
 from starloom.functions.text import MISSING_MARKERS, null_if_missing
 from starloom.operators.checkpoints import checkpoint
 from starloom.operators.columns import computed_once
@@ -21,7 +22,6 @@ from starloom.operators.staging import MALFORMED
 
 _BLOCK_COLUMNS = ("header", "block_no", "block")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_LARGE_TEXT_BYTES = 4 * 1024 * 1024
 
 # A cell in quotes; one that is never closed runs to the end of the text. All repetition is
 # possessive, so matching takes linear time and constant stack in both Java and Python.
@@ -61,41 +61,36 @@ class Dialect:
         return f"(?:{self.record_pattern}{_LINE_ENDS}){{1,{self.block_records}}}+"
 
     def cells(self, record: str) -> str:
-        """SQL for the array of a record's cells, still in their quotes."""
+        """SQL for the array of a record's cells, without their quotes."""
         cell = literal(f"((?:{_QUOTED})?+[^{self._separator}]*+){self._separator}")
-        with_quotes = f"regexp_extract_all(concat({record}, {literal(self.separator)}), {cell}, 1)"
-        return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, {literal(self._separator)}, -1))"""
+        in_quotes = f"regexp_extract_all(concat({record}, {literal(self.separator)}), {cell}, 1)"
+        unquoted = f"transform({in_quotes}, cell -> {_unquoted('cell')})"
+        # Java splits at a single plain character without compiling a pattern for every record.
+        plain = f"split({record}, {literal(re.escape(self.separator))}, -1)"
+        return f"""IF(contains({record}, '"'), {unquoted}, {plain})"""
 
+    def values(self, cells: str) -> str:
+        """SQL for an array of cells in which the missing ones are null."""
+        return f"transform({cells}, text -> {null_if_missing('text', self.markers)})"
 
-def _unquoted(cells: str) -> str:
-    inner = """replace(substr(cell, 2, char_length(cell) - 2), '""', '"')"""
-    return f"""transform({cells}, cell -> IF(startswith(cell, '"') AND endswith(cell, '"'), {inner}, cell))"""
 
+def _unquoted(cell: str) -> str:
+    inner = f"""replace(substr({cell}, 2, char_length({cell}) - 2), '""', '"')"""
+    return f"""IF(startswith({cell}, '"') AND endswith({cell}, '"'), {inner}, {cell})"""
 
-def _values(cells: str, dialect: Dialect) -> str:
-    return f"transform({_unquoted(cells)}, text -> {null_if_missing('text', dialect.markers)})"
 
-
-def balanced_blocks(files: DataFrame, is_large: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Cut files into blocks, shuffling only those of the files that meet ``is_large``."""
-    large = cut(files.where(is_large))
-    scattered = large.repartition(*(quoted(name) for name in large.columns if name not in ("header", "block")))
-    return cut(files.where(f"NOT ({is_large})")).unionByName(scattered)
-
-
-def text_blocks(
-    files: DataFrame, text_column: str, dialect: Dialect, large_bytes: int = _LARGE_TEXT_BYTES
-) -> DataFrame:
+def text_blocks(files: DataFrame, text_column: str, dialect: Dialect) -> DataFrame:
     """Replace whole texts by ``header``, ``block_no`` and ``block``. Every file keeps at least one row."""
     text, header = quoted(text_column), literal(dialect.header_pattern)
     blocks = f"regexp_extract_all(regexp_replace({text}, {header}, ''), {literal(dialect.block_pattern)}, 0)"
     origin = [quoted(name) for name in files.columns if name != text_column]
+    headed = files.selectExpr("*", f"regexp_extract({text}, {header}, 1) AS header")
+    return scatter(headed.selectExpr(*origin, "header", f"posexplode_outer({blocks}) AS (block_no, block)"))
 
-    def cut(part: DataFrame) -> DataFrame:
-        headed = part.selectExpr("*", f"regexp_extract({text}, {header}, 1) AS header")
-        return headed.selectExpr(*origin, "header", f"posexplode_outer({blocks}) AS (block_no, block)")
 
-    return balanced_blocks(files, f"octet_length({text}) > {large_bytes}", cut)
+def scatter(blocks: DataFrame) -> DataFrame:
+    """Deal blocks out evenly. Moving a block costs a small fraction of what parsing it does."""
+    return blocks.repartition(*_origin(blocks), "block_no")
 
 
 def _origin(blocks: DataFrame) -> list[str]:
@@ -103,7 +98,7 @@ def _origin(blocks: DataFrame) -> list[str]:
 
 
 def _with_names(blocks: DataFrame, dialect: Dialect) -> DataFrame:
-    return computed_once(blocks, {"names": f"IF(header = '', array(), {_unquoted(dialect.cells('header'))})"})
+    return computed_once(blocks, {"names": f"IF(header = '', array(), {dialect.cells('header')})"})
 
 
 def _explode_records(blocks: DataFrame, dialect: Dialect) -> DataFrame:
@@ -143,7 +138,7 @@ class CsvScan:
             },
         )
         records = _explode_records(layouts.drop("names"), dialect)
-        bound = computed_once(records, {"_values": _values("transform(_places, place -> get(cells, place))", dialect)})
+        bound = records.withColumn("_values", F.expr(dialect.values("transform(_places, place -> get(cells, place))")))
         self._rows = checkpoint(
             bound.selectExpr(
                 *self._origin,
@@ -181,21 +176,28 @@ def infer_column_types(blocks: DataFrame, dialect: Dialect) -> DataFrame:
     As in data-frame libraries, whole numbers with gaps are double. Malformed records don't count.
     """
     origin = _origin(blocks)
-    records = split_records(blocks, dialect).selectExpr(
-        *origin,
-        "record_no IS NOT NULL AND size(cells) <= size(names) AS counts",
-        f"posexplode(zip_with(names, {_values('slice(coalesce(cells, array()), 1, size(names))', dialect)},"
-        " (name, value) -> named_struct('name', name, 'value', value))) AS (place, cell)",
-    )
-    columns = records.groupBy(*origin, F.expr("place + 1 AS column_no"), F.expr("cell.name AS column_name")).agg(
-        F.expr("count_if(counts) AS records"),
-        F.expr("count_if(counts AND cell.value IS NULL) AS missing_cells"),
-        F.expr(f"count({parse_integer('cell.value')}) FILTER (WHERE counts) AS integers"),
-        F.expr(f"count({parse_number('cell.value')}) FILTER (WHERE counts) AS numbers"),
+    values = dialect.values("slice(coalesce(cells, array()), 1, size(names))")
+    named = f"zip_with(names, {values}, (name, value) -> struct(name AS name, value AS value))"
+    narrowest = {
+        "missing": "cell.value IS NULL",
+        "bigint": f"{parse_integer('cell.value')} IS NOT NULL",
+        "double": f"{parse_number('cell.value')} IS NOT NULL",
+        "string": "true",
+    }
+    widest = {"string": "records = 0 OR texts > 0", "bigint": "integers = records", "double": "true"}
+    column = [*origin, "column_no", "column_name"]
+    return (
+        split_records(blocks, dialect)
+        .selectExpr("*", "record_no IS NOT NULL AND size(cells) <= size(names) AS counts")
+        .selectExpr(*origin, "counts", f"posexplode({named}) AS (place, cell)")
+        .selectExpr("*", "place + 1 AS column_no", "cell.name AS column_name")
+        .selectExpr(*column, f"IF(counts, {first_label(narrowest.items())}, NULL) AS kind")
+        .groupBy(*column)
+        .agg(
+            F.expr("count(kind) AS records"),
+            F.expr("count_if(kind = 'missing') AS missing_cells"),
+            F.expr("count_if(kind = 'bigint') AS integers"),
+            F.expr("count_if(kind = 'string') AS texts"),
+        )
+        .selectExpr(*column, "missing_cells", f"{first_label(widest.items())} AS inferred_type")
     )
-    inferred = """
-        CASE WHEN records = 0 THEN 'string'
-             WHEN integers = records THEN 'bigint'
-             WHEN numbers + missing_cells = records THEN 'double'
-             ELSE 'string' END"""
-    return columns.selectExpr(*origin, "column_no", "column_name", "missing_cells", f"{inferred} AS inferred_type")

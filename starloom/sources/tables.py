@@ -1,9 +1,10 @@
 """Raw input tables, stored as ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.syntax import literal, quoted
 from starloom.storage import files_and_bytes
 
 _BYTES_WORTH_A_TASK = 512 * 1024
@@ -20,7 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, paths: Iterable[str], unique_column: str) -> DataFrame:
+def read_tables(spark: SparkSession, data_dir: str, tables: Mapping[int, str], schema: str, label: str) -> DataFrame:
+    """Several raw tables as one scan, with a first column ``label`` that holds each table's key.
+
+    Columns are matched to the ``schema`` by name, and one that a table lacks is null in its rows.
+    Unlike a union, a single scan is planned once and compiled together with the steps that follow it.
+    """
+    rows = spark.read.schema(schema).parquet(*(table_path(data_dir, name) for name in tables.values()))
+    branches = (
+        f"WHEN contains(_metadata.file_path, {literal(table_path('', name))}) THEN {key}"
+        for key, name in tables.items()
+    )
+    return rows.selectExpr(f"CASE {' '.join(branches)} END AS {quoted(label)}", "*")
+
+
+def spread(rows: DataFrame, paths: Iterable[str], key: str) -> DataFrame:
     """Deal rows read from ``paths`` out to all cores if their scan would leave most cores idle.
 
     A Parquet row group is read by one task, so a few small files would also be cleaned by only a few
@@ -31,4 +46,4 @@ def spread(rows: DataFrame, paths: Iterable[str], unique_column: str) -> DataFra
     files, size = map(sum, zip(*(files_and_bytes(spark, path) for path in paths), strict=True))
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     scan_tasks = max(files, size // _BYTES_PER_ROW_GROUP)
-    return rows.repartition(tasks, unique_column) if tasks >= 2 * scan_tasks > 0 else rows
+    return rows.repartition(tasks, key) if tasks >= 2 * scan_tasks > 0 else rows

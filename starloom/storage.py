@@ -1,5 +1,6 @@
 """Folders and marker files on whatever file system Spark is configured for."""
 
+import re
 import tempfile
 import uuid
 
@@ -7,6 +8,14 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What a write leaves in its folder: parts, batches of parts, and hidden marks and checksums.
+_WRITTEN_BY_SPARK = "{part-*,batch=*,_*,.*}"
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -43,6 +52,16 @@ def overlaps(spark: SparkSession, first: str, second: str) -> bool:
     return longer.startswith(shorter)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise unless a path is free or holds only an earlier output, so that no other file is overwritten."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, written = _locate(spark, re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) + f"/{_WRITTEN_BY_SPARK}")
+    if len(file_system.globStatus(written) or ()) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} holds files that are not an earlier output, and is left as it is")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)

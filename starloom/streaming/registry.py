@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.model import Field, Table
+from starloom.functions.hashes import tuple_digest
+from starloom.model import Field, Table, names
 from starloom.operators.checks import audit
 from starloom.plans.registry.deliveries import delivery_tables
-from starloom.plans.registry.model import COLUMNS, HAS_FULL_VIN, LINE, ON_CALENDAR, RULES, STAGE, STAR
+from starloom.plans.registry.model import (
+    COLUMNS,
+    HAS_FULL_VIN,
+    LINE,
+    LINE_FIELDS,
+    ON_CALENDAR,
+    RAW_SCHEMA,
+    RULES,
+    STAGE,
+    STAR,
+)
 from starloom.plans.registry.staging import staging_tables
 from starloom.sinks.keyed import KeyedTable
 from starloom.sinks.publishing import extend_star, read_star
@@ -15,22 +26,32 @@ from starloom.sinks.warehouse import Warehouse
 from starloom.streaming.batches import add_to_totals, first_sightings, read_landing, start_job
 
 ARCHIVE_SCHEMA = "url string, content binary"
-REGISTRATION_SCHEMA = ", ".join(["line_no bigint", *(f"{name} string" for name in COLUMNS)])
 
 OFFICE_COUNTS = Table(
     "office_daily_counts",
-    (Field("dep_code", "int"), Field("d_reg", "date"), Field("delivered_rows", "bigint"), Field("registrations", "bigint")),
+    (
+        Field("dep_code", "int"),
+        Field("d_reg", "date"),
+        Field("delivered_rows", "bigint"),
+        Field("registrations", "bigint"),
+    ),
 )
-_LATEST = ("oper_code", "reg_addr_koatuu", "n_reg_new")
+# A vehicle's latest registration is the greatest in the first three of these.
+_LATEST = (Field("d_reg", "date"), *LINE_FIELDS, Field("oper_code"), Field("reg_addr_koatuu"), Field("n_reg_new"))
 VEHICLE_STATE = Table(
     "vehicle_state",
-    (Field("vin"), Field("d_reg", "date"), *map(Field, _LATEST), Field("first_day", "date"), Field("row_count", "bigint")),
+    (
+        Field("vin"),
+        Field("latest", f"struct<{','.join(f'{field.name}:{field.type}' for field in _LATEST)}>"),
+        Field("first_day", "date"),
+        Field("row_count", "bigint"),
+    ),
 )
 
 
 def registration_stream(spark: SparkSession, folder: str, year: int, max_batch_bytes: int | None = None) -> DataFrame:
     """The raw rows of one year as they arrive in a folder."""
-    return read_landing(spark, folder, REGISTRATION_SCHEMA, max_batch_bytes).withColumn("file_year", F.lit(year))
+    return read_landing(spark, folder, RAW_SCHEMA, max_batch_bytes).withColumn("file_year", F.lit(year))
 
 
 def stage_archives(archives: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -55,11 +76,8 @@ def load_star(registrations: DataFrame, warehouse: Warehouse, interval: str | No
 
 def dimension_use(warehouse: Warehouse) -> DataFrame:
     """Per dimension of the stored star, its size and how the fact's rows spread over its members."""
-    return (
-        audit(read_star(warehouse, STAR))
-        .where(F.col("table_name") != STAR.name)
-        .selectExpr("table_name", "row_count", "max_id", "used_members", "child_rows AS fact_rows", "busiest_member_rows")
-    )
+    figures = ("row_count", "max_id", "used_members", "child_rows AS fact_rows", "busiest_member_rows")
+    return audit(read_star(warehouse, STAR)).where(F.col("table_name") != STAR.name).selectExpr("table_name", *figures)
 
 
 def office_counts(warehouse: Warehouse) -> KeyedTable:
@@ -69,30 +87,37 @@ def office_counts(warehouse: Warehouse) -> KeyedTable:
 
 
 def count_per_office(registrations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``office_counts`` current. A repeated row is delivered again but is no new registration."""
+    """Keep ``office_counts`` current. A repeated row is delivered again but is no new registration.
+
+    The state remembers a row by its SHA-256 digest, which is a fraction of the row's size.
+    """
     counts = office_counts(warehouse)
     rows = RULES.accepted(registrations).where(ON_CALENDAR)
     delivered = rows.selectExpr(*counts.key, "1 AS delivered_rows", "0 AS registrations")
-    distinct = first_sightings(rows, COLUMNS).selectExpr(*counts.key, "0 AS delivered_rows", "1 AS registrations")
+    digests = rows.selectExpr(*counts.key, f"{tuple_digest(COLUMNS)} AS digest")
+    unseen = first_sightings(digests, digests.columns)
+    distinct = unseen.selectExpr(*counts.key, "0 AS delivered_rows", "1 AS registrations")
     return start_job("count_per_office", delivered.union(distinct), warehouse, add_to_totals(counts), interval)
 
 
-def vehicle_state(warehouse: Warehouse) -> KeyedTable:
+def _vehicle_totals(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, VEHICLE_STATE, ["vin"], {"latest": "max", "first_day": "min", "row_count": "sum"})
+
+
+def vehicle_state(warehouse: Warehouse) -> DataFrame:
     """The stored latest registration, first day and number of rows of each vehicle."""
-    return KeyedTable(warehouse, VEHICLE_STATE, ["vin"])
+    return _vehicle_totals(warehouse).read().select("vin", "latest.*", "first_day", "row_count").drop(*LINE)
 
 
 def track_vehicles(registrations: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``vehicle_state`` current. The latest row is a maximum, so the order of arrival doesn't matter."""
-    vehicles = (
+    """Keep ``vehicle_state`` current.
+
+    The latest row is a maximum, so the order of arrival doesn't matter. The table itself combines the
+    batches, which spares the stream a state store with a second copy of every vehicle.
+    """
+    rows = (
         RULES.accepted(registrations, LINE)
         .where(f"{HAS_FULL_VIN} AND {ON_CALENDAR}")
-        .groupBy("vin")
-        .agg(
-            F.max(F.struct("d_reg", *LINE, *_LATEST)).alias("latest"),
-            F.min("d_reg").alias("first_day"),
-            F.count("*").alias("row_count"),
-        )
-        .select("vin", "latest.*", "first_day", "row_count")
+        .selectExpr("vin", f"struct({', '.join(names(_LATEST))}) AS latest", "d_reg AS first_day", "1 AS row_count")
     )
-    return start_job("track_vehicles", vehicles, warehouse, vehicle_state(warehouse).write, interval)
+    return start_job("track_vehicles", rows, warehouse, add_to_totals(_vehicle_totals(warehouse)), interval)

@@ -1,21 +1,21 @@
 """The session and the data that the tests share."""
 
 import os
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.cli import find_jobs
 from starloom.operators.checkpoints import BROADCAST_SETTING
+from starloom.plans.jobs import find_jobs
 from starloom.session import build_session
 from starloom.sinks.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS
-from tests.support import RAW_COLUMNS, write_raw_tables
+from tests.support import RAW_COLUMNS, plan_of, write_raw_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, so that tests can see how a retry behaves.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -65,20 +66,37 @@ def dirty_dir(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="module")
-def result_of(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[Callable[[str], pa.Table]]:
-    """A job's result over the module's ``data_dir``.
+def job_session(spark: SparkSession) -> SparkSession:
+    """The session in which a module's jobs run; a module may override it."""
+    return spark
+
+
+@pytest.fixture(scope="module")
+def job_runs(request: pytest.FixtureRequest, job_session: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """The frame and the rows of each job over the module's ``data_dir``.
 
     Small jobs mostly wait on planning, so those that the module's selected tests name as their ``job``
     parameter run side by side.
     """
     items = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     names = dict.fromkeys(item.callspec.params["job"] for item in items if "job" in item.callspec.params)
-    jobs, pool = find_jobs(), ThreadPoolExecutor(5)
-    results = {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs[name]) for name in names}
-    yield lambda name: results[name].result()
+    jobs, pool = find_jobs(), ThreadPoolExecutor(6)
+
+    def run(name: str) -> tuple[DataFrame, pa.Table]:
+        rows = jobs[name](job_session, data_dir)
+        return rows, rows.toArrow()
+
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(result_of: Callable[[str], pa.Table], job: str) -> pa.Table:
-    return result_of(job)
+def result(job_runs: dict[str, Future], job: str) -> pa.Table:
+    """The rows that the test's ``job`` returned."""
+    return job_runs[job].result()[1]
+
+
+@pytest.fixture
+def plan(job_runs: dict[str, Future], job: str) -> str:
+    """The physical plan by which the test's ``job`` computed its result."""
+    return plan_of(job_runs[job].result()[0])

@@ -1,5 +1,7 @@
 """Edge cases for every raw table. All values are made up for the tests, and many are corrupt on purpose."""
 
+from datetime import datetime
+
 from tests.support import zipped
 
 REGISTRATION = {
@@ -119,9 +121,14 @@ _NIGHTS = [
     (3, "2016-03-01", "t"),
     (404, "2016-03-01", ""),
 ]
-_CSV = "D_REG;BRAND;EXTRA;CAPACITY\r\n\r\n1.2.2021;\"A;\"\"B\"\"\r\n\";x;1\r\n2021-2-1;B\r\n;;;;\r\nnever;C;;2\r\n2021-2-1;B"
+_CSV = "\r\n".join(
+    ["D_REG;BRAND;EXTRA;CAPACITY", "", '1.2.2021;"A;""B""\r\n";x;1', "2021-2-1;B", ";;;;", "never;C;;2", "2021-2-1;B"]
+)
 _ARCHIVES = {
     "drifted.zip": zipped({"notes.txt": "ignored", "drifted.csv": "\N{ZERO WIDTH NO-BREAK SPACE}" + _CSV}),
+    "sent.zip": zipped({"sent.csv": "BRAND;MODEL\nA;\nB;C\nB;C\n"}),
+    "resent.zip": zipped({"resent.csv": "MODEL;BRAND\nC;B\nN/A;A\nC;B"}),
+    "swapped.zip": zipped({"swapped.csv": "BRAND;MODEL\n;A\nB;C\nB;C\n"}),
     "a.zip.zip": zipped({"a.csv.csv": "VIN\n"}),
     "empty.zip": zipped({"empty.csv": ""}),
     "misnamed.zip": zipped({"other.csv": _CSV}),
@@ -151,7 +158,10 @@ def registrations(changes: list[dict], first_line: int = 1) -> list[dict]:
 
 ODD_ROWS = {
     **{f"registrations_{year}": registrations(_REGISTRATION_CHANGES, 10**12) for year in (2020, 2021, 2022)},
-    "registry_archives": [{"url": f"https://test.example/{name}", "content": data} for name, data in _ARCHIVES.items()],
+    "registry_archives": [
+        {"url": f"https://test.example/{name}", "fetched_at": datetime(2023, 1, day), "content": data}
+        for day, (name, data) in enumerate(_ARCHIVES.items(), start=1)
+    ],
     "rental_hosts": [HOST | change for change in _HOST_CHANGES],
     "rental_listings": [LISTING | change for change in _LISTING_CHANGES],
     "rental_export": [HOST | LISTING | change for change in _EXPORT_CHANGES],

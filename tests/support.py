@@ -31,14 +31,18 @@ RAW_COLUMNS = {
         f"registrations_{year}": ["line_no", *(name for name in COLUMNS if (year, name) != (2020, "vin"))]
         for year in YEARS
     },
-    "registry_archives": ["url", "content"],
+    "registry_archives": ["url", "fetched_at", "content"],
     "rental_hosts": HOST_COLUMNS,
     "rental_listings": LISTING_COLUMNS,
     "rental_export": [*LISTING_COLUMNS[:_AFTER_HOST_ID], *HOST_COLUMNS[1:], *LISTING_COLUMNS[_AFTER_HOST_ID:]],
     "rental_calendar": ["listing_id", "date", "available", "price"],
     "rental_files": ["file_path", "file_text"],
 }
-_RAW_TYPES = {**dict.fromkeys(("line_no", *IDENTIFIERS), pa.int64()), "content": pa.binary()}
+_RAW_TYPES = {
+    **dict.fromkeys(("line_no", *IDENTIFIERS), pa.int64()),
+    "fetched_at": pa.timestamp("us"),
+    "content": pa.binary(),
+}
 
 statements = cache(load_statements)
 
@@ -158,6 +162,14 @@ def linked_groups(nodes: Iterable, edges: Iterable[tuple]) -> list[set]:
     return list({id(group): group for group in groups.values()}.values())
 
 
+def one_edit_apart(one: str, other: str) -> bool:
+    """Whether inserting, deleting or replacing one character turns one text into the other."""
+    short, long = sorted((one, other), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long, strict=True)) == 1
+    return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
+
+
 def metres_between(latitudes: Sequence[float], longitudes: Sequence[float]) -> np.ndarray:
     """The great-circle distance of every pair of positions, by the haversine formula."""
     lat, lon = np.radians(latitudes), np.radians(longitudes)

@@ -7,6 +7,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
+from starloom.operators.profiles import frequent_values
 from starloom.plans.registry.estimates import LOOKUP_COLUMNS
 from starloom.plans.registry.learning import link_vinless_registrations, suspicious_registrations
 from starloom.plans.registry.model import MEASUREMENTS, STAR
@@ -36,8 +37,10 @@ def test_dimension_sizes_are_close(result, staged):
 @jobs("approx_distinct_vehicles")
 def test_vehicle_counts_are_close_in_every_scope(result, data_dir):
     vins = defaultdict(list)
-    for office, day, vin in tuples(stated(data_dir, "dated_registrations").select(["dep_code", "d_reg", "vin"]).drop_null()):
-        scopes = [("office_year", office, day.year), ("office", office, None), ("year", None, day.year), ("all", None, None)]
+    rows = stated(data_dir, "dated_registrations").select(["dep_code", "d_reg", "vin"]).drop_null()
+    for office, day, vin in tuples(rows):
+        year = day.year
+        scopes = [("office_year", office, year), ("office", office, None), ("year", None, year), ("all", None, None)]
         for scope in scopes if len(vin) == 17 else ():
             vins[scope].append(vin)
     assert_rows((row[:4] for row in tuples(result)), ((*scope, len(seen)) for scope, seen in vins.items()))
@@ -70,6 +73,13 @@ def test_heavy_keys_are_all_found_and_counted_exactly(result, staged):
     assert_rows(tuples(result), expected)
 
 
+def test_frequent_values_stay_within_their_bound_when_the_summary_overflows(spark):
+    value = "CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 80 = 1 THEN NULL WHEN id % 200 = 3 THEN 'warm' ELSE hex(id) END"
+    rows = spark.range(0, 80_000, numPartitions=5).selectExpr(f"{value} AS key")
+    found = dict(frequent_values(rows, ["key"], share=0.01).select("value", "rows").collect())
+    assert found == pytest.approx({"hot": 1600, None: 1000}, abs=100)
+
+
 @jobs("impute_vehicle_kind")
 def test_predicted_kinds_beat_the_commonest_kind(result, staged):
     rows = tuples(staged.select(["file_year", "line_no", "kind"]))

@@ -6,12 +6,13 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from starloom.functions import casts, dates, numbers, text
+from starloom.functions import casts, dates, hashes, numbers, text
 from starloom.functions.syntax import literal, quoted
 
 APRIL_THIRD = date(2021, 4, 3)
 CASES = {
-    "missing": (text.null_if_missing, {"": None, "N/A": None, "#N/A N/A": None, "none": "none", " ": " ", "NA,": "NA,"}),
+    "missing": (text.null_if_missing, {"": None, "N/A": None, "#N/A N/A": None}),
+    "not_missing": (text.null_if_missing, {"none": "none", " ": " ", "NA,": "NA,"}),
     "own_markers": (partial(text.null_if_missing, markers=["-"]), {"-": None, "": None, "N/A": "N/A"}),
     "lone_zero": (text.replace_cell_value, {".0": "", "123.0": "123.0", "1.05": "1.05"}),
     "zero_suffix": (text.drop_zero_suffix, {"0510.0": "0510", "-1.0": "-1", "12.00": "12.00", "1.0\n": "1.0\n"}),
@@ -21,7 +22,9 @@ CASES = {
     "member": (text.archive_member_name, {"file:/in/reg_2020.zip": "reg_2020.csv", "a.zip/b": "b"}),
     "folder": (text.parent_folder, {"a/b/c.csv": "a/b", "/c.csv": ""}),
     "number": (numbers.parse_number, {" -1.5e2 ": -150.0, ".5": 0.5, "5.": 5.0, "+3": 3.0}),
-    "no_number": (numbers.parse_number, dict.fromkeys(["12d", "NaN", "Infinity", "1e999", "1\n", ".", "", "0x1", "1 2"])),
+    "no_number": (numbers.parse_number, dict.fromkeys(["12d", "1\n", ".", "", "0x1", "1 2"])),
+    "not_finite": (numbers.parse_number, dict.fromkeys(["NaN", "Infinity", "1e999"])),
+    "plain_digits": (numbers.parse_plain_digits, {"007": 7, "7\n": None, "-7": None, "7.0": None, "1" * 10: None}),
     "int": (numbers.parse_int, {"2015.0": 2015, "-1.9": -1, "2147483647.5": 2**31 - 1, "2147483648": None}),
     "bigint": (numbers.parse_bigint, {str(2**63 - 1): 2**63 - 1, str(2**63): None, "2.9": 2, "1e30": None}),
     "integer": (numbers.parse_integer, {" -007 ": -7, "1.0": None}),
@@ -30,6 +33,8 @@ CASES = {
     "percent": (numbers.parse_percent, {"96%": 96.0, "0.5%": 0.5, "%": None, "96,5%": None}),
     "date": (dates.parse_date, {"3.4.2021": APRIL_THIRD, "2021-4-03": APRIL_THIRD, "0001-1-1": date.min}),
     "no_date": (dates.parse_date, dict.fromkeys(["31.02.2021", "0000-01-01", "2021-04", "2021-04-03T", "21-4-3"])),
+    "plain_date": (dates.parse_plain_date, {"03.04.2021": APRIL_THIRD, "2021-4-3": APRIL_THIRD}),
+    "no_plain_date": (dates.parse_plain_date, dict.fromkeys(["31.02.2021", "03.04.0000", "03.04.2021\n"])),
     "iso_only": (dates.parse_iso_date, {"3.4.2021": None}),
     "formatted": (lambda cell: dates.format_date(dates.parse_date(cell)), {"3.4.0021": "0021-04-03"}),
 }
@@ -68,6 +73,12 @@ def test_assignment_fails_on_what_does_not_fit(session, conversion):
         session.range(1).selectExpr(casts.assignment_cast(*conversion)).collect()
 
 
+@pytest.mark.parametrize("rule", [hashes.tuple_hash, hashes.tuple_digest])
+def test_hashes_tell_nulls_empty_text_and_places_apart(spark, rule):
+    pairs = spark.sql("VALUES (NULL, 'a'), ('a', NULL), ('', 'a'), ('a', ''), (NULL, NULL), ('a', NULL)")
+    assert pairs.selectExpr(rule(pairs.columns)).distinct().count() == 5
+
+
 def test_quoting_protects_any_name_and_text(spark):
     awkward = "a`b.'c\\ --"
     row = spark.range(1).selectExpr(f"{literal(awkward)} AS {quoted(awkward)}").first()

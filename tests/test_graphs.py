@@ -11,7 +11,7 @@ from starloom.operators.components import connected_components
 from starloom.operators.proximity import with_nearby_component, with_nearby_totals
 from starloom.operators.spelling import with_spelling_component
 from starloom.operators.tiles import TileSearch, chord_length, in_space
-from tests.support import assert_rows, frame, linked_groups, metres_between
+from tests.support import assert_rows, frame, linked_groups, metres_between, one_edit_apart
 
 PLACE_SCHEMA = "id int, latitude double, longitude double, kind string, price double"
 
@@ -36,20 +36,15 @@ def test_no_edges_give_no_components(spark):
     assert connected_components(frame(spark, [], "a string, b string")).collect() == []
 
 
-def _one_edit_apart(one, other):
-    short, long = sorted((one, other), key=len)
-    if len(short) == len(long):
-        return sum(a != b for a, b in zip(short, long, strict=True)) == 1
-    return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
-
-
 def test_spelling_groups_follow_single_edits_only(spark):
     generator = random.Random(4)
-    texts = {(generator.choice("AB"), "".join(generator.choices("abc😀\"", k=generator.randint(2, 6)))) for _ in range(400)}
+    texts = {
+        (generator.choice("AB"), "".join(generator.choices('abc😀"', k=generator.randint(2, 6)))) for _ in range(400)
+    }
     edges = [
         (one, other)
         for one, other in combinations(texts, 2)
-        if one[0] == other[0] and min(len(one[1]), len(other[1])) >= 4 and _one_edit_apart(one[1], other[1])
+        if one[0] == other[0] and min(len(one[1]), len(other[1])) >= 4 and one_edit_apart(one[1], other[1])
     ]
     grouped = with_spelling_component(frame(spark, texts, "brand string, model string"), "model", ["brand"], 4)
     assert_groups(grouped.selectExpr("struct(brand, model)", "component"), linked_groups(texts, edges))

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tests.support import (
     jobs,
     linked_groups,
     metres_between,
+    one_edit_apart,
     parse_csv,
     raw_rows,
     stated,
@@ -102,6 +104,19 @@ def test_manifest_describes_each_archive(result, archives):
     assert_rows(tuples(result), expected)
 
 
+@jobs("resent_archives")
+def test_an_archive_is_resent_if_an_earlier_one_has_the_same_records(result, data_dir, archive_records):
+    contents, first_urls, expected = defaultdict(Counter), {}, []
+    for url, _, *cells in archive_records:
+        contents[url][tuple(cells)] += 1
+    for _, url in sorted((row["fetched_at"], row["url"]) for row in raw_rows(data_dir, "registry_archives")):
+        first_url = first_urls.setdefault(frozenset(contents[url].items()), url)
+        if contents[url] and url != first_url:
+            expected.append((url, first_url, contents[url].total()))
+    assert ("https://test.example/resent.zip", "https://test.example/sent.zip", 3) in expected
+    assert_rows(tuples(result), expected)
+
+
 @jobs("registry_full_load")
 def test_full_load_gives_the_fact_of_the_archived_records(result, archives_as_year):
     assert_same_table(result, stated(archives_as_year, "fact_registrations"))
@@ -216,6 +231,21 @@ def test_vehicles_are_grouped_through_their_plates(result, data_dir):
     assert_rows(tuples(result), expected)
 
 
+@jobs("mistyped_vins")
+def test_near_identical_numbers_of_one_vehicle_point_at_the_most_used(result, data_dir):
+    rows = stated(data_dir, "stage_registrations").select(["n_reg_new", "brand", "model", "make_year", "vin"])
+    numbers, expected = defaultdict(Counter), []
+    for *description, vin in tuples(rows.drop_null()):
+        if len(vin) >= 16 and "" not in description:
+            numbers[tuple(description)][vin] += 1
+    for description, uses in numbers.items():
+        for group in linked_groups(uses, (pair for pair in combinations(uses, 2) if one_edit_apart(*pair))):
+            usual = max(sorted(group), key=uses.get)
+            expected += [(*description, vin, uses[vin], usual, len(group)) for vin in group - {usual}]
+    assert expected
+    assert_rows(tuples(result), expected)
+
+
 @jobs("listing_hotspots")
 def test_hotspots_are_the_chains_of_near_listings(result, data_dir):
     rows = tuples(stated(data_dir, "stage_listings").select(["id", "latitude", "longitude"]).drop_null())

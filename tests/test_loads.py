@@ -5,10 +5,14 @@ from pathlib import Path
 import pytest
 
 from starloom.cli import main
-from starloom.plans.registry.loads import add_year, raw_by_year, resume_load
+from starloom.operators.columns import union_by_name
+from starloom.plans.registry.deliveries import DELIVERED
+from starloom.plans.registry.loads import add_year, raw_by_year, resume_load, star_schema, update_star
 from starloom.plans.registry.model import CAR_FUEL, REJECTED, STAGE, STAR
-from starloom.plans.registry.staging import head_per_file, read_yearly_csv
+from starloom.plans.registry.staging import head_per_file, yearly_csv_files
 from starloom.plans.rentals import model as rentals
+from starloom.plans.rentals.loads import rentals_warehouse
+from starloom.sinks.database import Database
 from tests.odd_rows import HOST, LISTING, REGISTRATION, registrations
 from tests.support import RAW_COLUMNS, Stopped, assert_rows, csv_text, plan_of, stopping_at, write_raw_tables, zipped
 
@@ -29,7 +33,7 @@ def test_registry_command_loads_zip_files_up_to_a_row_limit(warehouse, tmp_path,
     assert_rows(warehouse.read(STAR.table).select("date_id", "car_fuel_id"), [(3381, 2)] * 20 + [(3653, 1)])
     assert_rows(warehouse.spark.read.parquet(warehouse.path("unusable_archives")).select("status"), [("damaged",)])
     assert_rows(warehouse.spark.read.parquet(warehouse.path("rejected_records")).select("d_reg"), [("never",)])
-    assert "fact_registrations|21" in capsys.readouterr().out
+    assert "fact_registrations: 21 rows" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("command", ["rentals", "rentals-export"])
@@ -49,6 +53,18 @@ def test_rentals_commands_load_csv_files(warehouse, tmp_path, command):
     assert_rows(warehouse.read(rentals.STAGE_CALENDAR), [(1, "2016-01-05")])
 
 
+def test_a_stored_warehouse_is_verified_and_copied_to_a_database(spark, warehouse, tmp_path, capsys):
+    data_dir = write_raw_tables(tmp_path / "raw", rental_hosts=[HOST], rental_listings=[LISTING])
+    rentals_warehouse(spark, data_dir, warehouse.root)
+    database = Database.connect(spark)
+    main(["publish", "rentals", warehouse.root, database.url])
+    assert_rows(database.query("SELECT * FROM dim_hosts"), warehouse.read(rentals.HOSTS.table).collect())
+    warehouse.append(rentals.ROOM_TYPE.table, spark.range(1, 2))
+    with pytest.raises(SystemExit, match="break their constraints"):
+        main(["verify", "rentals", warehouse.root])
+    assert "dim_room_type: 2 rows, 1 bad_keys" in capsys.readouterr().out
+
+
 def test_a_warehouse_around_its_input_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="apart from the input"):
         main(["rentals", str(tmp_path / "stage_hosts"), str(tmp_path)])
@@ -76,6 +92,13 @@ def test_a_load_stopped_within_a_year_resumes_and_then_rests(spark, warehouse, t
     assert sorted(Path(warehouse.root).rglob("*")) == written
 
 
+def test_resuming_after_a_full_load_stages_nothing_twice(spark, warehouse, tmp_path):
+    data_dir = write_raw_tables(tmp_path / "raw", registrations_2021=registrations([{}]))
+    star_schema(spark, data_dir, warehouse.root)
+    resume_load(warehouse, raw_by_year(spark, data_dir))
+    assert warehouse.read(STAGE).count() == 1
+
+
 def test_a_trial_load_counts_rejected_rows_toward_its_limit(spark, tmp_path):
     long, short = registrations([{"d_reg": "never"}] + [{}] * 29), registrations([{}] * 7)
     data_dir = write_raw_tables(tmp_path, registrations_2020=long[::-1], registrations_2021=short)
@@ -89,5 +112,34 @@ def test_a_trial_load_counts_rejected_rows_toward_its_limit(spark, tmp_path):
 def test_yearly_csv_files_are_named_by_their_year(spark, tmp_path):
     (tmp_path / "cars_2020.csv").write_text("LINE_NO;BRAND\n1;A\n")
     (tmp_path / "cars_2021.csv").write_text("VIN;BRAND\nV;B\n")
-    rows = read_yearly_csv(spark, str(tmp_path)).select("file_year", "line_no", "brand", "vin")
-    assert_rows(rows, [(2020, 1, "A", None), (2021, None, "B", "V")])
+    rows = union_by_name(yearly_csv_files(spark, str(tmp_path)).values())
+    assert_rows(rows.select("file_year", "line_no", "brand", "vin"), [(2020, 1, "A", None), (2021, None, "B", "V")])
+    (tmp_path / "cars.csv").write_text("BRAND\nC\n")
+    with pytest.raises(ValueError, match="cars.csv does not end in a year"):
+        yearly_csv_files(spark, str(tmp_path))
+
+
+def test_yearly_command_finishes_a_stopped_year_and_keeps_existing_keys(spark, warehouse, tmp_path):
+    folder = tmp_path / "years"
+    folder.mkdir()
+    (folder / "cars_2021.csv").write_text(registry_csv([{}]) + ";" * 25 + "\n")
+    main(["registry-years", str(folder), warehouse.root])
+    (folder / "cars_2022.csv").write_text(registry_csv([{"fuel": "DIESEL"}, {}]))
+    with pytest.raises(Stopped):
+        update_star(stopping_at(warehouse, STAR.table), yearly_csv_files(spark, str(folder)))
+    with pytest.raises(SystemExit, match="not completely loaded"):
+        main(["verify", "registry", warehouse.root])
+    (folder / "cars_2020.csv").write_text(registry_csv([{"fuel": "COAL"}]))
+    main(["registry-years", str(folder), warehouse.root])
+    assert_rows(warehouse.read(CAR_FUEL.table), [(1, "PETROL"), (2, "DIESEL"), (3, "COAL")])
+    assert_rows(warehouse.read(STAR.table).select(CAR_FUEL.key), zip([1, 1, 2, 3]))
+    assert_rows(warehouse.read(REJECTED).selectExpr("faults[0].reason"), [("too_many_cells",)])
+
+
+def test_stream_command_stages_only_archives_it_has_not_seen(warehouse, tmp_path):
+    folder = tmp_path / "downloads"
+    folder.mkdir()
+    for brand in "AB":
+        (folder / f"{brand}.zip").write_bytes(zipped({f"{brand}.csv": f"BRAND\n{brand}\n"}))
+        main(["registry-stream", str(folder), warehouse.root])
+    assert_rows(warehouse.read(DELIVERED).select("brand"), zip("AB"))

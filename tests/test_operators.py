@@ -6,6 +6,7 @@ from datetime import date
 from itertools import pairwise
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.model import ID_FIELD, Calendar, Field, Lookup, Star, Table
@@ -18,8 +19,7 @@ from starloom.operators.joins import equi_join, lookup, rows_not_in, salted_join
 from starloom.operators.keys import surrogate_keys
 from starloom.operators.ordered import first_per_key, first_rows, values_at_ranks, with_previous
 from starloom.operators.star import build_star, flatten_star
-from starloom.plans.registry.model import RULES
-from starloom.streaming.registry import REGISTRATION_SCHEMA
+from starloom.plans.registry.model import RAW_SCHEMA, RULES
 from tests.odd_rows import registrations
 from tests.support import assert_rows, frame, plan_of
 
@@ -38,14 +38,32 @@ def test_unordered_keys_are_dense_across_empty_partitions(spark):
     assert surrogate_keys(rows.where("false"), ["value"]).collect() == []
 
 
+def test_keys_and_sizes_are_unharmed_by_tasks_that_die_halfway(large_scale):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = large_scale.range(0, 300, numPartitions=3).toDF("value").mapInArrow(die_on_first_attempt, "value bigint")
+    assert_rows(surrogate_keys(rows), [(value + 1, value) for value in range(300)])
+    assert measure(rows).bytes == measure(large_scale.range(300)).bytes
+
+
 @pytest.mark.parametrize(("how", "null_safe"), [("inner", True), ("left", False), ("semi", False), ("anti", True)])
 def test_salted_join_equals_a_plain_join(large_scale, how, null_safe):
     rows = large_scale.range(0, 900, numPartitions=6).selectExpr("id", "array(7, NULL, id)[int(id % 3)] AS key")
-    table = frame(large_scale, [(key, f"member {key}") for key in (None, 7, *range(20, 400))], "key bigint, name string")
+    members = [(key, f"member {key}") for key in (None, 7, *range(20, 400))]
+    table = frame(large_scale, members, "key bigint, name string")
     plain = equi_join(rows, table, ["key"], how, null_safe)
     assert_rows(salted_join(rows, table, ["key"], how, null_safe), plain.collect())
 
 
+def test_salted_join_matches_equal_values_of_different_types(large_scale):
+    rows = frame(large_scale, [(1, -0.0), (2, 1.5)], "key int, size float")
+    table = frame(large_scale, [(1, 0.0, "a"), (2, 1.5, "b")], "key bigint, size double, name string")
+    assert_rows(salted_join(rows, table, ["key", "size"]), [(1, 0.0, "a"), (2, 1.5, "b")])
+
+
 def test_salted_join_spreads_a_hot_key(large_scale):
     rows = large_scale.range(0, 6000, numPartitions=16).selectExpr("IF(id % 10 = 0, id, 0) AS key")
     joined = lookup(rows, measure(large_scale.range(6000).toDF("key")), ["key"])
@@ -97,7 +115,7 @@ def test_order_statistics_are_exact_when_a_group_spans_partitions(large_scale):
 
 def test_staging_cleans_types_and_explains_rejections(spark):
     changes = [{"model": ".0", "fuel": "N/A"}, {"d_reg": "31.02.2021", "person": "PP", "capacity": "12d"}]
-    raw = frame(spark, registrations(changes), REGISTRATION_SCHEMA).drop("vin")
+    raw = frame(spark, registrations(changes), RAW_SCHEMA).drop("vin")
     staged = RULES.accepted(raw).select("oper_name", "d_reg", "dep", "model", "vin", "make_year", "fuel", "own_weight")
     assert_rows(staged, [("NEW. IMPORTED", date(2021, 4, 3), "ONEIL", "", None, 2015, None, 1200.5)])
     (rejected,) = RULES.rejected(raw, ["line_no"]).collect()

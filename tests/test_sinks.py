@@ -1,5 +1,6 @@
 """Stored tables: replacing, appending, publishing, and recovering from a stop at the worst moment."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,8 @@ from starloom.model import ID_FIELD, Calendar, Field, Lookup, Star, Table
 from starloom.operators.checks import ConstraintViolation
 from starloom.operators.star import build_star, flatten_star
 from starloom.sinks.catalog import Namespace
-from starloom.sinks.database import Database
+from starloom.sinks.csv_files import write_csv
+from starloom.sinks.database import Database, text_types
 from starloom.sinks.keyed import KeyedTable
 from starloom.sinks.publishing import UnfinishedLoad, extend_star, publish, publish_star, read_star
 from starloom.sinks.warehouse import Warehouse
@@ -36,6 +38,26 @@ def test_replacing_a_table_leaves_no_batch_column_or_mark(spark, warehouse):
     assert warehouse.marks(NOTES, "loaded") == set()
 
 
+def test_a_first_batch_replaces_all_earlier_ones_in_any_overwrite_mode(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    warehouse = Warehouse(session, str(tmp_path))
+    for key, batch in enumerate(["old", "new"]):
+        warehouse.replace(NOTES, frame(session, [(key, batch, 1)], NOTES.ddl), batch)
+    assert_rows(warehouse.read(NOTES), [(1, "new", 1)])
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, warehouse):
+    letter = Path(warehouse.path(NOTES)) / "letter.txt"
+    letter.parent.mkdir(parents=True)
+    letter.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        warehouse.replace(NOTES, frame(spark, [], NOTES.ddl))
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(letter))
+    assert letter.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("name", ["", "..", "../up", "a/b"])
 def test_no_name_leads_out_of_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="plain name"):
@@ -80,10 +102,10 @@ def test_a_stopped_delivery_is_finished_without_doubling_or_renumbering(request,
 
 def test_keyed_table_keeps_the_newest_row_through_replays_and_compaction(spark, warehouse):
     table = KeyedTable(warehouse, NOTES, ["id"], compact_every=2)
-    changes = [(0, [(1, "a", 1), (2, "b", 1)]), (1, [(1, None, 2)]), (2, [(3, "c", 3)]), (2, [(3, "c", 3)]), (3, [(2, "d", 4)])]
+    changes = [[(1, "a", 1), (2, "b", 1)], [(1, None, 2)], [(3, "c", 3)], [(2, "d", 4)]]
     assert table.read().collect() == []
-    for version, rows in changes:
-        table.write(frame(spark, rows, NOTES.ddl), version)
+    for version in (0, 1, 2, 2, 3):
+        table.write(frame(spark, changes[version], NOTES.ddl), version)
     warehouse.write_batch(NOTES, frame(spark, [(1, "cut", 9)], NOTES.ddl), "4")
     assert table.next_version() == 4
     assert_rows(table.read(), [(1, None, 2), (2, "d", 4), (3, "c", 3)])
@@ -101,7 +123,8 @@ def test_catalog_table_takes_rows_by_name_and_continues_its_ids(spark):
     namespace = Namespace(spark)
     namespace.append(NOTES, frame(spark, [("2.9", 7)], "size string, id int"))
     assert namespace.insert(NOTES, frame(spark, [("",), ("",)], "note string")) == 7
-    assert_rows(namespace.query("SELECT * FROM {notes}", notes=NOTES.name), [(7, None, 2), (8, "", None), (9, "", None)])
+    stored = namespace.query("SELECT * FROM {notes}", notes=NOTES.name)
+    assert_rows(stored, [(7, None, 2), (8, "", None), (9, "", None)])
     with pytest.raises(ValueError, match="no columns named colour"):
         namespace.append(NOTES, frame(spark, [("red",)], "colour string"))
     namespace.overwrite(NOTES.name, frame(spark, [], "other date"))
@@ -118,6 +141,23 @@ def test_database_keeps_nulls_spaces_and_wide_characters(spark):
     assert_rows(database.query('SELECT "note" FROM notes WHERE "size" = 3'), [("a  ",)])
 
 
+def test_a_published_database_enforces_its_keys_and_can_be_published_again(spark):
+    database = replace(Database.connect(spark), schema="star")
+    for items in (["a"], ["b", None]):
+        database.publish(build_star(sales(spark, *items), SALES))
+    assert_rows(database.query("SELECT * FROM star.items"), [(1, None), (2, "b")])
+    assert_rows(database.query("SELECT * FROM star.sales"), [(1, 2), (2, 2)])
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(ITEMS.table, frame(spark, [(1, "again")], ITEMS.table.ddl))
+    with pytest.raises(Exception, match="foreign key"):
+        database.append(SALES.table, frame(spark, [(9, 2)], SALES.table.ddl))
+
+
+def test_sql_server_keeps_its_unicode_text_type():
+    assert text_types(NOTES, "jdbc:postgresql:shop") == "`note` VARCHAR(6)"
+    assert text_types(NOTES, "jdbc:sqlserver:shop") == ""
+
+
 def test_database_load_is_repeated_when_a_task_inserted_twice(spark, monkeypatch):
     insert, repeats = Database._insert, iter([2, 1])
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from starloom.operators.columns import union_by_name
 from starloom.sinks.csv_files import LINE_END, write_csv
 from starloom.sources.archives import archive_blocks, read_archives
 from starloom.sources.csv_files import read_csv, read_csv_sources, read_texts
@@ -27,7 +28,8 @@ def random_file(generator):
     quoting = generator.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     writer = csv.writer(text, delimiter=";", lineterminator=line_end, quoting=quoting)
     writer.writerow(generator.sample([*COLUMNS, "un;known", "A"], generator.randint(1, 5)))
-    writer.writerows([random_cell(generator) for _ in range(generator.randrange(6))] for _ in range(generator.randrange(15)))
+    for _ in range(generator.randrange(15)):
+        writer.writerow([random_cell(generator) for _ in range(generator.randrange(6))])
     return text.getvalue().removesuffix(generator.choice(["", line_end]))
 
 
@@ -56,7 +58,7 @@ def assert_scanned(scan, texts):
 
 
 def test_texts_parse_as_the_standard_library_parses_them(spark, texts):
-    blocks = text_blocks(frame(spark, texts.items(), "url string, text string"), "text", SMALL_BLOCKS, large_bytes=150)
+    blocks = text_blocks(frame(spark, texts.items(), "url string, text string"), "text", SMALL_BLOCKS)
     assert "Python" not in plan_of(blocks)
     assert_scanned(CsvScan(blocks, COLUMNS, SMALL_BLOCKS), texts)
 
@@ -65,13 +67,13 @@ def test_texts_parse_as_the_standard_library_parses_them(spark, texts):
 def test_archives_parse_alike_wherever_their_stream_is_cut(spark, texts, piece_characters):
     short = {name: text for name, text in texts.items() if name != "long.zip"}
     archives = [(name, zipped({name.replace(".zip", ".csv"): text})) for name, text in short.items()]
-    blocks = archive_blocks(frame(spark, archives, "url string, content binary"), SMALL_BLOCKS, 200, piece_characters)
+    blocks = archive_blocks(frame(spark, archives, "url string, content binary"), SMALL_BLOCKS, piece_characters)
     assert_scanned(CsvScan(blocks, COLUMNS, SMALL_BLOCKS), short)
 
 
 def test_one_large_file_is_parsed_by_many_tasks(large_scale):
     file = frame(large_scale, [("big", "a\n" + "x\n" * 600)], "url string, text string")
-    blocks = text_blocks(file, "text", SMALL_BLOCKS, large_bytes=100)
+    blocks = text_blocks(file, "text", SMALL_BLOCKS)
     assert len({row[0] for row in blocks.selectExpr("spark_partition_id()").collect()}) == 4
 
 
@@ -79,9 +81,10 @@ def test_no_corruption_of_an_archive_stops_the_scan_or_yields_part_of_it(spark):
     # One byte after another is corrupted on purpose.
     whole = zipped({"f.csv": "a;b\n" + "".join(f"{number};x\n" for number in range(20))})
     archives = {
-        f"{place}/f.zip": whole[:place] + bytes([whole[place] ^ 0x55]) + whole[place + 1 :] for place in range(len(whole))
+        f"{place}/f.zip": whole[:place] + bytes([whole[place] ^ 0x55]) + whole[place + 1 :]
+        for place in range(len(whole))
     }
-    blocks = archive_blocks(frame(spark, archives.items(), "url string, content binary"), SMALL_BLOCKS, 10**6, 8)
+    blocks = archive_blocks(frame(spark, archives.items(), "url string, content binary"), SMALL_BLOCKS, 8)
     found = blocks.groupBy("url", "status").agg({"block": "count"})
     statuses = {url: unzip(content, "f.csv")[0] for url, content in archives.items()}
     assert set(statuses.values()) == {"ok", "damaged", "no_member"}
@@ -120,9 +123,10 @@ def test_an_output_that_overlaps_the_input_is_refused(spark, tmp_path, output):
 def test_sources_with_different_headers_are_matched_by_name(spark, tmp_path):
     (tmp_path / "2020.csv").write_text("B;A\n1;2\n3\n")
     (tmp_path / "2021.csv").write_text("A;C;B\n4;N/A;5\n6;7;8;9\n")
-    rows = read_csv_sources(spark, str(tmp_path), Dialect(";"), flag_malformed=True)
+    rows = union_by_name(read_csv_sources(spark, str(tmp_path), Dialect(";"), flag_malformed=True).values())
     expected = [("2", "1", None, None), (None, "3", None, None), ("4", "5", None, None), ("6", "8", "7", "6;7;8;9")]
     assert_rows(rows.select(*COLUMNS, "malformed_record"), expected)
+    assert_rows(rows.where("malformed_record IS NOT NULL").select("a"), [("6",)])
 
 
 def test_named_columns_come_in_file_order_and_must_exist(spark, tmp_path):

@@ -64,14 +64,15 @@ def test_a_late_copy_is_delivered_but_not_registered_again(warehouse, arriving,
     first = registrations([{}, {}, {"d_reg": "2030-1-1", "dep_code": "N/A"}])
     second = registrations([{"d_reg": "2021-4-3"}, {"color": "RED"}, {"d_reg": "1999-1-1"}], 20)
     run_with_crash(lambda store: registry.count_per_office(arriving, store), first, second, registry.OFFICE_COUNTS)
-    assert_rows(registry.office_counts(warehouse).read(), [(12, date(2021, 4, 3), 4, 2), (None, date(2030, 1, 1), 1, 1)])
+    expected = [(12, date(2021, 4, 3), 4, 2), (None, date(2030, 1, 1), 1, 1)]
+    assert_rows(registry.office_counts(warehouse).read(), expected)
 
 
 def test_an_older_row_never_replaces_a_vehicle(warehouse, arriving, run_with_crash):
     first, second = registrations([{"n_reg_new": "N/A"}]), registrations([{"d_reg": "2020-1-1", "oper_code": "9"}], 9)
     run_with_crash(lambda store: registry.track_vehicles(arriving, store), first, second, registry.VEHICLE_STATE)
     expected = (REGISTRATION["vin"], date(2021, 4, 3), "100", "0510100000", None, date(2020, 1, 1), 2)
-    assert_rows(registry.vehicle_state(warehouse).read(), [expected])
+    assert_rows(registry.vehicle_state(warehouse), [expected])
 
 
 def test_a_night_counts_once_for_its_smallest_host(spark, warehouse, landing, run_with_crash):
