@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starloom.model import Table
-from starloom.operators.checks import VIOLATIONS, audit
+from starloom.operators.integrity import VIOLATIONS, audit
 from starloom.plans.jobs import find_jobs
 from starloom.plans.registry import model as registry
 from starloom.plans.registry.loads import load_archives, update_star
@@ -78,7 +78,8 @@ def _load_years(options: Namespace) -> None:
 def _stream_archives(options: Namespace) -> None:
     """Stage the ZIP files that have arrived in a folder since the last run."""
     warehouse = _open(options.warehouse, options.archives)
-    stage_archives(archive_stream(warehouse.spark, options.archives), warehouse, options.every).awaitTermination()
+    archives = archive_stream(warehouse.spark, options.archives)
+    stage_archives(archives, warehouse, options.every, options.star).awaitTermination()
 
 
 def _load_folders(options: Namespace) -> None:
@@ -145,6 +146,7 @@ def _parser() -> ArgumentParser:
     command("registry-years", _load_years, "years", "warehouse")
     stream = command("registry-stream", _stream_archives, "archives", "warehouse")
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
+    stream.add_argument("--star", action="store_true", help="also add the staged records to the star")
     folders = command("rentals", _load_folders, "exports", "warehouse")
     folders.add_argument("--strict", action="store_true", help="skip every folder that has a bad record")
     command("rentals-export", _load_export, "export", "calendar", "warehouse")

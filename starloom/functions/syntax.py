@@ -1,6 +1,6 @@
 """Quoting and joining of Spark SQL fragments."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 
 def quoted(name: str) -> str:
@@ -13,6 +13,17 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def array_of(expressions: Iterable[str]) -> str:
+    """An array of the values of some expressions."""
+    return f"array({', '.join(expressions)})"
+
+
+def stack_of(rows: Iterable[Sequence[str | int]], columns: Sequence[str]) -> str:
+    """A generator that turns each input row into the given ``rows`` of expressions, named ``columns``."""
+    listed = [", ".join(map(str, row)) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(columns)})"
+
+
 def first_label(cases: Iterable[tuple[str, str]]) -> str:
     """The label of the first true condition among pairs of label and condition, or null."""
     branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in cases)

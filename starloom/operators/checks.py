@@ -1,21 +1,13 @@
-"""Constraint checks as queries, since Parquet tables enforce none themselves."""
+"""Queries for the rows that break a single constraint, since Parquet tables enforce none themselves."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.syntax import any_of, literal, quoted
+from starloom.functions.syntax import any_of, literal, quoted, stack_of
 from starloom.functions.text import longer_than
-from starloom.model import ID, Field, Table
-from starloom.operators.columns import union_by_name
-from starloom.session import for_each
-
-VIOLATIONS = ("bad_keys", "orphan_keys", "overlong_rows", "incomplete_rows")
-
-
-class ConstraintViolation(ValueError):
-    """Tables break their declared constraints."""
+from starloom.model import ID, Field
 
 
 def exceeds_width(fields: Iterable[Field]) -> str:
@@ -55,76 +47,9 @@ def not_null_violations(rows: DataFrame, required: Sequence[str], origin: Sequen
 def width_violations(rows: DataFrame, fields: Iterable[Field], origin: Sequence[str]) -> DataFrame:
     """One row per cell that is longer than its field: ``origin``, column, allowed and actual length."""
     limited = [field for field in fields if field.width is not None]
-    cells = ", ".join(f"{literal(field.name)}, {field.width}, char_length({quoted(field.name)})" for field in limited)
+    cells = ((literal(field.name), field.width, f"char_length({quoted(field.name)})") for field in limited)
     return (
         rows.where(exceeds_width(limited))
-        .selectExpr(*map(quoted, origin), f"stack({len(limited)}, {cells}) AS (column_name, max_length, actual_length)")
+        .selectExpr(*map(quoted, origin), stack_of(cells, ["column_name", "max_length", "actual_length"]))
         .where("actual_length > max_length")
     )
-
-
-def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Size, key use and constraint violations of related tables, one row per ``table_name``.
-
-    Every table is scanned once. A row counts toward its own id and toward the id that each of its
-    foreign keys names, so all keys of all tables are checked in one aggregation and without a join.
-
-    ``child_rows`` counts the rows that point at a member of the table, ``used_members`` the members
-    they point at and ``busiest_member_rows`` the most on one. ``bad_keys`` counts null or repeated
-    ids, and ``orphan_keys`` the ids that children name but the table lacks.
-    """
-    numbers = {table.name: number for number, table in enumerate(tables)}
-    absent = {field.parent for table in tables for field in table.foreign_keys} - set(numbers)
-    if absent:
-        raise ValueError(f"The audit also needs the parent tables {sorted(absent)}")
-    spark = next(iter(tables.values())).sparkSession
-    counters = ["held", "used", "overlong", "incomplete"]
-    every_table = spark.range(len(tables), numPartitions=1).selectExpr(
-        "int(id) AS table_no", f"bigint(NULL) AS {ID}", *(f"0 AS {counter}" for counter in counters)
-    )
-    entries = for_each(spark, lambda table: _key_entries(table, tables[table], numbers), tables)
-    per_key = (
-        union_by_name([every_table, *entries.values()])
-        .groupBy("table_no", ID)
-        .agg(*(F.expr(f"sum({counter}) AS {counter}") for counter in counters))
-    )
-    keyed = f"array({', '.join(str(table.keyed) for table in tables)})[table_no]"
-    figures = (
-        "sum(held) AS row_count",
-        f"max({ID}) FILTER (WHERE held > 0) AS max_id",
-        "count_if(held > 0 AND used > 0) AS used_members",
-        "sum(IF(held > 0, used, 0)) AS child_rows",
-        "max(IF(held > 0, used, 0)) AS busiest_member_rows",
-        f"count_if({keyed} AND held > IF({ID} IS NULL, 0, 1)) AS bad_keys",
-        "count_if(held = 0 AND used > 0) AS orphan_keys",
-        "sum(overlong) AS overlong_rows",
-        "sum(incomplete) AS incomplete_rows",
-    )
-    table_name = F.expr(f"array({', '.join(map(literal, numbers))})[table_no] AS table_name")
-    return per_key.groupBy(table_name).agg(*map(F.expr, figures))
-
-
-def _key_entries(table: Table, rows: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
-    """Each row's own id, at place 0, and then its foreign keys."""
-    keys = [ID if table.keyed else "bigint(NULL)", *(quoted(field.name) for field in table.foreign_keys)]
-    owners = [numbers[table.name], *(numbers[field.parent] for field in table.foreign_keys)]
-    incomplete = any_of(f"{quoted(field.name)} IS NULL" for field in table.fields if field.required)
-    checked = rows.selectExpr(
-        f"array({', '.join(keys)}) AS keys", f"{exceeds_width(table.fields)} AS overlong", f"{incomplete} AS incomplete"
-    )
-    return checked.selectExpr("posexplode(keys) AS (place, key)", "overlong", "incomplete").selectExpr(
-        f"array({', '.join(map(str, owners))})[place] AS table_no",
-        f"key AS {ID}",
-        "int(place = 0) AS held",
-        "int(place > 0 AND key IS NOT NULL) AS used",
-        "int(place = 0 AND overlong) AS overlong",
-        "int(place = 0 AND incomplete) AS incomplete",
-    )
-
-
-def enforce_constraints(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise ``ConstraintViolation``, naming every table and rule, unless all constraints hold."""
-    broken = audit(tables).select("table_name", *VIOLATIONS).where(any_of(f"{rule} > 0" for rule in VIOLATIONS))
-    problems = [f"{row.table_name}: {row[rule]} {rule}" for row in broken.collect() for rule in VIOLATIONS if row[rule]]
-    if problems:
-        raise ConstraintViolation("; ".join(sorted(problems)))

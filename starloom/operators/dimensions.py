@@ -1,5 +1,6 @@
 """Lookup dimensions: distinct members under dense, repeatable keys."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -7,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.syntax import any_of, quoted
+from starloom.functions.syntax import any_of, quoted, stack_of
 from starloom.model import ID, Lookup
 from starloom.operators.checkpoints import Measured, measure
 from starloom.operators.checks import exceeds_width
 from starloom.operators.columns import union_by_name, without_nulls
 from starloom.operators.joins import equi_join, lookup
 from starloom.operators.keys import number_groups, surrogate_keys
-from starloom.session import concurrently
+from starloom.session import concurrently, for_each
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,18 @@ def build_lookups(
     small = [dimension for dimension in lookups if not dimension.large]
     large = ([dimension] for dimension in lookups if dimension.large)
     stacks = [_Stack(group) for group in (small, *large) if group]
-    built = concurrently(staged.sparkSession, (partial(stack.members, staged, stored) for stack in stacks))
-    members = {dimension: found for group in built for dimension, found in group.items()}
+    built = for_each(staged.sparkSession, lambda stack: stack.members(staged, stored), stacks)
+    members = ChainMap(*built.values())
     return {dimension: members[dimension] for dimension in lookups}
 
 
 class _Stack:
-    """Several lookups as one narrow table: ``_lookup`` and a slot per column position and type."""
+    """Several lookups as one narrow table, so that they are found and numbered together.
+
+    ``_lookup`` says which lookup a row belongs to, and there is a slot per column position and type.
+    Lookups of (color) and of (code int, name) thus give rows such as ``(0, null, 'RED', null)`` and
+    ``(1, 12, null, 'EAST')``. Sorting by the slots sorts each lookup by its own columns.
+    """
 
     def __init__(self, lookups: Sequence[Lookup]) -> None:
         self.lookups = lookups
@@ -62,19 +68,21 @@ class _Stack:
         self.columns = ["_lookup", *self.slots.values()]
 
     def members(self, staged: DataFrame, stored: Mapping[Lookup, DataFrame] | None) -> dict[Lookup, Members]:
+        """``build_lookups`` for this stack."""
         tuples = self._distinct_tuples(staged)
         if stored is None:
             tuples, highest = tuples.selectExpr("*", f"CAST(NULL AS bigint) AS {ID}"), {}
         else:
             tuples, highest = self._with_stored_ids(tuples, stored)
-        new_first = [ID, *self.slots.values()]
-        numbered = number_groups(tuples, "_lookup", len(self.lookups), new_first, key="_position")
+        # Tuples without an id sort first, so their positions count the new members.
+        numbered = number_groups(tuples, "_lookup", len(self.lookups), [ID, *self.slots.values()], key="_position")
         return {
             dimension: self._unstacked(dimension, numbered[index], highest.get(index, 0))
             for index, dimension in enumerate(self.lookups)
         }
 
     def _slots_of(self, dimension: Lookup) -> dict[str, str]:
+        """The slots that a lookup uses, with the column that each holds."""
         return {self.slots[place, field.type]: quoted(field.name) for place, field in enumerate(dimension.fields)}
 
     def _values(self, dimension: Lookup) -> list[str]:
@@ -82,18 +90,19 @@ class _Stack:
         return [f"CAST({filled.get(slot, 'NULL')} AS {kind})" for (_, kind), slot in self.slots.items()]
 
     def _distinct_tuples(self, staged: DataFrame) -> DataFrame:
-        cells = []
-        for index, dimension in enumerate(self.lookups):
-            nulls = [] if dimension.null_is_member else [f"{quoted(name)} IS NULL" for name in dimension.columns]
-            cells += [f"IF({any_of([exceeds_width(dimension.fields), *nulls])}, NULL, {index})"]
-            cells += self._values(dimension)
-        stacked = staged.selectExpr(f"stack({len(self.lookups)}, {', '.join(cells)}) AS ({', '.join(self.columns)})")
-        return stacked.where("_lookup IS NOT NULL").distinct()
+        tuples = (
+            (f"IF({_is_no_member(dimension)}, NULL, {index})", *self._values(dimension))
+            for index, dimension in enumerate(self.lookups)
+        )
+        return staged.selectExpr(stack_of(tuples, self.columns)).where("_lookup IS NOT NULL").distinct()
 
     def _with_stored_ids(
         self, tuples: DataFrame, stored: Mapping[Lookup, DataFrame]
     ) -> tuple[DataFrame, dict[int, int]]:
-        """The tuples with their stored ``id`` or null, and each lookup's highest stored id."""
+        """The tuples with their stored ``id`` or null, and each lookup's highest stored id.
+
+        A small delivery picks its members out of a huge dimension without shuffling that dimension.
+        """
         known = union_by_name(
             stored[dimension].selectExpr(str(index), *self._values(dimension), ID).toDF(*self.columns, ID)
             for index, dimension in enumerate(self.lookups)
@@ -101,7 +110,7 @@ class _Stack:
         highest_ids = known.groupBy("_lookup").agg(F.max(ID))
         wanted, highest = concurrently(tuples.sparkSession, [partial(measure, tuples), highest_ids.collect])
         if wanted.fits_broadcast:
-            known = lookup(known, wanted, self.columns, "semi", null_safe=True)
+            known = lookup(known, wanted, self.columns, null_safe=True)
         return equi_join(wanted.rows, known, self.columns, "left", null_safe=True), dict(highest)
 
     def _unstacked(self, dimension: Lookup, numbered: Measured, highest: int) -> Members:
@@ -110,6 +119,11 @@ class _Stack:
         return Members(rows, numbered.bytes, highest)
 
 
+def _is_no_member(dimension: Lookup) -> str:
+    nulls = [] if dimension.null_is_member else [f"{quoted(name)} IS NULL" for name in dimension.columns]
+    return any_of([exceeds_width(dimension.fields), *nulls])
+
+
 def _folded(columns: Sequence[str]) -> str:
     members = (f"rtrim(lower({quoted(name)})) AS {quoted(name)}" for name in columns)
     return f"struct({', '.join(members)}) AS _folded"

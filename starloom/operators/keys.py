@@ -7,8 +7,9 @@ the sizes of the earlier partitions then gives 1 to N. Only those sizes leave th
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
@@ -20,46 +21,54 @@ _PARTITION = "CAST(shiftright(_place, 33) AS int)"
 _PLACE_IN_PARTITION = f"(_place & {2**33 - 1})"
 
 
-def surrogate_keys(
-    rows: DataFrame, order_by: Sequence[str | Column] = (), key: str = ID, start: int = 1
-) -> DataFrame:
+class _Slice(NamedTuple):
+    """How much of one group lies in one partition."""
+
+    partition: int
+    group: int
+    rows: int
+    bytes: int
+
+
+def surrogate_keys(rows: DataFrame, order_by: Sequence[str | Column] = (), key: str = ID, start: int = 1) -> DataFrame:
     """Put a column ``key`` first that numbers the rows from ``start`` without gaps.
 
     With ``order_by`` the numbers follow that order, nulls first, however the input is divided; the
     columns should identify a row, which also spreads a hot leading value over many ranges. Without
     it, rows are numbered as they lie and nothing is shuffled.
     """
-    numbered, _ = _number(rows.orderBy(*order_by) if order_by else rows, "0", key, start)
-    return numbered
+    placed, slices = _place(rows.orderBy(*order_by) if order_by else rows)
+    return placed.selectExpr(f"{_position(slices)} + {start} AS {quoted(key)}", *map(quoted, rows.columns))
 
 
 def number_groups(
     rows: DataFrame, group: str, groups: int, order_by: Sequence[str | Column], key: str = ID
 ) -> list[Measured]:
     """Number several tables in one sort: ``group`` says which, from 0 to ``groups - 1``, a row is in."""
-    numbered, slices = _number(rows.orderBy(group, *order_by), quoted(group), key, 1)
-    others = [quoted(name) for name in rows.columns if name != group]
+    placed, slices = _place(rows.orderBy(group, *order_by), quoted(group), total_bytes(rows))
+    position, others = _position(slices), [quoted(name) for name in rows.columns if name != group]
     tables = []
     for index in range(groups):
-        earlier = sum(part.rows for part in slices if part.group < index)
-        table = numbered.where(f"{quoted(group)} = {index}").selectExpr(
-            f"{quoted(key)} - {earlier} AS {quoted(key)}", *others
-        )
+        earlier_rows = sum(part.rows for part in slices if part.group < index)
+        number = f"{position} - {earlier_rows} + 1 AS {quoted(key)}"
+        table = placed.where(f"{quoted(group)} = {index}").selectExpr(number, *others)
         tables.append(Measured(table, sum(part.bytes for part in slices if part.group == index)))
     return tables
 
 
-def _number(rows: DataFrame, group: str, key: str, start: int) -> tuple[DataFrame, list[Row]]:
+def _place(rows: DataFrame, group: str = "0", size: str = "0") -> tuple[DataFrame, list[_Slice]]:
+    """Fix each row's ``_place``, and count the rows and the SQL aggregate ``size`` of every slice."""
     placed = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS _place"))
-    slices = (
-        placed.groupBy(F.expr(f"{_PARTITION} AS partition"), F.expr(f"CAST({group} AS int) AS group"))
-        .agg(F.expr("count(*) AS rows"), F.expr(f"{total_bytes(rows)} AS bytes"))
-        .collect()
-    )
+    slices = placed.groupBy(F.expr(_PARTITION), F.expr(f"CAST({group} AS int)")).agg(F.count("*"), F.expr(size))
+    return placed, [_Slice(*row) for row in slices.collect()]
+
+
+def _position(slices: Sequence[_Slice]) -> str:
+    """SQL for the number of rows before a placed one."""
     sizes: Counter[int] = Counter()
     for part in slices:
         sizes[part.partition] += part.rows
-    firsts = accumulate((sizes[partition] for partition in range(max(sizes, default=0))), initial=start)
-    first_keys = f"CAST(split('{','.join(map(str, firsts))}', ',') AS array<bigint>)"
-    number = f"{first_keys}[{_PARTITION}] + {_PLACE_IN_PARTITION} AS {quoted(key)}"
-    return placed.selectExpr(number, *map(quoted, rows.columns)), slices
+    offsets = accumulate((sizes[partition] for partition in range(max(sizes, default=0))), initial=0)
+    # One text constant keeps the plan small however many partitions there are.
+    table = f"CAST(split('{','.join(map(str, offsets))}', ',') AS array<bigint>)"
+    return f"{table}[{_PARTITION}] + {_PLACE_IN_PARTITION}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.casts import TEXT_PARSERS, CellRule
 from starloom.functions.dates import parse_plain_date
 from starloom.functions.numbers import parse_plain_digits
-from starloom.functions.syntax import any_of, first_label, literal, none_of, quoted
+from starloom.functions.syntax import any_of, array_of, first_label, literal, none_of, quoted
 from starloom.functions.text import MISSING_MARKERS, unless_missing
 from starloom.model import Field, Table
 from starloom.operators.columns import computed_once
@@ -59,7 +59,7 @@ class StagingRules:
         faults = [_fault(literal(cell.field.name), cell.reason, cell.raw) for cell in cells if cell.reason]
         if MALFORMED in raw.columns:
             faults.append(_fault("NULL", f"IF({MALFORMED} IS NULL, NULL, 'too_many_cells')", MALFORMED))
-        listed = f"CAST(array({', '.join(faults)}) AS {FAULTS.type})"
+        listed = f"CAST({array_of(faults)} AS {FAULTS.type})"
         return computed_once(_parse(raw, converted), {"_faulty": "true"}, where=faulty).selectExpr(
             *map(quoted, origin),
             *(f"{cell.raw} AS {cell.name}" for cell in cells),

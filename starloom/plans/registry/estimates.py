@@ -64,10 +64,9 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str, output_dir: str
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate low, middle and high engine sizes and weights per kind, to set plausibility limits."""
-    cells = ", ".join(f"'{name}', {name}" for name in MEASUREMENTS)
     return (
         staged_registrations(spark, data_dir)
-        .selectExpr("kind", f"stack({len(MEASUREMENTS)}, {cells}) AS (column_name, value)")
+        .unpivot("kind", MEASUREMENTS, "column_name", "value")
         .where("value IS NOT NULL")
         .groupBy("kind", "column_name")
         .agg(

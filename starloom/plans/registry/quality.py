@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import format_date, parse_dotted_date, parse_iso_date
-from starloom.functions.syntax import first_label
+from starloom.functions.syntax import array_of, first_label, literal, stack_of
 from starloom.functions.text import drop_zero_suffix, null_if_missing, replace_cell_value
 from starloom.operators.checkpoints import checkpoint, checkpoint_observing
 from starloom.operators.checks import not_null_violations
@@ -33,6 +33,7 @@ from starloom.plans.registry.staging import (
 )
 
 CODES = ("reg_addr_koatuu", "oper_code", "dep_code", "make_year")
+CODED = (OPERATION, DEPARTMENT)
 REQUIRED = ("person", "oper_code", "d_reg", "dep_code", "brand", "model")
 CATEGORIES = ("person", "oper_name", "dep", "brand", "model", "color", "kind", "body", "purpose", "fuel")
 
@@ -46,10 +47,10 @@ def targeted_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log what repairing only the codes and measurements would change, leaving prose alone."""
     repaired = {name: drop_zero_suffix(replace_cell_value(name)) for name in CODES}
     repaired |= {name: repair_cell(name) for name in MEASUREMENTS}
-    cells = ", ".join(f"'{name}', {name}, {value}" for name, value in repaired.items())
+    cells = ((literal(name), name, value) for name, value in repaired.items())
     return (
         raw_registrations(spark, data_dir)
-        .selectExpr(*LINE, f"stack({len(repaired)}, {cells}) AS (column_name, raw_value, repaired_value)")
+        .selectExpr(*LINE, stack_of(cells, ["column_name", "raw_value", "repaired_value"]))
         .where("raw_value <> repaired_value")
     )
 
@@ -129,11 +130,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the operation and office codes that go by several names and so split into several members."""
-    dimensions = (OPERATION, DEPARTMENT)
-    cells = ", ".join("'{}', string({}), {}".format(dimension.name, *dimension.columns) for dimension in dimensions)
+    uses = ((literal(dimension.name), f"string({dimension.columns[0]})", dimension.columns[1]) for dimension in CODED)
     pairs = checkpoint(
         staged_registrations(spark, data_dir)
-        .selectExpr(f"stack({len(dimensions)}, {cells}) AS (table_name, code, name)", "d_reg")
+        .selectExpr(stack_of(uses, ["table_name", "code", "name"]), "d_reg")
         .where("code IS NOT NULL AND name IS NOT NULL")
         .groupBy("table_name", "code", "name")
         .agg(F.count("*").alias("row_count"), F.min("d_reg").alias("first_day"), F.max("d_reg").alias("last_day"))
@@ -154,17 +154,17 @@ def category_drift(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     per_year = {f"in_{year}": f"count_if(file_year = {year})" for year in YEARS}
     counts, cells = checkpoint_observing(
         value_counts(staged_registrations(spark, data_dir), columns, per_year).drop("value"),
-        f"array({', '.join(f'coalesce(sum({name}), 0)' for name in per_year)})",
+        array_of(f"coalesce(sum({name}), 0)" for name in per_year),
     )
     rows = {year: cells[place] // len(columns) if cells else 0 for place, year in enumerate(YEARS)}
-    comparisons = ", ".join(
-        f"{year}, in_{before}, in_{year}, try_divide(in_{year}, {rows[year]}) - try_divide(in_{before}, {rows[before]})"
-        for before, year in pairwise(YEARS)
+    share = {year: f"try_divide(in_{year}, {rows[year]})" for year in YEARS}
+    comparisons = (
+        (year, f"in_{before}", f"in_{year}", f"{share[year]} - {share[before]}") for before, year in pairwise(YEARS)
     )
     every_column = constant_rows(spark, counts.columns, ((name, *(0 for _ in YEARS)) for name in columns))
     return (
         counts.unionByName(every_column)
-        .selectExpr("column_name", f"stack({len(YEARS) - 1}, {comparisons}) AS (file_year, earlier, later, shift)")
+        .selectExpr("column_name", stack_of(comparisons, ["file_year", "earlier", "later", "shift"]))
         .groupBy("file_year", "column_name")
         .agg(
             F.expr("count_if(earlier = 0 AND later > 0) AS new_values"),

@@ -7,7 +7,7 @@ from starloom.functions.dates import month_start
 from starloom.model import Field, Table
 from starloom.operators.checkpoints import checkpoint, measure
 from starloom.operators.columns import union_by_name
-from starloom.operators.components import with_component
+from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, with_group_totals
 from starloom.operators.ordered import first_per_key, with_previous
 from starloom.operators.spelling import with_usual_spelling
@@ -167,9 +167,13 @@ def vehicle_plate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     # A shared plate counts only for its first vehicle.
     credits = [worn.selectExpr("vin", "int(plate IS NOT NULL) AS plates"), links.selectExpr("vin", "-1 AS plates")]
     vehicles = union_by_name(credits).groupBy("vin").agg(F.sum("plates").alias("plates"))
+    components = measure(connected_components(links).toDF("vin", "component"))
+    labelled = checkpoint(lookup(vehicles, components, ["vin"], "left"))
+    # Most vehicles are linked to no other, and need not be shuffled again to be their own group.
+    alone = labelled.where("component IS NULL").selectExpr("vin", "vin", "1L", "plates")
     totals = ("min(vin) AS group_vin", "count(*) AS group_vehicles", "sum(plates) AS group_plates")
-    grouped = checkpoint(with_component(vehicles, "vin", links))
-    return with_group_totals(grouped, ["component"], *map(F.expr, totals)).drop("plates", "component")
+    linked = with_group_totals(labelled.where("component IS NOT NULL"), ["component"], *map(F.expr, totals))
+    return linked.drop("plates", "component").union(alone)
 
 
 def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:

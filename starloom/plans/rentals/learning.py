@@ -1,7 +1,5 @@
 """Price suggestions and market segments, learned from the listings with MLlib."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -13,7 +11,7 @@ from starloom.operators.joins import with_group_totals
 from starloom.operators.ordered import first_per_key
 from starloom.plans.rentals.model import SIZES
 from starloom.plans.rentals.staging import staged_listings
-from starloom.session import concurrently
+from starloom.session import for_each
 
 _TYPES = ("room_type", "property_type")
 _PLACES = (["city"], ["city", "neighbourhood_cleansed"])
@@ -31,21 +29,8 @@ def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     with the data, so their levels are tables of shrunken mean residuals instead of coefficients.
     Every fifth id is ``held_out`` of the learning, so that the error can be measured.
     """
-    traits = ", ".join([*_TYPES, *_PLACES[-1], *SIZES])
     listings, price_range = checkpoint_observing(
-        staged_listings(spark, data_dir)
-        .groupBy("id")
-        .agg(F.max("price").alias("price"), F.expr(f"max(struct({traits})) AS traits"))
-        .selectExpr(
-            "id",
-            "price",
-            "id % 5 = 0 AS held_out",
-            *(f"lower(trim(traits.{name})) AS {name}" for name in (*_TYPES, *_PLACES[-1])),
-            *(f"ln(1 + greatest(traits.{name}, 0)) AS {name}" for name in SIZES),
-            *(f"double(traits.{name} IS NULL) AS no_{name}" for name in SIZES),
-        )
-        .selectExpr("*", "IF(price > 0 AND NOT held_out, ln(price), NULL) AS label"),
-        "approx_percentile(label, array(0.01, 0.99))",
+        _price_examples(staged_listings(spark, data_dir)), "approx_percentile(label, array(0.01, 0.99))"
     )
     if not price_range:
         return listings.selectExpr("id", "price", "held_out", "double(NULL) AS predicted_price")
@@ -55,35 +40,67 @@ def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
         low, high = price_range
         return f"IF({log_price} IS NULL, NULL, least(greatest({log_price}, {low!r}D), {high!r}D))"
 
+    predicted = _with_place_levels(_with_regression(listings.withColumn("label", F.expr(plausible("label")))))
+    return predicted.selectExpr("id", "price", "held_out", f"exp({plausible('prediction')}) AS predicted_price")
+
+
+def _price_examples(staged: DataFrame) -> DataFrame:
+    """One row per id with its traits, and with its log price as ``label`` if it is to be learned from."""
+    categories = (*_TYPES, *_PLACES[-1])
+    return (
+        staged.groupBy("id")
+        .agg(F.max("price").alias("price"), F.max(F.struct(*categories, *SIZES)).alias("traits"))
+        .selectExpr(
+            "id",
+            "price",
+            "id % 5 = 0 AS held_out",
+            *(f"lower(trim(traits.{name})) AS {name}" for name in categories),
+            *(f"ln(1 + greatest(traits.{name}, 0D)) AS {name}" for name in SIZES),
+            *(f"double(traits.{name} IS NULL) AS no_{name}" for name in SIZES),
+        )
+        .selectExpr("*", "IF(price > 0 AND NOT held_out, ln(price), NULL) AS label")
+    )
+
+
+def _with_regression(examples: DataFrame) -> DataFrame:
     inputs = [*_TYPES, *SIZES, *(f"no_{name}" for name in SIZES)]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
-    described = hasher.transform(listings.withColumn("label", F.expr(plausible("label"))))
+    described = hasher.transform(examples)
     regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(described.where("label IS NOT NULL"))
-    predicted = regression.transform(described).select("id", "price", "held_out", "label", "prediction", *_PLACES[-1])
+    return regression.transform(described).drop("features", *inputs)
+
+
+def _with_place_levels(predicted: DataFrame) -> DataFrame:
     level = F.expr(f"coalesce(sum(label - prediction), 0) / (count(label) + {_PLACE_PRIOR_LISTINGS}) AS level")
     for place in _PLACES:
         levelled = with_group_totals(checkpoint(predicted), place, level)
         predicted = levelled.withColumn("prediction", F.expr("prediction + level")).drop("level")
-    return predicted.selectExpr("id", "price", "held_out", f"exp({plausible('prediction')}) AS predicted_price")
+    return predicted
 
 
 def listing_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
     """Divide the listings into segments that are alike in price and size.
 
-    k-means can settle in a poor split, so it starts several times and the tightest result is kept.
+    Prices and sizes repeat, so k-means iterates over the distinct points, weighted by their listings.
+    It can settle in a poor split, so it starts several times and the tightest result is kept.
     """
     sizes = ["accommodates", "bedrooms", "bathrooms"]
     complete = staged_listings(spark, data_dir).select("id", "price", *sizes).dropna().where("price > 0")
     listings, count = checkpoint_observing(first_per_key(complete, ["id"], ["price", *sizes]), "count(*)")
     if not count:
         return listings.selectExpr("*", "0 AS segment")
-    assembler = VectorAssembler(inputCols=["log_price", *sizes], outputCol="point")
-    points = assembler.transform(listings.withColumn("log_price", F.log("price")))
-    scaled = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
+
+    def as_points(rows: DataFrame) -> DataFrame:
+        assembler = VectorAssembler(inputCols=["log_price", *sizes], outputCol="point")
+        return assembler.transform(rows.withColumn("log_price", F.log("price")))
+
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(as_points(listings))
+    distinct_points = scaler.transform(as_points(checkpoint(listings.groupBy("price", *sizes).count())))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.02).fit(scaled)
+        return KMeans(k=segments, seed=seed, tol=0.02, weightCol="count").fit(distinct_points)
 
-    models = concurrently(spark, (partial(fit, seed) for seed in range(_SEGMENT_STARTS)))
+    models = for_each(spark, fit, range(_SEGMENT_STARTS)).values()
     tightest = min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
-    return tightest.transform(scaled).selectExpr(*listings.columns, "prediction AS segment")
+    segmented = tightest.transform(scaler.transform(as_points(listings)))
+    return segmented.selectExpr(*listings.columns, "prediction AS segment")

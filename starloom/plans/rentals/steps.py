@@ -11,9 +11,9 @@ from starloom.functions.text import flag_to_int
 from starloom.model import ID, Calendar, Field
 from starloom.operators.calendars import calendar_days
 from starloom.operators.checkpoints import checkpoint
-from starloom.operators.checks import audit
 from starloom.operators.columns import conform, map_cells, project, split_table, without_nulls
 from starloom.operators.dimensions import build_lookups, distinct_members
+from starloom.operators.integrity import table_totals
 from starloom.operators.joins import lookup
 from starloom.plans.rentals import model
 from starloom.plans.rentals.loads import EXPORT_PARTS
@@ -121,4 +121,4 @@ def rebuilt_apartment_tables(spark: SparkSession, data_dir: str, output_dir: str
     warehouse = Warehouse(spark, output_dir)
     staged = checkpoint(staged_listings(spark, data_dir).select(*model.APARTMENT.source_columns))
     publish_star(warehouse, model.APARTMENT, staged)
-    return audit(read_star(warehouse, model.APARTMENT)).select("table_name", "row_count", "max_id")
+    return table_totals(read_star(warehouse, model.APARTMENT)).select("table_name", "row_count", "max_id")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from starloom.model import Star, Table
 from starloom.operators.calendars import calendar_days
-from starloom.operators.checks import enforce_constraints
 from starloom.operators.dimensions import build_lookups
+from starloom.operators.integrity import enforce_constraints
 from starloom.operators.star import build_star, star_join
 from starloom.sinks.warehouse import Warehouse
 

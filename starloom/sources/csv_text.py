@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_integer, parse_number
-from starloom.functions.syntax import first_label, literal, quoted
+from starloom.functions.syntax import array_of, first_label, literal, quoted
 from starloom.functions.text import MISSING_MARKERS, null_if_missing
 from starloom.operators.checkpoints import checkpoint
 from starloom.operators.columns import computed_once
@@ -128,7 +128,7 @@ class CsvScan:
     def __init__(self, blocks: DataFrame, columns: Sequence[str] | Mapping[str, str], dialect: Dialect) -> None:
         self._origin = _origin(blocks)
         outputs = columns.values() if isinstance(columns, Mapping) else columns
-        wanted = f"array({', '.join(map(literal, columns))})"
+        wanted = array_of(map(literal, columns))
         layouts = computed_once(
             _with_names(blocks, dialect),
             {

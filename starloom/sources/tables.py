@@ -35,15 +35,16 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Mapping[int, str], s
     return rows.selectExpr(f"CASE {' '.join(branches)} END AS {quoted(label)}", "*")
 
 
-def spread(rows: DataFrame, paths: Iterable[str], key: str) -> DataFrame:
+def spread(rows: DataFrame, paths: Iterable[str], *unique_columns: str) -> DataFrame:
     """Deal rows read from ``paths`` out to all cores if their scan would leave most cores idle.
 
     A Parquet row group is read by one task, so a few small files would also be cleaned by only a few
-    tasks. Input with enough files or bytes is returned as it is and never shuffled.
+    tasks. Input with enough files or bytes is returned as it is and never shuffled. Naming
+    ``unique_columns`` to deal by saves the sort that makes dealing in turn repeatable.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files, size = map(sum, zip(*(files_and_bytes(spark, path) for path in paths), strict=True))
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     scan_tasks = max(files, size // _BYTES_PER_ROW_GROUP)
-    return rows.repartition(tasks, key) if tasks >= 2 * scan_tasks > 0 else rows
+    return rows.repartition(tasks, *unique_columns) if tasks >= 2 * scan_tasks > 0 else rows

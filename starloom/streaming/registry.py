@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.hashes import tuple_digest
 from starloom.model import Field, Table, names
-from starloom.operators.checks import audit
-from starloom.plans.registry.deliveries import delivery_tables
+from starloom.operators.integrity import audit
+from starloom.plans.registry.deliveries import DELIVERED, delivery_tables
 from starloom.plans.registry.model import (
     COLUMNS,
     HAS_FULL_VIN,
@@ -54,11 +54,19 @@ def registration_stream(spark: SparkSession, folder: str, year: int, max_batch_b
     return read_landing(spark, folder, RAW_SCHEMA, max_batch_bytes).withColumn("file_year", F.lit(year))
 
 
-def stage_archives(archives: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Stage the records of arriving archives exactly once, quarantining bad records and archives."""
+def stage_archives(
+    archives: DataFrame, warehouse: Warehouse, interval: str | None = None, into_star: bool = False
+) -> StreamingQuery:
+    """Stage the records of arriving archives exactly once, quarantining bad records and archives.
+
+    With ``into_star``, each batch is then also added to the star.
+    """
 
     def write(batch: DataFrame, number: int) -> None:
-        warehouse.write_batches(delivery_tables(batch), f"stream-{number}")
+        delivery = f"archives-{number}"
+        warehouse.write_batches(delivery_tables(batch), delivery)
+        if into_star:
+            extend_star(warehouse, STAR, warehouse.read_batches(DELIVERED, [delivery]), delivery)
 
     return start_job("stage_archives", archives, warehouse, write, interval)
 
@@ -67,7 +75,7 @@ def load_star(registrations: DataFrame, warehouse: Warehouse, interval: str | No
     """Stage arriving registrations and add them to the star, new members before the rows that need them."""
 
     def write(batch: DataFrame, number: int) -> None:
-        delivery = f"stream-{number}"
+        delivery = f"registrations-{number}"
         warehouse.write_batches(staging_tables(batch), delivery)
         extend_star(warehouse, STAR, warehouse.read_batches(STAGE, [delivery]), delivery)
 

@@ -136,10 +136,15 @@ def test_yearly_command_finishes_a_stopped_year_and_keeps_existing_keys(spark, w
     assert_rows(warehouse.read(REJECTED).selectExpr("faults[0].reason"), [("too_many_cells",)])
 
 
-def test_stream_command_stages_only_archives_it_has_not_seen(warehouse, tmp_path):
-    folder = tmp_path / "downloads"
-    folder.mkdir()
-    for brand in "AB":
-        (folder / f"{brand}.zip").write_bytes(zipped({f"{brand}.csv": f"BRAND\n{brand}\n"}))
-        main(["registry-stream", str(folder), warehouse.root])
-    assert_rows(warehouse.read(DELIVERED).select("brand"), zip("AB"))
+def test_stream_command_adds_only_unseen_archives_to_a_loaded_warehouse(warehouse, tmp_path):
+    def deliver(folder, fuel):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"{fuel}.zip").write_bytes(zipped({f"{fuel}.csv": registry_csv([{"fuel": fuel}])}))
+        return str(tmp_path / folder)
+
+    main(["registry", deliver("downloads", "C"), warehouse.root])
+    for fuel in "BA":
+        main(["registry-stream", deliver("arrivals", fuel), warehouse.root, "--star"])
+    assert_rows(warehouse.read(DELIVERED).select("fuel"), zip("ABC"))
+    assert_rows(warehouse.read(CAR_FUEL.table), enumerate("CBA", start=1))
+    assert_rows(warehouse.read(STAR.table).select(CAR_FUEL.key), zip([1, 2, 3]))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 from datetime import date
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starloom.model import ID_FIELD, Calendar, Field, Lookup, Star, Table
-from starloom.operators import checks
+from starloom.operators import checks, integrity
 from starloom.operators.calendars import calendar_days, join_on_date_text
 from starloom.operators.checkpoints import measure
 from starloom.operators.columns import conform, split_table, union_by_name
@@ -18,6 +19,7 @@ from starloom.operators.dimensions import build_lookups, lookup_ignoring_case, m
 from starloom.operators.joins import equi_join, lookup, rows_not_in, salted_join
 from starloom.operators.keys import surrogate_keys
 from starloom.operators.ordered import first_per_key, first_rows, values_at_ranks, with_previous
+from starloom.operators.profiles import with_inferred_types
 from starloom.operators.star import build_star, flatten_star
 from starloom.plans.registry.model import RAW_SCHEMA, RULES
 from tests.odd_rows import registrations
@@ -132,6 +134,14 @@ def test_columns_are_matched_by_name(spark):
         split_table(combined, {"left": ["a", "d"], "right": ["c"]})
 
 
+def test_types_are_inferred_from_every_value(spark):
+    rows = frame(spark, [("007", "1", "1.5", "1"), ("-2", None, "2", "12d")], "a string, b string, c string, d string")
+    typed = with_inferred_types(rows)
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "double", "string"]
+    assert_rows(typed, [(7, 1.0, 1.5, "1"), (-2, None, 2.0, "12d")])
+    assert with_inferred_types(rows.where("false")).dtypes == rows.dtypes
+
+
 def test_lookups_that_share_columns_each_sort_by_their_own_order(spark):
     name, size = Field("name", width=2), Field("size", "int")
     by_name = Lookup("by_name", "name_id", (name, size))
@@ -149,7 +159,7 @@ def test_a_star_too_large_to_broadcast_flattens_back_to_its_rows(large_scale):
     rows = [(None if n % 2 else str(n), n % 3 / 2, n % 4 or None, date(2020, 1, 1 + n % 25), "x") for n in range(200)]
     staged = frame(large_scale, rows, "item string, size double, shop int, sold date, note string")
     tables = build_star(staged, star)
-    checks.enforce_constraints(tables)
+    integrity.enforce_constraints(tables)
     assert_rows(flatten_star(star, tables).select(*staged.columns), [row for row in rows if row[3].day <= 20])
 
 
@@ -184,7 +194,34 @@ def test_audit_counts_every_kind_of_violation(spark):
         child: frame(spark, zip([1, 1, 5, None]), child.ddl),
         Table("empty", parent.fields, keyed=True): frame(spark, [], parent.ddl),
     }
-    figures = checks.audit(tables).select("table_name", "row_count", "max_id", "used_members", *checks.VIOLATIONS)
+    figures = integrity.audit(tables).select("table_name", "row_count", "max_id", "used_members", *integrity.VIOLATIONS)
     assert_rows(figures, [("parent", 4, 2, 1, 2, 1, 1, 1), ("child", 4, None, *[0] * 5), ("empty", 0, None, *[0] * 5)])
-    with pytest.raises(checks.ConstraintViolation, match="parent: 1 orphan_keys"):
-        checks.enforce_constraints(tables)
+    with pytest.raises(integrity.ConstraintViolation, match="parent: 1 orphan_keys"):
+        integrity.enforce_constraints(tables)
+
+
+@pytest.mark.parametrize(
+    ("ids", "keys", "problem"),
+    [
+        (range(1, 130), [1, 129, None], None),
+        ([5, 70, -3], [70, -3], None),
+        ([1, 2, 3], [4], "orphan_keys"),
+        ([1, 2, 3], [0], "orphan_keys"),
+        ([0, 1, 3], [2], "orphan_keys"),
+        ([], [1], "orphan_keys"),
+        ([1, 3, 3], [1], "bad_keys"),
+        ([1, None, 3], [1], "bad_keys"),
+    ],
+)
+def test_keys_are_enforced_whether_or_not_the_ids_are_dense(spark, ids, keys, problem):
+    parent = Table("parent", (ID_FIELD,), keyed=True)
+    child = Table("child", (Field("parent_id", "bigint", parent="parent"),))
+    tables = {parent: frame(spark, zip(ids), parent.ddl), child: frame(spark, zip(keys), child.ddl)}
+    with pytest.raises(integrity.ConstraintViolation, match=problem) if problem else nullcontext():
+        integrity.enforce_constraints(tables)
+
+
+def test_totals_count_each_id_once(spark):
+    table = Table("parent", (ID_FIELD,), keyed=True)
+    totals = integrity.table_totals({table: frame(spark, zip([*range(-70, 200), 63, 64]), table.ddl)})
+    assert_rows(totals.select("row_count", "min_id", "max_id", "distinct_ids"), [(272, -70, 199, 270)])

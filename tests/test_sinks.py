@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from starloom.model import ID_FIELD, Calendar, Field, Lookup, Star, Table
-from starloom.operators.checks import ConstraintViolation
+from starloom.operators.integrity import ConstraintViolation
 from starloom.operators.star import build_star, flatten_star
 from starloom.sinks.catalog import Namespace
 from starloom.sinks.csv_files import write_csv
