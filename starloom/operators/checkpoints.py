@@ -1,5 +1,6 @@
 """Intermediate results that outlive the loss of an executor."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from starloom.functions.syntax import quoted
+from starloom.operators.columns import union_labelled
 from starloom.storage import fresh_folder, shared_folder
 
 BROADCAST_SETTING = "spark.starloom.broadcastBytes"
@@ -24,6 +26,7 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
+        """Whether the rows are within ``spark.starloom.broadcastBytes``."""
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         return self.bytes <= int(limit)
 
@@ -48,22 +51,29 @@ def checkpoint_observing(rows: DataFrame, aggregate: str) -> tuple[DataFrame, An
     return stored, observation.get.get("observed")
 
 
-def total_bytes(rows: DataFrame) -> str:
-    """A SQL aggregate for the memory that the rows take in a hash table."""
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for the memory that a row takes in a hash table."""
     lengths = [
         f"coalesce(octet_length(CAST({quoted(field.name)} AS string)), 0)"
         for field in rows.schema
         if not isinstance(field.dataType, NumericType | BooleanType | DateType)
     ]
-    return f"sum({' + '.join([f'{_BYTES_PER_CELL * len(rows.columns)}L', *lengths])})"
+    return " + ".join([f"{_BYTES_PER_CELL * len(rows.columns)}L", *lengths])
 
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint the rows and record their size."""
-    stored, size = checkpoint_observing(rows, total_bytes(rows))
+    stored, size = checkpoint_observing(rows, f"sum({row_bytes(rows)})")
     return Measured(stored, size or 0)
 
 
 def measure_stored(rows: DataFrame) -> Measured:
     """Record the size of rows that are already cheap to read again."""
-    return Measured(rows, rows.selectExpr(total_bytes(rows)).first()[0] or 0)
+    return measure_all_stored([rows])[0]
+
+
+def measure_all_stored(tables: Sequence[DataFrame]) -> list[Measured]:
+    """``measure_stored`` for several tables in one job."""
+    sized = {number: rows.selectExpr(f"{row_bytes(rows)} AS bytes") for number, rows in enumerate(tables)}
+    sizes = dict(union_labelled(sized, "number").groupBy("number").sum("bytes").collect()) if sized else {}
+    return [Measured(rows, sizes.get(number, 0)) for number, rows in enumerate(tables)]

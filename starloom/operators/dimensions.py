@@ -110,7 +110,8 @@ class _Stack:
         highest_ids = known.groupBy("_lookup").agg(F.max(ID))
         wanted, highest = concurrently(tuples.sparkSession, [partial(measure, tuples), highest_ids.collect])
         if wanted.fits_broadcast:
-            known = lookup(known, wanted, self.columns, null_safe=True)
+            # Each wanted tuple is stored at most once, so the matches fit a broadcast as well.
+            known = F.broadcast(lookup(known, wanted, self.columns, null_safe=True))
         return equi_join(wanted.rows, known, self.columns, "left", null_safe=True), dict(highest)
 
     def _unstacked(self, dimension: Lookup, numbered: Measured, highest: int) -> Members:

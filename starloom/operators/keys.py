@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
 from starloom.model import ID
-from starloom.operators.checkpoints import Measured, checkpoint, total_bytes
+from starloom.operators.checkpoints import Measured, checkpoint, row_bytes
 
 # monotonically_increasing_id() holds the partition above bit 33 and the place in it below.
 _PARTITION = "CAST(shiftright(_place, 33) AS int)"
@@ -45,7 +45,7 @@ def number_groups(
     rows: DataFrame, group: str, groups: int, order_by: Sequence[str | Column], key: str = ID
 ) -> list[Measured]:
     """Number several tables in one sort: ``group`` says which, from 0 to ``groups - 1``, a row is in."""
-    placed, slices = _place(rows.orderBy(group, *order_by), quoted(group), total_bytes(rows))
+    placed, slices = _place(rows.orderBy(group, *order_by), quoted(group), f"sum({row_bytes(rows)})")
     position, others = _position(slices), [quoted(name) for name in rows.columns if name != group]
     tables = []
     for index in range(groups):

@@ -47,7 +47,7 @@ def first_rows(rows: DataFrame, position: str, count: int) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], columns: Sequence[str], block_rows: int = 16384
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], columns: Sequence[str], block_rows: int = 1024
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the row before in the group, null for the first.
 

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from starloom.functions.syntax import first_label, none_of, quoted
 from starloom.model import ID, Calendar, Field, Lookup, Star, Table
 from starloom.operators.calendars import DAY_OF_MEMBER, calendar_days, with_day_key
-from starloom.operators.checkpoints import Measured, checkpoint, measure_stored
+from starloom.operators.checkpoints import Measured, checkpoint, measure_all_stored
 from starloom.operators.columns import conform
 from starloom.operators.dimensions import build_lookups
 from starloom.operators.joins import lookup
 from starloom.operators.keys import surrogate_keys
-from starloom.session import for_each
 
 
 def star_join(staged: DataFrame, star: Star, members: Mapping[Lookup, Measured]) -> DataFrame:
@@ -57,16 +56,17 @@ def flatten_star(star: Star, tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The central table with every key swapped back for the staged columns it stands for."""
     rows = center = tables[star.table]
     dimensions = [part for part in star.parts if not isinstance(part, Field)]
-    attributes = for_each(center.sparkSession, lambda part: _attributes(part, tables[part.table]), dimensions)
+    attributes = measure_all_stored([_attributes(dimension, tables[dimension.table]) for dimension in dimensions])
     # Large dimensions go first, while the rows to be shuffled are still only keys.
-    for dimension in sorted(dimensions, key=lambda dimension: -attributes[dimension].bytes):
-        rows = lookup(rows, attributes[dimension], [dimension.key], keys_from=center)
+    for members in sorted(attributes, key=lambda members: -members.bytes):
+        rows = lookup(rows, members, members.rows.columns[:1], keys_from=center)
     return rows.drop(*(dimension.key for dimension in dimensions))
 
 
-def _attributes(dimension: Lookup | Calendar, members: DataFrame) -> Measured:
+def _attributes(dimension: Lookup | Calendar, members: DataFrame) -> DataFrame:
+    """A dimension's key, under the name that the central table gives it, and then its staged columns."""
     if isinstance(dimension, Calendar):
         values = [f"{DAY_OF_MEMBER} AS {quoted(dimension.source)}"]
     else:
         values = [quoted(name) for name in dimension.columns]
-    return measure_stored(members.selectExpr(f"{ID} AS {quoted(dimension.key)}", *values))
+    return members.selectExpr(f"{ID} AS {quoted(dimension.key)}", *values)

@@ -28,7 +28,11 @@ PROPOSED_KEYS = {
 def check_primary_key(
     spark: SparkSession, data_dir: str, keys: Mapping[str, Sequence[str]] = PROPOSED_KEYS
 ) -> DataFrame:
-    """Test the proposed key of each raw table, and list its null or repeated values as text."""
+    """Test the proposed key of each raw table, and list its null or repeated values as text.
+
+    Each offending value has a ``reason``, ``null_key`` or ``duplicate``, and its ``row_count``. A
+    missing marker counts as null. A sound key gives no rows.
+    """
     places = range(max(map(len, keys.values())))
     findings = {}
     for table, key in keys.items():
@@ -66,7 +70,11 @@ def calendar_dimensions(
     registry_calendar: Calendar = CALENDAR,
     hosts_calendar: Calendar = HOSTS_SINCE,
 ) -> DataFrame:
-    """Build both calendars for the periods given, and count the staged rows on each day."""
+    """Build both calendars for the periods given, and count the staged rows on each day.
+
+    Every day is listed under its ``table_name`` with its ``matched_rows``, so gaps and spikes in the
+    input stand out.
+    """
     root = Warehouse(spark, output_dir).root
     registry, hosts = concurrently(
         spark,

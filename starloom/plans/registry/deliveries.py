@@ -1,5 +1,7 @@
 """Zipped deliveries of registrations."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,14 +53,22 @@ def delivery_tables(archives: DataFrame, row_limit: int | None = None) -> dict[T
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the uncleaned records of all archives, reporting unusable archives and overlong records."""
+    """Read the uncleaned records of all archives, reporting unusable archives and overlong records.
+
+    Each record has its archive's ``url``, its ``record_no`` in the file and the 20 columns as text. A
+    record with more cells than its header is quarantined and leaves a gap in the numbers.
+    """
     scan = scan_archives(read_table(spark, data_dir, ARCHIVES))
     Warehouse(spark, output_dir).replace_all({UNUSABLE_ARCHIVES: _unusable(scan), MALFORMED_RECORDS: scan.malformed})
     return scan.sound().drop("status")
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each archive before it is loaded: its member, damage, header and record counts."""
+    """Describe each archive before it is loaded: its member, damage, header and record counts.
+
+    ``status`` is ``ok``, ``damaged`` or ``no_member``. Only a usable archive has figures; its
+    ``short_records`` and ``long_records`` are those that don't match the header's number of cells.
+    """
     records = split_records(archive_blocks(read_table(spark, data_dir, ARCHIVES), CSV), CSV)
     figures = {
         "header_columns": "max(size(names))",
@@ -104,7 +114,7 @@ def insert_new_registrations(warehouse: Warehouse, staged: DataFrame) -> None:
     run stored counts as held, so it is enough to run again.
     """
     offered = checkpoint(staged.select(*COLUMNS).distinct())
-    warehouse.append(STAGE, rows_not_in(offered, warehouse.read(STAGE), COLUMNS))
+    warehouse.write_batch(STAGE, rows_not_in(offered, warehouse.read(STAGE), COLUMNS), f"late-{uuid.uuid4().hex}")
 
 
 def merge_late_archives(

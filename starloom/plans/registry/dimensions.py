@@ -14,13 +14,21 @@ from starloom.sinks.warehouse import Warehouse
 
 
 def fact_registrations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the fact: eleven dimension keys and the plate for each staged row on the calendar."""
+    """Build the fact: eleven dimension keys and the plate for each staged row on the calendar.
+
+    The keys are those of the dimensions built from all staged rows, in which null is a value like any
+    other. The only rows lost are therefore those whose date is absent or off the calendar.
+    """
     fact = build_center(stored_registrations(spark, data_dir), model.STAR)
     return Warehouse(spark, output_dir).store(model.STAR.table, fact)
 
 
 def registry_lookup_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the nine small dimensions in one pass and list their members as text."""
+    """Build the nine small dimensions in one pass and list their members as text.
+
+    Each is stored under its own columns and types. The list shows a member as ``table_name``, ``id``,
+    ``value_1`` and, if it has two columns, ``value_2``.
+    """
     warehouse = Warehouse(spark, output_dir)
     members = build_lookups(staged_registrations(spark, data_dir), model.SMALL_LOOKUPS)
     tables = {dimension.table: found.rows for dimension, found in members.items()}
@@ -38,7 +46,11 @@ def _dimension(spark: SparkSession, data_dir: str, output_dir: str | None, dimen
 
 
 def dim_car_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the vehicle dimension, which is nearly as large as the fact."""
+    """Build the vehicle dimension, which is nearly as large as the fact.
+
+    A member is a distinct vehicle number with its engine size, weights and year, so vehicles without a
+    number share a member whenever the rest agrees.
+    """
     return _dimension(spark, data_dir, output_dir, model.CAR_INFO)
 
 
@@ -88,12 +100,20 @@ def dim_department(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dimension_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the makes and models as a database would that ignores case and trailing spaces."""
+    """Build the makes and models as a database would that ignores case and trailing spaces.
+
+    A member is shown in its smallest spelling, with how many ``spellings`` it merges and how many
+    ``registrations`` it stands for.
+    """
     members = members_ignoring_case(staged_registrations(spark, data_dir), model.CAR_BRAND.columns)
     return members.withColumnRenamed("row_count", "registrations")
 
 
 def numbered_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all staged rows from 1 by office, day and place in the files."""
+    """Number all staged rows from 1 by office, day and place in the files.
+
+    File and line break every tie, so the ids are repeatable and even the busiest office is numbered by
+    many tasks.
+    """
     rows = checkpoint(staged_registrations(spark, data_dir).select(*model.LINE, "dep_code", "d_reg"))
     return surrogate_keys(rows, ["dep_code", "d_reg", *model.LINE])

@@ -25,7 +25,11 @@ _QUANTILE_ACCURACY = 2000
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate in one scan how many members each dimension will have, before the star is built."""
+    """Estimate in one scan how many members each dimension will have, before the star is built.
+
+    ``estimated_members`` beside the exact ``staged_rows`` shows which dimensions will be too large to
+    broadcast.
+    """
     sizes = (
         f"'{dimension.name}', hll_sketch_estimate(hll_sketch_agg({tuple_hash(dimension.columns)}, {_SKETCH_BITS}))"
         for dimension in STAR.lookups
@@ -52,7 +56,11 @@ def combine_vehicle_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a summary of the vehicles of each office and year, and estimate all wider scopes from those."""
+    """Store a summary of the vehicles of each office and year, and estimate all wider scopes from those.
+
+    ``scope`` names a line's level. Merging summaries counts a vehicle once however many offices and
+    years saw it, and needs no second look at the rows.
+    """
     sketches = (
         staged_registrations(spark, data_dir)
         .where(f"dep_code IS NOT NULL AND {HAS_FULL_VIN} AND {ON_CALENDAR}")
@@ -63,7 +71,10 @@ def approx_distinct_vehicles(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate low, middle and high engine sizes and weights per kind, to set plausibility limits."""
+    """Estimate low, middle and high engine sizes and weights per kind, to set plausibility limits.
+
+    ``p05``, ``p50`` and ``p95`` are values that occur, and ``value_count`` is exact.
+    """
     return (
         staged_registrations(spark, data_dir)
         .unpivot("kind", MEASUREMENTS, "column_name", "value")
@@ -80,6 +91,9 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = LOOKUP_COLUMNS, share: float = 0.0015
 ) -> DataFrame:
-    """Find the values that dominate the lookup columns, such as hot offices and placeholder numbers."""
+    """Find the values that dominate the lookup columns, such as hot offices and placeholder numbers.
+
+    A value, null included, is listed if about ``share`` of the ``staged_rows`` or more hold it.
+    """
     heavy = frequent_values(staged_registrations(spark, data_dir), columns, share)
     return heavy.toDF("column_name", "key_value", "estimated_rows", "staged_rows")

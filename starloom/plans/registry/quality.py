@@ -39,12 +39,21 @@ CATEGORIES = ("person", "oper_name", "dep", "brand", "model", "color", "kind", "
 
 
 def check_not_null(spark: SparkSession, data_dir: str, required: Sequence[str] = REQUIRED) -> DataFrame:
-    """List the staged rows that lack a value in a required column."""
+    """List the staged rows that lack a value in a required column.
+
+    Each row is named by file and line, with its ``null_columns`` as a comma-separated list and their
+    ``null_count``. Empty text counts as a value.
+    """
     return not_null_violations(staged_registrations(spark, data_dir), required, LINE)
 
 
 def targeted_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log what repairing only the codes and measurements would change, leaving prose alone."""
+    """Log what repairing only the codes and measurements would change, leaving prose alone.
+
+    Staging repairs every cell alike, which also turns the commas of names into points. Here codes lose
+    a ``.0`` suffix and measurements their local format, and each changed cell is listed before and
+    after.
+    """
     repaired = {name: drop_zero_suffix(replace_cell_value(name)) for name in CODES}
     repaired |= {name: repair_cell(name) for name in MEASUREMENTS}
     cells = ((literal(name), name, value) for name, value in repaired.items())
@@ -56,7 +65,11 @@ def targeted_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's date forms; ``ambiguous`` dates are those a month-first reader would get wrong."""
+    """Count each file's date forms; ``ambiguous`` dates are those a month-first reader would get wrong.
+
+    Raw dates are classed as ``iso``, ``dotted``, ``ambiguous``, ``missing`` or ``unreadable``, each
+    class with its first and last day. Equal spellings are counted first, so each is parsed only once.
+    """
     spellings = raw_registrations(spark, data_dir).groupBy("file_year", "d_reg").count()
     read = spellings.selectExpr("*", f"{parse_iso_date('d_reg')} AS iso", f"{parse_dotted_date('d_reg')} AS dotted")
     forms = {
@@ -74,7 +87,11 @@ def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column of every file: gaps, distinct values, lengths and the commonest value."""
+    """Profile every raw column of every file: gaps, distinct values, lengths and the commonest value.
+
+    The figures are exact and help to choose types and widths before a load. Missing cells count only
+    toward ``row_count`` and ``missing_cells``.
+    """
     files = yearly_files(spark, data_dir)
     column = ["file_year", "column_name"]
     spellings = value_counts(registrations_to_load(spark, data_dir), COLUMNS, {"count": "count(*)"}, by=["file_year"])
@@ -105,7 +122,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every input row of each file: rejected, off the calendar, or in the fact."""
+    """Account for every input row of each file: rejected, off the calendar, or in the fact.
+
+    Per ``file_year``, the rejected, undated, too early, too late and fact rows add up to
+    ``input_rows``. ``late_rows`` are the fact rows that belong to an earlier year than their file.
+    """
     fates = {
         "undated_rows": "d_reg IS NULL",
         "before_calendar": f"d_reg < DATE '{CALENDAR.first_day}'",
@@ -129,7 +150,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the operation and office codes that go by several names and so split into several members."""
+    """Find the operation and office codes that go by several names and so split into several members.
+
+    Each name of such a code comes with its rows and the days between which it was used, which tells a
+    renaming from a typo. ``is_usual`` marks the code's most frequent name.
+    """
     uses = ((literal(dimension.name), f"string({dimension.columns[0]})", dimension.columns[1]) for dimension in CODED)
     pairs = checkpoint(
         staged_registrations(spark, data_dir)
@@ -150,6 +175,7 @@ def category_drift(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     """Measure how each category column shifts from one yearly file to the next.
 
     ``distance`` is the total variation distance between the two files' shares of the values.
+    ``new_values`` would become new dimension members, and ``gone_values`` are no longer used.
     """
     per_year = {f"in_{year}": f"count_if(file_year = {year})" for year in YEARS}
     counts, cells = checkpoint_observing(

@@ -26,7 +26,11 @@ def _fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registrations_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count registrations and distinct vehicles by year, month and kind, with subtotals and a grand total."""
+    """Count registrations and distinct vehicles by year, month and kind, with subtotals and a grand total.
+
+    ``depth`` says by how many of the three a line is grouped, which tells a subtotal from a null kind.
+    Only full vehicle numbers count as ``vehicles``.
+    """
     levels = ["year", "month", "kind"]
     totals = (
         _fact_rows(spark, data_dir)
@@ -47,7 +51,11 @@ def registrations_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_models_per_region(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """Rank the most registered models of each region and year, with their share of it."""
+    """Rank the most registered models of each region and year, with their share of it.
+
+    Rows without a make, model or region don't count. Equally popular models take their ``place`` in the
+    order of their names.
+    """
     area = ["year", "region"]
     counts = checkpoint(
         _fact_rows(spark, data_dir)
@@ -64,7 +72,11 @@ def top_models_per_region(spark: SparkSession, data_dir: str, places: int = 5) -
 
 
 def fuel_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each fuel's share of a month's registrations, and its growth on the same month a year before."""
+    """Track each fuel's share of a month's registrations, and its growth on the same month a year before.
+
+    ``growth`` is a ratio, and null if the fuel had no registrations then. A missing fuel is reported
+    too.
+    """
     counts = checkpoint(
         _fact_rows(spark, data_dir).groupBy("year", "month", "fuel").agg(F.count("*").alias("registrations"))
     )
@@ -84,7 +96,11 @@ def fuel_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def office_daily_load(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_REPORTED_DAY, last_day: date = LAST_REPORTED_DAY
 ) -> DataFrame:
-    """Give each office a daily series without gaps, with a seven-day and a running total."""
+    """Give each office a daily series without gaps, with a seven-day and a running total.
+
+    Every office that is active in the period gets all of the period's days, quiet ones with 0, so that
+    the series can be charted as it is.
+    """
     first, last = F.lit(first_day), F.lit(last_day)
     in_time = Window.partitionBy("dep_code").orderBy("d_reg")
     # Each busy day fills the days up to the next one, and an office's first also those before it.
@@ -109,7 +125,10 @@ def office_daily_load(
 
 
 def vehicle_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact percentiles of the vehicles' age at registration, by year, kind and owner category."""
+    """Give exact percentiles of the vehicles' age at registration, by year, kind and owner category.
+
+    A percentile is an age that occurs, never an interpolation. Unknown and negative ages are left out.
+    """
     group = ["year", "kind", "person"]
     ages = (
         _fact_rows(spark, data_dir)

@@ -2,9 +2,10 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_integer
 from starloom.model import Field, Table
@@ -14,7 +15,7 @@ from starloom.operators.ordered import first_rows
 from starloom.operators.staging import MALFORMED
 from starloom.plans.registry.model import COLUMNS, CSV, LINE, LINE_FIELDS, RAW_SCHEMA, REJECTED, RULES, STAGE, YEARS
 from starloom.session import for_each
-from starloom.sinks.warehouse import Warehouse
+from starloom.sinks.warehouse import LOADED, Warehouse
 from starloom.sources.csv_files import read_csv_sources
 from starloom.sources.tables import read_table, read_tables, spread, table_path
 
@@ -77,21 +78,52 @@ def stored_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_tables(raw: DataFrame) -> dict[Table, DataFrame]:
-    """Raw yearly rows divided between the staging table and its quarantine."""
+    """Raw yearly rows divided between the staging table and its quarantine.
+
+    Each scans the input itself. For Parquet that is cheaper than storing all rows once more to split them.
+    """
     return {STAGE: RULES.accepted(raw, LINE), REJECTED: RULES.rejected(raw, LINE)}
 
 
+def stage_years(warehouse: Warehouse, raw: DataFrame, years: Collection[int], afresh: bool) -> None:
+    """Stage the raw rows of some years as one batch, named after them. ``afresh`` drops all other batches."""
+    batch = "-".join(map(str, years))
+    write = warehouse.replace_all if afresh else warehouse.write_batches
+    write(staging_tables(raw), batch)
+    warehouse.mark(STAGE, LOADED, batch)
+
+
+def staged_years(warehouse: Warehouse) -> dict[int, str]:
+    """Each completely staged year, with the batch that holds it."""
+    return {int(year): batch for batch in warehouse.marks(STAGE, LOADED) for year in batch.split("-")}
+
+
+def read_years(warehouse: Warehouse, years: Collection[int]) -> DataFrame:
+    """The stored rows of completely staged years."""
+    batches = staged_years(warehouse)
+    return warehouse.read_batches(STAGE, {batches[year] for year in years}).where(F.col("file_year").isin(*years))
+
+
 def stage_registrations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
-    """Replace the staging table by the cleaned and typed yearly files, quarantining unusable rows."""
+    """Replace the staging table by the cleaned and typed yearly files, quarantining unusable rows.
+
+    Cells are repaired by ``repair_cell`` and typed by ``FIELDS``. Copies and rows with an absent or
+    implausible date are kept, and ``file_year`` and ``line_no`` trace each row to its source. Returns
+    the stored table.
+    """
     warehouse = Warehouse(spark, output_dir)
-    warehouse.replace_all(staging_tables(registrations_to_load(spark, data_dir, years)))
+    stage_years(warehouse, registrations_to_load(spark, data_dir, years), years, afresh=True)
     return warehouse.read(STAGE)
 
 
 def registry_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every cell that keeps a registration out of staging, so the supplier can correct it."""
+    """List every cell that keeps a registration out of staging, so the supplier can correct it.
+
+    A cell is named by file, line and ``column_name``, and comes with its ``raw_value`` and a
+    ``reason``: ``bad_date``, ``bad_number`` or ``too_long``.
+    """
     rejected = RULES.rejected(raw_registrations(spark, data_dir), LINE)
     return Warehouse(spark, output_dir).store(REJECTED_CELLS, rejected.selectExpr(*LINE, "inline(faults)"))
 

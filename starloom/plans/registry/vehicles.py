@@ -54,7 +54,11 @@ def _latest_per(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def dedup_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first of the registrations that are equal in all 20 columns, and count the ``copies``."""
+    """Keep the first of the registrations that are equal in all 20 columns, and count the ``copies``.
+
+    Rows are compared after cleaning and across files, with null equal to null. The first is the one on
+    the lowest line of the earliest file.
+    """
     # A minimum per year is a plain number. That of a (year, line) struct would make Spark sort the rows.
     first_lines = ", ".join(f"min(IF(file_year = {year}, line_no, NULL))" for year in sorted(YEARS))
     return (
@@ -72,7 +76,9 @@ def dedup_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a slowly changing dimension: a dated version for each change of owner, colour, fuel or plate.
 
-    A vehicle is first reduced to one row per day, so the calendar bounds the size of its window.
+    A vehicle is first reduced to one row per day, so the calendar bounds the size of its window. That
+    row is the day's last in the files. A version holds from ``valid_from`` until just before
+    ``valid_to``, which is null for the current one.
     """
     rows = _known_vehicles(spark, data_dir).select("vin", "d_reg", *LINE, F.struct(*TRACKED).alias("state"))
     in_time = Window.partitionBy("vin").orderBy("d_reg")
@@ -92,7 +98,12 @@ def vehicle_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how vehicles move between regions from one registration to the next, and how long it takes."""
+    """Count how vehicles move between regions from one registration to the next, and how long it takes.
+
+    Per pair of regions there are the ``moves``, the distinct ``vehicles`` that made them and the
+    ``mean_days`` between the two registrations. Rows need a full vehicle number, a region and a
+    calendar day.
+    """
     stays = checkpoint(
         _known_vehicles(spark, data_dir).where(HAS_REGION).selectExpr("vin", "d_reg", *LINE, f"{REGION} AS region")
     )
@@ -132,7 +143,11 @@ def fleet_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_missing_vin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover a missing vehicle number where exactly one vehicle has the same plate, model and year."""
+    """Recover a missing vehicle number where exactly one vehicle has the same plate, model and year.
+
+    Every staged row without a number is listed with its count of ``candidates``. ``filled_vin`` stays
+    null unless that is 1, since dealers' plates serve many vehicles.
+    """
     rows = checkpoint(staged_registrations(spark, data_dir).select(*LINE, "vin", *_DESCRIPTION))
     donors = (
         rows.where(f"{HAS_FULL_VIN} AND {_IS_DESCRIBED}")
@@ -149,7 +164,9 @@ def backfill_missing_vin(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_plate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vehicles that are linked through shared plates, along chains of any length.
 
-    Each plate links its vehicles to the first of them, so a dealer's plate adds edges, not pairs.
+    Each plate links its vehicles to the first of them, so a dealer's plate adds edges, not pairs. Every
+    vehicle is listed with its group's smallest number, ``group_vin``, and the group's counts of
+    vehicles and plates.
     """
     worn = checkpoint(
         staged_registrations(spark, data_dir)
@@ -177,7 +194,11 @@ def vehicle_plate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each chain of near-identical model spellings within a brand to its most used spelling."""
+    """Map each chain of near-identical model spellings within a brand to its most used spelling.
+
+    Spellings one edit apart are linked, except short ones, where a single character usually means
+    another model. Every make and model is listed with its ``usual_model`` and its ``group_size``.
+    """
     models = checkpoint(
         staged_registrations(spark, data_dir)
         .where("brand IS NOT NULL AND model IS NOT NULL")

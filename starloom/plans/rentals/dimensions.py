@@ -49,7 +49,11 @@ def _store_lookups(warehouse: Warehouse, staged: DataFrame, lookups: Sequence[Lo
 
 
 def rentals_lookup_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the four lookups of types, neighbourhoods and response times, and list their members."""
+    """Build the four lookups of types, neighbourhoods and response times, and list their members.
+
+    Ids follow the order of the values. Null is no member, and a value too long for its column is left
+    out rather than cut.
+    """
     store = partial(_store_lookups, Warehouse(spark, output_dir))
     of_listings, of_hosts = concurrently(
         spark,
@@ -90,13 +94,21 @@ def _center(staged: DataFrame, star: Star, output_dir: str | None) -> DataFrame:
 
 
 def dim_apartment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the apartment dimension: the two type keys and the whole-number sizes of each listing."""
+    """Build the apartment dimension: the two type keys and the whole-number sizes of each listing.
+
+    Sizes are cut toward zero, so 1.5 bathrooms become 1. ``rentals_dropped_rows`` lists the listings
+    that get no row.
+    """
     staged = staged_listings(spark, data_dir).select(*model.APARTMENT.source_columns)
     return _center(checkpoint(staged), model.APARTMENT, output_dir)
 
 
 def dim_hosts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the hosts dimension, with keys for joining day, response time and neighbourhood."""
+    """Build the hosts dimension, with keys for joining day, response time and neighbourhood.
+
+    A host has one row per staged row that finds all three members. Rows with over-long text are
+    quarantined, and ``rentals_dropped_rows`` lists all that get no row.
+    """
     warehouse = Warehouse(spark, output_dir)
     staged = checkpoint(staged_hosts(spark, data_dir).select("host_id", *model.HOSTS.source_columns))
     warehouse.replace_all({model.HOSTS.table: build_center(staged, model.HOSTS), **overlong_rows(HOSTS_FEED, staged)})
@@ -139,7 +151,11 @@ def insert_select(spark: SparkSession, data_dir: str, database: str | None = Non
 
 
 def listing_amenity_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the amenities lists into an amenity dimension and a bridge from listings to it."""
+    """Unpack the amenities lists into an amenity dimension and a bridge from listings to it.
+
+    Returns the bridge, one row per listing and amenity, with the amenity's name and the number of
+    listings that offer it.
+    """
     warehouse = Warehouse(spark, output_dir)
     items = f"regexp_extract_all(substr(amenities, 2, char_length(amenities) - 2), {_LIST_ITEM}, 0)"
     offers = checkpoint(

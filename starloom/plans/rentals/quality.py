@@ -21,7 +21,11 @@ RELATIONSHIPS = (
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the listings and hosts that the raw tables point at but that have no row of their own."""
+    """List the listings and hosts that the raw tables point at but that have no row of their own.
+
+    For each of the ``RELATIONSHIPS``, an ``orphan_key`` is listed once, with the ``child_rows`` that
+    hold it.
+    """
     involved = (model.RAW_CALENDAR, model.RAW_LISTINGS, model.RAW_EXPORT, model.RAW_HOSTS)
     tables = {name: read_table(spark, data_dir, name) for name in involved}
     return union_by_name(
@@ -33,7 +37,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw cells that are longer than the warehouse column meant to hold them."""
+    """List the raw cells that are longer than the warehouse column meant to hold them.
+
+    A cell is named by its table, its row's ``source_id`` and its column, with the allowed and the
+    actual number of characters.
+    """
     cells = {
         feed.raw_table: width_violations(
             read_table(spark, data_dir, feed.raw_table), model.limited_fields(feed.stage.columns), [feed.source_id]
@@ -44,7 +52,11 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rentals_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged listings and hosts that never reach their dimension, and why."""
+    """List the staged listings and hosts that never reach their dimension, and why.
+
+    A lookup drops rows without a trace. Here each is listed by its ``source_id`` with the first of its
+    star's exclusions that applies.
+    """
     dropped = {
         star.name: excluded_rows(feed.staged(read_table(spark, data_dir, feed.raw_table)), star).selectExpr(
             f"{feed.source_id} AS source_id", "reason"
@@ -55,7 +67,11 @@ def rentals_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_string_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match hosts to the calendar by date, and show which of them a match on unpadded text would lose."""
+    """Match hosts to the calendar by date, and show which of them a match on unpadded text would lose.
+
+    ``date_key`` is the joining day spelled like ``2011-8-5``. ``text_match`` is false wherever the
+    host's own spelling differs, as any zero-padded day or month does.
+    """
     joined_on = parse_iso_date("host_since")
     unpadded = date_key(f"year({joined_on})", f"month({joined_on})", f"day({joined_on})")
     return (

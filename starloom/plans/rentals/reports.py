@@ -38,7 +38,11 @@ def nights_by_month(calendar: DataFrame) -> DataFrame:
 
 
 def occupancy_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each neighbourhood's monthly share of unavailable nights."""
+    """Report each neighbourhood's monthly share of unavailable nights.
+
+    A night counts once, and as unavailable if any of its rows says so. A listing whose rows name
+    several places goes to the first, and nights of unknown listings are left out.
+    """
     place = ["city", "neighbourhood_cleansed"]
     listings = staged_listings(spark, data_dir).selectExpr("id AS listing_id", *place)
     places = first_per_key(listings, ["listing_id"], [F.asc_nulls_last(name) for name in place])
@@ -75,7 +79,11 @@ def unavailable_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each host's listings, their unavailable nights and what those are worth at list price."""
+    """Sum up each host's listings, their unavailable nights and what those are worth at list price.
+
+    A listing counts at its highest price and each of its nights once. ``is_superhost`` is null for a
+    host that the hosts file doesn't know.
+    """
     nights = (
         nights_by_month(unavailable_nights(read_table(spark, data_dir, RAW_CALENDAR)))
         .groupBy(F.expr("listing_id AS id"))
@@ -125,7 +133,11 @@ def _one_row_per_listing(listings: DataFrame, *columns: str) -> DataFrame:
 
 
 def nearby_comparables(spark: SparkSession, data_dir: str, metres: float = 500) -> DataFrame:
-    """Compare each listing's price with the mean of the others of its room type nearby."""
+    """Compare each listing's price with the mean of the others of its room type nearby.
+
+    ``comparables`` counts the listings within ``metres`` along the Earth's surface. Listings without a
+    price, room type or possible position are left out.
+    """
     priced = staged_listings(spark, data_dir).where("price IS NOT NULL AND room_type IS NOT NULL")
     listings = _one_row_per_listing(priced, "price", "room_type", *POSITION)
     return with_nearby_totals(listings, metres, "price", within=["room_type"]).selectExpr(
@@ -134,7 +146,11 @@ def nearby_comparables(spark: SparkSession, data_dir: str, metres: float = 500)
 
 
 def listing_hotspots(spark: SparkSession, data_dir: str, metres: float = 150) -> DataFrame:
-    """Find the clusters of listings in which each is near another, named after their smallest id."""
+    """Find the clusters of listings in which each is near another, named after their smallest id.
+
+    Listings belong together if steps of at most ``metres`` lead from one to the other. Every listing
+    with a possible position is returned with its ``hotspot_id`` and ``hotspot_size``.
+    """
     listings = _one_row_per_listing(staged_listings(spark, data_dir), *POSITION)
     clustered = checkpoint(with_nearby_component(listings, metres).select("id", "component"))
     totals = (F.min("id").alias("hotspot_id"), F.count("*").alias("hotspot_size"))

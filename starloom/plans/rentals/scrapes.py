@@ -57,7 +57,9 @@ def merge_scrape(current: KeyedTable, scrape: DataFrame) -> DataFrame:
 def listings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, merges: int = 2) -> DataFrame:
     """Store one scrape as the current listings, upsert the next, and show what became of each id.
 
-    The newer scrape is merged ``merges`` times, as after a retry; the outcome is that of the first.
+    The newer scrape is merged ``merges`` times, as after a retry; the outcome is that of the first. An
+    id is ``inserted``, ``replaced``, ``stale`` if its new row is older than the stored one, or else
+    ``untouched``.
     """
     current = current_listings(Warehouse(spark, output_dir))
     _, newer = concurrently(
@@ -78,7 +80,11 @@ def listings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the listings that were added, removed, or changed in price, size or room type between scrapes."""
+    """List the listings that were added, removed, or changed in price, size or room type between scrapes.
+
+    Each scrape is first reduced to its ``best_listings``. A listing comes with its ``change_type`` and
+    its old and new values side by side.
+    """
     old, new = (
         best_listings(staged_listings(spark, data_dir, table).select("id", "last_scraped", *COMPARED)).select(
             "id", F.struct(*COMPARED).alias(side)
@@ -91,7 +97,11 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hosts_one_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse each host's rows, which repeat per listing and may disagree, into the commonest variant."""
+    """Collapse each host's rows, which repeat per listing and may disagree, into the commonest variant.
+
+    A variant is taken whole, so values of different rows are never mixed. ``variants`` and
+    ``agreeing_rows`` beside ``staged_rows`` show how contested the choice was.
+    """
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in HOST_VARIANT)
     return (
         staged_hosts(spark, data_dir)

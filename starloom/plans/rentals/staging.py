@@ -87,7 +87,10 @@ def staged_listings(spark: SparkSession, data_dir: str, raw_table: str = model.R
 
 
 def stage_hosts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the hosts with rates and counts as numbers and flags as 0 or 1, quarantining unreadable rows."""
+    """Stage the hosts with rates and counts as numbers and flags as 0 or 1, quarantining unreadable rows.
+
+    Hosts stay repeated once per listing, and text keeps any length. Returns the stored table.
+    """
     return HOSTS_FEED.store(Warehouse(spark, output_dir), read_table(spark, data_dir, model.RAW_HOSTS))
 
 
@@ -97,12 +100,19 @@ def stage_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def stage_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the nights that aren't marked available."""
+    """Stage the nights that aren't marked available.
+
+    Only ``listing_id`` and the unparsed ``date`` are kept, with all repeats. Returns the stored table.
+    """
     return CALENDAR_FEED.store(Warehouse(spark, output_dir), read_table(spark, data_dir, model.RAW_CALENDAR))
 
 
 def rentals_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List every host and listing cell that staging cannot convert, so the export can be corrected."""
+    """List every host and listing cell that staging cannot convert, so the export can be corrected.
+
+    A cell is named by its raw table, its row's ``source_id`` and its ``column_name``, and comes with
+    its ``raw_value``. Only numbers can be at fault here; long text is caught when dimensions are built.
+    """
     cells = {
         feed.raw_table: feed.rules.rejected(read_table(spark, data_dir, feed.raw_table)).selectExpr(
             f"bigint({feed.source_id}) AS source_id", "inline(faults)"
@@ -113,7 +123,10 @@ def rentals_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def host_profile(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Stage the hosts as a catalog table and query it by name for the fourteen profile columns."""
+    """Stage the hosts as a catalog table and query it by name for the fourteen profile columns.
+
+    The profile is every staged row without the three links and the acceptance rate.
+    """
     namespace = Namespace(spark, database)
     namespace.overwrite(model.STAGE_HOSTS.name, staged_hosts(spark, data_dir))
     profile = ", ".join(name for name in model.HOST_COLUMNS if name not in _NOT_IN_PROFILE)

@@ -14,9 +14,8 @@ from starloom.operators.calendars import calendar_days
 from starloom.operators.dimensions import build_lookups
 from starloom.operators.integrity import enforce_constraints
 from starloom.operators.star import build_star, star_join
-from starloom.sinks.warehouse import Warehouse
+from starloom.sinks.warehouse import LOADED, Warehouse
 
-LOADED = "loaded"
 FULL_LOAD = "full"
 
 _STALE, _STARTED = "stale", "started"

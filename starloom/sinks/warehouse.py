@@ -14,6 +14,8 @@ from starloom.session import for_each
 from starloom.storage import fresh_folder, list_names, require_replaceable, touch
 
 BATCH = "batch"
+# The kind of mark that says a load or batch is completely written.
+LOADED = "loaded"
 
 _MARKS = "_marks"
 
@@ -74,10 +76,6 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that isn't kept in batches, creating it if it is absent."""
-        conform(rows, table.fields).write.parquet(self.path(table), mode="append")
-
     def write_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
         """Add a batch to a table, or replace it if it was written, wholly or partly, before."""
         conform(rows, table.fields).write.parquet(self.path(table, batch), mode="overwrite")

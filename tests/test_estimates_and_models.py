@@ -91,6 +91,11 @@ def test_predicted_kinds_beat_the_commonest_kind(result, staged):
     assert sum(kind != predicted for kind, predicted in known) <= 0.2 * guessed_wrongly
 
 
+@jobs("impute_vehicle_kind", "listing_price_model", "listing_segments")
+def test_models_are_applied_without_a_cross_join(plan):
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 @jobs("listing_price_model")
 def test_suggested_prices_beat_the_median(result, data_dir):
     assert sorted(result["id"].to_pylist()) == sorted(set(stated(data_dir, "stage_listings")["id"].to_pylist()))

@@ -59,7 +59,7 @@ def test_a_stored_warehouse_is_verified_and_copied_to_a_database(spark, warehous
     database = Database.connect(spark)
     main(["publish", "rentals", warehouse.root, database.url])
     assert_rows(database.query("SELECT * FROM dim_hosts"), warehouse.read(rentals.HOSTS.table).collect())
-    warehouse.append(rentals.ROOM_TYPE.table, spark.range(1, 2))
+    spark.range(1, 2).write.parquet(warehouse.path(rentals.ROOM_TYPE.table), mode="append")
     with pytest.raises(SystemExit, match="break their constraints"):
         main(["verify", "rentals", warehouse.root])
     assert "dim_room_type: 2 rows, 1 bad_keys" in capsys.readouterr().out
