@@ -1,13 +1,14 @@
 """Load flat-file exports into a dimensional warehouse, verify one, or run a single job over raw tables."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from starloom.model import Table
-from starloom.operators.integrity import VIOLATIONS, audit
+from starloom.operators.integrity import VIOLATIONS, audit, table_totals
 from starloom.plans.jobs import find_jobs
 from starloom.plans.registry import model as registry
 from starloom.plans.registry.loads import load_archives, update_star
@@ -27,6 +28,7 @@ from starloom.streaming.registry import stage_archives
 # The stars that make up each kind of warehouse.
 MODELS = {"registry": (registry.STAR,), "rentals": rentals.STARS}
 
+_QUARANTINES = ("rejected_", "unusable_", "overlong_")
 _ARGUMENTS = {
     "archives": "folder of ZIP files that each hold a CSV file of the same name",
     "years": "folder of semicolon-separated files whose names end in their year",
@@ -51,28 +53,27 @@ def _stored_tables(warehouse: Warehouse, model: str) -> dict[Table, DataFrame]:
     return {table: rows for star in MODELS[model] for table, rows in read_star(warehouse, star).items()}
 
 
-def _report(tables: Mapping[Table, DataFrame]) -> None:
-    """Print each table's size and violations, and exit with an error if there are any."""
-    sound = True
-    for row in sorted(audit(tables).collect()):
-        violations = [f"{row[rule]} {rule}" for rule in VIOLATIONS if row[rule]]
-        sound &= not violations
-        print(f"{row.table_name}: {row.row_count} rows", *violations, sep=", ")
-    if not sound:
-        raise SystemExit("The stored tables break their constraints")
+def _report(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
+    """Print the sizes of the tables that a load stored, and of the quarantines."""
+    for row in sorted(table_totals(tables).select("table_name", "row_count").collect()):
+        print(f"{row.table_name}: {row.row_count} rows")
+    for name in warehouse.table_names():
+        if name.startswith(_QUARANTINES):
+            print(f"{name}: {warehouse.spark.read.parquet(warehouse.path(name)).count()} rows set aside")
 
 
 def _load_archives(options: Namespace) -> None:
     """Replace the registry star from a folder of ZIP files."""
     warehouse = _open(options.warehouse, options.archives)
-    _report(load_archives(warehouse, read_archives(warehouse.spark, options.archives), options.row_limit))
+    archives = read_archives(warehouse.spark, options.archives)
+    _report(warehouse, load_archives(warehouse, archives, options.row_limit))
 
 
 def _load_years(options: Namespace) -> None:
     """Bring the registry star up to date with a folder of yearly CSV files, resuming after any stop."""
     warehouse = _open(options.warehouse, options.years)
     update_star(warehouse, yearly_csv_files(warehouse.spark, options.years))
-    _report(_stored_tables(warehouse, "registry"))
+    _report(warehouse, _stored_tables(warehouse, "registry"))
 
 
 def _stream_archives(options: Namespace) -> None:
@@ -87,7 +88,7 @@ def _load_folders(options: Namespace) -> None:
     warehouse = _open(options.warehouse, options.exports)
     stage = stage_sound_folders if options.strict else stage_files
     stage(warehouse, read_texts(warehouse.spark, options.exports))
-    _report(refresh_dimensions(warehouse))
+    _report(warehouse, refresh_dimensions(warehouse))
 
 
 def _load_export(options: Namespace) -> None:
@@ -95,12 +96,19 @@ def _load_export(options: Namespace) -> None:
     warehouse = _open(options.warehouse, options.export, options.calendar)
     export = read_csv(warehouse.spark, options.export, rentals.CSV, multiline=True)
     calendar = read_csv(warehouse.spark, options.calendar, rentals.CSV, flag_malformed=True)
-    _report(load_export(warehouse, export, calendar, [options.export, options.calendar]))
+    _report(warehouse, load_export(warehouse, export, calendar, [options.export, options.calendar]))
 
 
 def _verify(options: Namespace) -> None:
     """Check that a warehouse is completely loaded and that its constraints hold."""
-    _report(_stored_tables(_open(options.warehouse), options.model))
+    tables = _stored_tables(_open(options.warehouse), options.model)
+    sound = True
+    for row in sorted(audit(tables).collect()):
+        violations = [f"{row[rule]} {rule}" for rule in VIOLATIONS if row[rule]]
+        sound &= not violations
+        print(f"{row.table_name}: {row.row_count} rows", *violations, sep=", ")
+    if not sound:
+        raise SystemExit("The stored tables break their constraints")
 
 
 def _publish(options: Namespace) -> None:
@@ -163,6 +171,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         options.run(options)
     except UnfinishedLoad as error:

@@ -35,6 +35,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = _CHUNK_EDGES) -> D
             break
         edges = nodes.selectExpr("parent AS a", "explode(roots) AS b").where("a <> b").repartition("a")
 
+    # The last pass named the components; hand those names back down through the earlier ones.
     labels = parents.pop().toDF("node", "component")
     for level in reversed(parents):
         inherited = lookup(level, measure(labels.toDF("parent", "component")), ["parent"], "left")
@@ -87,6 +88,7 @@ def _pieces(edges: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hook the higher end of every edge onto the lower and shorten the paths, until no edge is left."""
     roots = np.arange(nodes)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]

@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from starloom.operators.checkpoints import Measured, measure
 _BUCKETS = 16384
 _SHARES = 4096
 
+log = logging.getLogger(__name__)
+
 
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
@@ -37,6 +40,7 @@ def lookup(
     """
     if table.fits_broadcast:
         return equi_join(rows, F.broadcast(table.rows), on, how, null_safe)
+    log.info("The table looked up by %s takes %d bytes, so it is shuffled", list(on), table.bytes)
     return salted_join(rows, table.rows, on, how, null_safe, keys_from)
 
 

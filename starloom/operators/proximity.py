@@ -90,6 +90,7 @@ def _compare(pairs: pa.RecordBatch, reach: float) -> Iterator[tuple[slice, slice
 
 
 def _totals(pairs: pa.RecordBatch, reach: float) -> pa.RecordBatch:
+    """For each point of a tile ``a``, the summed rows and totals of its near points in tile ``b``."""
     nodes, others = pairs["a"].flatten().field("node"), pairs["b"].flatten()
     weights = np.column_stack([others.field("rows").to_numpy(), others.field("total").to_numpy()])
     sums = np.zeros((len(nodes), 2))
@@ -99,6 +100,7 @@ def _totals(pairs: pa.RecordBatch, reach: float) -> pa.RecordBatch:
 
 
 def _linked_cubes(pairs: pa.RecordBatch, reach: float) -> pa.RecordBatch:
+    """The distinct pairs of cubes that hold near points. A pair is coded as one number to drop repeats."""
     a, b = (pairs[side].flatten().field("cube").dictionary_encode() for side in "ab")
     a_codes, b_codes = a.indices.to_numpy().astype(np.int64) * len(b.dictionary), b.indices.to_numpy()
     links = [np.unique(np.add.outer(a_codes[in_a], b_codes[in_b])[near]) for in_a, in_b, near in _compare(pairs, reach)]

@@ -25,6 +25,7 @@ _CELL_SIDE_IN_REACHES = 4
 _CHILD_TILES = 8
 _CURVE_STEPS = 2**20
 
+# The squares of the least and the greatest distance between the boxes of tiles a and b.
 _GAP = " + ".join(f"pow(greatest(a.low_{v} - b.high_{v}, b.low_{v} - a.high_{v}, 0D), 2)" for v in AXES)
 _SPAN = " + ".join(f"pow(greatest(a.high_{v} - b.low_{v}, b.high_{v} - a.low_{v}), 2)" for v in AXES)
 
@@ -92,14 +93,17 @@ class TileSearch:
         return [self._hand_down(totals, lowest, "points.node") for totals in inherited]
 
     def _hand_down(self, totals: DataFrame, tiles: DataFrame, heirs: str) -> DataFrame:
+        """Pass each tile's totals on to its children or points, which the array ``heirs`` lists."""
         inheritance = totals.join(tiles.selectExpr("node", f"{heirs} AS heirs").hint("merge"), "node")
         return inheritance.selectExpr("explode(heirs) AS node", *self._summary)
 
     def _cell(self, within: Sequence[str], indexes: Sequence[str]) -> str:
+        """SQL for a grid cell: the values that points must agree in, and an index along each axis."""
         members = [*within, *(f"{index} AS {v}" for v, index in zip(AXES, indexes, strict=True))]
         return f"struct({', '.join(members)}) AS cell"
 
     def _along_curve(self, points: DataFrame) -> DataFrame:
+        """Number the points cell by cell in Z-order, so that neighbouring numbers lie close together."""
         indexes = [f"floor({v} / {self._side})" for v in AXES]
         # Reading binary digits as octal ones spaces them three bits apart, so the sum interleaves the axes.
         curve = " + ".join(
@@ -123,6 +127,7 @@ class TileSearch:
         return levels
 
     def _parents(self, boxes: DataFrame, size: int, members: str) -> DataFrame:
+        """Gather each ``size`` consecutive boxes of a cell into a tile with their bounding box and summary."""
         corners = (f"{pick}({end}_{v}) AS {end}_{v}" for v in AXES for pick, end in (("min", "low"), ("max", "high")))
         return boxes.groupBy("cell", F.expr(f"slot div {size} AS slot")).agg(
             *map(F.expr, ["min(node) AS node", members, *corners]), *self._combined
@@ -139,6 +144,7 @@ class TileSearch:
         return self._touching(seekers.join(tiles.selectExpr("struct(*) AS b", "cell").hint("merge"), "cell"))
 
     def _child_pairs(self, pairs: DataFrame, children: DataFrame) -> DataFrame:
+        """Replace each pair of tiles by those pairs of their children that may still hold near points."""
         opened = pairs.selectExpr("explode(a.children) AS a_node", "b.children")
         opened = opened.selectExpr("a_node", "explode(children) AS b_node")
         for side in "ab":
@@ -147,4 +153,5 @@ class TileSearch:
         return self._touching(opened)
 
     def _touching(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose boxes come within reach of each other."""
         return pairs.select("a", "b").where(f"{_GAP} <= pow({self._reach}, 2)")

@@ -1,6 +1,6 @@
 """Following single vehicles through their registrations, and conforming what identifies them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
@@ -73,6 +73,20 @@ def dedup_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _in_time() -> WindowSpec:
+    return Window.partitionBy("vin").orderBy("d_reg")
+
+
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _known_vehicles(spark, data_dir).select(*LINE, "vin", "d_reg", F.struct(*TRACKED).alias("state"))
+
+
+def _vehicle_days(states: DataFrame) -> DataFrame:
+    """Each vehicle's last row of each day, which ``starts_version`` if its state is not the previous one."""
+    unchanged = F.col("state").eqNullSafe(F.lag("state").over(_in_time()))
+    return _latest_per(states, "vin", "d_reg").withColumn("starts_version", ~unchanged)
+
+
 def vehicle_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a slowly changing dimension: a dated version for each change of owner, colour, fuel or plate.
 
@@ -80,23 +94,33 @@ def vehicle_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     row is the day's last in the files. A version holds from ``valid_from`` until just before
     ``valid_to``, which is null for the current one.
     """
-    rows = _known_vehicles(spark, data_dir).select("vin", "d_reg", *LINE, F.struct(*TRACKED).alias("state"))
-    in_time = Window.partitionBy("vin").orderBy("d_reg")
     versions = (
-        _latest_per(rows, "vin", "d_reg")
-        .withColumn("earlier", F.lag("state").over(in_time))
-        .where("NOT state <=> earlier")
+        _vehicle_days(_states(spark, data_dir))
+        .where("starts_version")
         .select(
             "vin",
-            F.row_number().over(in_time).alias("version_no"),
+            F.row_number().over(_in_time()).alias("version_no"),
             "state.*",
             F.col("d_reg").alias("valid_from"),
-            F.lead("d_reg").over(in_time).alias("valid_to"),
+            F.lead("d_reg").over(_in_time()).alias("valid_to"),
         )
     )
     return Warehouse(spark, output_dir).store(HISTORY, versions)
 
 
+def registration_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point each registration at the version in ``vehicle_history`` that held at the end of its day.
+
+    A fact needs this ``version_no`` to refer to the slowly changing dimension. Numbering the days
+    turns what would be a join on date ranges, which pairs every row of a vehicle with every one of
+    its versions, into a lookup by vehicle and day.
+    """
+    rows = checkpoint(_states(spark, data_dir))
+    version_no = F.count_if("starts_version").over(_in_time()).cast("int")
+    days = measure(_vehicle_days(rows).select("vin", "d_reg", version_no.alias("version_no")))
+    return lookup(rows.drop("state"), days, ["vin", "d_reg"])
+
+
 def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how vehicles move between regions from one registration to the next, and how long it takes.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start, parse_iso_date
+from starloom.functions.numbers import parse_money
 from starloom.operators.checkpoints import checkpoint, measure
 from starloom.operators.columns import computed_once
 from starloom.operators.joins import lookup, with_group_totals
@@ -103,6 +104,29 @@ def host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nightly_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much the calendar's prices exceed the list prices, per city and month.
+
+    This says how far a valuation at list price, as in ``host_portfolio``, is off in each season.
+    ``premium`` is the ratio of the two sums over the priced ``nights``. A night counts once, at its
+    highest price, and a listing by its dearest row.
+    """
+    listings = staged_listings(spark, data_dir).where("price > 0").selectExpr("id AS listing_id", "city", "price")
+    asked = (
+        dated_nights(read_table(spark, data_dir, RAW_CALENDAR).where("price IS NOT NULL"))
+        .groupBy("listing_id", "night")
+        .agg(F.expr(f"max({parse_money('price')}) AS asked"))
+        .where("asked > 0")
+        .groupBy("listing_id", F.expr(f"{month_start('night')} AS month_start"))
+        .agg(F.expr("count(*) AS nights"), F.expr("sum(asked) AS asked"))
+    )
+    return (
+        asked.join(first_per_key(listings, ["listing_id"], [F.desc("price"), F.asc_nulls_last("city")]), "listing_id")
+        .groupBy("city", "month_start")
+        .agg(F.expr("sum(nights) AS nights"), F.expr("sum(asked) / sum(price * nights) AS premium"))
+    )
+
+
 def price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact price statistics for every combination of city, property type and room type.
 

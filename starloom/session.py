@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a method above 8,000 bytes, which cleaning a wide table exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A star runs the same few stages for each of its tables; let them share generated code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import closing
@@ -23,6 +24,8 @@ _ATTEMPTS = 3
 # Widths count code points, while many databases count UTF-16 units, of which one may take two.
 _UNITS_PER_CODE_POINT = 2
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -92,7 +95,8 @@ class Database:
             stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {self.qualified(table.name)}").first()[0]
             if stored == (expected or 0):
                 return stored
-        raise RuntimeError(f"{table.name} holds {stored} rows instead of {expected}")
+            log.warning("%s holds %s rows instead of %s", table.name, stored, expected)
+        raise RuntimeError(f"{table.name} still has the wrong number of rows after {_ATTEMPTS} loads")
 
     def publish(self, tables: Mapping[Table, DataFrame]) -> None:
         """``replace`` related tables and declare their primary and foreign keys.

@@ -5,6 +5,7 @@ its dimensions changes, and marked as loaded only after everything is written. `
 a star between the two, when a key could point at the wrong member.
 """
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ FULL_LOAD = "full"
 
 _STALE, _STARTED = "stale", "started"
 
+log = logging.getLogger(__name__)
+
 
 class UnfinishedLoad(RuntimeError):
     """The stored tables are incomplete, because a load is under way, was stopped or never ran."""
@@ -34,6 +37,7 @@ def publish(
     add them again. Only an ``extensible`` star can be extended.
     """
     enforce_constraints(tables)
+    log.info("The constraints of %d tables hold; replacing them", len(tables))
     children = {table: rows for table, rows in tables.items() if table.foreign_keys}
     batch = FULL_LOAD if extensible else None
     for child in children:
@@ -87,6 +91,7 @@ def extend_star(warehouse: Warehouse, star: Star, staged: DataFrame, delivery: s
     if unfinished := started - loaded - {delivery}:
         raise UnfinishedLoad(f"Offer {sorted(unfinished)} to {star.name} again first")
 
+    log.info("Adding %s to %s", delivery, star.name)
     warehouse.mark(star.table, _STARTED, delivery)
     if FULL_LOAD in loaded:
         tables = warehouse.read_all((dimension.table for dimension in star.lookups), without_batch=delivery)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Mapping
 
@@ -19,6 +20,8 @@ LOADED = "loaded"
 
 _MARKS = "_marks"
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Each table is the folder ``<root>/<name>``, readable by any Parquet reader.
@@ -38,9 +41,13 @@ class Warehouse:
         folder = f"{self.root}/{_plain(table.name if isinstance(table, Table) else table)}"
         return folder if batch is None else f"{folder}/{BATCH}={_plain(batch)}"
 
+    def table_names(self) -> list[str]:
+        """The names of everything stored."""
+        return list_names(self.spark, self.root)
+
     def exists(self, table: Table) -> bool:
         """Whether anything was ever written for a table."""
-        return table.name in list_names(self.spark, self.root)
+        return table.name in self.table_names()
 
     def read(self, table: Table, without_batch: str | None = None) -> DataFrame:
         """The stored rows under their declared types, optionally leaving out one batch."""
@@ -60,7 +67,7 @@ class Warehouse:
         """Replace all rows and the schema. Name a first ``batch`` if the table is to take more later."""
         require_replaceable(self.spark, self.path(table))
         if batch is None:
-            conform(rows, table.fields).write.parquet(self.path(table), mode="overwrite")
+            _write(table, rows, self.path(table))
             return
         if self.exists(table):
             no_batches = self._no_rows(table).selectExpr("*", f"'' AS {BATCH}").write.partitionBy(BATCH)
@@ -78,7 +85,7 @@ class Warehouse:
 
     def write_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
         """Add a batch to a table, or replace it if it was written, wholly or partly, before."""
-        conform(rows, table.fields).write.parquet(self.path(table, batch), mode="overwrite")
+        _write(table, rows, self.path(table, batch))
 
     def write_batches(self, tables: Mapping[Table, DataFrame], batch: str) -> None:
         """``write_batch`` for several tables side by side."""
@@ -96,6 +103,11 @@ class Warehouse:
         return conform(self.spark.range(0).drop("id"), table.fields)
 
 
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    conform(rows, table.fields).write.parquet(path, mode="overwrite")
+    log.info("Wrote %s", path)
+
+
 def _plain(name: str) -> str:
     """Names become folder names, so none may lead out of the warehouse."""
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):

@@ -33,7 +33,8 @@ def test_registry_command_loads_zip_files_up_to_a_row_limit(warehouse, tmp_path,
     assert_rows(warehouse.read(STAR.table).select("date_id", "car_fuel_id"), [(3381, 2)] * 20 + [(3653, 1)])
     assert_rows(warehouse.spark.read.parquet(warehouse.path("unusable_archives")).select("status"), [("damaged",)])
     assert_rows(warehouse.spark.read.parquet(warehouse.path("rejected_records")).select("d_reg"), [("never",)])
-    assert "fact_registrations: 21 rows" in capsys.readouterr().out
+    report = capsys.readouterr().out
+    assert "fact_registrations: 21 rows" in report and "unusable_archives: 1 rows set aside" in report
 
 
 @pytest.mark.parametrize("command", ["rentals", "rentals-export"])
