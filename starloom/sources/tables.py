@@ -3,12 +3,14 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.syntax import literal, quoted
-from starloom.storage import files_and_bytes
+from starloom.storage import stored_bytes
 
 _BYTES_WORTH_A_TASK = 512 * 1024
 _BYTES_PER_ROW_GROUP = 32 * 1024 * 1024
+_WORTHWHILE_SPEEDUP = 2.5
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,13 +40,17 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Mapping[int, str], s
 def spread(rows: DataFrame, paths: Iterable[str], *unique_columns: str) -> DataFrame:
     """Deal rows read from ``paths`` out to all cores if their scan would leave most cores idle.
 
-    A Parquet row group is read by one task, so a few small files would also be cleaned by only a few
-    tasks. Input with enough files or bytes is returned as it is and never shuffled. Naming
-    ``unique_columns`` to deal by saves the sort that makes dealing in turn repeatable.
+    A Parquet row group is read by one task, so a few small files may also be cleaned by only a few
+    tasks. Counting each task's rows, which reads only the files' footers, shows whether they are.
+    Large input is never shuffled. Naming ``unique_columns`` to deal by saves the sort that makes
+    dealing in turn repeatable.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files, size = map(sum, zip(*(files_and_bytes(spark, path) for path in paths), strict=True))
+    size = sum(stored_bytes(spark, path) for path in paths)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    scan_tasks = max(files, size // _BYTES_PER_ROW_GROUP)
-    return rows.repartition(tasks, *unique_columns) if tasks >= 2 * scan_tasks > 0 else rows
+    if tasks <= _WORTHWHILE_SPEEDUP or size >= cores * _BYTES_PER_ROW_GROUP:
+        return rows
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    lopsided = max(per_task, default=0) > _WORTHWHILE_SPEEDUP * sum(per_task) / tasks
+    return rows.repartition(tasks, *unique_columns) if lopsided else rows

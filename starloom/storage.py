@@ -70,11 +70,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many files lie at or under a path, and their total size."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or under a path."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return file_system.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -4,13 +4,17 @@ import csv
 import io
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
 from starloom.operators.columns import union_by_name
 from starloom.sinks.csv_files import LINE_END, write_csv
 from starloom.sources.archives import archive_blocks, read_archives
 from starloom.sources.csv_files import read_csv, read_csv_sources, read_texts
 from starloom.sources.csv_text import CsvScan, Dialect, text_blocks
+from starloom.sources.tables import read_tables, spread
 from tests.support import assert_rows, bound, frame, parse_csv, plan_of, unzip, zipped
 
 COLUMNS = ["a", "b", "c"]
@@ -142,3 +146,23 @@ def test_parts_whose_headers_differ_fail_rather_than_shift(spark, tmp_path):
     (tmp_path / "2.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), Dialect()).collect()
+
+
+def test_tables_with_different_columns_are_one_labelled_scan(spark, tmp_path):
+    pq.write_table(pa.table({"b": ["1"]}), tmp_path / "old.parquet")
+    frame(spark, [("2", "3", "x")], "b string, a string, extra string").write.parquet(str(tmp_path / "new.parquet"))
+    rows = read_tables(spark, str(tmp_path), {1: "old", 2: "new"}, "a string, b string", "source")
+    assert_rows(rows, [(1, None, "1"), (2, "3", "2")])
+    assert "Union" not in plan_of(rows)
+
+
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (8, False)])
+def test_input_is_spread_only_if_its_scan_is_lopsided(spark, tmp_path, monkeypatch, files, shuffled):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    session, generator = spark.newSession(), random.Random(8)
+    session.conf.set("spark.sql.files.minPartitionNum", 4)
+    for number in range(files):
+        noise = [generator.randbytes(1000) for _ in range(2400 // files)]
+        pq.write_table(pa.table({"noise": noise}), tmp_path / f"{number}.parquet")
+    rows = spread(session.read.parquet(str(tmp_path)), [str(tmp_path)])
+    assert ("Exchange" in plan_of(rows), rows.count()) == (shuffled, 2400)
