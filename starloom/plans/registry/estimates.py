@@ -1,13 +1,12 @@
-"""Estimates from mergeable summaries, which shuffle a few kilobytes per task instead of the rows."""
+"""Estimates from mergeable summaries, which are shuffled instead of the rows and don't grow with them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.hashes import tuple_hash
 from starloom.model import Field, Table
-from starloom.operators.profiles import frequent_values
+from starloom.operators.profiles import distinct_estimates, frequent_values
 from starloom.plans.registry.model import HAS_FULL_VIN, MEASUREMENTS, ON_CALENDAR, STAR
 from starloom.plans.registry.staging import staged_registrations
 from starloom.sinks.warehouse import Warehouse
@@ -30,16 +29,9 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``estimated_members`` beside the exact ``staged_rows`` shows which dimensions will be too large to
     broadcast.
     """
-    sizes = (
-        f"'{dimension.name}', hll_sketch_estimate(hll_sketch_agg({tuple_hash(dimension.columns)}, {_SKETCH_BITS}))"
-        for dimension in STAR.lookups
-    )
-    return (
-        staged_registrations(spark, data_dir)
-        .selectExpr("count(*) AS staged_rows", f"map({', '.join(sizes)}) AS sizes")
-        .selectExpr("staged_rows", "explode(sizes) AS (table_name, estimated_members)")
-        .select("table_name", "staged_rows", "estimated_members")
-    )
+    members = {dimension.name: dimension.columns for dimension in STAR.lookups}
+    estimates = distinct_estimates(staged_registrations(spark, data_dir), members, _SKETCH_BITS)
+    return estimates.toDF("table_name", "staged_rows", "estimated_members")
 
 
 def combine_vehicle_sketches(sketches: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def test_heavy_keys_are_all_found_and_counted_exactly(result, staged):
     assert_rows(tuples(result), expected)
 
 
-def test_frequent_values_stay_within_their_bound_when_the_summary_overflows(spark):
+def test_frequent_values_stay_within_their_bound_when_the_summary_overflows(large_scale):
     value = "CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 80 = 1 THEN NULL WHEN id % 200 = 3 THEN 'warm' ELSE hex(id) END"
-    rows = spark.range(0, 80_000, numPartitions=5).selectExpr(f"{value} AS key")
+    rows = large_scale.range(0, 160_000, numPartitions=10).where("id < 80000").selectExpr(f"{value} AS key")
     found = dict(frequent_values(rows, ["key"], share=0.01).select("value", "rows").collect())
     assert found == pytest.approx({"hot": 1600, None: 1000}, abs=100)
 
