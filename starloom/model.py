@@ -36,11 +36,16 @@ def names(fields: Sequence[Field]) -> list[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. A ``keyed`` table has a generated primary key named ``id``."""
+    """A stored table. A ``keyed`` table has a generated primary key named ``id``.
+
+    A ``sparse`` table, such as a quarantine, usually gets only a few rows from each task. They are
+    gathered before writing, so that it doesn't end up as a tiny file per task.
+    """
 
     name: str
     fields: tuple[Field, ...]
     keyed: bool = False
+    sparse: bool = False
 
     @property
     def columns(self) -> list[str]:

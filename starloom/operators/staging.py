@@ -72,7 +72,7 @@ class StagingRules:
 
     def quarantine(self, name: str, origin: Sequence[Field] = ()) -> Table:
         """The declaration of a table that holds ``rejected`` rows."""
-        return Table(name, (*origin, *(Field(cell.name) for cell in self.fields), FAULTS))
+        return Table(name, (*origin, *(Field(cell.name) for cell in self.fields), FAULTS), sparse=True)
 
     def _cells(self, raw: DataFrame) -> list["_Cell"]:
         types = dict(raw.dtypes)

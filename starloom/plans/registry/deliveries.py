@@ -24,8 +24,8 @@ ARCHIVES = "registry_archives"
 
 DELIVERED = RULES.table("stage_deliveries", RECORD_FIELDS)
 REJECTED_RECORDS = RULES.quarantine("rejected_records", RECORD_FIELDS)
-MALFORMED_RECORDS = Table("malformed_records", (*RECORD_FIELDS, Field(MALFORMED)))
-UNUSABLE_ARCHIVES = Table("unusable_archives", (Field("url"), Field("status")))
+MALFORMED_RECORDS = Table("malformed_records", (*RECORD_FIELDS, Field(MALFORMED)), sparse=True)
+UNUSABLE_ARCHIVES = Table("unusable_archives", (Field("url"), Field("status")), sparse=True)
 
 
 def scan_archives(archives: DataFrame) -> CsvScan:

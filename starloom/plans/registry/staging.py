@@ -19,7 +19,9 @@ from starloom.sinks.warehouse import LOADED, Warehouse
 from starloom.sources.csv_files import read_csv_sources
 from starloom.sources.tables import read_table, read_tables, spread, table_path
 
-REJECTED_CELLS = Table("rejected_cells", (*LINE_FIELDS, Field("column_name"), Field("reason"), Field("raw_value")))
+REJECTED_CELLS = Table(
+    "rejected_cells", (*LINE_FIELDS, Field("column_name"), Field("reason"), Field("raw_value")), sparse=True
+)
 
 _TRIAL_STEP = 10
 
@@ -80,7 +82,7 @@ def stored_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_tables(raw: DataFrame) -> dict[Table, DataFrame]:
     """Raw yearly rows divided between the staging table and its quarantine.
 
-    Each scans the input itself. For Parquet that is cheaper than storing all rows once more to split them.
+    Each scans the input itself, so that no copy of all rows has to be stored just to split them.
     """
     return {STAGE: RULES.accepted(raw, LINE), REJECTED: RULES.rejected(raw, LINE)}
 

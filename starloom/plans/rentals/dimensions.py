@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.syntax import literal
-from starloom.model import ID, ID_FIELD, Field, Lookup, Star, Table
+from starloom.model import ID, ID_FIELD, Field, Lookup, Star, Table, names
 from starloom.operators.checkpoints import checkpoint, measure_stored
 from starloom.operators.checks import exceeds_width
 from starloom.operators.columns import union_labelled
@@ -33,7 +33,7 @@ _LIST_ITEM = literal(r'(?:[^,"]++|"[^"]*+"?+)++')
 def overlong_rows(feed: Feed, staged: DataFrame) -> dict[Table, DataFrame]:
     """The quarantine of the staged rows whose text is too long for the warehouse."""
     fields = model.limited_fields(feed.stage.columns)
-    table = Table(f"overlong_{feed.kind}", (feed.stage.fields[0], *(Field(field.name) for field in fields)))
+    table = Table(f"overlong_{feed.kind}", (feed.stage.fields[0], *map(Field, names(fields))), sparse=True)
     return {table: staged.where(exceeds_width(fields))}
 
 

@@ -17,6 +17,7 @@ from starloom.sources.tables import read_table
 REJECTED_CELLS = Table(
     "rejected_rental_cells",
     (Field("table_name"), Field("source_id", "bigint"), Field("column_name"), Field("raw_value")),
+    sparse=True,
 )
 LANDING_TABLE = "landing"
 

@@ -104,7 +104,8 @@ class Warehouse:
 
 
 def _write(table: Table, rows: DataFrame, path: str) -> None:
-    conform(rows, table.fields).write.parquet(path, mode="overwrite")
+    rows = conform(rows, table.fields)
+    (rows.hint("rebalance") if table.sparse else rows).write.parquet(path, mode="overwrite")
     log.info("Wrote %s", path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sinks.keyed import KeyedTable
 from starloom.sinks.warehouse import Warehouse
+from starloom.storage import is_single_process
 
 # State without a watermark grows with the data, so it belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -37,10 +38,16 @@ def start_job(
     """Call ``write(rows, number)`` for each batch, every ``interval`` or else until nothing is waiting."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    with _starting, _unless_set(stream.sparkSession, _STATE_ON_DISK):
+    with _starting, _unless_set(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged, so a single process gets one per core instead of Spark's 200."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | per_core if is_single_process(spark) else _STATE_ON_DISK
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the user hasn't made, just long enough for a starting query to copy them."""

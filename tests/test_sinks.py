@@ -38,6 +38,11 @@ def test_replacing_a_table_leaves_no_batch_column_or_mark(spark, warehouse):
     assert warehouse.marks(NOTES, "loaded") == set()
 
 
+def test_a_sparse_table_is_not_written_as_a_file_per_task(spark, warehouse):
+    stored = warehouse.store(replace(NOTES, sparse=True), spark.range(0, 40, numPartitions=20))
+    assert (stored.count(), len(stored.inputFiles())) == (40, 1)
+
+
 def test_a_first_batch_replaces_all_earlier_ones_in_any_overwrite_mode(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

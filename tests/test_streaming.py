@@ -68,6 +68,12 @@ def test_a_late_copy_is_delivered_but_not_registered_again(warehouse, arriving,
     assert_rows(registry.office_counts(warehouse).read(), expected)
 
 
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, warehouse, arriving):
+    before = spark.conf.getAll
+    registry.count_per_office(arriving, warehouse).awaitTermination()
+    assert spark.conf.getAll == before
+
+
 def test_an_older_row_never_replaces_a_vehicle(warehouse, arriving, run_with_crash):
     first, second = registrations([{"n_reg_new": "N/A"}]), registrations([{"d_reg": "2020-1-1", "oper_code": "9"}], 9)
     run_with_crash(lambda store: registry.track_vehicles(arriving, store), first, second, registry.VEHICLE_STATE)
