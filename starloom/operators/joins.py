@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from starloom.functions.syntax import quoted
 from starloom.operators.checkpoints import Measured, measure
 
-_BUCKETS = 16384
-_SHARES = 4096
+# The rows are thought of as this many equal shares: one per shuffle partition, within these bounds.
+_FEWEST_SHARES, _MOST_SHARES = 4096, 131072
+_BUCKETS_PER_SHARE = 4
 
 log = logging.getLogger(__name__)
 
@@ -54,22 +55,26 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the rows of hot keys out to many tasks.
 
-    Keys are hashed into a fixed number of buckets. A bucket that holds ``n`` shares of the rows is
-    split ``n`` ways, and its part of the table is copied to each, which adds at most a quarter to
-    the table. The salt is the input partition, so a retried task sends every row to the same place.
+    Keys are hashed into a bounded number of buckets. A bucket that holds ``n`` shares of the rows is
+    split ``n`` ways, and its part of the table is copied to each, which adds about a quarter to the
+    table at most. A row's salt comes from its content and, to part exact copies, its input partition.
+    Neither depends on the order of rows, so a retried task sends every row to the same place.
 
     Counting the buckets reads the key columns of ``rows`` a second time. Pass ``keys_from`` if
     another frame has about the same keys and is cheaper to read; it affects only the balance.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(max(partitions, _FEWEST_SHARES), _MOST_SHARES)
     digest = _key_hash(rows, table, on)
-    hashed = (f"{digest} AS _digest", f"pmod({digest}, {_BUCKETS}) AS _bucket")
-    hot_buckets = F.broadcast(_hot_buckets((rows if keys_from is None else keys_from).selectExpr(*hashed)))
+    hashed = (f"{digest} AS _digest", f"pmod({digest}, {shares * _BUCKETS_PER_SHARE}) AS _bucket")
+    hot_buckets = F.broadcast(_hot_buckets((rows if keys_from is None else keys_from).selectExpr(*hashed), shares))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         bucketed = side.selectExpr("*", *hashed).join(hot_buckets, "_bucket", "left")
         return bucketed.selectExpr(*map(quoted, side.columns), "_digest", f"{salt} AS _salt")
 
-    dealt = salted(rows, "pmod(spark_partition_id(), coalesce(_ways, 1))")
+    content = ", ".join(map(quoted, rows.columns))
+    dealt = salted(rows, f"IF(_ways IS NULL, 0, pmod(hash(spark_partition_id(), {content}), _ways))")
     copied = salted(table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     # The join sorts by its keys, and a leading hash settles nearly every comparison without reading text.
     return equi_join(dealt, copied, ["_digest", "_salt", *on], how, null_safe).drop("_digest", "_salt")
@@ -83,14 +88,14 @@ def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(values)})"
 
 
-def _hot_buckets(buckets: DataFrame) -> DataFrame:
-    """The buckets to split and into how many ``_ways``: never more rows than half of ``_SHARES``."""
+def _hot_buckets(buckets: DataFrame, shares: int) -> DataFrame:
+    """The buckets to split and into how many ``_ways``: never more rows than half of ``shares``."""
     return (
         buckets.groupBy("_bucket")
         .count()
         .selectExpr("collect_list(struct(_bucket, count)) AS counts", "sum(count) AS total")
         .selectExpr("inline(counts)", "total")
-        .selectExpr("_bucket", f"CAST(count / total * {_SHARES} AS int) AS _ways")
+        .selectExpr("_bucket", f"CAST(count / total * {shares} AS int) AS _ways")
         .where("_ways > 1")
     )
 

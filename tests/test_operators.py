@@ -73,6 +73,13 @@ def test_salted_join_spreads_a_hot_key(large_scale):
     assert sizes.total() == 6000 and max(sizes.values()) < 3000
 
 
+def test_salted_join_spreads_a_hot_key_that_arrives_in_one_partition(large_scale):
+    rows = large_scale.range(0, 6000, numPartitions=1).selectExpr("id", "IF(id % 10 = 0, id, 0) AS key")
+    joined = salted_join(rows, large_scale.range(6000).toDF("key"), ["key"])
+    sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert sizes.total() == 6000 and max(sizes.values()) < 1800
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, large_scale):
     for session, join in ((spark, "BroadcastHashJoin"), (large_scale, "SortMergeJoin")):
         assert f"{join} Inner" in plan_of(lookup(session.range(10), measure(session.range(5)), ["id"]))
