@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,18 +76,24 @@ def with_nearby_component(rows: DataFrame, metres: float, tile_points: int = _TI
     return with_component(located, "cube", edges).selectExpr(*map(quoted, rows.columns), "component")
 
 
+def _tiles(column: pa.ListArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each tile, where its points lie in the flattened column, their nodes and their coordinates."""
+    points = column.flatten()
+    nodes = points.field("node").to_numpy()
+    coordinates = np.column_stack([points.field(axis).to_numpy() for axis in AXES])
+    for start, end in pairwise([0, *np.cumsum(column.value_lengths().to_numpy())]):
+        yield slice(start, end), nodes[start:end], coordinates[start:end]
+
+
 def _compare(pairs: pa.RecordBatch, reach: float) -> Iterator[tuple[slice, slice, np.ndarray]]:
     """For each tile pair, where its points lie in the flattened columns, and which of them are near."""
-    sides = []
-    for tiles in (pairs["a"], pairs["b"]):
-        points = tiles.flatten()
-        ends = np.cumsum(tiles.value_lengths().to_numpy())
-        columns = {name: points.field(name).to_numpy() for name in ("node", *AXES)}
-        sides.append((columns, map(slice, [0, *ends[:-1]], ends)))
-    (a, a_tiles), (b, b_tiles) = sides
-    for in_a, in_b in zip(a_tiles, b_tiles, strict=True):
-        squared = sum(np.subtract.outer(a[v][in_a], b[v][in_b]) ** 2 for v in AXES)
-        yield in_a, in_b, (squared <= reach**2) & np.not_equal.outer(a["node"][in_a], b["node"][in_b])
+    for (in_a, a_nodes, a), (in_b, b_nodes, b) in zip(_tiles(pairs["a"]), _tiles(pairs["b"]), strict=True):
+        # Seen from one of the points, coordinates are small enough to expand |a - b|² without losing precision.
+        a, b = a - a[0], b - a[0]
+        squared = (-2 * a) @ b.T
+        squared += (a**2).sum(axis=1, keepdims=True)
+        squared += (b**2).sum(axis=1)
+        yield in_a, in_b, (squared <= reach**2) & np.not_equal.outer(a_nodes, b_nodes)
 
 
 def _totals(pairs: pa.RecordBatch, reach: float) -> pa.RecordBatch:
