@@ -106,3 +106,9 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """Like ``union_by_name``, with a first column ``label`` that holds each frame's key."""
     return union_by_name(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
+
+
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of the rows has."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in range(len(taken) + 1) if (name := f"_{stem}{number}") not in taken)

@@ -83,12 +83,15 @@ def _pieces(edges: pa.RecordBatch) -> pa.RecordBatch:
     codes[by_rank] = encoded.indices.to_numpy()
     node_ranks = np.empty(len(nodes), np.int64)
     node_ranks[codes] = ranks
-    roots = _lowest_connected(len(nodes), *np.split(codes, 2))
+    roots = lowest_connected(len(nodes), *np.split(codes, 2))
     return pa.record_batch({"node": nodes, "root": nodes.take(roots), "rank": node_ranks[roots]})
 
 
-def _lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Hook the higher end of every edge onto the lower and shorten the paths, until no edge is left."""
+def lowest_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and edges that fit in memory, the lowest node that each is connected to.
+
+    The higher end of every edge is hooked onto the lower and the paths are shortened, until no edge is left.
+    """
     roots = np.arange(nodes)
     while (apart := a != b).any():
         a, b = a[apart], b[apart]

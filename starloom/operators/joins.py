@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
 from starloom.operators.checkpoints import Measured, measure
+from starloom.operators.columns import spare_name
 
 # The rows are thought of as this many equal shares: one per shuffle partition, within these bounds.
 _FEWEST_SHARES, _MOST_SHARES = 4096, 131072
@@ -20,7 +21,7 @@ def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
     """Join on equally named columns, keeping the left copy. With ``null_safe``, null matches null."""
-    aliases = {name: f"_right_{place}" for place, name in enumerate(on)}
+    aliases = {name: spare_name(left, f"right{place}_") for place, name in enumerate(on)}
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"{quoted(name)} {equals} {alias}" for name, alias in aliases.items())
     joined = left.join(right.toDF(*(aliases.get(name, name) for name in right.columns)), F.expr(condition), how)
@@ -65,19 +66,21 @@ def salted_join(
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(max(partitions, _FEWEST_SHARES), _MOST_SHARES)
-    digest = _key_hash(rows, table, on)
-    hashed = (f"{digest} AS _digest", f"pmod({digest}, {shares * _BUCKETS_PER_SHARE}) AS _bucket")
-    hot_buckets = F.broadcast(_hot_buckets((rows if keys_from is None else keys_from).selectExpr(*hashed), shares))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        bucketed = side.selectExpr("*", *hashed).join(hot_buckets, "_bucket", "left")
-        return bucketed.selectExpr(*map(quoted, side.columns), "_digest", f"{salt} AS _salt")
-
-    content = ", ".join(map(quoted, rows.columns))
-    dealt = salted(rows, f"IF(_ways IS NULL, 0, pmod(hash(spark_partition_id(), {content}), _ways))")
-    copied = salted(table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+    digest, bucket, ways, salt = (spare_name(rows, stem) for stem in ("digest", "bucket", "ways", "salt"))
+    key_hash = _key_hash(rows, table, on)
+    hashed = (f"{key_hash} AS {digest}", f"pmod({key_hash}, {shares * _BUCKETS_PER_SHARE}) AS {bucket}")
+    buckets = (rows if keys_from is None else keys_from).selectExpr(hashed[1])
+    hot_buckets = F.broadcast(_hot_buckets(buckets.toDF("bucket"), shares).toDF(bucket, ways))
+
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        bucketed = side.selectExpr("*", *hashed).join(hot_buckets, bucket, "left")
+        return bucketed.selectExpr(*map(quoted, side.columns), digest, f"{value} AS {salt}")
+
+    content = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    dealt = salted(rows, f"IF({ways} IS NULL, 0, pmod(hash(spark_partition_id(), {content}), {ways}))")
+    copied = salted(table, f"explode(sequence(0, coalesce({ways}, 1) - 1))")
     # The join sorts by its keys, and a leading hash settles nearly every comparison without reading text.
-    return equi_join(dealt, copied, ["_digest", "_salt", *on], how, null_safe).drop("_digest", "_salt")
+    return equi_join(dealt, copied, [digest, salt, *on], how, null_safe).drop(digest, salt)
 
 
 def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
@@ -89,14 +92,14 @@ def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
 
 
 def _hot_buckets(buckets: DataFrame, shares: int) -> DataFrame:
-    """The buckets to split and into how many ``_ways``: never more rows than half of ``shares``."""
+    """The buckets to split and into how many ``ways``: never more rows than half of ``shares``."""
     return (
-        buckets.groupBy("_bucket")
+        buckets.groupBy("bucket")
         .count()
-        .selectExpr("collect_list(struct(_bucket, count)) AS counts", "sum(count) AS total")
+        .selectExpr("collect_list(struct(bucket, count)) AS counts", "sum(count) AS total")
         .selectExpr("inline(counts)", "total")
-        .selectExpr("_bucket", f"CAST(count / total * {shares} AS int) AS _ways")
-        .where("_ways > 1")
+        .selectExpr("bucket", f"CAST(count / total * {shares} AS int) AS ways")
+        .where("ways > 1")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
 from starloom.operators.checkpoints import checkpoint
+from starloom.operators.columns import spare_name
 from starloom.operators.joins import equi_join
 from starloom.operators.keys import surrogate_keys
 
@@ -19,7 +20,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str |
     Spark applies a rank limit before the shuffle too, so a hot key sends one row per input partition.
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
-    return rows.withColumn("_rank", place).where("_rank = 1").drop("_rank")
+    rank = spare_name(rows, "rank")
+    return rows.withColumn(rank, place).where(f"{rank} = 1").drop(rank)
 
 
 def first_rows(rows: DataFrame, position: str, count: int) -> DataFrame:
