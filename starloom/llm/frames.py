@@ -1,16 +1,16 @@
 """Columns and steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Mapping
-from itertools import count
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.llm.arrays import rebatched
+from starloom.operators.columns import spare_name
 
 _KERNEL_BYTES = 2 << 20
 
@@ -20,12 +20,6 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of the rows has."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many ways the session splits a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -56,3 +50,12 @@ def with_computed(
     # Spark would run a deterministic function a second time for a filter on its result.
     computed = docs.withColumn(result, F.arrow_udf(compute, fields).asNondeterministic()(arguments))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
+
+
+def per_group(groups: GroupedData, kernel: Callable[..., pa.Table], schema: str, **settings: Any) -> DataFrame:
+    """Give each group, which must be of bounded size, to a kernel as one Arrow table along with fixed settings."""
+
+    def compute(group: pa.Table) -> pa.Table:
+        return kernel(group, **settings)
+
+    return groups.applyInArrow(compute, schema)

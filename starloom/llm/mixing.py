@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
 from starloom.llm.arrays import offsets_of, split_words, tally
-from starloom.llm.frames import spare_name, text_or_empty, with_computed
+from starloom.llm.frames import text_or_empty, with_computed
+from starloom.operators.columns import spare_name
 
 _MAX_CELLS = 1_000_000
 _MAX_SWEEPS, _SETTLED = 500, 1e-10

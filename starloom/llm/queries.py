@@ -1,17 +1,30 @@
 """The corpus operators with production settings, over the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import text_or_empty
+from starloom.llm.jaccard_join import near_duplicate_groups
+from starloom.llm.licenses import scan_licenses
 from starloom.llm.mixing import Tempered, mix, with_keyword_topics
+from starloom.llm.pieces import decode, encode
+from starloom.llm.quality_classifier import Features, fit_quality_model
 from starloom.llm.repetition import judge_repetition
 from starloom.llm.sharding import assign_shards
+from starloom.llm.substring_dedup import remove_repeats
+from starloom.llm.warc import PAGE_ID_FIELD, field_value, read_captures, write_warc
+from starloom.operators.checkpoints import checkpoint_columns
+from starloom.operators.joins import salted_join
 from starloom.sources.tables import read_table
+from starloom.storage import fresh_folder
 
 SHARDS = 8
 MIX_TARGETS = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.5)}
 MIX_TOKEN_SHARE = 0.6
+QUALITY_THRESHOLD = 0.3
+FOLDS = 5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +54,80 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
     return judge_repetition(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether they decode to exactly its text."""
+    digest = F.sha2(text_or_empty(), 256)
+    docs = read_documents(spark, data_dir).select("doc_id", "text", digest.alias("text_sha256"))
+    return decode(encode(docs, model_path), model_path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (digest == F.col("text_sha256")).alias("round_trip"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that occur earlier, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and how many documents it links with."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score from a model that never saw the labels of the ``held_out`` fifth.
+
+    Language and source are kept from the model so that it favours none; its only metadata is a size class.
+    """
+    size_class = F.floor(F.log2(F.octet_length(text_or_empty()) + 1))
+    docs = read_documents(spark, data_dir).select("doc_id", "text", size_class.alias("size_class"))
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out()).selectExpr("doc_id", "quality AS label")
+    scored = fit_quality_model(docs, labels, Features(metadata=["size_class"])).score(docs)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, and where the base phrases stand in it."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("detections", lambda found: found["pinned"])).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, read the captures back, and report what each page's holds."""
+    folder = fresh_folder(spark, "warc")
+    write_warc(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
+    captures, damaged = read_captures(spark, folder)
+    if fault := damaged.first():
+        raise OSError(f"{fault.file} cannot be read back: {fault.error}")
+    page_id = field_value(F.get("metadata", 0), PAGE_ID_FIELD).cast("long").alias("page_id")
+    request_line = F.get("requests", 0)["start_line"].alias("request_line")
+    facts = ("payload_bytes", "payload_digest", "record_type")
+    pages = checkpoint_columns(captures.select(page_id, *facts, "capture_id", "refers_to", "response.url", request_line))
+    originals = pages.selectExpr("capture_id AS refers_to", "page_id AS original")
+    resolved = salted_join(pages, originals, ["refers_to"], "left")
+    return resolved.selectExpr("page_id", *facts, "original AS refers_to", "url", "request_line")
+
+
+def _is_held_out() -> Column:
+    """Whether a document is in the fold that is kept for evaluation; one without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)

@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import long_array, shuffle_partitions, spare_name, text_or_empty
+from starloom.llm.frames import long_array, shuffle_partitions, text_or_empty
 from starloom.operators.checkpoints import checkpoint_columns
+from starloom.operators.columns import spare_name
 
 _TEXT_BITS, _ID_BITS = 36, 24
 _BITS_PER_PASS = 6
