@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
+
 _SYLLABLES = "ka lo mi ne su ta ré vo ün the of zi pa do".split()
 
 ODD_TEXTS = [
@@ -56,3 +58,7 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns with the given names, and with some that an operator might use for its own work."""
     working = ("_computed0", "_key0", "_doc0", "_rank", "_salt", "_right_0", "key", "set", "row", "count", "odd.name")
     return rows.withColumns({name: F.lit("clash") for name in (*working, *names)})
+
+
+def runs_python(rows: DataFrame) -> bool:
+    return bool(re.search("EvalPython|InArrow|InPandas", plan_of(rows)))

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.fingerprints import coarsened, containment, merged, resemblance, sketch, with_fingerprints
-from tests.llm.support import ODD_TEXTS, frame, prose, reworded, with_clashes, words_of
-from tests.support import plan_of
+from tests.llm.support import ODD_TEXTS, frame, prose, reworded, runs_python, with_clashes, words_of
 
 
 def shingles(text):
@@ -21,7 +20,7 @@ def compare(spark, first, second, scale):
 
 def test_a_full_sketch_has_every_shingle_and_coarsens_to_a_scaled_one(spark):
     docs = with_fingerprints(frame(spark, enumerate([*ODD_TEXTS, prose(1, 900)])), scale=1)
-    assert "Python" not in plan_of(docs)
+    assert not runs_python(docs)
     for text, full, coarse, scaled in docs.select("text", "sketch", coarsened("sketch", 8), sketch("text")).collect():
         assert len(full) == len(shingles(text))
         assert coarse == scaled == [value for value in full if value < 2**57]

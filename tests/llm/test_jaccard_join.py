@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, ascii_lower, frame, prose, reworded, wi
 
 
 def expected_groups(rows, percent, size):
-    texts = [words_of(ascii_lower(text)) for _, text in rows]
+    texts = [words_of(ascii_lower(text)) for _, text, *_ in rows]
     sets = [{tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))} for words in texts]
     groups, links = [{place} for place in range(len(rows))], Counter()
     for one, other in combinations(range(len(rows)), 2):

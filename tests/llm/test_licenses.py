@@ -7,8 +7,7 @@ import pytest
 
 from starloom.llm.license_rules import RULES
 from starloom.llm.licenses import scan_licenses
-from tests.llm.support import ODD_TEXTS, ascii_lower, frame, prose, with_clashes
-from tests.support import plan_of
+from tests.llm.support import ODD_TEXTS, ascii_lower, frame, prose, runs_python, with_clashes
 
 # These notices are made up for the test and say nothing about this code.
 NOTICES = {
@@ -56,7 +55,7 @@ def expected_scan(text):
 
 def test_notices_get_their_labels(spark):
     scanned = scan_licenses(frame(spark, enumerate(NOTICES)))
-    assert "Python" not in plan_of(scanned)
+    assert not runs_python(scanned)
     rows = scanned.orderBy("doc_id").collect()
     assert dict(zip(NOTICES, (row.labels for row in rows), strict=True)) == NOTICES
     assert all(0 <= row.score < 1 and (row.score > 0) == bool(row.labels) for row in rows)

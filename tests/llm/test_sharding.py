@@ -34,7 +34,7 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark, shards,
 def test_placement_ignores_partitioning_and_takes_one_exchange(spark):
     docs = frame(spark, ((seed, prose(seed, 20)) for seed in range(300)))
     sharded = assign_shards(docs, 4)
-    assert plan_of(sharded).count("Exchange hashpartitioning") == 1
+    assert plan_of(sharded).count("hashpartitioning(") == 1
     assert sorted(sharded.collect()) == sorted(assign_shards(docs.repartition(7), 4).collect())
 
 
