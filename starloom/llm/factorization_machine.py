@@ -12,7 +12,7 @@ _LEARNING_RATE, _INITIAL_SPREAD, _INITIAL_ENERGY = 0.3, 0.01, 1e-3
 
 
 class SparseRows(NamedTuple):
-    """Row ``i`` has the ``values`` at the distinct ``features`` from ``offsets[i]`` to the next offset; none is empty."""
+    """Row ``i`` has the ``values`` at the ``features`` from ``offsets[i]`` to the next offset; none is empty."""
 
     features: np.ndarray
     values: np.ndarray

@@ -117,7 +117,12 @@ _NAMES = (
 )
 
 # The Creative Commons conditions in words, the licences that combine them, and their versions.
-_CONDITIONS = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv(s|atives|ative works)", "sa": "share ?alike"}
+_CONDITIONS = {
+    "by": "attribution",
+    "nc": "non ?commercial",
+    "nd": "no ?deriv(s|atives|ative works)",
+    "sa": "share ?alike",
+}
 _COMMONS_LICENCES = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 _COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 
@@ -164,10 +169,11 @@ _WORDINGS = (
     ("no-text-mining", "mining", "(rights for|not be used for) text and data mining"),
 )
 
+_GRANTED = "(licensed|released|distributed|available)"
 _OTHERS = (
     Rule("unknown", "licensed", "licensed under( the)?( terms of the)? [^ ]+", Priority.MENTION),
     Rule("creative-commons", "commons", "creative commons( licen[cs]e)?", Priority.MENTION),
-    Rule(None, "under", "(not|no longer) (licensed|released|distributed|available) under( the| an?)? [^ ]+", Priority.DENIAL),
+    Rule(None, "under", f"(not|no longer) {_GRANTED} under( the| an?)? [^ ]+", Priority.DENIAL),
 )
 
 _BEFORE_VERSION = "( as published by the free software foundation)?( either)? (version |ver |v ?)?"

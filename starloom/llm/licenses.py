@@ -37,7 +37,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         raise ValueError("A scan needs at least one rule")
     matches = _matches(docs, rules).distinct()
     judged = matches.withColumn("stays", F.col("pinned") | ~_is_suppressed({rule.priority for rule in rules}))
-    detection = F.when(F.col("stays") & F.col("label").isNotNull(), F.struct("start", "end", "label", "priority", "pinned"))
+    is_reported = F.col("stays") & F.col("label").isNotNull()
+    detection = F.when(is_reported, F.struct("start", "end", "label", "priority", "pinned"))
     scanned = judged.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(detection)).alias("detections"))
     doubt = F.pow(F.lit(_DOUBT_PER_PRIORITY), F.greatest(F.array_max("detections.priority"), F.lit(0)))
     return scanned.withColumns({"labels": F.sort_array(F.array_distinct("detections.label")), "score": 1 - doubt})

@@ -94,7 +94,8 @@ def _scan(transfers: pa.Table) -> pa.Table:
     packed = zip(transfers["matrix"].to_pylist(), choices, strict=True)
     exits = best_states([np.frombuffer(matrix).reshape(-1, len(states)) for matrix, states in packed])[1:]
     overhangs = pa.array([0, *(states[state] for states, state in zip(choices, exits, strict=True))], pa.int32())
-    return transfers.select(["row", "chunk"]).append_column("skip", overhangs[:-1]).append_column("overhang", overhangs[1:])
+    borders = {"skip": overhangs[:-1], "overhang": overhangs[1:]}
+    return pa.table({"row": transfers["row"], "chunk": transfers["chunk"], **borders})
 
 
 class _Model:

@@ -125,7 +125,8 @@ def fit_quality_model(
     flat = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "amounts"))
     rows = SparseRows(*flat, offsets_of(pc.list_value_length(table["features"]).to_numpy()))
     size = _FIRST_WORD + features.word_buckets
-    return QualityModel(features, FactorizationMachine.fit(rows, table["label"].to_numpy(), size, rank, epochs, penalty))
+    machine = FactorizationMachine.fit(rows, table["label"].to_numpy(), size, rank, epochs, penalty)
+    return QualityModel(features, machine)
 
 
 def _metadata_features(columns: Sequence[str]) -> Column:

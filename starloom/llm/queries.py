@@ -122,7 +122,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page_id = field_value(F.get("metadata", 0), PAGE_ID_FIELD).cast("long").alias("page_id")
     request_line = F.get("requests", 0)["start_line"].alias("request_line")
     facts = ("payload_bytes", "payload_digest", "record_type")
-    pages = checkpoint_columns(captures.select(page_id, *facts, "capture_id", "refers_to", "response.url", request_line))
+    links = ("capture_id", "refers_to")
+    pages = checkpoint_columns(captures.select(page_id, *facts, *links, "response.url", request_line))
     originals = pages.selectExpr("capture_id AS refers_to", "page_id AS original")
     resolved = salted_join(pages, originals, ["refers_to"], "left")
     return resolved.selectExpr("page_id", *facts, "original AS refers_to", "url", "request_line")

@@ -64,8 +64,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is_capture, is_revisit = F.col("record_type").isin(*_CAPTURE_TYPES), F.col("record_type") == "revisit"
     holder = F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")).alias("holder")
     capture_id = F.col("record_id").alias("capture_id")
-    captures = records.where(is_capture).select(capture_id, "record_type", "refers_to", message.alias("response"), holder)
-    captures = first_per_key(captures, ["capture_id"], ["response"])
+    described = (capture_id, "record_type", "refers_to", message.alias("response"), holder)
+    captures = first_per_key(records.where(is_capture).select(*described), ["capture_id"], ["response"])
     payloads = records.where(is_capture & ~is_revisit).select(holder, "payload", "payload_bytes", "payload_digest")
     payloads = first_per_key(payloads, ["holder"], ["payload_digest"])
     resolved = salted_join(captures, payloads, ["holder"], "left", keys_from=records.where(is_capture).select(holder))
