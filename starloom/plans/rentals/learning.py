@@ -17,6 +17,7 @@ _TYPES = ("room_type", "property_type")
 _PLACES = (["city"], ["city", "neighbourhood_cleansed"])
 _HASHED_FEATURES = 512
 _RIDGE_PENALTY = 0.01
+_MAX_LOG_PRICE = 700
 # A place's own level counts for half once this many of its listings were learned from.
 _PLACE_PRIOR_LISTINGS = 5
 _SEGMENT_STARTS = 4
@@ -35,13 +36,12 @@ def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     if not price_range:
         return listings.selectExpr("id", "price", "held_out", "double(NULL) AS predicted_price")
 
-    def plausible(log_price: str) -> str:
-        """Absurd prices are pulled in, both when learning and when suggesting."""
-        low, high = price_range
-        return f"IF({log_price} IS NULL, NULL, least(greatest({log_price}, {low!r}D), {high!r}D))"
-
-    predicted = _with_place_levels(_with_regression(listings.withColumn("label", F.expr(plausible("label")))))
-    return predicted.selectExpr("id", "price", "held_out", f"exp({plausible('prediction')}) AS predicted_price")
+    low, high = price_range
+    # Absurd prices are pulled in for learning. Suggestions are bounded only so that they stay finite.
+    label = F.col("label")
+    tamed = listings.withColumn("label", F.when(label < low, low).when(label > high, high).otherwise(label))
+    price = f"exp(least(greatest(prediction, -{_MAX_LOG_PRICE}), {_MAX_LOG_PRICE})) AS predicted_price"
+    return _with_place_levels(_with_regression(tamed)).selectExpr("id", "price", "held_out", price)
 
 
 def _price_examples(staged: DataFrame) -> DataFrame:

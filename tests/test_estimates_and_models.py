@@ -159,8 +159,16 @@ def test_planted_oddities_are_the_only_suspicious_rows(spark, tmp_path):
     odd = [{"vin": None, "own_weight": "1200000"}, {"vin": None, "capacity": "-1"}, {"vin": None, "make_year": "1015"}]
     daily = [{"vin": "TEST9999999999999"}] * 15
     alone = [{"vin": None, "model": "ONE-OFF", "own_weight": "9"}, dict.fromkeys(("vin", "make_year", *MEASUREMENTS))]
-    rows = registrations([*usual, *odd, *daily, *alone])
+    unheard_of = [{"vin": None, "brand": "B", "kind": "K", "own_weight": weight} for weight in ("1200000", "1210")]
+    rows = registrations([*usual, *odd, *daily, *alone, *unheard_of])
     scored = suspicious_registrations(spark, write_raw_tables(tmp_path, registrations_2021=rows)).collect()
     assert len(scored) == len(rows)
     reasons = Counter(row.reason for row in scored if row.suspicious)
-    assert reasons == {"own_weight": 1, "capacity": 1, "age": 1, "frequency": 15}
+    assert reasons == {"own_weight": 3, "capacity": 1, "age": 1, "frequency": 15}
+
+
+def test_a_listing_larger_than_any_learned_from_is_priced_above_them_all(spark, tmp_path):
+    sizes = {key: 1 + key % 7 for key in range(1, 300)} | {500: 40}
+    rows = [LISTING | {"id": key, "accommodates": str(n), "price": f"${30 * (n + 1)}"} for key, n in sizes.items()]
+    priced = listing_price_model(spark, write_raw_tables(tmp_path, rental_listings=rows))
+    assert priced.where("id = 500").first().predicted_price == pytest.approx(1230, rel=0.2)
