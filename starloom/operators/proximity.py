@@ -21,6 +21,7 @@ from starloom.operators.tiles import AXES, TileSearch, chord_length, in_space
 ON_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 _TILE_POINTS = 256
+_BITS_PER_BAND = 10
 
 
 def with_nearby_totals(
@@ -33,8 +34,15 @@ def with_nearby_totals(
     """
     reach = chord_length(metres)
     place = [*within, "latitude", "longitude"]
-    positions = rows.groupBy(*map(quoted, place)).agg(
-        F.count("*").alias("rows"), F.sum(quoted(value)).cast("double").alias("total")
+    amount = f"double({quoted(value)})"
+    # A row's own value is taken out of a sum of values of like size, or a huge one would erase the others.
+    band = f"coalesce(floor(log2(abs({amount})) / {_BITS_PER_BAND}), 0)"
+    others_here = f"aggregate(_here, 0D, (sum, each) -> sum + (each.total - IF(each.band = {band}, {amount}, 0D)))"
+    positions = (
+        rows.groupBy(*map(quoted, place), F.expr(f"{band} AS band"))
+        .agg(F.count("*").alias("rows"), F.expr(f"sum({amount}) AS total"))
+        .groupBy(*map(quoted, place))
+        .agg(*map(F.expr, ("sum(rows) AS rows", "sum(total) AS total", "collect_list(struct(band, total)) AS bands")))
     )
     search = TileSearch(in_space(positions), reach, {"rows": "sum", "total": "sum"}, within, tile_points)
     compared = search.open_pairs.mapInArrow(
@@ -46,10 +54,10 @@ def with_nearby_totals(
         .agg(F.sum("rows").alias("_rows"), F.sum("total").alias("_elsewhere"))
     )
     totals = search.points.join(elsewhere.hint("merge"), "node").selectExpr(
-        *map(quoted, place), "rows + _rows - 1 AS nearby_rows", "total AS _here", "_elsewhere"
+        *map(quoted, place), "rows + _rows - 1 AS nearby_rows", "bands AS _here", "_elsewhere"
     )
     return lookup(rows, measure(totals), place, null_safe=True).selectExpr(
-        *map(quoted, rows.columns), "nearby_rows", f"_elsewhere + (_here - {quoted(value)}) AS nearby_total"
+        *map(quoted, rows.columns), "nearby_rows", f"_elsewhere + {others_here} AS nearby_total"
     )
 
 

@@ -71,6 +71,11 @@ def test_nearby_totals_equal_a_comparison_of_all_pairs(spark, places):
     assert_rows(totals.select("id", "nearby_rows", "nearby_total"), expected)
 
 
+def test_a_huge_value_does_not_erase_its_neighbours_at_the_same_position(spark):
+    rows = frame(spark, [(1, 5.0, 5.0, "flat", 1e18), (2, 5.0, 5.0, "flat", 50.0)], PLACE_SCHEMA)
+    assert_rows(with_nearby_totals(rows, 500, "price").select("id", "nearby_total"), [(1, 50.0), (2, 1e18)])
+
+
 def test_clusters_equal_a_comparison_of_all_pairs(spark, places):
     ids, latitudes, longitudes, *_ = zip(*places, strict=True)
     edges = np.argwhere(metres_between(latitudes, longitudes) <= 100).tolist()
