@@ -3,10 +3,17 @@
 Forms are stated and never guessed, so ``03.04.2021`` is the third of April in every partition.
 """
 
+import re
+from collections.abc import Sequence
+
 from starloom.functions.syntax import literal
 
 _ISO = literal(r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z")
-_DOTTED = literal(r"^([0-9]{1,2})[.]([0-9]{1,2})[.](?!0000)([0-9]{4})\z")
+_DIGITS = {
+    "yyyy": "(?!0000)([0-9]{4})",
+    **dict.fromkeys(("M", "d"), "([0-9]{1,2})"),
+    **dict.fromkeys(("MM", "dd"), "([0-9]{2})"),
+}
 _PADDED_DOTTED = literal(r"^[0-9][0-9][.][0-9][0-9][.][1-9][0-9]{3}\z")
 
 
@@ -17,13 +24,28 @@ def parse_iso_date(cell: str) -> str:
 
 def parse_dotted_date(cell: str) -> str:
     """A day written ``d.M.yyyy``, zero-padded or not."""
-    year_first = f"regexp_replace({cell}, {_DOTTED}, '$3-$2-$1')"
-    return f"IF({cell} RLIKE {_DOTTED}, try_cast({year_first} AS date), NULL)"
+    return parse_date(cell, ["d.M.yyyy"])
+
+
+def parse_date(cell: str, formats: Sequence[str] = ("d.M.yyyy", "yyyy-M-d")) -> str:
+    """A day by the first of the formats that gives a real one.
+
+    A format has ``yyyy``, ``M`` and ``d`` once each, and anything else in it stands for itself. ``M`` and ``d``
+    take one or two digits, and ``MM`` and ``dd`` exactly two.
+    """
+    return f"coalesce({', '.join(_parse_in_format(cell, form) for form in formats)})"
 
 
-def parse_date(cell: str) -> str:
-    """A day written either ``yyyy-M-d`` or ``d.M.yyyy``."""
-    return f"coalesce({parse_dotted_date(cell)}, {parse_iso_date(cell)})"
+def _parse_in_format(cell: str, form: str) -> str:
+    if form == "yyyy-M-d":
+        return parse_iso_date(cell)
+    pieces = re.split("(y+|M+|d+)", form)
+    parts = [piece[0] for piece in pieces[1::2]]
+    if sorted(parts) != sorted("yMd") or not set(pieces[1::2]) <= set(_DIGITS):
+        raise ValueError(f"{form!r} is no date format of yyyy, M or MM, and d or dd")
+    pattern = literal(rf"^{''.join(_DIGITS.get(piece, re.escape(piece)) for piece in pieces)}\z")
+    year_first = "-".join(f"${parts.index(part) + 1}" for part in "yMd")
+    return f"IF({cell} RLIKE {pattern}, try_cast(regexp_replace({cell}, {pattern}, '{year_first}') AS date), NULL)"
 
 
 def parse_plain_date(cell: str) -> str:

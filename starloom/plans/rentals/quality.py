@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.dates import date_key, parse_iso_date
-from starloom.operators.calendars import with_day_key
+from starloom.operators.calendars import calendar_days, join_on_date_text
 from starloom.operators.checks import foreign_key_violations, width_violations
 from starloom.operators.columns import union_by_name, union_labelled
 from starloom.operators.star import excluded_rows
@@ -74,8 +74,9 @@ def date_string_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     joined_on = parse_iso_date("host_since")
     unpadded = date_key(f"year({joined_on})", f"month({joined_on})", f"day({joined_on})")
+    days = calendar_days(spark, model.HOSTS_SINCE)
     return (
-        with_day_key(staged_hosts(spark, data_dir), model.HOSTS_SINCE)
+        join_on_date_text(staged_hosts(spark, data_dir), days, "host_since", model.HOSTS_SINCE.key)
         .selectExpr("host_id", "host_since", model.HOSTS_SINCE.key, f"{unpadded} AS date_key")
         .selectExpr("*", "host_since = date_key AS text_match")
     )
