@@ -11,15 +11,15 @@ from starloom.model import Table
 from starloom.operators.integrity import VIOLATIONS, audit, table_totals
 from starloom.plans.jobs import find_jobs
 from starloom.plans.registry import model as registry
-from starloom.plans.registry.loads import load_archives, update_star
-from starloom.plans.registry.staging import yearly_csv_files
+from starloom.plans.registry.folders import ChangedFile, load_folder
+from starloom.plans.registry.loads import load_archives
 from starloom.plans.rentals import model as rentals
 from starloom.plans.rentals.files import stage_files, stage_sound_folders
 from starloom.plans.rentals.loads import load_export, refresh_dimensions
 from starloom.session import build_session
 from starloom.sinks.database import Database
 from starloom.sinks.publishing import UnfinishedLoad, read_star
-from starloom.sinks.warehouse import Warehouse
+from starloom.sinks.warehouse import ProtectedTable, Warehouse
 from starloom.sources.archives import archive_stream, read_archives
 from starloom.sources.csv_files import read_csv, read_texts
 from starloom.storage import overlaps
@@ -31,7 +31,7 @@ MODELS = {"registry": (registry.STAR,), "rentals": rentals.STARS}
 _QUARANTINES = ("rejected_", "unusable_", "overlong_")
 _ARGUMENTS = {
     "archives": "folder of ZIP files that each hold a CSV file of the same name",
-    "years": "folder of semicolon-separated files whose names end in their year",
+    "years": "folder of semicolon-separated files, one or more per year",
     "exports": "folder whose subfolders hold hosts.csv, listings.csv and calendar.csv",
     "export": "CSV file with the columns of both hosts and listings",
     "calendar": "CSV file of nights",
@@ -72,7 +72,7 @@ def _load_archives(options: Namespace) -> None:
 def _load_years(options: Namespace) -> None:
     """Bring the registry star up to date with a folder of yearly CSV files, resuming after any stop."""
     warehouse = _open(options.warehouse, options.years)
-    update_star(warehouse, yearly_csv_files(warehouse.spark, options.years))
+    load_folder(warehouse, options.years, options.row_limit, options.replace_changed)
     _report(warehouse, _stored_tables(warehouse, "registry"))
 
 
@@ -94,8 +94,7 @@ def _load_folders(options: Namespace) -> None:
 def _load_export(options: Namespace) -> None:
     """Split one wide listings export and replace the rentals warehouse from it."""
     warehouse = _open(options.warehouse, options.export, options.calendar)
-    export = read_csv(warehouse.spark, options.export, rentals.CSV, multiline=True)
-    calendar = read_csv(warehouse.spark, options.calendar, rentals.CSV, flag_malformed=True)
+    export, calendar = (read_csv(warehouse.spark, path, rentals.CSV) for path in (options.export, options.calendar))
     _report(warehouse, load_export(warehouse, export, calendar, [options.export, options.calendar]))
 
 
@@ -151,7 +150,9 @@ def _parser() -> ArgumentParser:
 
     archives = command("registry", _load_archives, "archives", "warehouse")
     archives.add_argument("--row-limit", type=int, help="take only the first rows of each archive, in whole tens")
-    command("registry-years", _load_years, "years", "warehouse")
+    years = command("registry-years", _load_years, "years", "warehouse")
+    years.add_argument("--row-limit", type=int, help="take only the first rows of each file, in whole tens")
+    years.add_argument("--replace-changed", action="store_true", help="replace the rows of loaded files that changed")
     stream = command("registry-stream", _stream_archives, "archives", "warehouse")
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     stream.add_argument("--star", action="store_true", help="also add the staged records to the star")
@@ -175,5 +176,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         options.run(options)
-    except UnfinishedLoad as error:
+    except (UnfinishedLoad, ChangedFile, ProtectedTable) as error:
         raise SystemExit(str(error)) from error

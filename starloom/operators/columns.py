@@ -29,6 +29,11 @@ def project(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in renames.items()))
 
 
+def with_lower_case_names(rows: DataFrame) -> DataFrame:
+    """The rows with their column names in lower case."""
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
 def split_table(rows: DataFrame, parts: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
     """Cut a wide table into named parts. Each keeps every row and the table's column order."""
     require_columns(rows, (column for columns in parts.values() for column in columns))

@@ -1,21 +1,21 @@
 """Lookup dimensions: distinct members under dense, repeatable keys."""
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.syntax import any_of, quoted, stack_of
-from starloom.model import ID, Lookup
+from starloom.model import ID, ID_FIELD, Field, Lookup, names
 from starloom.operators.checkpoints import Measured, measure
 from starloom.operators.checks import exceeds_width
-from starloom.operators.columns import union_by_name, without_nulls
+from starloom.operators.columns import add_missing_columns, union_by_name, without_nulls
 from starloom.operators.joins import equi_join, lookup
 from starloom.operators.keys import number_groups, surrogate_keys
-from starloom.session import concurrently, for_each
+from starloom.session import for_each
 
 
 @dataclass(frozen=True)
@@ -36,25 +36,26 @@ def distinct_members(rows: DataFrame, columns: Sequence[str], null_is_member: bo
     return (tuples if null_is_member else without_nulls(tuples, columns)).distinct()
 
 
-def build_lookups(
-    staged: DataFrame, lookups: Sequence[Lookup], stored: Mapping[Lookup, DataFrame] | None = None
-) -> dict[Lookup, Members]:
+def build_lookups(staged: DataFrame, lookups: Sequence[Lookup]) -> dict[Lookup, Members]:
     """Find and number the members of each lookup: ascending, nulls first, without gaps.
 
-    Values beyond a declared width are left out. Given the ``stored`` dimensions, known members keep
-    their ids and new ones go on above the highest. All small lookups share one scan, one
-    aggregation and one sort; each large lookup has its own.
+    Values beyond a declared width are left out.
     """
+    return for_each_stack(staged.sparkSession, lookups, lambda stack: stack.numbered(stack.distinct_tuples(staged)))
+
+
+def for_each_stack(
+    spark: SparkSession, lookups: Sequence[Lookup], find: Callable[["Stack"], dict[Lookup, Members]]
+) -> dict[Lookup, Members]:
+    """Find members stack by stack. All small lookups share one stack, and each large lookup has its own."""
     small = [dimension for dimension in lookups if not dimension.large]
     large = ([dimension] for dimension in lookups if dimension.large)
-    stacks = [_Stack(group) for group in (small, *large) if group]
-    built = for_each(staged.sparkSession, lambda stack: stack.members(staged, stored), stacks)
-    members = ChainMap(*built.values())
+    members = ChainMap(*for_each(spark, find, (Stack(group) for group in (small, *large) if group)).values())
     return {dimension: members[dimension] for dimension in lookups}
 
 
-class _Stack:
-    """Several lookups as one narrow table, so that they are found and numbered together.
+class Stack:
+    """Several lookups as one narrow table, so that they share one scan, one aggregation and one sort.
 
     ``_lookup`` says which lookup a row belongs to, and there is a slot per column position and type.
     Lookups of (color) and of (code int, name) thus give rows such as ``(0, null, 'RED', null)`` and
@@ -65,20 +66,42 @@ class _Stack:
         self.lookups = lookups
         shapes = {(place, field.type) for dimension in lookups for place, field in enumerate(dimension.fields)}
         self.slots = {shape: f"_slot_{number}" for number, shape in enumerate(sorted(shapes))}
-        self.columns = ["_lookup", *self.slots.values()]
-
-    def members(self, staged: DataFrame, stored: Mapping[Lookup, DataFrame] | None) -> dict[Lookup, Members]:
-        """``build_lookups`` for this stack."""
-        tuples = self._distinct_tuples(staged)
-        if stored is None:
-            tuples, highest = tuples.selectExpr("*", f"CAST(NULL AS bigint) AS {ID}"), {}
-        else:
-            tuples, highest = self._with_stored_ids(tuples, stored)
+        self.fields = (Field("_lookup", "int"), *(Field(slot, kind) for (_, kind), slot in self.slots.items()))
+        self.columns = names(self.fields)
+
+    def distinct_tuples(self, staged: DataFrame) -> DataFrame:
+        """The members that the staged rows need, without ids."""
+        tuples = (
+            (f"IF({_is_no_member(dimension)}, NULL, {index})", *self._values(dimension))
+            for index, dimension in enumerate(self.lookups)
+        )
+        return staged.selectExpr(stack_of(tuples, self.columns)).where("_lookup IS NOT NULL").distinct()
+
+    def stacked(self, stored: Mapping[Lookup, DataFrame]) -> DataFrame:
+        """The rows of some of the lookups' tables in the stack's columns, with their ids."""
+        return union_by_name(
+            rows.selectExpr(str(self.lookups.index(dimension)), *self._values(dimension), ID).toDF(*self.columns, ID)
+            for dimension, rows in stored.items()
+        )
+
+    def with_known_ids(self, tuples: Measured, known: DataFrame) -> DataFrame:
+        """The tuples with their ``id`` among the known ones, or null.
+
+        A small delivery picks its members out of a huge dimension without shuffling that dimension.
+        """
+        if tuples.fits_broadcast:
+            # Each tuple is known at most once, so the matches fit a broadcast as well.
+            known = F.broadcast(lookup(known, tuples, self.columns, null_safe=True))
+        return equi_join(tuples.rows, known, self.columns, "left", null_safe=True)
+
+    def numbered(self, tuples: DataFrame, highest: Sequence[int] = ()) -> dict[Lookup, Members]:
+        """Each lookup's members. Tuples keep an ``id`` that they have; the others go on above the ``highest``."""
+        tuples = add_missing_columns(tuples, [ID_FIELD])
         # Tuples without an id sort first, so their positions count the new members.
-        numbered = number_groups(tuples, "_lookup", len(self.lookups), [ID, *self.slots.values()], key="_position")
+        groups = number_groups(tuples, "_lookup", len(self.lookups), [ID, *self.slots.values()], key="_position")
         return {
-            dimension: self._unstacked(dimension, numbered[index], highest.get(index, 0))
-            for index, dimension in enumerate(self.lookups)
+            dimension: self._unstacked(dimension, group, start)
+            for dimension, group, start in zip_longest(self.lookups, groups, highest, fillvalue=0)
         }
 
     def _slots_of(self, dimension: Lookup) -> dict[str, str]:
@@ -89,31 +112,6 @@ class _Stack:
         filled = self._slots_of(dimension)
         return [f"CAST({filled.get(slot, 'NULL')} AS {kind})" for (_, kind), slot in self.slots.items()]
 
-    def _distinct_tuples(self, staged: DataFrame) -> DataFrame:
-        tuples = (
-            (f"IF({_is_no_member(dimension)}, NULL, {index})", *self._values(dimension))
-            for index, dimension in enumerate(self.lookups)
-        )
-        return staged.selectExpr(stack_of(tuples, self.columns)).where("_lookup IS NOT NULL").distinct()
-
-    def _with_stored_ids(
-        self, tuples: DataFrame, stored: Mapping[Lookup, DataFrame]
-    ) -> tuple[DataFrame, dict[int, int]]:
-        """The tuples with their stored ``id`` or null, and each lookup's highest stored id.
-
-        A small delivery picks its members out of a huge dimension without shuffling that dimension.
-        """
-        known = union_by_name(
-            stored[dimension].selectExpr(str(index), *self._values(dimension), ID).toDF(*self.columns, ID)
-            for index, dimension in enumerate(self.lookups)
-        )
-        highest_ids = known.groupBy("_lookup").agg(F.max(ID))
-        wanted, highest = concurrently(tuples.sparkSession, [partial(measure, tuples), highest_ids.collect])
-        if wanted.fits_broadcast:
-            # Each wanted tuple is stored at most once, so the matches fit a broadcast as well.
-            known = F.broadcast(lookup(known, wanted, self.columns, null_safe=True))
-        return equi_join(wanted.rows, known, self.columns, "left", null_safe=True), dict(highest)
-
     def _unstacked(self, dimension: Lookup, numbered: Measured, highest: int) -> Members:
         values = (f"{slot} AS {name}" for slot, name in self._slots_of(dimension).items())
         rows = numbered.rows.selectExpr(f"coalesce({ID}, _position + {highest}) AS {ID}", *values)

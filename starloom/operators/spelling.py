@@ -1,39 +1,73 @@
-"""Grouping texts that are linked by chains of single-character edits."""
+"""Texts that are a single-character edit apart: chains of spellings, and slips."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
+from starloom.operators.checkpoints import checkpoint
 from starloom.operators.components import with_component
 from starloom.operators.joins import with_group_totals
 
+_SHORTEST_SERIES = 3
+
+
+def _edit_patterns(rows: DataFrame, text: str, within: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
+    """Each row once per pattern of its text, and the window over the rows that share a pattern.
+
+    A text yields one pattern per place where a character could be replaced or inserted, namely what stands
+    left and right of the place. Distinct texts that share one are exactly one edit apart, so no pairs are
+    compared, and a pattern never has more texts than there are characters.
+    """
+    column = quoted(text)
+    patterns = rows.selectExpr("*", f"explode(sequence(0, char_length({column}))) AS _cut").selectExpr(
+        *map(quoted, rows.columns),
+        f"left({column}, _cut) AS _left",
+        f"explode(array_distinct(array(substr({column}, _cut + 1), substr({column}, _cut + 2)))) AS _right",
+    )
+    return patterns, Window.partitionBy(*map(quoted, within), "_left", "_right")
+
 
 def with_spelling_component(rows: DataFrame, text: str, within: Sequence[str], min_length: int) -> DataFrame:
     """Add a ``component`` shared by texts that agree in ``within`` and are linked by single edits.
 
-    The rows must be distinct in those columns. No pairs are compared. A text yields one pattern per
-    place where a character could be replaced or inserted, namely what stands left and right of the
-    place. Texts sharing a pattern are exactly one edit apart, so each is linked to the pattern's
-    first text, and a pattern never has more texts than there are characters.
+    The rows must be distinct in those columns. Each text is linked to the first text of each of its patterns.
     """
-    column = quoted(text)
-    identity = ", ".join(map(quoted, [*within, text]))
-    nodes = rows.selectExpr("*", f"to_json(struct({identity})) AS _node")
-    patterns = (
-        nodes.where(f"char_length({column}) >= {min_length}")
-        .selectExpr("*", f"explode(sequence(0, char_length({column}))) AS _cut")
-        .selectExpr(
-            "_node",
-            *map(quoted, within),
-            f"left({column}, _cut) AS _left",
-            f"explode(array(substr({column}, _cut + 1), substr({column}, _cut + 2))) AS _right",
+    nodes = rows.selectExpr("*", f"to_json(struct({', '.join(map(quoted, [*within, text]))})) AS _node")
+    patterns, sharing = _edit_patterns(nodes.where(f"char_length({quoted(text)}) >= {min_length}"), text, within)
+    edges = patterns.select(F.min("_node").over(sharing).alias("_first"), "_node").where("_first <> _node")
+    return with_component(nodes, "_node", edges).drop("_node")
+
+
+def find_slips(rows: DataFrame, text: str, within: Sequence[str], uses: str, dominance: float) -> DataFrame:
+    """Each text that is one edit from a ``nearest`` text which agrees in ``within`` and has at least its ``uses``.
+
+    ``is_slip`` says that the nearest has ``dominance`` times the uses and no equal; otherwise it is undecided.
+    Three or more texts that differ at one place, none of them dominant, are serial numbers. Among those a single
+    edit proves nothing, so their whole group is left out. Rows must be distinct in ``within`` and the text.
+    """
+    own = rows.selectExpr(*map(quoted, within), f"{quoted(text)} AS _text", f"{quoted(uses)} AS _uses")
+    patterns, sharing = _edit_patterns(own, "_text", within)
+    most, total = F.max("_uses").over(sharing), F.sum("_uses").over(sharing)
+    alike = F.collect_list(F.struct("_uses", "_text")).over(sharing)
+    serial = (F.size(alike) >= _SHORTEST_SERIES) & (most < dominance * (total - most))
+    neighbours = patterns.withColumns({"_alike": alike, "_serial": serial}).where("size(_alike) > 1")
+    return (
+        with_group_totals(checkpoint(neighbours), within, F.bool_or("_serial").alias("_has_series"))
+        .where("NOT _has_series")
+        .selectExpr("*", "explode(filter(_alike, other -> other._text <> _text)) AS _other")
+        .groupBy("_text", "_uses")
+        .agg(
+            F.min(F.struct(*map(quoted, within))).alias("_within"),
+            F.sort_array(F.collect_set("_other"), asc=False).alias("_others"),
         )
+        .selectExpr("*", "_others[0]._uses AS _most", "coalesce(get(_others, 1)._uses, 0) AS _second")
+        .selectExpr("*", f"_most >= {dominance}D * _uses AND _most > greatest(_second, _uses) AS is_slip")
+        .where("_most >= _uses")
+        .selectExpr("_within.*", "_text", "_uses", "_others[0]._text", "is_slip")
+        .toDF(*within, text, uses, "nearest", "is_slip")
     )
-    first = F.min("_node").over(Window.partitionBy(*map(quoted, within), "_left", "_right"))
-    edges = patterns.select(first.alias("_first"), "_node").where("_first <> _node")
-    return with_component(nodes, "_node", edges).drop("_node")
 
 
 def with_usual_spelling(rows: DataFrame, text: str, within: Sequence[str], uses: str, min_length: int) -> DataFrame:

@@ -15,6 +15,8 @@ from starloom.operators.columns import computed_once
 
 # A raw column of this name holds the text of a record with more cells than its header, else null.
 MALFORMED = "malformed_record"
+# A reader that finds other kinds of malformed records too says which in a column of this name.
+MALFORMED_REASON = "malformed_reason"
 
 FAULTS = Field("faults", "array<struct<column_name:string,reason:string,raw_value:string>>")
 
@@ -58,7 +60,8 @@ class StagingRules:
         faulty = any_of([*_raw_faults(raw, cells), *(cell.unreadable for cell in converted)])
         faults = [_fault(literal(cell.field.name), cell.reason, cell.raw) for cell in cells if cell.reason]
         if MALFORMED in raw.columns:
-            faults.append(_fault("NULL", f"IF({MALFORMED} IS NULL, NULL, 'too_many_cells')", MALFORMED))
+            reason = MALFORMED_REASON if MALFORMED_REASON in raw.columns else "'too_many_cells'"
+            faults.append(_fault("NULL", f"IF({MALFORMED} IS NULL, NULL, {reason})", MALFORMED))
         listed = f"CAST({array_of(faults)} AS {FAULTS.type})"
         return computed_once(_parse(raw, converted), {"_faulty": "true"}, where=faulty).selectExpr(
             *map(quoted, origin),

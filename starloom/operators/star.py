@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.syntax import first_label, none_of, quoted
 from starloom.model import ID, Calendar, Field, Lookup, Star, Table
@@ -45,10 +45,15 @@ def build_star(staged: DataFrame, star: Star) -> dict[Table, DataFrame]:
     """Every table of a star, computed and ready to be checked and then published."""
     members = build_lookups(staged, star.lookups)
     center = build_center(staged, star, members)
+    dimensions = dimension_tables(staged.sparkSession, star, members)
+    return {**dimensions, star.table: center if star.keyed else checkpoint(center)}
+
+
+def dimension_tables(spark: SparkSession, star: Star, members: Mapping[Lookup, Measured]) -> dict[Table, DataFrame]:
+    """The rows of a star's lookups and calendars."""
     return {
         **{dimension.table: found.rows for dimension, found in members.items()},
-        **{calendar.table: calendar_days(staged.sparkSession, calendar) for calendar in star.calendars},
-        star.table: center if star.keyed else checkpoint(center),
+        **{calendar.table: calendar_days(spark, calendar) for calendar in star.calendars},
     }
 
 

@@ -28,9 +28,10 @@ MALFORMED_RECORDS = Table("malformed_records", (*RECORD_FIELDS, Field(MALFORMED)
 UNUSABLE_ARCHIVES = Table("unusable_archives", (Field("url"), Field("status")), sparse=True)
 
 
-def scan_archives(archives: DataFrame) -> CsvScan:
+def scan_archives(archives: DataFrame, record_limit: int | None = None) -> CsvScan:
     """Unpack and parse archives, given as ``url`` and ``content``. Their headers are in upper case."""
-    return CsvScan(archive_blocks(archives, CSV), {column.upper(): column for column in COLUMNS}, CSV)
+    blocks = archive_blocks(archives, CSV, record_limit=record_limit)
+    return CsvScan(blocks, {column.upper(): column for column in COLUMNS}, CSV)
 
 
 def _unusable(scan: CsvScan) -> DataFrame:
@@ -42,9 +43,9 @@ def delivery_tables(archives: DataFrame, row_limit: int | None = None) -> dict[T
 
     A ``row_limit`` makes it a trial of only the first records of each archive.
     """
-    taken = "true" if row_limit is None else f"record_no <= {trial_rows(row_limit)}"
-    scan = scan_archives(archives)
-    records = scan.records.where(taken)
+    limit = None if row_limit is None else trial_rows(row_limit)
+    scan = scan_archives(archives, limit)
+    records = scan.records if limit is None else scan.records.where(F.col("record_no") <= limit)
     return {
         DELIVERED: RULES.accepted(records, RECORD),
         REJECTED_RECORDS: RULES.rejected(records, RECORD),
@@ -117,13 +118,8 @@ def insert_new_registrations(warehouse: Warehouse, staged: DataFrame) -> None:
     warehouse.write_batch(STAGE, rows_not_in(offered, warehouse.read(STAGE), COLUMNS), f"late-{uuid.uuid4().hex}")
 
 
-def merge_late_archives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, merges: int = 2
-) -> DataFrame:
-    """Stage the yearly files, merge the archives in, and count what each month gained.
-
-    The archives are merged ``merges`` times, as when a supplier resends them; only the first adds rows.
-    """
+def merge_late_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the yearly files, merge the archives in, and count what each month gained."""
     warehouse = Warehouse(spark, output_dir)
     concurrently(
         spark,
@@ -132,8 +128,12 @@ def merge_late_archives(
             lambda: warehouse.replace_all(delivery_tables(read_table(spark, data_dir, ARCHIVES))),
         ],
     )
-    for _ in range(merges):
-        insert_new_registrations(warehouse, warehouse.read(DELIVERED))
+    insert_new_registrations(warehouse, warehouse.read(DELIVERED))
+    return monthly_gains(warehouse)
+
+
+def monthly_gains(warehouse: Warehouse) -> DataFrame:
+    """Per month, the staged rows that came from yearly files and those that were merged in later."""
     return (
         warehouse.read(STAGE)
         .groupBy(F.expr(f"{month_start('d_reg')} AS month_start"))

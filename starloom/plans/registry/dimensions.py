@@ -1,11 +1,12 @@
 """The registry's dimensions and its fact, each built on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.model import ID, Lookup
 from starloom.operators.checkpoints import checkpoint
 from starloom.operators.columns import union_labelled
-from starloom.operators.dimensions import build_lookups, members_ignoring_case
+from starloom.operators.dimensions import build_lookups, lookup_ignoring_case, members_ignoring_case
 from starloom.operators.keys import surrogate_keys
 from starloom.operators.star import build_center
 from starloom.plans.registry import model
@@ -105,8 +106,11 @@ def dimension_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     A member is shown in its smallest spelling, with how many ``spellings`` it merges and how many
     ``registrations`` it stands for.
     """
-    members = members_ignoring_case(staged_registrations(spark, data_dir), model.CAR_BRAND.columns)
-    return members.withColumnRenamed("row_count", "registrations")
+    columns = model.CAR_BRAND.columns
+    spellings = checkpoint(staged_registrations(spark, data_dir).groupBy(*columns).count())
+    members = members_ignoring_case(spellings, columns).drop("row_count")
+    resolved = lookup_ignoring_case(spellings, members, columns, ID)
+    return members.join(resolved.groupBy(ID).agg(F.sum("count").alias("registrations")), ID)
 
 
 def numbered_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

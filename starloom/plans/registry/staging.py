@@ -1,23 +1,18 @@
 """Reading the yearly registration files and staging them."""
 
-import re
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import parse_integer
 from starloom.model import Field, Table
 from starloom.operators.checkpoints import checkpoint_columns
-from starloom.operators.columns import add_missing_columns, union_by_name, union_labelled
+from starloom.operators.columns import union_labelled
 from starloom.operators.ordered import first_rows
-from starloom.operators.staging import MALFORMED
-from starloom.plans.registry.model import COLUMNS, CSV, LINE, LINE_FIELDS, RAW_SCHEMA, REJECTED, RULES, STAGE, YEARS
+from starloom.plans.registry.model import LINE, LINE_FIELDS, RAW_SCHEMA, REJECTED, RULES, STAGE, YEARS
 from starloom.session import for_each
 from starloom.sinks.warehouse import LOADED, Warehouse
-from starloom.sources.csv_files import read_csv_sources
-from starloom.sources.tables import read_table, read_tables, spread, table_path
+from starloom.sources.tables import read_table, read_tables, spread
 
 REJECTED_CELLS = Table(
     "rejected_cells", (*LINE_FIELDS, Field("column_name"), Field("reason"), Field("raw_value")), sparse=True
@@ -42,31 +37,8 @@ def raw_registrations(spark: SparkSession, data_dir: str, years: Sequence[int] =
 
 
 def registrations_to_load(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
-    """``raw_registrations`` for work on every cell, which is worth spreading over all cores."""
-    paths = [table_path(data_dir, yearly_table(year)) for year in years]
-    return spread(raw_registrations(spark, data_dir, years), paths, "line_no")
-
-
-def yearly_csv_files(spark: SparkSession, folder: str, flag_malformed: bool = True) -> dict[int, DataFrame]:
-    """The raw rows of each year, from a folder of semicolon-separated files whose names end in their year.
-
-    Headers may differ between the files. ``line_no`` is null for a file without that column.
-    """
-    flags = [MALFORMED] if flag_malformed else []
-    parts = defaultdict(list)
-    for name, rows in read_csv_sources(spark, folder, CSV, flag_malformed).items():
-        year = _year_in(name)
-        padded = add_missing_columns(rows, map(Field, ["line_no", *COLUMNS]))
-        line = (f"{year} AS file_year", f"{parse_integer('line_no')} AS line_no")
-        parts[year].append(padded.selectExpr(*line, *COLUMNS, *flags))
-    return {year: union_by_name(parts[year]) for year in sorted(parts)}
-
-
-def _year_in(file_name: str) -> int:
-    found = re.search(r"([0-9]{4})[^0-9]*$", file_name)
-    if not found:
-        raise ValueError(f"The name of {file_name} does not end in a year")
-    return int(found[1])
+    """``raw_registrations`` for work on every cell, which the session may ask to ``spread``."""
+    return spread(raw_registrations(spark, data_dir, years), "line_no")
 
 
 def staged_registrations(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.operators.columns import union_by_name
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup, with_group_totals
 from starloom.operators.ordered import first_per_key, with_previous
-from starloom.operators.spelling import with_usual_spelling
+from starloom.operators.spelling import find_slips, with_usual_spelling
 from starloom.plans.registry.model import (
     COLUMNS,
     FIRST_REPORTED_DAY,
@@ -233,20 +233,30 @@ def model_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumnRenamed("usual", "usual_model")
 
 
-def mistyped_vins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the vehicle numbers that look like slips for another with the same plate, model and year.
+def find_mistyped_vins(staged: DataFrame, dominance: float = 2.0) -> DataFrame:
+    """``mistyped_vins`` for staged rows."""
+    long_enough = staged.where(f"char_length(vin) >= {_SHORTEST_LINKED_VIN}")
+    numbers = checkpoint(long_enough.groupBy(*_DESCRIPTION, "vin").count())
+    described = numbers.where(_IS_DESCRIBED).drop("count")
+    # Nearly every description has a single number, which is then not worth spelling out.
+    contested = measure(described.groupBy(*_DESCRIPTION).count().where("count > 1").drop("count"))
+    rivals = checkpoint(lookup(described, contested, _DESCRIPTION, "semi"))
+    of_rivals = lookup(numbers, measure(rivals.select("vin").distinct()), ["vin"], "semi")
+    uses = measure(of_rivals.groupBy("vin").agg(F.sum("count").alias("registrations")))
+    return find_slips(lookup(rivals, uses, ["vin"]), "vin", _DESCRIPTION, "registrations", dominance).selectExpr(
+        *_DESCRIPTION,
+        "vin",
+        "registrations",
+        "nearest AS nearest_vin",
+        "IF(is_slip, 'slip', 'undecided') AS verdict",
+        "IF(is_slip, nearest, NULL) AS usual_vin",
+    )
+
+
+def mistyped_vins(spark: SparkSession, data_dir: str, dominance: float = 2.0) -> DataFrame:
+    """List the vehicle numbers that are one edit from a more usual one with the same plate, model and year.
 
-    Each slip splits one vehicle into two members of the vehicle dimension. Numbers are grouped by
-    chains of single-character edits, and ``usual_vin`` is the one that its group uses most.
+    A number is a ``slip`` for its ``usual_vin`` if that has ``dominance`` times its registrations under any plate.
+    Closer counts are ``undecided`` and name only the ``nearest_vin``. A fleet's serial numbers are not listed.
     """
-    numbers = checkpoint(
-        staged_registrations(spark, data_dir)
-        .where(f"char_length(vin) >= {_SHORTEST_LINKED_VIN} AND {_IS_DESCRIBED}")
-        .groupBy(*_DESCRIPTION, "vin")
-        .agg(F.count("*").alias("registrations"))
-    )
-    # Nearly every description has a single number, which is then not worth spelling out.
-    contested = measure(numbers.groupBy(*_DESCRIPTION).count().where("count > 1").drop("count"))
-    rivals = checkpoint(lookup(numbers, contested, _DESCRIPTION, "semi"))
-    grouped = with_usual_spelling(rivals, "vin", _DESCRIPTION, "registrations", _SHORTEST_LINKED_VIN)
-    return grouped.where("vin <> usual").withColumnRenamed("usual", "usual_vin")
+    return find_mistyped_vins(staged_registrations(spark, data_dir), dominance)

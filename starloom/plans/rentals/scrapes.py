@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_iso_date
+from starloom.functions.hashes import tuple_digest
 from starloom.functions.syntax import first_label
-from starloom.operators.checkpoints import checkpoint
+from starloom.model import Field, Table
+from starloom.operators.checkpoints import checkpoint_columns, checkpoint_observing, measure
+from starloom.operators.joins import lookup
 from starloom.operators.ordered import first_per_key
-from starloom.plans.rentals.model import LISTING_RULES, RAW_EXPORT, RAW_LISTINGS
+from starloom.plans.rentals.model import LISTING_COLUMNS, LISTING_RULES, RAW_EXPORT, RAW_LISTINGS
 from starloom.plans.rentals.staging import staged_hosts, staged_listings
-from starloom.session import concurrently
 from starloom.sinks.keyed import KeyedTable
 from starloom.sinks.warehouse import Warehouse
 
-CURRENT_LISTINGS = LISTING_RULES.table("current_listings")
+CURRENT_LISTINGS = Table("current_listings", (*LISTING_RULES.fields, Field("digest", "binary")))
 COMPARED = ("price", "accommodates", "room_type")
 HOST_VARIANT = (
     "host_name",
@@ -27,9 +29,9 @@ HOST_VARIANT = (
 _SCRAPED_ON = parse_iso_date("last_scraped")
 
 
-def best_listings(staged: DataFrame) -> DataFrame:
+def best_listings(staged: DataFrame, *tie_breaks: str) -> DataFrame:
     """One row per id: the most recently scraped, ties going to the highest price, size and room type."""
-    return first_per_key(staged, ["id"], [F.expr(value).desc() for value in (_SCRAPED_ON, *COMPARED)])
+    return first_per_key(staged, ["id"], [F.expr(value).desc() for value in (_SCRAPED_ON, *COMPARED, *tie_breaks)])
 
 
 def current_listings(warehouse: Warehouse) -> KeyedTable:
@@ -37,41 +39,30 @@ def current_listings(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, CURRENT_LISTINGS, ["id"])
 
 
-def merge_scrape(current: KeyedTable, scrape: DataFrame) -> DataFrame:
-    """Upsert a scrape's ``best_listings``, and return each id's ``outcome``.
+def merge_scrape(current: KeyedTable, staged: DataFrame) -> DataFrame:
+    """Upsert the ``best_listings`` of a staged scrape, and return each id's ``outcome``.
 
     A row that was scraped before the stored one is ``stale`` and refused; an undated row counts as the
-    oldest. The scrape is read again for the outcomes, so store it first.
+    oldest. Only rows that differ from the stored ones are written, so a repeated merge writes nothing.
     """
-    stored = current.read().selectExpr("id", "true AS known", f"{_SCRAPED_ON} AS stored_on")
+    digested = staged.selectExpr("*", f"{tuple_digest(LISTING_COLUMNS)} AS digest")
+    scrape = checkpoint_columns(best_listings(digested, "digest"))
+    stored = current.read_around(scrape).selectExpr("id", "digest AS stored_digest", f"{_SCRAPED_ON} AS stored_on")
     outcomes = {
-        "inserted": "known IS NULL",
+        "inserted": "stored_digest IS NULL",
         "stale": f"coalesce({_SCRAPED_ON} < stored_on, stored_on IS NOT NULL)",
         "replaced": "true",
     }
-    offered = scrape.join(stored, "id", "left").selectExpr("*", f"{first_label(outcomes.items())} AS outcome")
-    current.write(offered.where("outcome <> 'stale'"), current.next_version())
-    return offered.select("id", "outcome")
+    judged = scrape.join(stored, "id", "left").selectExpr("*", f"{first_label(outcomes.items())} AS outcome")
+    judged = judged.selectExpr("id", "outcome", "outcome <> 'stale' AND NOT digest <=> stored_digest AS changes")
+    judged, changes = checkpoint_observing(judged, "count_if(changes)")
+    if changes:
+        current.write(lookup(scrape, measure(judged.where("changes").select("id")), ["id"]), current.next_version())
+    return judged.drop("changes")
 
 
-def listings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, merges: int = 2) -> DataFrame:
-    """Store one scrape as the current listings, upsert the next, and show what became of each id.
-
-    The newer scrape is merged ``merges`` times, as after a retry; the outcome is that of the first. An
-    id is ``inserted``, ``replaced``, ``stale`` if its new row is older than the stored one, or else
-    ``untouched``.
-    """
-    current = current_listings(Warehouse(spark, output_dir))
-    _, newer = concurrently(
-        spark,
-        [
-            lambda: merge_scrape(current, best_listings(staged_listings(spark, data_dir))),
-            lambda: checkpoint(best_listings(staged_listings(spark, data_dir, RAW_EXPORT))),
-        ],
-    )
-    outcomes = merge_scrape(current, newer)
-    for _ in range(merges - 1):
-        merge_scrape(current, newer)
+def with_outcomes(current: KeyedTable, outcomes: DataFrame) -> DataFrame:
+    """The compared values of every stored listing, with its outcome in a merge or else ``untouched``."""
     return (
         current.read()
         .join(outcomes, "id", "left")
@@ -79,6 +70,17 @@ def listings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def listings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one scrape as the current listings, upsert the next, and show what became of each id.
+
+    An id is ``inserted``, ``replaced``, ``stale`` if its new row is older than the stored one, or else
+    ``untouched``.
+    """
+    current = current_listings(Warehouse(spark, output_dir))
+    merge_scrape(current, staged_listings(spark, data_dir))
+    return with_outcomes(current, merge_scrape(current, staged_listings(spark, data_dir, RAW_EXPORT)))
+
+
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listings that were added, removed, or changed in price, size or room type between scrapes.
 

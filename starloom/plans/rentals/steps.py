@@ -23,7 +23,7 @@ from starloom.sinks.catalog import Namespace
 from starloom.sinks.csv_files import LINE_END, write_csv
 from starloom.sinks.publishing import publish_star, read_star
 from starloom.sinks.warehouse import Warehouse
-from starloom.sources.csv_files import read_csv
+from starloom.sources.csv_files import read_regular_csv
 from starloom.sources.tables import read_table, table_path
 
 _NIGHTS_PER_LISTING = "SELECT listing_id, count(*) AS staged_rows FROM {nights} GROUP BY listing_id"
@@ -106,7 +106,7 @@ def hosts_as_csv(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Export the raw hosts as CSV and return what the files hold."""
     path = Warehouse(spark, output_dir).path("hosts.csv")
     write_csv(read_table(spark, data_dir, model.RAW_HOSTS), path, inputs=[table_path(data_dir, model.RAW_HOSTS)])
-    return map_cells(read_csv(spark, path, model.CSV, multiline=True, line_end=LINE_END), parse_integer, ["host_id"])
+    return map_cells(read_regular_csv(spark, path, model.CSV, LINE_END), parse_integer, ["host_id"])
 
 
 def staged_nights_by_sql(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:

@@ -6,14 +6,13 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.functions.syntax import quoted
-from starloom.model import ID, Table
+from starloom.model import ID, Field, Table
 from starloom.operators.checkpoints import checkpoint_observing
 from starloom.operators.columns import conform
 from starloom.storage import is_single_process, shared_folder
@@ -21,8 +20,7 @@ from starloom.storage import is_single_process, shared_folder
 URL_SETTING = "spark.starloom.jdbcUrl"
 
 _ATTEMPTS = 3
-# Widths count code points, while many databases count UTF-16 units, of which one may take two.
-_UNITS_PER_CODE_POINT = 2
+_WIDEST_NVARCHAR, _WIDEST_DERBY_VARCHAR = 4000, 32672
 
 log = logging.getLogger(__name__)
 
@@ -74,12 +72,28 @@ class Database:
         properties = {"fetchsize": str(self.batch_rows), **self.options}
         return self.spark.read.jdbc(self.url, relation, key, low, high, self.connections, properties=properties)
 
+    def read_table(self, table: Table) -> DataFrame:
+        """A whole table under its declared types, fetched in parallel by its first ``bigint`` column."""
+        key, name = next(column.name for column in table.fields if column.type == "bigint"), self.qualified(table.name)
+        extent = f"MIN({self._identifier(key)}) AS lowest, MAX({self._identifier(key)}) AS highest"
+        low, high = self.query(f"SELECT {extent} FROM {name}").first()
+        return conform(self.read(name, key, low or 0, high or 0), table.fields)
+
+    def create_statement(self, table: Table) -> str:
+        """The SQL that creates a table under its declared types, widths and required columns."""
+        columns = (
+            f"{self._identifier(column.name)} {self._column_type(column)}{' NOT NULL' * column.required}"
+            for column in table.fields
+        )
+        return f"CREATE TABLE {self.qualified(table.name)} ({', '.join(columns)})"
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert rows in batches, creating the table under its declared types if it is absent.
 
         Unlike ``replace``, this does not notice a task that ran twice.
         """
-        self._create(table, "ignore")
+        if not self._exists(table):
+            self._create(table)
         self._insert(table, conform(rows, table.fields))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -90,7 +104,8 @@ class Database:
         """
         rows, expected = checkpoint_observing(conform(rows, table.fields), "count(*)")
         for _ in range(_ATTEMPTS):
-            self._create(table, "overwrite")
+            self._drop(table)
+            self._create(table)
             self._insert(table, rows)
             stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {self.qualified(table.name)}").first()[0]
             if stored == (expected or 0):
@@ -101,19 +116,18 @@ class Database:
     def publish(self, tables: Mapping[Table, DataFrame]) -> None:
         """``replace`` related tables and declare their primary and foreign keys.
 
-        Children are emptied first, which frees their parents of the old constraints. The new ones
+        Children are dropped first, which frees their parents of the old constraints. The new ones
         are added after the load, so the database checks them once rather than row by row.
         """
         children = [table for table in tables if table.foreign_keys]
         for child in children:
-            self._create(child, "overwrite")
+            self._drop(child)
         for table in sorted(tables, key=lambda table: table in children):
             self.replace(table, tables[table])
         self._execute(self._constraints(tables))
 
     def _constraints(self, tables: Iterable[Table]) -> list[str]:
-        column = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        primary, foreign = [], []
+        column, primary, foreign = self._identifier, [], []
         for table in tables:
             add = f"ALTER TABLE {self.qualified(table.name)} ADD"
             if table.keyed:
@@ -123,53 +137,90 @@ class Database:
                 foreign.append(f"{add} FOREIGN KEY ({column(key.name)}) REFERENCES {parent}")
         return primary + foreign
 
-    def _execute(self, statements: Iterable[str]) -> None:
+    @property
+    def _product(self) -> str:
+        return self.url.split(":")[1].lower()
+
+    @property
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _identifier(self, name: str) -> str:
+        return self._dialect.quoteIdentifier(name)
+
+    def _column_type(self, column: Field) -> str:
+        """Spark's choice for this database, unless a width is declared."""
+        if column.width is None:
+            sql = self.spark._jvm.org.apache.spark.sql
+            declared, jdbc = sql.types.DataType.fromDDL(column.type), sql.execution.datasources.jdbc.JdbcUtils
+            return jdbc.getJdbcType(declared, self._dialect).databaseTypeDefinition()
+        if self._product == "sqlserver":
+            return f"NVARCHAR({column.width if column.width <= _WIDEST_NVARCHAR else 'MAX'})"
+        # Widths count code points. Derby counts UTF-16 units, of which a code point may take two.
+        return f"VARCHAR({column.width * (2 if self._product == 'derby' else 1)})"
+
+    def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _create(self, table: Table, mode: str) -> None:
-        columns = (f"{quoted(column.name)} {column.type}{' NOT NULL' * column.required}" for column in table.fields)
-        no_rows = self.spark.createDataFrame([], ", ".join(columns)).where("false")
-        widths = text_types(table, self.url)
-        self._write(table, no_rows, mode, {"createTableColumnTypes": widths} if widths else {})
+    def _execute(self, statements: Iterable[str]) -> None:
+        with self._connect() as connection:
+            for statement in statements:
+                with closing(connection.createStatement()) as runner:
+                    runner.execute(statement)
+
+    def _exists(self, table: Table) -> bool:
+        """Whether a table can be queried. Any other cause of failure shows in the statement that follows."""
+        try:
+            self._execute([f"SELECT 1 FROM {self.qualified(table.name)} WHERE 1 = 0"])
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _schemas(self) -> set[str]:
+        names = set()
+        with self._connect() as connection:
+            for listing in (connection.getMetaData().getSchemas, connection.getMetaData().getCatalogs):
+                with closing(listing()) as rows:
+                    while rows.next():
+                        names.add(rows.getString(1).lower())
+                if names:
+                    break
+        return names
+
+    def _create(self, table: Table) -> None:
+        if self.schema and self.schema.lower() not in self._schemas():
+            self._execute([f"CREATE SCHEMA {self.schema}"])
+        self._execute([self.create_statement(table)])
+
+    def _drop(self, table: Table) -> None:
+        if self._exists(table):
+            self._execute([f"DROP TABLE {self.qualified(table.name)}"])
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        parts = _without_null_text(table, rows) if self.url.startswith("jdbc:derby:") else [rows]
-        for part in parts:
-            self._write(table, part, "append", {"batchsize": self.batch_rows, "numPartitions": self.connections})
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, options: Mapping[str, str | int]) -> None:
-        target = {"url": self.url, "dbtable": self.qualified(table.name), **options, **self.options}
-        rows.write.save(format="jdbc", mode=mode, **target)
-
-
-def text_types(table: Table, url: str) -> str:
-    """The column types by which a table's declared widths override Spark's unlimited text.
-
-    SQL Server keeps Spark's choice: its VARCHAR loses letters outside the database's code page, and
-    Spark cannot ask for an NVARCHAR of a given width.
-    """
-    if url.startswith("jdbc:sqlserver:"):
-        return ""
-    limited = (column for column in table.fields if column.width is not None)
-    return ", ".join(f"{quoted(column.name)} VARCHAR({column.width * _UNITS_PER_CODE_POINT})" for column in limited)
-
-
-def _without_null_text(table: Table, rows: DataFrame) -> list[DataFrame]:
-    """Split rows by which VARCHAR columns are null, and leave those columns out of each part.
-
-    Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses.
-    """
-    texts = [column.name for column in table.fields if column.width is not None]
-    if not texts:
-        return [rows]
-    nulls = F.array(*(F.col(quoted(name)).isNull() for name in texts))
-    patterns = rows.agg(F.collect_set(nulls)).first()[0]
-    return [
-        rows.where(nulls == F.lit(pattern)).drop(*(name for name, null in zip(texts, pattern, strict=True) if null))
-        for pattern in patterns
-    ]
+        if self._product == "derby" and any(column.width for column in table.fields):
+            self._insert_through_unlimited_text(table, rows)
+        else:
+            self._send(table, rows)
+
+    def _insert_through_unlimited_text(self, table: Table, rows: DataFrame) -> None:
+        """Spark sends null text to Derby as a CLOB, which a VARCHAR column refuses. So Derby converts it itself."""
+        landing = Table(f"landing_{uuid.uuid4().hex}", tuple(replace(column, width=None) for column in table.fields))
+        values = (
+            f'CAST("{column.name}" AS VARCHAR({_WIDEST_DERBY_VARCHAR}))' if column.width else f'"{column.name}"'
+            for column in table.fields
+        )
+        converted = f"SELECT {', '.join(values)} FROM {self.qualified(landing.name)}"
+        self._create(landing)
+        try:
+            self._send(landing, rows)
+            self._execute([f"INSERT INTO {self.qualified(table.name)} {converted}"])
+        finally:
+            self._drop(landing)
+
+    def _send(self, table: Table, rows: DataFrame) -> None:
+        pace = {"batchsize": self.batch_rows, "numPartitions": self.connections}
+        target = {"url": self.url, "dbtable": self.qualified(table.name), **pace, **self.options}
+        rows.write.save(format="jdbc", mode="append", **target)

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
@@ -11,62 +12,125 @@ from starloom.model import Table
 from starloom.operators.columns import conform, union_labelled
 from starloom.operators.ordered import first_per_key
 from starloom.sinks.warehouse import Warehouse
+from starloom.storage import exists, stored_bytes
 
 _WRITTEN = "written"
+_BUCKET = "key_bucket"
+_FEWEST_TO_MERGE = 4
+
+
+class _Segment(NamedTuple):
+    """The versions from ``first`` to ``last`` folded into one batch, in ``2 ** bits`` buckets of keys."""
+
+    first: int
+    last: int
+    bits: int = 0
+
+    @property
+    def name(self) -> str:
+        return "-".join(map(str, self))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table that takes changes in versions numbered from 0, each a batch of its own.
+    """A Parquet table that takes changes in versions numbered from 0.
+
+    Reading folds the versions: a key's newest row wins or, given ``totals``, each column is combined by
+    the named SQL aggregate. Each version is a new segment, and segments are merged only once the newer ones
+    together are as large as the oldest of them. So a row is rewritten only as often as its segment doubles,
+    and few segments are ever in use. Nothing stored is changed, so a stop cannot damage it.
 
-    Writing costs only as much as the changes, and since earlier versions are never touched, a stop
-    cannot damage them. Reading folds the versions: a key's newest row wins or, given ``totals``,
-    each column is combined by the named SQL aggregate. Every ``compact_every`` versions the folded
-    table is written in full, and earlier versions are no longer read.
+    A segment larger than ``bucket_bytes`` is divided by key, so that a few keys are found in a few files.
     """
 
     warehouse: Warehouse
     table: Table
     key: Sequence[str]
     totals: Mapping[str, str] | None = None
-    compact_every: int = 16
+    bucket_bytes: int = 32 << 20
 
     def next_version(self) -> int:
         """The number that follows the last completely written version."""
-        return max(self._versions(), default=-1) + 1
+        return max((segment.last for segment in self._segments()), default=-1) + 1
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._fold(self._needed(self._versions()))
+        return self._fold({segment: self._rows(segment) for segment in self._segments()})
+
+    def read_around(self, keys: DataFrame, fold: bool = True) -> DataFrame:
+        """The current rows of the given keys, among others from the same buckets. No other file is opened.
+
+        A table in which no key is ever written twice needs no ``fold``, and then nothing is shuffled.
+        """
+        segments = self._segments()
+        finest = max((segment.bits for segment in segments), default=0)
+        buckets = conform(keys.select(*map(quoted, self.key)), self.table.fields).select(self._bucket(finest))
+        wanted = [bucket for (bucket,) in buckets.distinct().collect()] if finest else None
+        parts = {segment: self._rows(segment, wanted) for segment in segments}
+        if wanted is not None:
+            # A coarser segment would also give keys whose other versions aren't being read.
+            parts = {segment: rows.where(self._bucket(finest).isin(wanted)) for segment, rows in parts.items()}
+        return self._fold(parts, fold)
 
     def write(self, changes: DataFrame, version: int) -> None:
-        """Store changes, at most one row per key. Writing a version again replaces it."""
-        if version and version % self.compact_every == 0:
-            earlier = self._needed([number for number in self._versions() if number < version])
-            changes = self._fold({**earlier, version: conform(changes, self.table.fields)})
-        self.warehouse.write_batch(self.table, changes, str(version))
-        self.warehouse.mark(self.table, _WRITTEN, str(version))
+        """Store changes, at most one row per key, unless that version is stored already."""
+        if version >= self.next_version():
+            segment = _Segment(version, version)
+            self.warehouse.write_batch(self.table, changes, segment.name)
+            self.warehouse.mark(self.table, _WRITTEN, segment.name)
+        self._compact()
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, and may expire once earlier readers have finished."""
+        unused = self.warehouse.marks(self.table, _WRITTEN) - {segment.name for segment in self._segments()}
+        return [self.warehouse.path(self.table, name) for name in sorted(unused)]
 
     def summed(self, rows: DataFrame) -> DataFrame:
         """Rows combined into one per key by the table's ``totals``."""
         combined = (F.expr(f"{how}({quoted(name)})").alias(name) for name, how in self.totals.items())
         return rows.groupBy(*self.key).agg(*combined)
 
-    def _versions(self) -> list[int]:
-        return sorted(map(int, self.warehouse.marks(self.table, _WRITTEN)))
+    def _segments(self) -> list[_Segment]:
+        """The segments that no other covers, oldest first."""
+        written = (_Segment(*map(int, name.split("-"))) for name in self.warehouse.marks(self.table, _WRITTEN))
+        in_use: list[_Segment] = []
+        for segment in sorted(written, key=lambda segment: (segment.first, -segment.last, -segment.bits)):
+            if not in_use or segment.last > in_use[-1].last:
+                in_use.append(segment)
+        return in_use
+
+    def _compact(self) -> None:
+        segments = self._segments()
+        sizes = [stored_bytes(self.warehouse.spark, self._path(segment)) for segment in segments]
+        candidates = range(len(segments) - _FEWEST_TO_MERGE + 1)
+        start = next((place for place in candidates if sizes[place] <= sum(sizes[place + 1 :])), None)
+        if start is None and (segments[-1].bits or sizes[-1] < self.bucket_bytes):
+            return
+        start = len(segments) - 1 if start is None else start
+        bits = (sum(sizes[start:]) // self.bucket_bytes).bit_length()
+        merged = _Segment(segments[start].first, segments[-1].last, bits)
+        rows = self._fold({segment: self._rows(segment) for segment in segments[start:]})
+        bucketed = rows.withColumn(_BUCKET, self._bucket(bits)).repartition(_BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(self._path(merged), mode="overwrite")
+        self.warehouse.mark(self.table, _WRITTEN, merged.name)
+
+    def _bucket(self, bits: int) -> Column:
+        return F.pmod(F.xxhash64(*map(quoted, self.key)), F.lit(1 << bits))
+
+    def _path(self, segment: _Segment) -> str:
+        return self.warehouse.path(self.table, segment.name)
 
-    def _needed(self, versions: Sequence[int]) -> dict[int, DataFrame]:
-        first = max((number for number in versions if number % self.compact_every == 0), default=0)
-        return {
-            number: self.warehouse.read_batches(self.table, [str(number)]) for number in versions if number >= first
-        }
+    def _rows(self, segment: _Segment, buckets: Sequence[int] | None = None) -> DataFrame:
+        spark, paths = self.warehouse.spark, [self._path(segment)]
+        if segment.bits and buckets is not None:
+            folders = {f"{paths[0]}/{_BUCKET}={bucket % (1 << segment.bits)}" for bucket in buckets}
+            paths = [folder for folder in sorted(folders) if exists(spark, folder)]
+        return spark.read.schema(self.table.ddl).parquet(*paths, recursiveFileLookup=True)
 
-    def _fold(self, versions: Mapping[int, DataFrame]) -> DataFrame:
-        if not versions:
+    def _fold(self, parts: Mapping[_Segment, DataFrame], combine: bool = True) -> DataFrame:
+        if not parts:
             return self.warehouse.read_batches(self.table, [])
-        rows = union_labelled(versions, "_version")
-        if len(versions) > 1 and self.totals:
-            rows = self.summed(rows)
-        elif len(versions) > 1:
-            rows = first_per_key(rows, self.key, [F.desc("_version")])
-        return rows.selectExpr(*map(quoted, self.table.columns))
+        rows = union_labelled({segment.last: part for segment, part in parts.items()}, "_version")
+        if combine and len(parts) > 1:
+            rows = self.summed(rows) if self.totals else first_per_key(rows, self.key, [F.desc("_version")])
+        return conform(rows, self.table.fields)

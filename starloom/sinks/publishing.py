@@ -2,20 +2,26 @@
 
 Files offer no transaction across tables. Instead, each central table is marked stale before any of
 its dimensions changes, and marked as loaded only after everything is written. ``read_star`` refuses
-a star between the two, when a key could point at the wrong member.
+a star between the two, when a key could point at the wrong member. Once published, the tables are
+protected, so that no job can renumber one of them on its own.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from starloom.model import Star, Table
-from starloom.operators.calendars import calendar_days
+from starloom.model import Lookup, Star, Table
+from starloom.operators.checkpoints import checkpoint
+from starloom.operators.columns import union_by_name
 from starloom.operators.dimensions import build_lookups
 from starloom.operators.integrity import enforce_constraints
-from starloom.operators.star import build_star, star_join
+from starloom.operators.star import build_center, dimension_tables, star_join
+from starloom.session import for_each
+from starloom.sinks.member_index import resolve_members
 from starloom.sinks.warehouse import LOADED, Warehouse
+from starloom.storage import exists
 
 FULL_LOAD = "full"
 
@@ -28,32 +34,77 @@ class UnfinishedLoad(RuntimeError):
     """The stored tables are incomplete, because a load is under way, was stopped or never ran."""
 
 
-def publish(
-    warehouse: Warehouse, tables: Mapping[Table, DataFrame], deliveries: Iterable[str] = (), extensible: bool = False
+def publish(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:
+    """Check related tables and, only if all constraints hold, replace them, parents first."""
+    enforce_constraints(tables)
+    with _replacing(warehouse, tables):
+        warehouse.replace_all({table: rows for table, rows in tables.items() if not table.foreign_keys})
+        warehouse.replace_all({table: rows for table, rows in tables.items() if table.foreign_keys})
+
+
+def publish_star(warehouse: Warehouse, star: Star, staged: DataFrame, deliveries: Iterable[str] = ()) -> None:
+    """Build a star from stored staging rows, check it, and replace the stored one.
+
+    ``deliveries`` names the inputs that the rows came from, so that ``extend_star`` will not add them again.
+    """
+    publish_deliveries(warehouse, star, {FULL_LOAD: staged}, deliveries)
+
+
+def publish_deliveries(
+    warehouse: Warehouse, star: Star, staged: Mapping[str, DataFrame], other_names: Iterable[str] = ()
 ) -> None:
-    """Check related tables and, only if all constraints hold, replace them, parents first.
+    """Like ``publish_star``, but each named delivery keeps a batch of the fact, so that it can be reissued."""
+    members = build_lookups(union_by_name(staged.values()), star.lookups)
+    centers = {name: build_center(rows, star, members) for name, rows in staged.items()}
+    _publish_batches(warehouse, star, {}, dimension_tables(warehouse.spark, star, members), centers, other_names)
+
+
+def revise_star(warehouse: Warehouse, star: Star, dimensions: Mapping[Table, DataFrame], center: DataFrame) -> None:
+    """Replace the central table and some dimensions of a stored star, if they are sound along with the others.
 
-    ``deliveries`` names the inputs that the tables were built from, so that ``extend_star`` will not
-    add them again. Only an ``extensible`` star can be extended.
+    The star still counts its deliveries as loaded, but holds them in one batch, so none can be reissued.
     """
-    enforce_constraints(tables)
-    log.info("The constraints of %d tables hold; replacing them", len(tables))
-    children = {table: rows for table, rows in tables.items() if table.foreign_keys}
-    batch = FULL_LOAD if extensible else None
+    stored, deliveries = read_star(warehouse, star), loaded_deliveries(warehouse, star)
+    revised = {table: checkpoint(rows) for table, rows in dimensions.items()}
+    _publish_batches(warehouse, star, stored, revised, {FULL_LOAD: center}, deliveries)
+
+
+def _publish_batches(
+    warehouse: Warehouse,
+    star: Star,
+    stored: Mapping[Table, DataFrame],
+    dimensions: Mapping[Table, DataFrame],
+    centers: Mapping[str, DataFrame],
+    deliveries: Iterable[str],
+) -> None:
+    """The central table is written only once: as drafts, which are checked and then moved into place."""
+    drafts = for_each(warehouse.spark, lambda batch: warehouse.draft(star.table, centers[batch]), centers)
+    enforce_constraints({**stored, **dimensions, star.table: union_by_name(each.rows for each in drafts.values())})
+    first, *others = drafts
+    with _replacing(warehouse, [*dimensions, star.table], {*drafts, *deliveries} - {FULL_LOAD}):
+        warehouse.replace_all(dimensions, FULL_LOAD)
+        warehouse.replace(star.table, drafts[first], first)
+        for batch in others:
+            warehouse.write_batch(star.table, drafts[batch], batch)
+
+
+@contextmanager
+def _replacing(warehouse: Warehouse, tables: Collection[Table], deliveries: Iterable[str] = ()) -> Iterator[None]:
+    """Set the marks around a replacement. If that fails, the stale marks stay."""
+    log.info("Replacing %d tables", len(tables))
+    children = [table for table in tables if table.foreign_keys]
+    parents = {key.parent for child in children for key in child.foreign_keys}
+    linked = [*children, *(table for table in tables if table.name in parents)]
     for child in children:
         warehouse.mark(child, _STALE, FULL_LOAD)
-    warehouse.replace_all({table: rows for table, rows in tables.items() if table not in children}, batch)
-    warehouse.replace_all(children, batch)
+    for_each(warehouse.spark, warehouse.release, linked)
+    yield
+    for_each(warehouse.spark, warehouse.protect, linked)
     for name in (*deliveries, FULL_LOAD):
         for child in children:
             warehouse.mark(child, LOADED, name)
 
 
-def publish_star(warehouse: Warehouse, star: Star, staged: DataFrame, deliveries: Iterable[str] = ()) -> None:
-    """Build a star from stored staging rows and ``publish`` it."""
-    publish(warehouse, build_star(staged, star), deliveries, extensible=not star.keyed)
-
-
 def was_published(warehouse: Warehouse, star: Star) -> bool:
     """Whether the star's last full load finished, so that its keys are in use and must be kept."""
     return FULL_LOAD in warehouse.marks(star.table, LOADED) and not warehouse.marks(star.table, _STALE)
@@ -61,9 +112,13 @@ def was_published(warehouse: Warehouse, star: Star) -> bool:
 
 def loaded_deliveries(warehouse: Warehouse, star: Star) -> set[str] | None:
     """The names of the deliveries that a complete star holds, or ``None`` if it is not complete."""
-    loaded = warehouse.marks(star.table, LOADED)
-    complete = was_published(warehouse, star) and warehouse.marks(star.table, _STARTED) <= loaded
-    return loaded - {FULL_LOAD} if complete else None
+    complete = was_published(warehouse, star) and not unfinished_deliveries(warehouse, star)
+    return warehouse.marks(star.table, LOADED) - {FULL_LOAD} if complete else None
+
+
+def unfinished_deliveries(warehouse: Warehouse, star: Star) -> set[str]:
+    """The names of the deliveries that were stopped halfway."""
+    return warehouse.marks(star.table, _STARTED) - warehouse.marks(star.table, LOADED)
 
 
 def read_star(warehouse: Warehouse, star: Star) -> dict[Table, DataFrame]:
@@ -73,12 +128,17 @@ def read_star(warehouse: Warehouse, star: Star) -> dict[Table, DataFrame]:
     return warehouse.read_all(star.tables)
 
 
-def extend_star(warehouse: Warehouse, star: Star, staged: DataFrame, delivery: str) -> bool:
+def extend_star(
+    warehouse: Warehouse, star: Star, staged: DataFrame, delivery: str, replaces: str | None = None
+) -> bool:
     """Add a named delivery to a fact and its dimensions, and say whether it was new.
 
     Stored members keep their ids and stored rows are never rewritten. A warehouse without the star
     starts one. A delivery that was stopped halfway must be offered again before any other, since the
     ids it handed out are not final.
+
+    A reissue names the delivery that it ``replaces``. That one's fact rows go before the new ones come, and
+    its members stay.
     """
     if star.keyed or delivery == FULL_LOAD:
         raise ValueError(f"Only a fact can be extended, by a delivery not named {FULL_LOAD!r}")
@@ -90,18 +150,25 @@ def extend_star(warehouse: Warehouse, star: Star, staged: DataFrame, delivery: s
         return False
     if unfinished := started - loaded - {delivery}:
         raise UnfinishedLoad(f"Offer {sorted(unfinished)} to {star.name} again first")
+    if replaces is not None and delivery not in started and replaces not in warehouse.batches(star.table):
+        raise ValueError(f"{star.name} has no batch {replaces!r} that could be replaced")
 
     log.info("Adding %s to %s", delivery, star.name)
     warehouse.mark(star.table, _STARTED, delivery)
+    members = resolve_members(warehouse, star, staged) if FULL_LOAD in loaded else build_lookups(staged, star.lookups)
+
+    def add_members(dimension: Lookup) -> None:
+        new_rows = members[dimension].new_rows
+        if exists(warehouse.spark, warehouse.path(dimension.table, delivery)) or not new_rows.isEmpty():
+            warehouse.write_batch(dimension.table, new_rows, delivery)
+
     if FULL_LOAD in loaded:
-        tables = warehouse.read_all((dimension.table for dimension in star.lookups), without_batch=delivery)
-        stored = {dimension: tables[dimension.table] for dimension in star.lookups}
+        for_each(warehouse.spark, add_members, members)
     else:
-        stored = None
-        warehouse.replace_all({days.table: calendar_days(warehouse.spark, days) for days in star.calendars})
-    members = build_lookups(staged, star.lookups, stored)
-    warehouse.write_batches({dimension.table: found.new_rows for dimension, found in members.items()}, delivery)
-    warehouse.write_batch(star.table, star_join(staged, star, members), delivery)
+        for_each(warehouse.spark, warehouse.release, star.tables[:-1])
+        warehouse.replace_all(dimension_tables(warehouse.spark, star, members), FULL_LOAD)
+        for_each(warehouse.spark, warehouse.protect, star.tables)
+    warehouse.write_batch(star.table, star_join(staged, star, members), replaces or delivery)
     for name in (FULL_LOAD, delivery):
         warehouse.mark(star.table, LOADED, name)
     return True

@@ -4,25 +4,38 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.syntax import literal
 from starloom.model import Table
 from starloom.operators.columns import conform
 from starloom.session import for_each
-from starloom.storage import fresh_folder, list_names, require_replaceable, touch
+from starloom.storage import exists, fresh_folder, list_names, move, require_replaceable, touch
 
 BATCH = "batch"
 # The kind of mark that says a load or batch is completely written.
 LOADED = "loaded"
 
-_MARKS = "_marks"
+_MARKS, _DRAFTS = "_marks", "_drafts"
+_GUARD, _PROTECTED, _RELEASED = "guard", "protected", "released"
 
 log = logging.getLogger(__name__)
 
 
+class ProtectedTable(RuntimeError):
+    """A table cannot be replaced on its own, because it shares keys with other published tables."""
+
+
+class Draft(NamedTuple):
+    """Rows that are written and can be checked, but belong to no table yet."""
+
+    path: str
+    rows: DataFrame
+
+
 class Warehouse:
     """Each table is the folder ``<root>/<name>``, readable by any Parquet reader.
 
@@ -47,24 +60,30 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether anything was ever written for a table."""
-        return table.name in self.table_names()
+        return exists(self.spark, self.path(table))
 
-    def read(self, table: Table, without_batch: str | None = None) -> DataFrame:
-        """The stored rows under their declared types, optionally leaving out one batch."""
-        rows = self.spark.read.schema(f"{table.ddl}, {BATCH} string").parquet(self.path(table))
-        return (rows if without_batch is None else rows.where(f"NOT {BATCH} <=> {literal(without_batch)}")).drop(BATCH)
+    def batches(self, table: Table) -> set[str]:
+        """The names of the batches that a table holds, wholly or partly."""
+        entries = (name.partition("=") for name in list_names(self.spark, self.path(table)))
+        return {batch for column, _, batch in entries if column == BATCH}
+
+    def read(self, table: Table) -> DataFrame:
+        """The stored rows under their declared types."""
+        return self.spark.read.schema(f"{table.ddl}, {BATCH} string").parquet(self.path(table)).drop(BATCH)
 
     def read_batches(self, table: Table, batches: Iterable[str]) -> DataFrame:
         """The rows of the named batches only."""
         paths = [self.path(table, batch) for batch in batches]
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else self._no_rows(table)
 
-    def read_all(self, tables: Iterable[Table], without_batch: str | None = None) -> dict[Table, DataFrame]:
+    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         """``read`` for several tables."""
-        return for_each(self.spark, lambda table: self.read(table, without_batch), tables)
+        return for_each(self.spark, self.read, tables)
 
-    def replace(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
-        """Replace all rows and the schema. Name a first ``batch`` if the table is to take more later."""
+    def replace(self, table: Table, rows: DataFrame | Draft, batch: str | None = None) -> None:
+        """Replace all rows and the schema. Name a first ``batch`` for a draft, or if more are to follow."""
+        if self.marks(table, _GUARD) == {_PROTECTED}:
+            raise ProtectedTable(f"{table.name} belongs to a published star; load the whole star or use another folder")
         require_replaceable(self.spark, self.path(table))
         if batch is None:
             _write(table, rows, self.path(table))
@@ -83,7 +102,7 @@ class Warehouse:
         self.replace(table, rows)
         return self.read(table)
 
-    def write_batch(self, table: Table, rows: DataFrame, batch: str) -> None:
+    def write_batch(self, table: Table, rows: DataFrame | Draft, batch: str) -> None:
         """Add a batch to a table, or replace it if it was written, wholly or partly, before."""
         _write(table, rows, self.path(table, batch))
 
@@ -91,6 +110,21 @@ class Warehouse:
         """``write_batch`` for several tables side by side."""
         for_each(self.spark, lambda table: self.write_batch(table, tables[table], batch), tables)
 
+    def draft(self, table: Table, rows: DataFrame) -> Draft:
+        """Write rows beside the tables. Making them a new batch later only renames their folder."""
+        path = f"{self.root}/{_DRAFTS}/{uuid.uuid4().hex}"
+        _write(table, rows, path)
+        return Draft(path, self.spark.read.schema(table.ddl).parquet(path))
+
+    def protect(self, table: Table) -> None:
+        """Make ``replace`` refuse a table whose keys are in use, until it is released."""
+        self.mark(table, _GUARD, _PROTECTED)
+
+    def release(self, table: Table) -> None:
+        """Allow a protected table to be replaced."""
+        if self.exists(table):
+            self.mark(table, _GUARD, _RELEASED)
+
     def mark(self, table: Table, kind: str, name: str) -> None:
         """Record that the load or batch ``name`` has reached the state ``kind``."""
         touch(self.spark, f"{self.path(table)}/{_MARKS}/{kind}/{_plain(name)}")
@@ -103,9 +137,12 @@ class Warehouse:
         return conform(self.spark.range(0).drop("id"), table.fields)
 
 
-def _write(table: Table, rows: DataFrame, path: str) -> None:
-    rows = conform(rows, table.fields)
-    (rows.hint("rebalance") if table.sparse else rows).write.parquet(path, mode="overwrite")
+def _write(table: Table, rows: DataFrame | Draft, path: str) -> None:
+    if isinstance(rows, Draft):
+        move(rows.rows.sparkSession, rows.path, path)
+    else:
+        rows = conform(rows, table.fields)
+        (rows.hint("rebalance") if table.sparse else rows).write.parquet(path, mode="overwrite")
     log.info("Wrote %s", path)
 
 

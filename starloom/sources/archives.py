@@ -12,7 +12,8 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
+from math import ceil
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -30,6 +31,7 @@ _ARROW_BLOCKS = pa.schema(
     {"url": "string", "status": "string", "header": "string", "block_no": "int32", "block": "string"}
 )
 _PIECE_CHARACTERS = 4 * 1024 * 1024
+_MAX_HELD_PIECES = 16
 
 # What zipfile and its codecs raise on cut-off, corrupt, encrypted or undecodable content.
 _DAMAGE = (
@@ -56,42 +58,53 @@ def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("path AS url", "content")
 
 
-def archive_blocks(archives: DataFrame, dialect: Dialect, piece_characters: int = _PIECE_CHARACTERS) -> DataFrame:
+def archive_blocks(
+    archives: DataFrame, dialect: Dialect, piece_characters: int = _PIECE_CHARACTERS, record_limit: int | None = None
+) -> DataFrame:
     """Unpack archives into ``url``, ``status`` and blocks of records. Every archive keeps at least one row.
 
     ``status`` is ``damaged`` or ``no_member`` for an archive that cannot be used, which has no records.
+    With a ``record_limit``, an archive ends with the block that reaches it.
     """
     patterns = (dialect.header_pattern, dialect.block_pattern)
+    block_limit = record_limit and ceil(record_limit / dialect.block_records)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(_unpack_all(batches, *patterns, piece_characters))
+        return _batched(_unpack_all(batches, *patterns, piece_characters, block_limit))
 
     named = archives.selectExpr("url", f"{archive_member_name('url')} AS member", "content")
     return scatter(named.mapInArrow(unpack, _BLOCKS))
 
 
 def _unpack_all(
-    batches: Iterator[pa.RecordBatch], header_pattern: str, block_pattern: str, piece_characters: int
+    batches: Iterator[pa.RecordBatch], header_pattern: str, block_pattern: str, characters: int, block_limit: int | None
 ) -> Iterator[dict]:
     for batch in batches:
         for url, member, content in zip(*batch.columns, strict=True):
             origin = {"url": url.as_py(), "status": OK}
             try:
-                archive = zipfile.ZipFile(io.BytesIO(content.as_py()))
-                # Damage may show only at the member's end, and must then cancel all of its records.
-                for _ in _pieces(archive, member.as_py(), piece_characters):
-                    pass
+                pieces = _verified_pieces(zipfile.ZipFile(io.BytesIO(content.as_py())), member.as_py(), characters)
             except KeyError:
                 yield origin | {"status": NO_MEMBER}
             except _DAMAGE:
                 yield origin | {"status": DAMAGED}
             else:
-                header, body = _behead(_pieces(archive, member.as_py(), piece_characters), header_pattern)
-                blocks = _blocks(body, block_pattern)
+                header, body = _behead(pieces, header_pattern)
+                blocks = islice(_blocks(body, block_pattern), block_limit)
                 for block_no, block in enumerate(chain([next(blocks, None)], blocks)):
                     yield origin | {"header": header, "block_no": block_no, "block": block}
 
 
+def _verified_pieces(archive: zipfile.ZipFile, member: str, characters: int) -> Iterator[str]:
+    """Damage may show only at a member's end, so it is read to there before any record is used.
+
+    Only a member too large to hold is then inflated a second time.
+    """
+    pieces = _pieces(archive, member, characters)
+    held = list(islice(pieces, _MAX_HELD_PIECES))
+    return _pieces(archive, member, characters) if sum(1 for _ in pieces) else iter(held)
+
+
 def _pieces(archive: zipfile.ZipFile, member: str, characters: int) -> Iterator[str]:
     with io.TextIOWrapper(archive.open(member), encoding="utf-8", newline="") as text:
         while piece := text.read(characters):

@@ -3,13 +3,14 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
-from starloom.functions.syntax import quoted
+from starloom.functions.syntax import first_label, quoted
 from starloom.functions.text import null_if_missing
-from starloom.operators.columns import require_columns
-from starloom.operators.staging import MALFORMED
-from starloom.session import for_each
+from starloom.operators.checkpoints import checkpoint_columns
+from starloom.operators.columns import computed_once, map_cells, require_columns
+from starloom.operators.staging import MALFORMED, MALFORMED_REASON
+from starloom.sources.csv_records import read_records
 from starloom.sources.csv_text import Dialect
 from starloom.storage import list_names
 
@@ -25,52 +26,47 @@ def read_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    dialect: Dialect,
-    columns: Iterable[str] | None = None,
-    multiline: bool = False,
-    line_end: str | None = None,
-    flag_malformed: bool = False,
+    spark: SparkSession, path: str, dialect: Dialect, columns: Iterable[str] | None = None, row_limit: int | None = None
 ) -> DataFrame:
     """One CSV file of any size, or a folder of parts with one header, as text with missing values null.
 
-    ``columns`` keeps only those, in file order, and raises if one is absent. A part whose header
-    differs fails the job rather than shifting cells. Files are split among tasks unless ``multiline``
-    allows line breaks in quoted cells; state the ``line_end`` to keep such breaks exactly as they are.
+    Many tasks share a file, and line breaks in quoted cells stay exactly as they are. The records are parsed
+    once and stored. ``record_no`` counts them in file order, and a ``row_limit`` keeps only the first so many.
+    ``columns`` keeps only those, in file order, and raises if one is absent.
 
-    Extra cells of a record are ignored. With ``flag_malformed`` its text is also given in
-    ``malformed_record``, for staging to reject; every cell of every record is then parsed.
+    A record with too many cells or an unclosed quote has its text in ``malformed_record`` and the reason in
+    ``malformed_reason``, by which staging rejects it.
     """
-    options = {"sep": dialect.separator, "header": True, "escape": '"', "multiLine": multiline, "lineSep": line_end}
-    layout = spark.read.csv(path, **options)
-    kept = set(layout.columns if columns is None else columns)
-    require_columns(layout, kept)
-    cells = [
-        f"{null_if_missing(quoted(name), dialect.markers)} AS {quoted(name)}" for name in layout.columns if name in kept
-    ]
-    schema = layout.schema
-    if flag_malformed:
-        schema = StructType([*schema, StructField(MALFORMED, StringType())])
-        cells.append(f"IF(size({dialect.cells(MALFORMED)}) > {len(layout.columns)}, {MALFORMED}, NULL) AS {MALFORMED}")
-    reader = spark.read.option("columnPruning", not (multiline or flag_malformed))
-    rows = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED, **options)
-    return rows.selectExpr(*cells)
+    records = read_records(spark, path, dialect).withColumn("cells", F.expr(dialect.cells("record")))
+    headers = records.where("record_no = 0").select("cells", "unclosed").distinct().take(2)
+    if len(headers) != 1 or headers[0].unclosed:
+        raise ValueError(f"{path} has no header, or parts whose headers differ")
+    names = headers[0].cells
+    kept = set(names if columns is None else columns)
+    cells = [f"get(values, {place}) AS {quoted(name)}" for place, name in enumerate(names) if name in kept]
+    reason = first_label([("unclosed_quote", "unclosed"), ("too_many_cells", f"size(values) > {len(names)}")])
+    taken = records.where(F.col("record_no") > 0 if row_limit is None else F.col("record_no").between(1, row_limit))
+    rows = computed_once(taken, {"values": dialect.values("cells")}).selectExpr(
+        "record_no", *cells, f"IF({reason} IS NULL, NULL, record) AS {MALFORMED}", f"{reason} AS {MALFORMED_REASON}"
+    )
+    require_columns(rows, kept)
+    return checkpoint_columns(rows)
 
 
-def read_csv_sources(
-    spark: SparkSession, folder: str, dialect: Dialect, flag_malformed: bool = False
-) -> dict[str, DataFrame]:
-    """Each entry of a folder of large files, such as one per year, by its name and with its own header.
+def read_regular_csv(spark: SparkSession, path: str, dialect: Dialect, line_end: str | None = None) -> DataFrame:
+    """A faster ``read_csv`` for files that a program wrote: nothing is stored, and records aren't numbered.
 
-    Column names are lower-cased, so ``union_by_name`` lines the entries up however they spell them.
+    A record that doesn't match the header fails the job. Cells may hold line breaks only if the files'
+    ``line_end`` is given, and then each part is read by one task.
     """
+    reader = spark.read.options(sep=dialect.separator, header=True, escape='"', columnPruning=False)
+    rows = reader.csv(path, enforceSchema=False, mode="FAILFAST", multiLine=bool(line_end), lineSep=line_end)
+    return map_cells(rows, lambda cell: null_if_missing(cell, dialect.markers))
 
-    def read(name: str) -> DataFrame:
-        rows = read_csv(spark, f"{folder}/{name}", dialect, flag_malformed=flag_malformed)
-        return rows.toDF(*(column.lower() for column in rows.columns))
 
-    entries = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
-    if not entries:
+def source_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files, or folders of parts, in a folder of inputs. Hidden ones are left out."""
+    names = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+    if not names:
         raise FileNotFoundError(f"There are no files in {folder}")
-    return for_each(spark, read, entries)
+    return names

@@ -50,6 +50,11 @@ class Dialect:
         """One record that isn't blank. A quote opens a cell only at the cell's start."""
         return rf'(?:[^"\r\n]++|(?<![^{self._separator}\n{_BYTE_ORDER_MARK}]){_QUOTED}|"|\r(?!\n))++'
 
+    @property
+    def closed_line_pattern(self) -> str:
+        """A whole line that, read from the start of a record, leaves no quote open."""
+        return rf'\A(?:[^"]++|(?<![^{self._separator}])"(?:[^"]++|"")*+"|(?<=[^{self._separator}])")*+\z'
+
     @property
     def header_pattern(self) -> str:
         """The start of a file, with the header as its first group."""
@@ -117,6 +122,12 @@ def split_records(blocks: DataFrame, dialect: Dialect) -> DataFrame:
     return _explode_records(_with_names(blocks, dialect), dialect)
 
 
+def header_names(blocks: DataFrame, dialect: Dialect) -> list[str]:
+    """Every name that any file's header has, in the order of the first place at which each occurs."""
+    names = _with_names(blocks.select("header").distinct(), dialect).selectExpr("posexplode(names) AS (place, name)")
+    return [name for _, name in sorted(row[::-1] for row in names.groupBy("name").min("place").collect())]
+
+
 class CsvScan:
     """The records of many files, bound to ``columns`` by name and parsed once for all consumers.
 

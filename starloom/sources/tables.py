@@ -1,16 +1,12 @@
 """Raw input tables, stored as ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.functions.syntax import literal, quoted
-from starloom.storage import stored_bytes
 
-_BYTES_WORTH_A_TASK = 512 * 1024
-_BYTES_PER_ROW_GROUP = 32 * 1024 * 1024
-_WORTHWHILE_SPEEDUP = 2.5
+SPREAD_SETTING = "spark.starloom.scanPartitions"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,20 +33,11 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Mapping[int, str], s
     return rows.selectExpr(f"CASE {' '.join(branches)} END AS {quoted(label)}", "*")
 
 
-def spread(rows: DataFrame, paths: Iterable[str], *unique_columns: str) -> DataFrame:
-    """Deal rows read from ``paths`` out to all cores if their scan would leave most cores idle.
+def spread(rows: DataFrame, *unique_columns: str) -> DataFrame:
+    """Deal raw rows out to ``spark.starloom.scanPartitions`` tasks, if that is set.
 
-    A Parquet row group is read by one task, so a few small files may also be cleaned by only a few
-    tasks. Counting each task's rows, which reads only the files' footers, shows whether they are.
-    Large input is never shuffled. Naming ``unique_columns`` to deal by saves the sort that makes
-    dealing in turn repeatable.
+    A Parquet row group is read by one task, so this helps only when input comes as a few huge row groups.
+    Naming ``unique_columns`` to deal by saves the sort that makes dealing in turn repeatable.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(stored_bytes(spark, path) for path in paths)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks <= _WORTHWHILE_SPEEDUP or size >= cores * _BYTES_PER_ROW_GROUP:
-        return rows
-    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
-    lopsided = max(per_task, default=0) > _WORTHWHILE_SPEEDUP * sum(per_task) / tasks
-    return rows.repartition(tasks, *unique_columns) if lopsided else rows
+    tasks = rows.sparkSession.conf.get(SPREAD_SETTING, None)
+    return rows.repartition(int(tasks), *unique_columns) if tasks else rows

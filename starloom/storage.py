@@ -37,7 +37,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -80,3 +80,24 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It either exists or not, so a crash cannot leave it half written."""
     file_system, location = _locate(spark, path)
     file_system.create(location, True).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def change_stamp(spark: SparkSession, path: str) -> str:
+    """The size and latest change of a file or of a folder's files. It is found without reading them."""
+    file_system, location = _locate(spark, path)
+    changed = max((status.getModificationTime() for status in file_system.listStatus(location)), default=0)
+    return f"{stored_bytes(spark, path)}-{changed}"
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} cannot be moved to {target}")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from tests.support import zipped
+from tests.support import csv_text, zipped
 
 REGISTRATION = {
     "person": "P",
@@ -156,6 +156,11 @@ def registrations(changes: list[dict], first_line: int = 1) -> list[dict]:
     return [{"line_no": first_line + 3 * place, **REGISTRATION, **change} for place, change in enumerate(changes)]
 
 
+def registry_csv(changes: list[dict]) -> str:
+    """The sound registration with each set of changes, as a supplier's file."""
+    return csv_text([{name.upper(): cell for name, cell in (REGISTRATION | change).items()} for change in changes], ";")
+
+
 ODD_ROWS = {
     **{f"registrations_{year}": registrations(_REGISTRATION_CHANGES, 10**12) for year in (2020, 2021, 2022)},
     "registry_archives": [

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -147,6 +146,26 @@ def test_files_are_read_by_their_own_headers(job, result, files):
     assert_rows(tuples(result), expected)
 
 
+def inferred_type(cells):
+    if cells and all(re.fullmatch(r" *[+-]?[0-9]+ *", cell or "") and -(2**63) <= int(cell) < 2**63 for cell in cells):
+        return "bigint"
+    return "double" if cells and all(re.fullmatch(NUMBER, cell or "0") for cell in cells) else "string"
+
+
+@jobs("csv_load_inferred")
+def test_files_are_stored_under_types_inferred_from_all_of_them(result, files):
+    expected = []
+    for table in ("hosts", "listings", "calendar"):
+        parsed = [content for path, content in files.items() if path.endswith(f"/{table}.csv")]
+        names = list({name for header, _ in parsed for name in header})
+        rows = [bound(header, row, names) for header, records in parsed for row in records if len(row) <= len(header)]
+        for name, cells in zip(names, zip(*rows, strict=True), strict=True):
+            kind = inferred_type(cells)
+            sizes = [len(cell) if kind == "string" else abs(float(cell)) for cell in cells if cell is not None]
+            expected.append((table, name, kind, len(cells), len(sizes), float(sum(sizes))))
+    assert_rows(tuples(result), expected)
+
+
 @jobs("csv_infer_schema")
 def test_types_are_inferred_from_all_values(result, files):
     expected = []
@@ -154,11 +173,7 @@ def test_types_are_inferred_from_all_values(result, files):
         rows = [bound(header, record, header) for record in records if len(record) <= len(header)]
         for place, name in enumerate(header):
             cells = [row[place] for row in rows]
-            if cells and all(re.fullmatch(r" *[+-]?[0-9]+ *", c or "") and -(2**63) <= int(c) < 2**63 for c in cells):
-                kind = "bigint"
-            else:
-                kind = "double" if cells and all(re.fullmatch(NUMBER, cell or "0") for cell in cells) else "string"
-            expected.append((path, place + 1, name, cells.count(None), kind))
+            expected.append((path, place + 1, name, cells.count(None), inferred_type(cells)))
     assert_rows(tuples(result), expected)
 
 
@@ -198,10 +213,8 @@ def test_split_files_keep_every_character(result, data_dir):
     assert_rows(tuples(result), expected)
 
 
-@jobs("rentals_full_load")
-def test_full_load_through_files_equals_a_load_of_the_export_itself(result, data_dir, tmp_path):
-    export, calendar = raw_rows(data_dir, "rental_export"), raw_rows(data_dir, "rental_calendar")
-    folder = write_raw_tables(tmp_path, rental_hosts=export, rental_listings=export, rental_calendar=calendar)
+def rentals_tables(data_dir):
+    """The thirteen rentals tables by their statements, with ids added where a statement leaves them out."""
     lookups = ("dim_property_type", "dim_room_type", "dim_hosts_neighbourhood", "dim_hosts_response_time")
     statement_of = {
         **{name: name for name in ("stage_hosts", "stage_listings", "stage_calendar", *lookups)},
@@ -211,12 +224,33 @@ def test_full_load_through_files_equals_a_load_of_the_export_itself(result, data
         "dim_hosts": "host_rows",
         "dim_listing_price": "price_rows",
     }
-    expected = set()
     for name, statement in statement_of.items():
-        table = stated(folder, statement)
-        expected |= {(name, key, len(table), len(table) - table[key].null_count) for key in table.column_names}
-        if name.startswith("dim_"):
-            expected.add((name, "id", len(table), len(table)))
+        table = stated(data_dir, statement)
+        if name.startswith("dim_") and "id" not in table.column_names:
+            table = table.append_column("id", [range(len(table))])
+        yield name, table
+
+
+@jobs("rentals_full_load")
+def test_full_load_through_files_equals_a_load_of_the_export_itself(result, data_dir, tmp_path):
+    export, calendar = raw_rows(data_dir, "rental_export"), raw_rows(data_dir, "rental_calendar")
+    folder = write_raw_tables(tmp_path, rental_hosts=export, rental_listings=export, rental_calendar=calendar)
+    expected = [
+        (name, key, len(table), len(table) - table[key].null_count)
+        for name, table in rentals_tables(folder)
+        for key in table.column_names
+    ]
+    assert_rows(tuples(result), expected)
+
+
+@jobs("rentals_database_load")
+def test_the_database_holds_every_value_of_the_rentals_tables(result, data_dir):
+    expected = []
+    for name, table in rentals_tables(data_dir):
+        for key in table.column_names:
+            values = table[key].drop_null().to_pylist()
+            characters = sum(map(len, values)) if table[key].type == "string" else None
+            expected.append((name, key, len(table), len(values), len(set(values)), characters))
     assert_rows(tuples(result), expected)
 
 
@@ -232,18 +266,13 @@ def test_vehicles_are_grouped_through_their_plates(result, data_dir):
 
 
 @jobs("mistyped_vins")
-def test_near_identical_numbers_of_one_vehicle_point_at_the_most_used(result, data_dir):
-    rows = stated(data_dir, "stage_registrations").select(["n_reg_new", "brand", "model", "make_year", "vin"])
-    numbers, expected = defaultdict(Counter), []
-    for *description, vin in tuples(rows.drop_null()):
-        if len(vin) >= 16 and "" not in description:
-            numbers[tuple(description)][vin] += 1
-    for description, uses in numbers.items():
-        for group in linked_groups(uses, (pair for pair in combinations(uses, 2) if one_edit_apart(*pair))):
-            usual = max(sorted(group), key=uses.get)
-            expected += [(*description, vin, uses[vin], usual, len(group)) for vin in group - {usual}]
-    assert expected
-    assert_rows(tuples(result), expected)
+def test_a_slip_is_one_edit_from_a_number_with_clearly_more_uses(result, data_dir):
+    uses, rows = Counter(stated(data_dir, "stage_registrations")["vin"].to_pylist()), result.to_pylist()
+    assert len({row["vin"] for row in rows}) == len(rows) > 0
+    for row in rows:
+        assert one_edit_apart(row["vin"], row["nearest_vin"])
+        assert row["registrations"] == uses[row["vin"]] <= uses[row["nearest_vin"]]
+        assert row["usual_vin"] is None or uses[row["usual_vin"]] >= 2 * uses[row["vin"]]
 
 
 @jobs("listing_hotspots")

@@ -5,22 +5,17 @@ from pathlib import Path
 import pytest
 
 from starloom.cli import main
-from starloom.operators.columns import union_by_name
 from starloom.plans.registry.deliveries import DELIVERED
-from starloom.plans.registry.loads import add_year, raw_by_year, resume_load, star_schema, update_star
+from starloom.plans.registry.loads import add_year, raw_by_year, resume_load, star_schema
 from starloom.plans.registry.model import CAR_FUEL, REJECTED, STAGE, STAR
-from starloom.plans.registry.staging import head_per_file, yearly_csv_files
+from starloom.plans.registry.staging import head_per_file
 from starloom.plans.rentals import model as rentals
 from starloom.plans.rentals.loads import rentals_warehouse
 from starloom.sinks.database import Database
-from tests.odd_rows import HOST, LISTING, REGISTRATION, registrations
+from tests.odd_rows import HOST, LISTING, registrations, registry_csv
 from tests.support import RAW_COLUMNS, Stopped, assert_rows, csv_text, plan_of, stopping_at, write_raw_tables, zipped
 
 
-def registry_csv(changes):
-    return csv_text([{name.upper(): cell for name, cell in (REGISTRATION | change).items()} for change in changes], ";")
-
-
 def test_registry_command_loads_zip_files_up_to_a_row_limit(warehouse, tmp_path, capsys):
     folder = tmp_path / "downloads"
     folder.mkdir()
@@ -110,33 +105,6 @@ def test_a_trial_load_counts_rejected_rows_toward_its_limit(spark, tmp_path):
         head_per_file(spark, data_dir, [9])
 
 
-def test_yearly_csv_files_are_named_by_their_year(spark, tmp_path):
-    (tmp_path / "cars_2020.csv").write_text("LINE_NO;BRAND\n1;A\n")
-    (tmp_path / "cars_2021.csv").write_text("VIN;BRAND\nV;B\n")
-    rows = union_by_name(yearly_csv_files(spark, str(tmp_path)).values())
-    assert_rows(rows.select("file_year", "line_no", "brand", "vin"), [(2020, 1, "A", None), (2021, None, "B", "V")])
-    (tmp_path / "cars.csv").write_text("BRAND\nC\n")
-    with pytest.raises(ValueError, match="cars.csv does not end in a year"):
-        yearly_csv_files(spark, str(tmp_path))
-
-
-def test_yearly_command_finishes_a_stopped_year_and_keeps_existing_keys(spark, warehouse, tmp_path):
-    folder = tmp_path / "years"
-    folder.mkdir()
-    (folder / "cars_2021.csv").write_text(registry_csv([{}]) + ";" * 25 + "\n")
-    main(["registry-years", str(folder), warehouse.root])
-    (folder / "cars_2022.csv").write_text(registry_csv([{"fuel": "DIESEL"}, {}]))
-    with pytest.raises(Stopped):
-        update_star(stopping_at(warehouse, STAR.table), yearly_csv_files(spark, str(folder)))
-    with pytest.raises(SystemExit, match="not completely loaded"):
-        main(["verify", "registry", warehouse.root])
-    (folder / "cars_2020.csv").write_text(registry_csv([{"fuel": "COAL"}]))
-    main(["registry-years", str(folder), warehouse.root])
-    assert_rows(warehouse.read(CAR_FUEL.table), [(1, "PETROL"), (2, "DIESEL"), (3, "COAL")])
-    assert_rows(warehouse.read(STAR.table).select(CAR_FUEL.key), zip([1, 1, 2, 3]))
-    assert_rows(warehouse.read(REJECTED).selectExpr("faults[0].reason"), [("too_many_cells",)])
-
-
 def test_stream_command_adds_only_unseen_archives_to_a_loaded_warehouse(warehouse, tmp_path):
     def deliver(folder, fuel):
         (tmp_path / folder).mkdir(exist_ok=True)

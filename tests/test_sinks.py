@@ -11,7 +11,7 @@ from starloom.operators.integrity import ConstraintViolation
 from starloom.operators.star import build_star, flatten_star
 from starloom.sinks.catalog import Namespace
 from starloom.sinks.csv_files import write_csv
-from starloom.sinks.database import Database, text_types
+from starloom.sinks.database import Database
 from starloom.sinks.keyed import KeyedTable
 from starloom.sinks.publishing import UnfinishedLoad, extend_star, publish, publish_star, read_star
 from starloom.sinks.warehouse import Warehouse
@@ -106,19 +106,19 @@ def test_a_stopped_delivery_is_finished_without_doubling_or_renumbering(request,
 
 
 def test_keyed_table_keeps_the_newest_row_through_replays_and_compaction(spark, warehouse):
-    table = KeyedTable(warehouse, NOTES, ["id"], compact_every=2)
+    table = KeyedTable(warehouse, NOTES, ["id"])
     changes = [[(1, "a", 1), (2, "b", 1)], [(1, None, 2)], [(3, "c", 3)], [(2, "d", 4)]]
     assert table.read().collect() == []
     for version in (0, 1, 2, 2, 3):
         table.write(frame(spark, changes[version], NOTES.ddl), version)
-    warehouse.write_batch(NOTES, frame(spark, [(1, "cut", 9)], NOTES.ddl), "4")
+    warehouse.write_batch(NOTES, frame(spark, [(1, "cut", 9)], NOTES.ddl), "4-4-0")
     assert table.next_version() == 4
     assert_rows(table.read(), [(1, None, 2), (2, "d", 4), (3, "c", 3)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {"batch=0-3-0"}
 
 
 def test_keyed_totals_count_a_replayed_version_once(spark, warehouse):
-    table = KeyedTable(warehouse, NOTES, ["id"], {"note": "min", "size": "sum"}, compact_every=2)
+    table = KeyedTable(warehouse, NOTES, ["id"], {"note": "min", "size": "sum"})
     for version in (0, 1, 2, 2, 3):
         table.write(frame(spark, [(None, str(9 - version), 10**version)], NOTES.ddl), version)
     assert_rows(table.read(), [(None, "6", 1111)])
@@ -158,9 +158,19 @@ def test_a_published_database_enforces_its_keys_and_can_be_published_again(spark
         database.append(SALES.table, frame(spark, [(9, 2)], SALES.table.ddl))
 
 
-def test_sql_server_keeps_its_unicode_text_type():
-    assert text_types(NOTES, "jdbc:postgresql:shop") == "`note` VARCHAR(6)"
-    assert text_types(NOTES, "jdbc:sqlserver:shop") == ""
+@pytest.mark.parametrize(
+    ("product", "columns"),
+    [
+        ("postgresql", '"id" BIGINT NOT NULL, "note" VARCHAR(3), "about" VARCHAR(5000), "prose" TEXT'),
+        ("sqlserver", '"id" BIGINT NOT NULL, "note" NVARCHAR(3), "about" NVARCHAR(MAX), "prose" NVARCHAR(MAX)'),
+        ("mysql", "`id` BIGINT NOT NULL, `note` VARCHAR(3), `about` VARCHAR(5000), `prose` LONGTEXT"),
+        ("derby", '"id" BIGINT NOT NULL, "note" VARCHAR(6), "about" VARCHAR(10000), "prose" CLOB'),
+    ],
+)
+def test_each_database_gets_the_declared_widths_in_its_own_terms(spark, product, columns):
+    table = Table("notes", (*NOTES.fields[:2], Field("about", width=5000), Field("prose")))
+    database = Database(spark, f"jdbc:{product}:shop", schema="star")
+    assert database.create_statement(table) == f"CREATE TABLE star.notes ({columns})"
 
 
 def test_database_load_is_repeated_when_a_task_inserted_twice(spark, monkeypatch):

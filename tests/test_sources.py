@@ -7,14 +7,12 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import SparkContext
 
-from starloom.operators.columns import union_by_name
 from starloom.sinks.csv_files import LINE_END, write_csv
 from starloom.sources.archives import archive_blocks, read_archives
-from starloom.sources.csv_files import read_csv, read_csv_sources, read_texts
+from starloom.sources.csv_files import read_csv, read_regular_csv, read_texts
 from starloom.sources.csv_text import CsvScan, Dialect, text_blocks
-from starloom.sources.tables import read_tables, spread
+from starloom.sources.tables import SPREAD_SETTING, read_tables, spread
 from tests.support import assert_rows, bound, frame, parse_csv, plan_of, unzip, zipped
 
 COLUMNS = ["a", "b", "c"]
@@ -110,8 +108,8 @@ def test_written_csv_keeps_every_cell(spark, tmp_path):
     write_csv(frame(spark, [("old", "old", "old")], "a string, b string, c string"), str(path))
     write_csv(frame(spark, rows, "a string, b string, c string"), str(path))
     assert_rows((record for part in path.glob("*.csv") for record in parse_csv(part.read_bytes().decode())[1]), rows)
-    read = read_csv(spark, str(path), Dialect(), multiline=True, line_end=LINE_END)
-    assert_rows(read, [bound(COLUMNS, row, COLUMNS) for row in rows])
+    for read in (read_regular_csv(spark, str(path), Dialect(), LINE_END), read_csv(spark, str(path), Dialect())):
+        assert_rows(read.select(*COLUMNS), [bound(COLUMNS, row, COLUMNS) for row in rows])
 
 
 @pytest.mark.parametrize("output", ["in/a.csv", "in", "in/a.csv/parts", "other/../in/"])
@@ -124,19 +122,42 @@ def test_an_output_that_overlaps_the_input_is_refused(spark, tmp_path, output):
     assert source.read_text() == "a\n1\n"
 
 
-def test_sources_with_different_headers_are_matched_by_name(spark, tmp_path):
-    (tmp_path / "2020.csv").write_text("B;A\n1;2\n3\n")
-    (tmp_path / "2021.csv").write_text("A;C;B\n4;N/A;5\n6;7;8;9\n")
-    rows = union_by_name(read_csv_sources(spark, str(tmp_path), Dialect(";"), flag_malformed=True).values())
-    expected = [("2", "1", None, None), (None, "3", None, None), ("4", "5", None, None), ("6", "8", "7", "6;7;8;9")]
-    assert_rows(rows.select(*COLUMNS, "malformed_record"), expected)
-    assert_rows(rows.where("malformed_record IS NOT NULL").select("a"), [("6",)])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_number_one_file_in_order_wherever_its_quoted_line_breaks_fall(large_scale, tmp_path, line_end):
+    session, generator, path = large_scale.newSession(), random.Random(9), tmp_path / "large.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(random_cell(generator), "x\n\n" * 150 * (number == 9), random_cell(generator)) for number in range(600)]
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([COLUMNS, *rows[:50], [], [], *rows[50:]])
+    read = read_csv(session, str(path), Dialect())
+    expected = [(number, *bound(COLUMNS, row, COLUMNS), None, None) for number, row in enumerate(rows, start=1)]
+    assert_rows(read, expected)
+    assert len(read.inputFiles()) > 4
+
+
+def test_malformed_records_are_flagged_or_fail_but_are_never_cut(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('b;a\n1;2\n3\n4;5;6\n')
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        read_regular_csv(spark, str(tmp_path), Dialect(";")).select("a").collect()
+    (tmp_path / "2.csv").write_text('b;a\n7";N/A\n8;"open\n9;10')
+    assert_rows(
+        read_csv(spark, str(tmp_path), Dialect(";"), columns=["b"]),
+        [
+            (1, "1", None, None),
+            (2, "3", None, None),
+            (3, "4", "4;5;6", "too_many_cells"),
+            (4, '7"', None, None),
+            (5, "8", '8;"open', "unclosed_quote"),
+            (5, "9", "9;10", "unclosed_quote"),
+        ],
+    )
 
 
 def test_named_columns_come_in_file_order_and_must_exist(spark, tmp_path):
     path = tmp_path / "wide.csv"
     path.write_text("c,b,a\n1,2,3\n")
-    assert read_csv(spark, str(path), Dialect(), columns=["a", "c"]).columns == ["c", "a"]
+    assert read_csv(spark, str(path), Dialect(), columns=["a", "c"]).columns[1:-2] == ["c", "a"]
     with pytest.raises(ValueError, match="lacks these columns: d"):
         read_csv(spark, str(path), Dialect(), columns=["a", "d"])
 
@@ -145,7 +166,9 @@ def test_parts_whose_headers_differ_fail_rather_than_shift(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), Dialect()).collect()
+        read_regular_csv(spark, str(tmp_path), Dialect()).collect()
+    with pytest.raises(ValueError, match="headers differ"):
+        read_csv(spark, str(tmp_path), Dialect())
 
 
 def test_tables_with_different_columns_are_one_labelled_scan(spark, tmp_path):
@@ -156,13 +179,8 @@ def test_tables_with_different_columns_are_one_labelled_scan(spark, tmp_path):
     assert "Union" not in plan_of(rows)
 
 
-@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (8, False)])
-def test_input_is_spread_only_if_its_scan_is_lopsided(spark, tmp_path, monkeypatch, files, shuffled):
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
-    session, generator = spark.newSession(), random.Random(8)
-    session.conf.set("spark.sql.files.minPartitionNum", 4)
-    for number in range(files):
-        noise = [generator.randbytes(1000) for _ in range(2400 // files)]
-        pq.write_table(pa.table({"noise": noise}), tmp_path / f"{number}.parquet")
-    rows = spread(session.read.parquet(str(tmp_path)), [str(tmp_path)])
-    assert ("Exchange" in plan_of(rows), rows.count()) == (shuffled, 2400)
+def test_input_is_spread_only_if_the_session_asks_for_it(spark):
+    session = spark.newSession()
+    assert "Exchange" not in plan_of(spread(session.range(9)))
+    session.conf.set(SPREAD_SETTING, "3")
+    assert "RoundRobinPartitioning(3)" in plan_of(spread(session.range(9)))
