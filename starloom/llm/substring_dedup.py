@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import changes, ranges, rebatched, scramble, utf8_bytes
 from starloom.llm.frames import per_group, shuffle_partitions, text_or_empty, with_computed
 from starloom.llm.suffix_runs import Layout, as_rows, as_strings, common_prefixes, merge_runs, pick
-from starloom.operators.checkpoints import measure
 from starloom.operators.columns import spare_name
-from starloom.operators.joins import lookup
+from starloom.operators.joins import salted_join
 
 _WINDOWS = range(16, 1025)
 _RUN_TEXT_BYTES, _SCAN_BYTES = 24 << 20, 1 << 16
@@ -65,9 +64,10 @@ def remove_repeats(docs: DataFrame, window: int = 100, **sizes: int) -> DataFram
     as ``kept_text``, which omits a character that a cut has halved. Every input row gives one row.
     """
     doc, variant, found = (spare_name(docs, stem) for stem in ("doc", "variant", "found"))
-    spans = repeated_spans(docs, window, **sizes).groupBy("doc", "variant").agg(F.collect_list(F.array("start", "end")))
+    packed = F.sort_array(F.collect_list(F.shiftleft("start", 32) + F.col("end")))
+    spans = repeated_spans(docs, window, **sizes).groupBy("doc", "variant").agg(packed)
     keyed = docs.withColumns(dict(zip((doc, variant), _identity(), strict=True)))
-    joined = lookup(keyed, measure(spans.toDF(doc, variant, found)), [doc, variant], "left")
+    joined = salted_join(keyed, spans.toDF(doc, variant, found), [doc, variant], "left")
     return with_computed(joined, _cut, _RESULT, spans=F.col(found)).drop(doc, variant, found)
 
 
@@ -293,7 +293,7 @@ def _cut(batch: pa.RecordBatch) -> dict:
     sizes, removed, kept = [], [], []
     for text, found in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist(), strict=True):
         spans, pieces, reached = [], [], 0
-        for start, end in sorted(found or ()):
+        for start, end in (divmod(packed, 1 << 32) for packed in found or ()):
             if start > reached or not spans:
                 pieces.append(text[reached:start])
                 spans.append({"start": start})
