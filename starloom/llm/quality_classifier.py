@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
-from starloom.llm.arrays import Words, as_lists, offsets_of, owners, split_lines, split_words, tally, utf8_bytes
+from starloom.llm.arrays import Words, as_lists, offsets_of, owners, split_lines, split_words, sums, tally, utf8_bytes
 from starloom.llm.factorization_machine import FactorizationMachine, SparseRows
 from starloom.llm.frames import text_or_empty, with_computed
 from starloom.operators.checkpoints import checkpoint_observing
@@ -32,10 +32,15 @@ _BYTE_CLASSES = (
     b"|<>{}[]/\\_",
     bytes(range(128, 256)),
 )
-_STATISTICS = len(_BYTE_CLASSES) + 6
+_SIZES, _SHARES = 3, 5 + len(_BYTE_CLASSES)
 _BANDS = 32
 _METADATA_BUCKETS = 1024
-_FIRST_METADATA = 1 + _STATISTICS * _BANDS
+# The value of a band or category. A row has so many that together they weigh about as much as its words.
+_CATEGORY = 0.25
+
+# The features in order: a constant, the shares, the bands of all statistics, the metadata and the words.
+_FIRST_BAND = 1 + _SHARES
+_FIRST_METADATA = _FIRST_BAND + (_SIZES + _SHARES) * _BANDS
 _FIRST_WORD = _FIRST_METADATA + _METADATA_BUCKETS
 
 
@@ -44,7 +49,8 @@ class Features:
     """What the machine sees of a row.
 
     - Its words in lower case, hashed into ``word_buckets`` and weighted by the root of their share.
-    - Fifteen statistics of its structure, each spread over the two nearest bands of a logarithmic scale.
+    - Statistics of its structure, each spread over the two nearest bands of a logarithmic scale. Those that
+      are shares also enter by their root, which lets the machine extrapolate from few examples.
     - The value of each ``metadata`` column as a hashed category; null is a category too.
     """
 
@@ -52,22 +58,19 @@ class Features:
     metadata: Sequence[str] = ()
 
     def of(self, batch: pa.RecordBatch) -> SparseRows:
-        """The rows for a batch of ``text`` and ``metadata`` features. Feature 0 is a constant."""
+        """The rows for a batch of ``text`` and ``metadata`` features."""
         words = split_words(pc.ascii_lower(batch["text"]))
         hashed = (words.hashes() % self.word_buckets).astype(np.int64)
         buckets, counts, offsets = tally(hashed[words.codes], words.offsets)
         shares = counts / np.diff(words.offsets)[owners(offsets)]
 
-        statistics = _statistics(batch["text"], words, counts, offsets)
-        upper, lower = np.modf(np.clip(np.log2(statistics + 2**-8) + 8, 0, _BANDS - 2))
-        lower = lower.astype(np.int64) + 1 + _BANDS * np.arange(_STATISTICS)
+        structure, amounts = _structure(_statistics(batch["text"], words, counts, offsets))
         metadata = batch["metadata"].flatten().to_numpy().reshape(batch.num_rows, len(self.metadata))
-        constant = np.pad(metadata, ((0, 0), (1, 0)))
-        fixed, amounts = np.hstack([constant, lower, lower + 1]), np.hstack([np.ones(constant.shape), 1 - upper, upper])
+        fixed, amounts = np.hstack([structure, metadata]), np.hstack([amounts, np.full(metadata.shape, _CATEGORY)])
         row_starts = np.repeat(offsets[:-1], fixed.shape[1])
         return SparseRows(
             np.insert(buckets + _FIRST_WORD, row_starts, fixed.ravel()).astype(np.int32),
-            np.insert(np.sqrt(shares), row_starts, amounts.ravel() / np.sqrt(_STATISTICS)).astype(np.float32),
+            np.insert(np.sqrt(shares), row_starts, amounts.ravel()).astype(np.float32),
             offsets_of(np.diff(offsets) + fixed.shape[1]),
         )
 
@@ -135,15 +138,32 @@ def _metadata_features(columns: Sequence[str]) -> Column:
     return F.array(*buckets).cast("array<bigint>")
 
 
+def _structure(statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the features and values of the constant, the shares and the bands."""
+    upper, lower = np.modf(np.clip(np.log2(statistics + 2**-8) + 8, 0, _BANDS - 2))
+    lower = lower.astype(np.int64) + _FIRST_BAND + _BANDS * np.arange(statistics.shape[1])
+    direct = np.insert(np.sqrt(statistics[:, _SIZES:]), 0, 1, axis=1)
+    features = [np.broadcast_to(np.arange(_FIRST_BAND), direct.shape), lower, lower + 1]
+    return np.hstack(features), np.hstack([direct, (1 - upper) * _CATEGORY, upper * _CATEGORY])
+
+
 def _statistics(texts: pa.Array, words: Words, counts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of statistics per text, given the ``counts`` of its distinct hashed words."""
+    """A row of sizes and then shares per text, given the ``counts`` of its distinct hashed words."""
     (data, byte_offsets), lines = utf8_bytes(texts), split_lines(texts)
     n_bytes, n_words, n_lines = (np.maximum(np.diff(each), 1) for each in (byte_offsets, words.offsets, lines.offsets))
     histograms = np.array([np.bincount(text, minlength=256) for text in np.split(data, byte_offsets[1:-1])])
     commonest = np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, owners(offsets), counts)
-    repeated_lines = np.diff(lines.offsets) - np.diff(tally(lines.codes, lines.offsets)[2])
+    previous = np.roll(words.codes, 1).astype(np.int64)
+    previous[words.offsets[:-1][np.diff(words.offsets) > 0]] = -1
+    pairs = pa.array(previous << 32 | words.codes).dictionary_encode().indices.to_numpy()
+
+    def repeats(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return np.diff(bounds) - np.diff(tally(codes, bounds)[2])
+
     sizes = [n_words, n_bytes / n_words, n_words / n_lines]
-    variety = [np.diff(offsets) / n_words, commonest / n_words, repeated_lines / n_lines]
+    stutters = sums(previous == words.codes, words.offsets)
+    of_words = [np.diff(offsets), commonest, stutters, repeats(pairs, words.offsets)]
+    variety = [*(count / n_words for count in of_words), repeats(lines.codes, lines.offsets) / n_lines]
     classes = [histograms[:, list(members)].sum(axis=1) / n_bytes for members in _BYTE_CLASSES]
     return np.stack([*sizes, *variety, *classes], axis=1)
