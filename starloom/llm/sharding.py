@@ -20,7 +20,7 @@ from starloom.operators.checkpoints import checkpoint_columns
 from starloom.operators.columns import spare_name
 
 _TEXT_BITS, _ID_BITS = 36, 24
-_BITS_PER_PASS = 6
+_MOST_BITS_PER_PASS, _PROBES_PER_PASS = 6, 1 << 20
 _RANGE_TOLERANCE = 0.25
 
 
@@ -99,18 +99,20 @@ def _find_splitters(keys: DataFrame, everything: _Bin, goals: Sequence[_Goal]) -
                 found.append(nearest)
         if not unsettled:
             return sorted(found)
-        finer = _histogram(keys, {around for _, around in unsettled}, width)
+        bins = {around for _, around in unsettled}
+        bits = min(max((_PROBES_PER_PASS // len(bins)).bit_length() - 1, 1), _MOST_BITS_PER_PASS, width)
+        finer = _histogram(keys, bins, width, bits)
         searches = [(goal, _bin_holding(goal, finer[around])) for goal, around in unsettled]
-        width -= _BITS_PER_PASS
+        width -= bits
 
 
 def _bin_holding(goal: _Goal, bins: Sequence[_Bin]) -> _Bin:
     return bins[bisect_right(bins, goal.bytes, key=lambda each: each.low.bytes) - 1]
 
 
-def _histogram(keys: DataFrame, bins: set[_Bin], width: int) -> dict[_Bin, list[_Bin]]:
-    """Divide bins of ``2 ** width`` keys into 64 each. Only the totals of these leave the executors."""
-    parents, narrower = {each.low.key >> width: each for each in bins}, width - _BITS_PER_PASS
+def _histogram(keys: DataFrame, bins: set[_Bin], width: int, bits: int) -> dict[_Bin, list[_Bin]]:
+    """Divide bins of ``2 ** width`` keys into ``2 ** bits`` each. Only the totals of these leave the executors."""
+    parents, narrower = {each.low.key >> width: each for each in bins}, width - bits
     totals = (
         keys.where(f"shiftright(key, {width}) IN ({', '.join(f'{prefix}L' for prefix in parents)})")
         .groupBy(F.shiftright("key", narrower))
@@ -118,7 +120,7 @@ def _histogram(keys: DataFrame, bins: set[_Bin], width: int) -> dict[_Bin, list[
     )
     finer: dict[_Bin, list[_Bin]] = defaultdict(list)
     for prefix, size, rows, divisible in sorted(totals.collect()):
-        parent = parents[prefix >> _BITS_PER_PASS]
+        parent = parents[prefix >> bits]
         below = finer[parent][-1].high if finer[parent] else parent.low
         high = _Cut(prefix + 1 << narrower, below.bytes + size, below.rows + rows)
         finer[parent].append(_Bin(below._replace(key=prefix << narrower), high, divisible))
