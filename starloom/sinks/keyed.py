@@ -58,19 +58,19 @@ class KeyedTable:
         return self._fold({segment: self._rows(segment) for segment in self._segments()})
 
     def read_around(self, keys: DataFrame, fold: bool = True) -> DataFrame:
-        """The current rows of the given keys, among others from the same buckets. No other file is opened.
+        """The current rows of the given keys, among others. For a few keys, only their buckets are opened.
 
         A table in which no key is ever written twice needs no ``fold``, and then nothing is shuffled.
         """
         segments = self._segments()
         finest = max((segment.bits for segment in segments), default=0)
         buckets = conform(keys.select(*map(quoted, self.key)), self.table.fields).select(self._bucket(finest))
-        wanted = [bucket for (bucket,) in buckets.distinct().collect()] if finest else None
-        parts = {segment: self._rows(segment, wanted) for segment in segments}
-        if wanted is not None:
-            # A coarser segment would also give keys whose other versions aren't being read.
-            parts = {segment: rows.where(self._bucket(finest).isin(wanted)) for segment, rows in parts.items()}
-        return self._fold(parts, fold)
+        wanted = [bucket for (bucket,) in buckets.distinct().collect()] if finest else [0]
+        if 2 * len(wanted) > 1 << finest:
+            return self._fold({segment: self._rows(segment) for segment in segments}, fold)
+        # A coarser segment would also give keys whose other versions aren't being read.
+        is_wanted = self._bucket(finest).isin(wanted)
+        return self._fold({segment: self._rows(segment, wanted).where(is_wanted) for segment in segments}, fold)
 
     def write(self, changes: DataFrame, version: int) -> None:
         """Store changes, at most one row per key, unless that version is stored already."""
