@@ -19,7 +19,7 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import changes, ranges, rebatched, scramble, utf8_bytes
@@ -58,36 +58,39 @@ class _Sort:
 
 
 def remove_repeats(docs: DataFrame, window: int = 100, **sizes: int) -> DataFrame:
-    """Cut from each text the bytes that ``repeated_spans`` finds, which also explains the arguments.
+    """Cut from each text the UTF-8 bytes in any ``window`` of bytes that also starts earlier.
 
+    Earlier means in a document with a smaller id, or further up in the same one; no window crosses documents.
     Adds ``n_bytes``, ``n_removed``, the maximal ``removed_spans``, the remaining ``kept_bytes``, and these
-    as ``kept_text``, which omits a character that a cut has halved. Every input row gives one row.
+    as ``kept_text``, which omits a character that a cut has halved. ``repeated_spans`` explains the ``sizes``.
+
+    Every input row gives one row. Rows equal in id and text are one document and don't cut each other. Other
+    rows with one id are ordered by their texts' CRC-32, and a null id is the largest.
     """
     doc, variant, found = (spare_name(docs, stem) for stem in ("doc", "variant", "found"))
+    keyed = docs.withColumn(doc, F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)))
+    # A checksum does not compress, so suffixes carry one only if ids alone cannot tell documents apart.
+    ids_suffice = keyed.groupBy(doc).count().where("count > 1").isEmpty()
+    keyed = keyed.withColumn(variant, F.lit(0).cast("long") if ids_suffice else F.crc32(text_or_empty().cast("binary")))
+    texts = keyed.select(doc, variant, text_or_empty()).toDF("doc", "variant", "text")
     packed = F.sort_array(F.collect_list(F.shiftleft("start", 32) + F.col("end")))
-    spans = repeated_spans(docs, window, **sizes).groupBy("doc", "variant").agg(packed)
-    keyed = docs.withColumns(dict(zip((doc, variant), _identity(), strict=True)))
+    spans = repeated_spans(texts, window, **sizes).groupBy("doc", "variant").agg(packed)
     joined = salted_join(keyed, spans.toDF(doc, variant, found), [doc, variant], "left")
     return with_computed(joined, _cut, _RESULT, spans=F.col(found)).drop(doc, variant, found)
 
 
-def repeated_spans(
-    docs: DataFrame, window: int = 100, bucket_bytes: int = 8 << 20, max_fan_out: int = 8192
-) -> DataFrame:
-    """Ranges of UTF-8 bytes, which may overlap, that cover every ``window`` of bytes that also starts earlier.
-
-    Earlier means in a document with a smaller id, or further up in the same one; no window crosses documents.
-    Rows are ``doc`` (the id), ``variant`` (the text's CRC-32), ``start`` and the excluded ``end``. Rows equal in
-    id and text are one document. Other rows with one id are ordered by variant, and a null id is the largest.
+def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = 8 << 20, max_fan_out: int = 8192) -> DataFrame:
+    """Ranges of bytes, which may overlap, that cover every window that also starts earlier.
 
-    A task merges the suffixes of about ``bucket_bytes`` of text, and sends to at most ``max_fan_out`` others.
+    Each non-null ``text`` is identified and ordered by ``doc`` and a 32-bit ``variant``. The result has those two,
+    ``start`` and the excluded ``end``. A task merges the suffixes of about ``bucket_bytes`` of text, and sends to
+    at most ``max_fan_out`` others.
     """
     if window not in _WINDOWS or bucket_bytes < 1 or max_fan_out < 2:
         raise ValueError(f"The window must be in {_WINDOWS}, a bucket hold a byte, and a task send at least two ways")
-    layout, (doc, variant) = Layout(window), _identity()
-    texts = docs.select(doc.alias("doc"), variant.alias("variant"), text_or_empty().alias("text"))
+    layout = Layout(window)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(ceil(total / bucket_bytes), shuffle_partitions(docs), 2)
+    buckets = max(ceil(total / bucket_bytes), shuffle_partitions(texts), 2)
     levels = ceil(log(buckets, max_fan_out))
     bucket_records = 2 * total / buckets / layout.reach
     sort = _Sort(layout, ceil(buckets ** (1 / levels)), _crowded_heads(texts, layout, bucket_records / 2))
@@ -100,10 +103,6 @@ def repeated_spans(
     return per_group(runs.groupBy("bucket"), _bucket_spans, "doc long, variant long, start long, end long", layout=layout)
 
 
-def _identity() -> tuple[Column, Column]:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), F.crc32(text_or_empty().cast("binary"))
-
-
 def _crowded_heads(texts: DataFrame, layout: Layout, records: float) -> np.ndarray:
     """Digests of the heads with more records than this. A sample will do, since they affect only the balance."""
 

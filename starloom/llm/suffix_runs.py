@@ -10,6 +10,7 @@ from starloom.llm.arrays import offsets_of
 
 _NUMBERS = ("before", "after", "alone", "doc", "variant", "anchor")
 _EXHAUSTED = -1
+_ZSTD_LEVEL = 6
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ class Layout:
         fresh = in_suffix & (np.arange(self.window, dtype=np.int16) >= shared[:, None])
         numbers = np.hstack([as_rows(shared), as_rows(run)[:, self.window + self.reach :]])
         text = np.hstack([run["context"], run["suffix"]])[np.hstack([in_context, fresh])]
-        return len(run).to_bytes(4) + zstandard.compress(numbers.T.tobytes() + text.tobytes())
+        return len(run).to_bytes(4) + zstandard.compress(numbers.T.tobytes() + text.tobytes(), _ZSTD_LEVEL)
 
     def unpack(self, packed_runs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The records of several runs end to end, what each shares with its predecessor, and the runs' offsets."""
