@@ -73,8 +73,11 @@ class KeyedTable:
         return self._fold({segment: self._rows(segment, wanted).where(is_wanted) for segment in segments}, fold)
 
     def write(self, changes: DataFrame, version: int) -> None:
-        """Store changes, at most one row per key, unless that version is stored already."""
-        if version >= self.next_version():
+        """Store changes, at most one row per key. A replay of the last version changes nothing."""
+        last = self.next_version() - 1
+        if version < last:
+            raise ValueError(f"{self.table.name} is at version {last}, so a writer at {version} has lost its progress")
+        if version > last:
             segment = _Segment(version, version)
             self.warehouse.write_batch(self.table, changes, segment.name)
             self.warehouse.mark(self.table, _WRITTEN, segment.name)

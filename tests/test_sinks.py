@@ -122,6 +122,8 @@ def test_keyed_totals_count_a_replayed_version_once(spark, warehouse):
     for version in (0, 1, 2, 2, 3):
         table.write(frame(spark, [(None, str(9 - version), 10**version)], NOTES.ddl), version)
     assert_rows(table.read(), [(None, "6", 1111)])
+    with pytest.raises(ValueError, match="lost its progress"):
+        table.write(table.read(), 0)
 
 
 def test_catalog_table_takes_rows_by_name_and_continues_its_ids(spark):
