@@ -24,19 +24,18 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import changes, offsets_of, owners, ranges, rebatched, scramble, split_words
-from starloom.llm.frames import per_group, text_or_empty
-from starloom.llm.signature_tree import common_bits, shared_bitmaps, similar_pairs
+from starloom.llm.arrays import changes, owners, ranges, rebatched, scramble
+from starloom.llm.frames import text_or_empty
+from starloom.llm.jaccard_tiles import find_links
+from starloom.llm.shingles import shingle_sets, sort_each
 from starloom.operators.checkpoints import checkpoint_columns, measure
 from starloom.operators.columns import spare_name
-from starloom.operators.components import lowest_connected, with_component
+from starloom.operators.components import with_component
 from starloom.operators.joins import lookup, with_group_totals
 from starloom.operators.ordered import first_per_key
 
 _BATCH_BYTES = 4 << 20
 _COMMON_IN_BATCH, _MAX_COMMON_KEYS = 3, 1 << 19
-_SHINGLES_PER_PLACE = 512
-_FOUND = "set binary, root binary, links long"
 
 
 class _CommonKeys(NamedTuple):
@@ -70,9 +69,8 @@ def near_duplicate_groups(
         .agg(F.count("*").alias("copies"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"))
         .select("set", "tag", "n_shingles", "copies", "first.doc_id", "first.text_hash")
     )
-    seats = _seats(_blocks(texts, common, exact, shingle_words), sets, tile_sets)
-    tiles = _tiles(texts, seats).groupBy("block", "low", "high")
-    found = checkpoint_columns(per_group(tiles, _join_tile, _FOUND, threshold=exact, shingle_words=shingle_words))
+    seated = checkpoint_columns(_blocks(texts, common, exact, shingle_words).join(sets, "tag"))
+    found = checkpoint_columns(find_links(seated, texts, exact, shingle_words, tile_sets))
 
     linked = sets.join(found.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
     linked = linked.selectExpr("set", "doc_id", "coalesce(links, 0) + copies - 1 AS n_links").where("n_links > 0")
@@ -110,7 +108,7 @@ def _profile(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, _CommonKe
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, _BATCH_BYTES):
-            shingles, offsets = _shingle_sets(batch["text"], shingle_words)
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
             (digests, tags), keys = _digests(shingles, offsets), _keys(shingles, offsets)
             distinct, counts = np.unique(keys, return_counts=True)
             common, counts = distinct[counts >= _COMMON_IN_BATCH], counts[counts >= _COMMON_IN_BATCH]
@@ -142,9 +140,9 @@ def _blocks(texts: DataFrame, common: _CommonKeys, threshold: Fraction, shingle_
 
     def offer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatched(batches, _BATCH_BYTES):
-            shingles, offsets = _shingle_sets(pc.unique(batch["text"]), shingle_words)
+            shingles, offsets = shingle_sets(pc.unique(batch["text"]), shingle_words)
             keys, sizes = _keys(shingles, offsets), np.diff(offsets)
-            _sort_each(keys, offsets)
+            sort_each(keys, offsets)
             places = _places(keys, common.keys)
             order = np.argsort(owners(offsets) << 40 | counts[places], kind="stable")
             offered = np.minimum(sizes + -sizes * certain.numerator // certain.denominator + 1, sizes)
@@ -163,73 +161,6 @@ def _blocks(texts: DataFrame, common: _CommonKeys, threshold: Fraction, shingle_
     return offers.select(block.alias("block"), "tag").where("block IS NOT NULL").distinct()
 
 
-def _seats(blocks: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
-    """The sets that share a block with another, each with its ``blocks`` in order and into how many slices they fall."""
-    seated = checkpoint_columns(blocks.join(sets, "tag"))
-    places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
-    slices = F.least(F.ceil(places / tile_sets), F.count("*")).cast("int")
-    sized = with_group_totals(seated, ["block"], F.count("*").alias("company"), slices.alias("slices"))
-    per_set = sized.where("company > 1").groupBy("set", "copies", "doc_id", "text_hash")
-    return per_set.agg(F.sort_array(F.collect_list(F.struct("block", "slices"))).alias("blocks"))
-
-
-def _tiles(texts: DataFrame, seats: DataFrame) -> DataFrame:
-    """One text of each seated set in every tile, a ``low`` and a ``high`` slice of a block, that it belongs to."""
-    seated = first_per_key(lookup(texts, measure(seats), ["doc_id", "text_hash"], null_safe=True), ["set"], ["doc_id"])
-    return (
-        seated.selectExpr("*", "posexplode(blocks) AS (place, seat)")
-        .selectExpr("*", "pmod(hash(set), seat.slices) AS own", "explode(sequence(0, seat.slices - 1)) AS other")
-        .selectExpr(
-            "seat.block",
-            "least(own, other) AS low",
-            "greatest(own, other) AS high",
-            "own <= other AS is_left",
-            "slice(blocks.block, 1, place) AS earlier_blocks",
-            "set",
-            "copies",
-            "text",
-        )
-    )
-
-
-def _join_tile(tile: pa.Table, threshold: Fraction, shingle_words: int) -> pa.Table:
-    """Each set that has links in the tile: one ``root`` for all that are connected, and to how many rows it links."""
-    is_left, sets, copies = tile["is_left"].to_numpy(), tile["set"], tile["copies"].to_numpy()
-    left, right = np.flatnonzero(is_left), None if tile["low"][0] == tile["high"][0] else np.flatnonzero(~is_left)
-    shingles, offsets = _shingle_sets(tile["text"].combine_chunks(), shingle_words)
-    first, second = similar_pairs(shingles, offsets, left, right, threshold)
-
-    # A pair that meets in several blocks counts only in the first of them.
-    earlier = tile["earlier_blocks"].combine_chunks()
-    met = shared_bitmaps(earlier.flatten().to_numpy(), offsets_of(earlier.value_lengths().to_numpy()))
-    is_new = common_bits(met, met, first, second) == 0
-    first, second = first[is_new], second[is_new]
-
-    links = np.bincount(first, copies[second], len(sets)) + np.bincount(second, copies[first], len(sets))
-    roots = sets.take(lowest_connected(len(sets), first, second))
-    return pa.table({"set": sets, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
-
-
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, and their offsets."""
-    words = split_words(pc.ascii_lower(texts))
-    lengths = np.diff(words.offsets)
-    # Blanks after each text complete the one shingle of a short text.
-    starts = offsets_of(lengths + shingle_words)
-    spaced = np.zeros(starts[-1] + shingle_words, np.uint64)
-    spaced[ranges(starts[:-1], lengths)] = words.hashes()[words.codes]
-    hashes = np.zeros(starts[-1], np.uint64)
-    for place in range(shingle_words):
-        hashes = scramble(hashes + spaced[place : place + len(hashes)])
-
-    counts = np.maximum(lengths - shingle_words + 1, lengths > 0)
-    shingles, offsets = hashes[ranges(starts[:-1], counts)], offsets_of(counts)
-    _sort_each(shingles, offsets)
-    distinct = changes(shingles)
-    distinct[offsets[:-1][counts > 0]] = True
-    return shingles[distinct], offsets_of(distinct)[offsets]
-
-
 def _keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A hash of each shingle together with the next of its set; after the last comes the first."""
     following, filled = np.roll(shingles, -1), np.diff(offsets) > 0
@@ -242,11 +173,6 @@ def _digests(shingles: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np
     return digests, np.frombuffer(b"".join(digests), "<i8")[::2]
 
 
-def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
-    for start, end in pairwise(offsets.tolist()):
-        values[start:end].sort()
-
-
 def _places(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
     """Where each key is in an ascending list, or -1."""
     if not len(listed):

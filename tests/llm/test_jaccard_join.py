@@ -2,30 +2,18 @@
 
 import random
 from collections import Counter
-from itertools import combinations
 
 import pytest
 
+from starloom.llm import jaccard_tiles
 from starloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import ODD_TEXTS, ascii_lower, frame, prose, reworded, with_clashes, words_of
-
-
-def expected_groups(rows, percent, size):
-    texts = [words_of(ascii_lower(text)) for _, text, *_ in rows]
-    sets = [{tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))} for words in texts]
-    groups, links = [{place} for place in range(len(rows))], Counter()
-    for one, other in combinations(range(len(rows)), 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
-            links.update((one, other))
-            for member in (joined := groups[one] | groups[other]):
-                groups[member] = joined
-    names = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return Counter((row[0], len(sets[place]), names[place], links[place]) for place, row in enumerate(rows))
+from tests.llm.brute_force import jaccard_groups
+from tests.llm.support import ODD_TEXTS, frame, prose, reworded, with_clashes
 
 
 def assert_exact(docs, percent=80, size=5, **settings):
     found = near_duplicate_groups(docs, percent / 100, size, **settings).drop("text_hash").collect()
-    assert Counter(map(tuple, found)) == expected_groups(docs.collect(), percent, size)
+    assert Counter(map(tuple, found)) == jaccard_groups(docs.collect(), percent, size)
 
 
 def corpus():
@@ -68,3 +56,19 @@ def test_odd_rows_and_columns(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter([(5, one), (None, other), (3, None), (4, "")])
     assert_exact(docs.where("doc_id = 3"))
     assert drop_near_duplicates(docs.where("doc_id = 7")).collect() == []
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tiled, tiles = [], jaccard_tiles._tiles
+    monkeypatch.setattr(jaccard_tiles, "_tiles", lambda *given: tiled.append(tiles(*given)) or tiled[0])
+    texts = [reworded(prose(1, 200), seed, 1 if seed > 10 else 4) for seed in range(700)]
+    assert_exact(frame(spark, enumerate(texts)), tile_sets=20)
+    assert tiled[0].groupBy("block").count().where(f"count > {2 * len(texts)}").isEmpty()
+
+
+def test_large_sets_right_at_the_threshold(spark):
+    chance, texts = random.Random(1), []
+    for family in range(25):
+        words = [f"f{family}w{number}" for number in range(400)]
+        texts += [" ".join(chance.sample(words, size)) for size in (400, 320, 320, 319, 360, 355, 355, 350)]
+    assert_exact(frame(spark, enumerate(texts)), size=1)

@@ -7,7 +7,8 @@ import pytest
 
 from starloom.llm.license_rules import RULES
 from starloom.llm.licenses import scan_licenses
-from tests.llm.support import ODD_TEXTS, ascii_lower, frame, prose, runs_python, with_clashes
+from tests.llm.brute_force import license_words
+from tests.llm.support import ODD_TEXTS, frame, prose, runs_python, with_clashes
 
 # These notices are made up for the test and say nothing about this code.
 NOTICES = {
@@ -37,7 +38,7 @@ NOTICES = {
 
 
 def expected_scan(text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+    words = license_words(text)
     spaced, found = f" {' '.join(words)} ", []
     for number, rule in enumerate(RULES):
         for match in re.finditer(f" (?=({rule.pattern}) )", spaced):

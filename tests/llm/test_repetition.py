@@ -1,37 +1,10 @@
-"""The repetition rules against a direct comparison of all pairs of places."""
+"""The repetition rules against counts of all windows."""
 
 import random
-import re
-from collections import Counter
-
-import pytest
 
 from starloom.llm.repetition import RepetitionLimits, judge_repetition
-from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes, words_of
-
-
-def expected_measures(text, min_repeat):
-    words = words_of(text)
-    reach = [0] * len(words)
-    for shift in range(1, len(words)):
-        run = 0
-        for place in reversed(range(len(words) - shift)):
-            run = run + 1 if words[place] == words[place + shift] else 0
-            reach[place], reach[place + shift] = max(reach[place], run), max(reach[place + shift], run)
-    covered = {at for start, length in enumerate(reach) if length >= min_repeat for at in range(start, start + length)}
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    counts, lines = Counter(windows), [line for line in (text or "").split("\n") if words_of(line)]
-    borders = [at for at in range(len(words) + 1) if (at in covered) != (at - 1 in covered)]
-    return {
-        "n_words": len(words),
-        "word_chars": sum(map(len, words)),
-        "n_symbols": len(re.findall("[#*$%&|<>]", text or "")),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}),
-        "longest_repeat": max(reach, default=0),
-        "repeat_fraction": pytest.approx(sum(len(words[at]) for at in covered) / max(sum(map(len, words)), 1)),
-        "repeat_spans": list(zip(borders[::2], borders[1::2], strict=True)),
-    }
+from tests.llm.brute_force import repetition_measures
+from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
 
 
 def test_measures_equal_brute_force(spark):
@@ -39,7 +12,7 @@ def test_measures_equal_brute_force(spark):
     noise = ["".join(chance.choices(["a ", "b\n", "é# ", "A "][: 2 + n % 3], k=n)) for n in range(120)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *noise, prose(1, 200) + " " + prose(1, 40)]
     for row in judge_repetition(frame(spark, enumerate(texts)), RepetitionLimits(min_repeat=5)).collect():
-        expected = expected_measures(row.text, 5)
+        expected = repetition_measures(row.text, 5)
         assert {name: row[name] for name in expected} == expected
 
 
@@ -51,7 +24,8 @@ def test_each_limit_rejects_on_its_own(spark):
         "fraction": " ".join([prose(4, 45), prose(5, 110), prose(4, 45)]),
         "longest": " ".join([prose(6, 201), prose(7, 2000), prose(6, 201)]),
     }
-    verdicts = {row.text: (row.base_failed, row.kept) for row in judge_repetition(frame(spark, enumerate(texts.values()))).collect()}
+    judged = judge_repetition(frame(spark, enumerate(texts.values())))
+    verdicts = {row.text: (row.base_failed, row.kept) for row in judged.collect()}
     assert [verdicts[text] for text in texts.values()] == [(False, True), *[(True, False)] * 2, *[(False, False)] * 2]
 
 

@@ -1,7 +1,6 @@
 """Exact removal of repeated passages against a set of all windows seen so far."""
 
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -12,31 +11,17 @@ from starloom.llm import substring_dedup
 from starloom.llm.arrays import offsets_of
 from starloom.llm.substring_dedup import remove_repeats
 from starloom.llm.suffix_runs import common_prefixes, merge_runs
+from tests.llm.brute_force import passage_cuts
 from tests.llm.support import ODD_TEXTS, frame, prose, reworded, with_clashes
 
 
-def identity(doc_id, text):
-    data = (text or "").encode()
-    return 2**63 - 1 if doc_id is None else doc_id, zlib.crc32(data), data
-
-
 def assert_exact(docs, window, **sizes):
-    rows, seen, expected = remove_repeats(docs, window, **sizes).collect(), set(), {}
-    for key in sorted({identity(row.doc_id, row.text) for row in rows}):
-        data = key[-1]
-        removed = np.zeros(len(data), bool)
-        for start in range(len(data) - window + 1):
-            if data[start : start + window] in seen:
-                removed[start : start + window] = True
-            seen.add(data[start : start + window])
-        borders = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-        kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
-        spans = list(zip(borders[::2], borders[1::2], strict=True))
-        expected[key] = (len(data), removed.sum(), spans, kept, kept.decode(errors="ignore"))
+    rows = remove_repeats(docs, window, **sizes).collect()
+    cuts = passage_cuts(((row.doc_id, row.text or "") for row in rows), window)
     assert len(rows) == docs.count()
     for row in rows:
-        found = (row.n_bytes, row.n_removed, row.removed_spans, row.kept_bytes, row.kept_text)
-        assert found == expected[identity(row.doc_id, row.text)]
+        assert (row.n_bytes, row.n_removed, row.removed_spans, row.kept_bytes) == cuts[row.doc_id, row.text or ""]
+        assert row.kept_text == row.kept_bytes.decode(errors="ignore")
 
 
 def corpus():

@@ -1,14 +1,13 @@
 """Round trips through WARC files, and archives written by other means."""
 
-import base64
 import gzip
-import hashlib
 from datetime import UTC, datetime
 
 import pytest
 
 from starloom.llm.warc import read_captures, write_warc
 from starloom.llm.warc_records import read_records
+from tests.llm.brute_force import payload_digest
 from tests.llm.support import ODD_TEXTS, with_clashes
 
 NOW = datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
@@ -33,7 +32,7 @@ def test_pages_come_back_whole(request, session, tmp_path):
     for page_id, url, html in pages:
         row, payload = by_page[page_id], (html or "").encode()
         original = min(other for other, _, body in pages if (body or "") == (html or ""))
-        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        digest = payload_digest(payload)
         assert (row.payload, row.payload_bytes, row.payload_digest) == (payload, len(payload), digest)
         kind = ("response", None) if original == page_id else ("revisit", by_page[original].capture_id)
         assert (row.record_type, row.refers_to) == kind
