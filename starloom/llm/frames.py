@@ -1,6 +1,6 @@
 """Columns and steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from starloom.llm.arrays import rebatched
 from starloom.operators.columns import spare_name
 
 _KERNEL_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def text_or_empty() -> Column:
@@ -38,6 +39,7 @@ def with_computed(
 
     The kernel gets ``text``, never null, and the further ``inputs``. No other column leaves the JVM.
     """
+    _limit_batches(docs)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -52,6 +54,14 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
+def per_partition(
+    rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Stream each partition through a kernel, in batches of bounded size."""
+    _limit_batches(rows)
+    return rows.mapInArrow(kernel, schema)
+
+
 def per_group(groups: GroupedData, kernel: Callable[..., pa.Table], schema: str, **settings: Any) -> DataFrame:
     """Give each group, which must be of bounded size, to a kernel as one Arrow table along with fixed settings."""
 
@@ -59,3 +69,9 @@ def per_group(groups: GroupedData, kernel: Callable[..., pa.Table], schema: str,
         return kernel(group, **settings)
 
     return groups.applyInArrow(compute, schema)
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    """Spark's usual Arrow batches suit short rows; of texts, each task would hold hundreds of megabytes."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import changes, owners, ranges, rebatched, scramble
-from starloom.llm.frames import text_or_empty
+from starloom.llm.frames import per_partition, text_or_empty
 from starloom.llm.jaccard_tiles import find_links
 from starloom.llm.shingles import shingle_sets, sort_each
 from starloom.operators.checkpoints import checkpoint_columns, measure
@@ -120,7 +120,7 @@ def _profile(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, _CommonKe
             yield from pa.concat_tables(map(pa.table, parts), promote_options="default").to_batches()
 
     schema = "doc_id long, text_hash long, set binary, tag long, size long, key long"
-    both = checkpoint_columns(texts.mapInArrow(profile, schema))
+    both = checkpoint_columns(per_partition(texts, profile, schema))
     totals = both.where("key IS NOT NULL").groupBy("key").agg(F.sum("size").alias("count"), F.min("tag"))
     commonest = totals.orderBy(F.desc("count"), "key").limit(_MAX_COMMON_KEYS).toArrow().sort_by("key")
     members = both.where("key IS NULL").withColumnRenamed("size", "n_shingles")
@@ -156,7 +156,7 @@ def _blocks(texts: DataFrame, common: _CommonKeys, threshold: Fraction, shingle_
 
     of_key = Window.partitionBy("key")
     lowest, highest = F.min("tag").over(of_key), F.max("tag").over(of_key)
-    offers = texts.select("text").mapInArrow(offer_keys, "key long, tag long, named long")
+    offers = per_partition(texts.select("text"), offer_keys, "key long, tag long, named long")
     block = F.coalesce("named", F.when(lowest < highest, lowest))
     return offers.select(block.alias("block"), "tag").where("block IS NOT NULL").distinct()
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.syntax import quoted
 from starloom.llm.arrays import rebatched
-from starloom.llm.frames import text_or_empty, with_computed
+from starloom.llm.frames import per_partition, text_or_empty, with_computed
 from starloom.llm.piece_lattice import Lattice, best_states
 from starloom.operators.checkpoints import checkpoint_columns, measure
 from starloom.operators.columns import spare_name
@@ -77,7 +77,7 @@ def _encode_in_chunks(docs: DataFrame, model: "_Model", chunk_chars: int) -> Dat
         split.selectExpr("row", "others", "posexplode(chunks) AS (chunk, part)")
         .selectExpr("row", "chunk", "part.*", "IF(chunk = 0, others, NULL) AS others")
     )
-    transfers = chunks.drop("others").mapInArrow(model.transfers, _TRANSFER)
+    transfers = per_partition(chunks.drop("others"), model.transfers, _TRANSFER)
     borders = transfers.groupBy("row").applyInArrow(_scan, "row long, chunk int, skip int, overhang int")
     stretch = F.expr("substring(text, start + skip + 1, end + overhang - start - skip)")
     pinned = lookup(chunks, measure(borders), ["row", "chunk"]).withColumn("text", stretch)

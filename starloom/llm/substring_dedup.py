@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import changes, ranges, rebatched, scramble, utf8_bytes
-from starloom.llm.frames import per_group, shuffle_partitions, text_or_empty, with_computed
+from starloom.llm.frames import per_group, per_partition, shuffle_partitions, text_or_empty, with_computed
 from starloom.llm.suffix_runs import Layout, as_rows, as_strings, common_prefixes, merge_runs, pick
 from starloom.operators.columns import spare_name
 from starloom.operators.joins import salted_join
@@ -36,6 +36,7 @@ _SIGN = np.uint64(1 << 63)
 _SPAN = np.dtype([("doc", "u8"), ("variant", "i8"), ("start", "i8"), ("end", "i8")])
 _RUNS = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "spans": pa.binary()})
 _RUNS_DDL = "bucket long, run binary, spans binary"
+_SPANS_DDL = "doc long, variant long, start long, end long"
 _RESULT = """
     n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>,
     kept_bytes binary, kept_text string
@@ -95,12 +96,12 @@ def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = 8 << 20, m
     bucket_records = 2 * total / buckets / layout.reach
     sort = _Sort(layout, ceil(buckets ** (1 / levels)), _crowded_heads(texts, layout, bucket_records / 2))
 
-    runs = texts.mapInArrow(partial(_first_runs, sort=sort), _RUNS_DDL)
+    runs = per_partition(texts, partial(_first_runs, sort=sort), _RUNS_DDL)
     for level in range(2, levels + 1):
         # Until the last level a bucket is too large for one task, so its runs are merged in several lanes.
         lanes = runs.withColumn("lane", F.pmod(F.xxhash64("run"), F.lit(sort.fan_out ** (levels - level + 1))))
         runs = per_group(lanes.groupBy("bucket", "lane"), _next_runs, _RUNS_DDL, sort=sort, level=level)
-    return per_group(runs.groupBy("bucket"), _bucket_spans, "doc long, variant long, start long, end long", layout=layout)
+    return per_group(runs.groupBy("bucket"), _bucket_spans, _SPANS_DDL, layout=layout)
 
 
 def _crowded_heads(texts: DataFrame, layout: Layout, records: float) -> np.ndarray:
@@ -113,7 +114,7 @@ def _crowded_heads(texts: DataFrame, layout: Layout, records: float) -> np.ndarr
                 heads, counts = np.unique(_digests(data, anchors, layout.head), return_counts=True)
                 yield pa.record_batch({"head": heads.view(np.int64), "records": counts})
 
-    counted = texts.sample(_BALANCE_SAMPLE, seed=0).mapInArrow(count_heads, "head long, records long")
+    counted = per_partition(texts.sample(_BALANCE_SAMPLE, seed=0), count_heads, "head long, records long")
     totals = counted.groupBy("head").agg(F.sum("records").alias("records"))
     crowded = totals.where(F.col("records") > max(records * _BALANCE_SAMPLE, 1)).orderBy(F.desc("records"))
     return np.sort(crowded.limit(_MAX_CROWDED_HEADS).toArrow()["head"].to_numpy().view(np.uint64))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.llm.frames import per_partition
+
 _RECORD = """
     file string, error string, record_id string, record_type string, concurrent_to array<string>, refers_to string,
     url string, date string, start_line string, fields array<struct<name: string, value: string>>,
@@ -53,7 +55,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                         pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, _RECORD)
+    return per_partition(spark.read.format("binaryFile").load(path).select("path", "content"), parse, _RECORD)
 
 
 def _records(content: bytes) -> Iterator[dict]:
