@@ -15,6 +15,7 @@ A tile reports one row per set, not its pairs. Shingles are compared as 64-bit h
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +70,7 @@ def near_duplicate_groups(
         .agg(F.count("*").alias("copies"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first"))
         .select("set", "tag", "n_shingles", "copies", "first.doc_id", "first.text_hash")
     )
-    seated = checkpoint_columns(_blocks(texts, common, exact, shingle_words).join(sets, "tag"))
+    seated = checkpoint_columns(_firm_seats(_blocks(texts, common, exact, shingle_words).join(sets, "tag"), exact))
     found = checkpoint_columns(find_links(seated, texts, exact, shingle_words, tile_sets))
 
     linked = sets.join(found.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
@@ -128,14 +129,16 @@ def _profile(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, _CommonKe
 
 
 def _blocks(texts: DataFrame, common: _CommonKeys, threshold: Fraction, shingle_words: int) -> DataFrame:
-    """Distinct ``block`` and ``tag``, such that any two linked sets are together in some block.
+    """Each ``block`` and ``tag`` with the ``keys`` that put it there; any two linked sets share a block.
 
     Arrange a set's shingles in a ring. Two sets with ``o`` shingles in common and ``d`` apart have at least
     ``o - d`` pairs of neighbours in common, which for linked sets is a share of ``2 * threshold - 1`` of either.
     So the first key that they share, in any fixed order, is among the rest plus one. Common keys come last
     in that order, and where they are needed they name their block at once and stay out of the shuffle.
+
+    Each set offers as many keys more as it and its largest possible partner may later withdraw together.
     """
-    certain = 2 * threshold - 1
+    withheld = 2 * threshold - 1 - _spare_share(threshold) * (1 + 1 / threshold)
     counts, blocks = np.append(common.counts, 0), np.append(common.blocks, 0)
 
     def offer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +148,7 @@ def _blocks(texts: DataFrame, common: _CommonKeys, threshold: Fraction, shingle_
             sort_each(keys, offsets)
             places = _places(keys, common.keys)
             order = np.argsort(owners(offsets) << 40 | counts[places], kind="stable")
-            offered = np.minimum(sizes + -sizes * certain.numerator // certain.denominator + 1, sizes)
+            offered = np.array([min(size - ceil(size * withheld) + 1, size) for size in sizes.tolist()])
             chosen = order[ranges(offsets[:-1], offered)]
             tags, direct = np.repeat(_digests(shingles, offsets)[1], offered), places[chosen] >= 0
             unnamed = pa.nulls(np.count_nonzero(~direct), pa.int64())
@@ -158,7 +161,21 @@ def _blocks(texts: DataFrame, common: _CommonKeys, threshold: Fraction, shingle_
     lowest, highest = F.min("tag").over(of_key), F.max("tag").over(of_key)
     offers = per_partition(texts.select("text"), offer_keys, "key long, tag long, named long")
     block = F.coalesce("named", F.when(lowest < highest, lowest))
-    return offers.select(block.alias("block"), "tag").where("block IS NOT NULL").distinct()
+    seats = offers.withColumn("block", block).where("block IS NOT NULL").groupBy("block", "tag")
+    return seats.agg(F.count("*").alias("keys"), F.bool_or(F.isnotnull("named")).alias("by_common_keys"))
+
+
+def _spare_share(threshold: Fraction) -> Fraction:
+    """The share of its keys that a set may withdraw."""
+    return (2 * threshold - 1) / 24
+
+
+def _firm_seats(seats: DataFrame, threshold: Fraction) -> DataFrame:
+    """Let each set withdraw its spare keys from the blocks where it has fewest, as a mere shared passage gives."""
+    spare = _spare_share(threshold)
+    withdrawn = F.sum("keys").over(Window.partitionBy("tag", "set").orderBy("by_common_keys", "keys", "block"))
+    is_firm = F.col("by_common_keys") | (withdrawn * spare.denominator > F.col("n_shingles") * spare.numerator)
+    return seats.withColumn("firm", is_firm).where("firm").drop("firm", "keys", "by_common_keys")
 
 
 def _keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
