@@ -69,13 +69,16 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def _encode_in_chunks(docs: DataFrame, model: "_Model", chunk_chars: int) -> DataFrame:
-    others = F.struct(F.lit(0).alias(filler := spare_name(docs, "filler")), *map(quoted, docs.drop("text").columns))
+    # The other columns travel as one struct, which Parquet cannot store if it is empty.
+    filler = spare_name(docs, "filler")
+    others = F.struct(F.lit(0).alias(filler), *map(quoted, docs.drop("text").columns))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), others.alias("others"), "text")
     split = with_computed(rows, lambda batch: model.split(batch, chunk_chars), f"chunks array<{_CHUNK}>")
     # Storing the chunks fixes the row numbers, which tell repeated rows apart.
     chunks = checkpoint_columns(
         split.selectExpr("row", "others", "posexplode(chunks) AS (chunk, part)")
         .selectExpr("row", "chunk", "part.*", "IF(chunk = 0, others, NULL) AS others")
+        .repartition("row", "chunk")
     )
     transfers = per_partition(chunks.drop("others"), model.transfers, _TRANSFER)
     borders = transfers.groupBy("row").applyInArrow(_scan, "row long, chunk int, skip int, overhang int")
@@ -137,8 +140,7 @@ class _Model:
         return {"ids": self.lattice.backtrace(batch["text"].to_pylist())}
 
     def spell(self, batch: pa.RecordBatch) -> dict:
-        ids = batch["ids"]
-        return {"text": pa.concat_arrays([self.lattice.spell(ids[row : row + 256]) for row in range(0, len(ids), 256)])}
+        return {"text": self.lattice.spell(batch["ids"])}
 
     def _normalized(self, batch: pa.RecordBatch) -> list[str]:
         texts = batch["text"].cast(pa.binary()).to_pylist()
