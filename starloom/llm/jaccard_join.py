@@ -95,10 +95,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     leading_hash = F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("text_hash")))
     rows, kept_hash = spare_name(docs, "rows"), spare_name(docs, "kept")
     verdicts = groups.groupBy("doc_id").agg(F.count("*").alias(rows), leading_hash.alias(kept_hash))
-    judged = lookup(docs, measure(verdicts.where(f"{rows} > 1 OR {kept_hash} IS NULL")), ["doc_id"], "left", True)
-    contested = judged.where(F.col(kept_hash) == F.xxhash64(text_or_empty()))
-    chosen = first_per_key(contested, ["doc_id"], [F.to_json(F.struct("*"))])
-    return judged.where(F.isnull(rows)).union(chosen).drop(rows, kept_hash)
+    exceptions = measure(verdicts.where(f"{rows} > 1 OR {kept_hash} IS NULL"))
+    judged = lookup(docs, exceptions, ["doc_id"], "left", null_safe=True)
+    kept = judged.where(F.isnull(rows))
+    if not exceptions.rows.where(F.isnotnull(kept_hash)).isEmpty():
+        sharing_an_id = judged.where(F.col(kept_hash) == F.xxhash64(text_or_empty()))
+        kept = kept.union(first_per_key(sharing_an_id, ["doc_id"], [F.to_json(F.struct("*"))]))
+    return kept.drop(rows, kept_hash)
 
 
 def _profile(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, _CommonKeys]:
