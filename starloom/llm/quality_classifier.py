@@ -6,6 +6,7 @@ The model is fitted on a bounded sample of the labelled rows and has a fixed siz
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -84,10 +85,7 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each row's ``score`` from 0 to 1, the chance of label 1. A null text scores as the empty one does."""
-
-        def scores(batch: pa.RecordBatch) -> dict:
-            return {"score": self.machine.probabilities(self.features.of(batch))}
-
+        scores = partial(_scores, features=self.features, machine=self.machine)
         return with_computed(docs, scores, "score double", metadata=_metadata_features(self.features.metadata))
 
 
@@ -132,6 +130,10 @@ def fit_quality_model(
     return QualityModel(features, machine)
 
 
+def _scores(batch: pa.RecordBatch, features: Features, machine: FactorizationMachine) -> dict:
+    return {"score": machine.probabilities(features.of(batch))}
+
+
 def _metadata_features(columns: Sequence[str]) -> Column:
     hashes = (F.xxhash64(F.lit(name), F.col(quoted(name)).cast("string")) for name in columns)
     buckets = (F.pmod(digest, F.lit(_METADATA_BUCKETS)) + _FIRST_METADATA for digest in hashes)

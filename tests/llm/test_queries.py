@@ -1,11 +1,16 @@
 """The production queries on the sample tables, against brute force or held-out labels."""
 
 import hashlib
+import pickle
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm import queries
@@ -26,6 +31,22 @@ QUERIES = (
 )
 
 
+@pytest.fixture(autouse=True)
+def tasks_carry_their_own_code(monkeypatch):
+    """Here the workers can import the package, but on a cluster they need not."""
+    shipped, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer, value):
+        if not isinstance(value, Broadcast):
+            shipped.append(dumps(serializer, value))
+        return dumps(serializer, value)
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", recording)
+    yield
+    load = "import pickle, sys; sys.modules['starloom'] = None; list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    subprocess.run([sys.executable, "-c", load], input=pickle.dumps(shipped), check=True, timeout=120)
+
+
 @pytest.fixture(scope="module")
 def data_dir(samples):
     return str(samples / "sf0.01")
