@@ -37,10 +37,6 @@ _SPAN = np.dtype([("doc", "u8"), ("variant", "i8"), ("start", "i8"), ("end", "i8
 _RUNS = pa.schema({"bucket": pa.int64(), "run": pa.binary(), "spans": pa.binary()})
 _RUNS_DDL = "bucket long, run binary, spans binary"
 _SPANS_DDL = "doc long, variant long, start long, end long"
-_RESULT = """
-    n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>,
-    kept_bytes binary, kept_text string
-"""
 
 
 @dataclass(frozen=True)
@@ -74,10 +70,12 @@ def remove_repeats(docs: DataFrame, window: int = 100, **sizes: int) -> DataFram
     ids_suffice = keyed.groupBy(doc).count().where("count > 1").isEmpty()
     keyed = keyed.withColumn(variant, F.lit(0).cast("long") if ids_suffice else F.crc32(text_or_empty().cast("binary")))
     texts = keyed.select(doc, variant, text_or_empty()).toDF("doc", "variant", "text")
-    packed = F.sort_array(F.collect_list(F.shiftleft("start", 32) + F.col("end")))
-    spans = repeated_spans(texts, window, **sizes).groupBy("doc", "variant").agg(packed)
+    spans = _maximal_spans(repeated_spans(texts, window, **sizes))
     joined = salted_join(keyed, spans.toDF(doc, variant, found), [doc, variant], "left")
-    return with_computed(joined, _cut, _RESULT, spans=F.col(found)).drop(doc, variant, found)
+    marked = joined.withColumn("removed_spans", F.coalesce(found, F.array())).drop(doc, variant, found)
+    cut = with_computed(marked, _cut, "kept_bytes binary, kept_text string", spans=F.col("removed_spans"))
+    size = F.octet_length(text_or_empty()).cast("long")
+    return cut.withColumns({"n_bytes": size, "n_removed": size - F.octet_length("kept_bytes")})
 
 
 def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = 8 << 20, max_fan_out: int = 8192) -> DataFrame:
@@ -104,6 +102,19 @@ def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = 8 << 20, m
     return per_group(runs.groupBy("bucket"), _bucket_spans, _SPANS_DDL, layout=layout)
 
 
+def _maximal_spans(spans: DataFrame) -> DataFrame:
+    """Each document's spans joined. With starts and ends sorted apart, a gap is an end before the next start."""
+    bounds = (F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("start", "end"))
+    return (
+        spans.repartition("doc", "variant")
+        .groupBy("doc", "variant")
+        .agg(*bounds)
+        .withColumn("start", F.expr("filter(starts, (start, at) -> at = 0 OR start > ends[at - 1])"))
+        .withColumn("end", F.expr("filter(ends, (stop, at) -> at = size(ends) - 1 OR stop < starts[at + 1])"))
+        .select("doc", "variant", F.arrays_zip("start", "end"))
+    )
+
+
 def _crowded_heads(texts: DataFrame, layout: Layout, records: float) -> np.ndarray:
     """Digests of the heads with more records than this. A sample will do, since they affect only the balance."""
 
@@ -212,9 +223,19 @@ def _spans(records: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.nda
     return np.rec.fromarrays([records["doc"], records["variant"], anchors - before, anchors + after], _SPAN)
 
 
+def _united(spans: np.ndarray) -> np.ndarray:
+    """The same bytes in as few spans as possible."""
+    spans = spans[np.lexsort((spans["start"], spans["variant"], spans["doc"]))]
+    origins = np.cumsum(changes(spans["doc"]) | changes(spans["variant"])) << 32
+    reached = np.maximum.accumulate(origins + spans["end"])
+    opens = origins + spans["start"] > np.append(0, reached)[:-1]
+    spans["end"][opens] = (reached - origins)[np.roll(opens, -1)]
+    return spans[opens]
+
+
 def _run_rows(runs: list[tuple[int, bytes]], spans: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row per run. Settled spans only need a ride to the end, so every run takes an equal share."""
-    for (bucket, run), share in zip(runs, np.array_split(spans, len(runs)), strict=True):
+    for (bucket, run), share in zip(runs, np.array_split(_united(spans), len(runs)), strict=True):
         yield pa.record_batch([[bucket], [run], [share.tobytes()]], schema=_RUNS)
 
 
@@ -290,21 +311,8 @@ def _digests(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _cut(batch: pa.RecordBatch) -> dict:
-    sizes, removed, kept = [], [], []
-    for text, found in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist(), strict=True):
-        spans, pieces, reached = [], [], 0
-        for start, end in (divmod(packed, 1 << 32) for packed in found or ()):
-            if start > reached or not spans:
-                pieces.append(text[reached:start])
-                spans.append({"start": start})
-            spans[-1]["end"] = reached = max(reached, end)
-        sizes.append(len(text))
-        removed.append(spans)
-        kept.append(b"".join([*pieces, text[reached:]]))
-    return {
-        "n_bytes": sizes,
-        "n_removed": [size - len(rest) for size, rest in zip(sizes, kept, strict=True)],
-        "removed_spans": removed,
-        "kept_bytes": kept,
-        "kept_text": [rest.decode(errors="ignore") for rest in kept],
-    }
+    kept = []
+    for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist(), strict=True):
+        borders = [0, *(border for span in spans for border in span.values()), len(text)]
+        kept.append(b"".join(text[start:end] for start, end in zip(borders[::2], borders[1::2], strict=True)))
+    return {"kept_bytes": kept, "kept_text": [rest.decode(errors="ignore") for rest in kept]}

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from starloom.llm import substring_dedup
 from starloom.llm.arrays import offsets_of
-from starloom.llm.substring_dedup import remove_repeats
+from starloom.llm.substring_dedup import remove_repeats, repeated_spans
 from starloom.llm.suffix_runs import common_prefixes, merge_runs
 from tests.llm.brute_force import passage_cuts
 from tests.llm.support import ODD_TEXTS, frame, prose, reworded, with_clashes
@@ -56,6 +56,12 @@ def test_windows_around_a_very_common_line_are_spread_and_stay_exact(spark, monk
     assert len(found[0]) > 0
 
 
+def test_a_crowded_passage_is_reported_by_few_spans_not_one_per_window(spark):
+    docs = frame(spark, ((n, f"{n:05} {prose(0, 80)} {n:05}") for n in range(3000)))
+    texts = docs.selectExpr("doc_id AS doc", "0L AS variant", "text")
+    assert repeated_spans(texts, 100, bucket_bytes=20_000).count() < 15 * docs.count()
+
+
 def test_very_long_texts(spark):
     long = prose(1, 60_000)
     assert_exact(frame(spark, [(1, long + long[:5000]), (2, reworded(long, 1, 50)), (3, "z" * 140_000)]), 100)
