@@ -117,11 +117,16 @@ def rebatched(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa
             pending.append(batch[start:stop])
             size, start = size + ends[stop] - ends[start], stop
             if size >= text_bytes:
-                yield _joined(pending)
-                pending, size = [], 0
+                yield _drained(pending)
+                size = 0
     if pending:
-        yield _joined(pending)
+        yield _drained(pending)
+    # Workers are reused, and NumPy cannot use what Arrow's allocator holds on to.
+    pa.default_memory_pool().release_unused()
 
 
-def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that its memory is free while that one is worked on."""
+    joined = batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+    batches.clear()
+    return joined

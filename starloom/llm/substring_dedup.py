@@ -29,7 +29,7 @@ from starloom.operators.columns import spare_name
 from starloom.operators.joins import salted_join
 
 _WINDOWS = range(16, 1025)
-_RUN_TEXT_BYTES, _SCAN_BYTES = 24 << 20, 1 << 16
+_RUN_TEXT_BYTES, _SCAN_BYTES = 16 << 20, 1 << 16
 _MAX_PENDING_RECORDS, _MAX_RUN_RECORDS = 1 << 20, 1 << 16
 _BALANCE_SAMPLE, _MAX_CROWDED_HEADS = 1 / 16, 1 << 20
 _SIGN = np.uint64(1 << 63)
@@ -78,7 +78,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, **sizes: int) -> DataFram
     return cut.withColumns({"n_bytes": size, "n_removed": size - F.octet_length("kept_bytes")})
 
 
-def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = 8 << 20, max_fan_out: int = 8192) -> DataFrame:
+def repeated_spans(texts: DataFrame, window: int, bucket_bytes: int = 4 << 20, max_fan_out: int = 16384) -> DataFrame:
     """Ranges of bytes, which may overlap, that cover every window that also starts earlier.
 
     Each non-null ``text`` is identified and ordered by ``doc`` and a 32-bit ``variant``. The result has those two,
