@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.checkpoints import checkpoint
 from starloom.operators.columns import constant_rows, union_by_name
+from starloom.operators.grouping import per_key
 from starloom.operators.joins import with_group_totals
 from starloom.operators.ordered import values_at_ranks
 from starloom.plans.registry.model import (
@@ -32,16 +33,19 @@ def registrations_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Only full vehicle numbers count as ``vehicles``.
     """
     levels = ["year", "month", "kind"]
-    totals = (
-        _fact_rows(spark, data_dir)
-        .selectExpr(*levels, f"IF({HAS_FULL_VIN}, vin, NULL) AS vin")
-        .rollup(*levels)
-        .agg(
-            F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-            F.expr("count(*) AS registrations"),
-            F.expr("count(DISTINCT vin) AS vehicles"),
+    at_depth = [F.expr(f"IF(depth > {place}, {name}, NULL) AS {name}") for place, name in enumerate(levels)]
+
+    def lines_per_vehicle(rows: DataFrame) -> DataFrame:
+        # After ``rollup``, Spark would no longer know that a vehicle's rows lie together, and shuffle every depth.
+        return (
+            rows.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth")
+            .groupBy("vin", "depth", *at_depth)
+            .agg(F.count("*").alias("registrations"))
+            .selectExpr("depth", *levels, "registrations", "bigint(vin IS NOT NULL) AS vehicles")
         )
-    )
+
+    visits = _fact_rows(spark, data_dir).selectExpr(*levels, f"IF({HAS_FULL_VIN}, vin, NULL) AS vin")
+    totals = per_key(visits, ["vin"], lines_per_vehicle, fan_out=len(levels) + 1)
     grand_total_of_nothing = constant_rows(spark, ["depth", "registrations", "vehicles"], [(0, 0, 0)])
     return (
         union_by_name([totals, grand_total_of_nothing])
