@@ -2,6 +2,8 @@
 
 import re
 
+from starloom.operators import learning
+from starloom.operators.checkpoints import checkpoint
 from starloom.operators.grouping import TASK_SETTING, per_key
 from starloom.plans.registry.reports import registrations_rollup
 from tests.odd_rows import registrations
@@ -39,3 +41,20 @@ def test_the_rollup_takes_as_many_tasks_as_its_vehicles_need(spark, tmp_path):
     totals = registrations_rollup(with_small_tasks(spark), folder)
     assert most_tasks(totals) > 25
     assert_same_table(totals.toArrow(), stated(folder, "registrations_rollup"))
+
+
+def test_linking_shuffles_rare_clues_once_and_joins_none(large_scale, monkeypatch):
+    plans = []
+    monkeypatch.setattr(learning, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    rows = large_scale.range(200).selectExpr("id", "IF(id % 10 = 0, NULL, id div 10) AS owner", "id div 10 AS plate")
+    links = learning.link_records(rows, ["id"], "owner", {"plate": ["plate"]}, ["id"], folds=4)
+    assert_rows(links.select("id", "candidate"), [(10 * owner, owner) for owner in range(20)])
+    (votes,) = plans
+    assert "Join" not in votes and votes.count("hashpartitioning(clue") == 1
+
+
+def test_a_very_common_clue_links_only_if_it_has_one_owner(large_scale):
+    owner = "CASE WHEN id < 2 THEN NULL WHEN id % 2 = 0 THEN 0 ELSE id END AS owner"
+    rows = large_scale.range(3000).selectExpr("id", owner, "id % 2 AS plate")
+    links = learning.link_records(rows, ["id"], "owner", {"plate": ["plate"]}, ["id"], folds=4)
+    assert_rows(links, [(0, 0, 1499 / 1501, "plate")])
