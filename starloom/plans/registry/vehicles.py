@@ -8,6 +8,7 @@ from starloom.model import Field, Table
 from starloom.operators.checkpoints import checkpoint, measure
 from starloom.operators.columns import union_by_name
 from starloom.operators.components import connected_components
+from starloom.operators.grouping import per_key
 from starloom.operators.joins import lookup, with_group_totals
 from starloom.operators.ordered import first_per_key, with_previous
 from starloom.operators.spelling import find_slips, with_usual_spelling
@@ -61,16 +62,15 @@ def dedup_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # A minimum per year is a plain number. That of a (year, line) struct would make Spark sort the rows.
     first_lines = ", ".join(f"min(IF(file_year = {year}, line_no, NULL))" for year in sorted(YEARS))
-    return (
-        staged_registrations(spark, data_dir)
-        .groupBy(*COLUMNS)
-        .agg(
+
+    def first_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*COLUMNS).agg(
             F.expr("min(file_year) AS file_year"),
             F.expr(f"coalesce({first_lines}) AS line_no"),
             F.expr("count(*) AS copies"),
         )
-        .select(*LINE, *COLUMNS, "copies")
-    )
+
+    return per_key(staged_registrations(spark, data_dir), COLUMNS, first_copies).select(*LINE, *COLUMNS, "copies")
 
 
 def _in_time() -> WindowSpec:

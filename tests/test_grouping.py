@@ -6,6 +6,7 @@ from starloom.operators import learning
 from starloom.operators.checkpoints import checkpoint
 from starloom.operators.grouping import TASK_SETTING, per_key
 from starloom.plans.registry.reports import registrations_rollup
+from starloom.plans.registry.vehicles import dedup_registrations
 from tests.odd_rows import registrations
 from tests.support import assert_rows, assert_same_table, plan_of, stated, write_raw_tables
 
@@ -58,3 +59,10 @@ def test_a_very_common_clue_links_only_if_it_has_one_owner(large_scale):
     rows = large_scale.range(3000).selectExpr("id", owner, "id % 2 AS plate")
     links = learning.link_records(rows, ["id"], "owner", {"plate": ["plate"]}, ["id"], folds=4)
     assert_rows(links, [(0, 0, 1499 / 1501, "plate")])
+
+
+def test_removing_copies_takes_as_many_tasks_as_the_rows_need(spark, tmp_path):
+    folder = fleet(tmp_path, 1000)
+    firsts = dedup_registrations(with_small_tasks(spark), folder)
+    assert most_tasks(firsts) > 25
+    assert_same_table(firsts.toArrow(), stated(folder, "dedup_registrations"))
