@@ -1,5 +1,7 @@
 """Price suggestions and market segments, learned from the listings with MLlib."""
 
+from itertools import compress
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -63,7 +65,9 @@ def _price_examples(staged: DataFrame) -> DataFrame:
 
 
 def _with_regression(examples: DataFrame) -> DataFrame:
-    inputs = [*_TYPES, *SIZES, *(f"no_{name}" for name in SIZES)]
+    # A size that never varies teaches nothing, and the rounding error in its variance would derail the solver.
+    varies = examples.where("label IS NOT NULL").selectExpr(*(f"min({name}) < max({name})" for name in SIZES)).first()
+    inputs = [*_TYPES, *compress(SIZES, varies), *(f"no_{name}" for name in SIZES)]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
     described = hasher.transform(examples)
     regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(described.where("label IS NOT NULL"))
