@@ -7,25 +7,27 @@ protected, so that no job can renumber one of them on its own.
 """
 
 import logging
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from starloom.model import Lookup, Star, Table
+from starloom.model import Field, Lookup, Star, Table
 from starloom.operators.checkpoints import checkpoint
-from starloom.operators.columns import union_by_name
-from starloom.operators.dimensions import build_lookups
+from starloom.operators.columns import union_by_name, union_labelled
+from starloom.operators.dimensions import Members, build_lookups
 from starloom.operators.integrity import enforce_constraints
 from starloom.operators.star import build_center, dimension_tables, star_join
 from starloom.session import for_each
 from starloom.sinks.member_index import resolve_members
-from starloom.sinks.warehouse import LOADED, Warehouse
+from starloom.sinks.warehouse import LOADED, Draft, Warehouse
 from starloom.storage import exists
 
 FULL_LOAD = "full"
 
 _STALE, _STARTED = "stale", "started"
+_DELIVERY = Field("draft_delivery_no", "int")
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +57,19 @@ def publish_deliveries(
 ) -> None:
     """Like ``publish_star``, but each named delivery keeps a batch of the fact, so that it can be reissued."""
     members = build_lookups(union_by_name(staged.values()), star.lookups)
-    centers = {name: build_center(rows, star, members) for name, rows in staged.items()}
-    _publish_batches(warehouse, star, {}, dimension_tables(warehouse.spark, star, members), centers, other_names)
+    drafts = dict(zip(staged, _draft_centers(warehouse, star, list(staged.values()), members), strict=True))
+    _publish_batches(warehouse, star, {}, dimension_tables(warehouse.spark, star, members), drafts, other_names)
+
+
+def _draft_centers(
+    warehouse: Warehouse, star: Star, staged: Sequence[DataFrame], members: Mapping[Lookup, Members]
+) -> list[Draft]:
+    """All deliveries share one join, so that a large dimension is shuffled once and not once for each."""
+    if len(staged) == 1:
+        return [warehouse.draft(star.table, build_center(staged[0], star, members))]
+    labelled = union_labelled(dict(enumerate(staged)), _DELIVERY.name)
+    center = build_center(labelled, replace(star, parts=(*star.parts, _DELIVERY)), members)
+    return warehouse.drafts(star.table, center, _DELIVERY, len(staged))
 
 
 def revise_star(warehouse: Warehouse, star: Star, dimensions: Mapping[Table, DataFrame], center: DataFrame) -> None:
@@ -66,7 +79,7 @@ def revise_star(warehouse: Warehouse, star: Star, dimensions: Mapping[Table, Dat
     """
     stored, deliveries = read_star(warehouse, star), loaded_deliveries(warehouse, star)
     revised = {table: checkpoint(rows) for table, rows in dimensions.items()}
-    _publish_batches(warehouse, star, stored, revised, {FULL_LOAD: center}, deliveries)
+    _publish_batches(warehouse, star, stored, revised, {FULL_LOAD: warehouse.draft(star.table, center)}, deliveries)
 
 
 def _publish_batches(
@@ -74,11 +87,10 @@ def _publish_batches(
     star: Star,
     stored: Mapping[Table, DataFrame],
     dimensions: Mapping[Table, DataFrame],
-    centers: Mapping[str, DataFrame],
+    drafts: Mapping[str, Draft],
     deliveries: Iterable[str],
 ) -> None:
     """The central table is written only once: as drafts, which are checked and then moved into place."""
-    drafts = for_each(warehouse.spark, lambda batch: warehouse.draft(star.table, centers[batch]), centers)
     enforce_constraints({**stored, **dimensions, star.table: union_by_name(each.rows for each in drafts.values())})
     first, *others = drafts
     with _replacing(warehouse, [*dimensions, star.table], {*drafts, *deliveries} - {FULL_LOAD}):

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.syntax import first_label, quoted
 from starloom.functions.text import null_if_missing
-from starloom.operators.checkpoints import checkpoint_columns
 from starloom.operators.columns import computed_once, map_cells, require_columns
 from starloom.operators.staging import MALFORMED, MALFORMED_REASON
 from starloom.sources.csv_records import read_records
 from starloom.sources.csv_text import Dialect
-from starloom.storage import list_names
+from starloom.storage import fresh_folder, list_names
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +49,9 @@ def read_csv(
         "record_no", *cells, f"IF({reason} IS NULL, NULL, record) AS {MALFORMED}", f"{reason} AS {MALFORMED_REASON}"
     )
     require_columns(rows, kept)
-    return checkpoint_columns(rows)
+    stored = fresh_folder(spark, "records")
+    rows.write.parquet(stored, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(stored)
 
 
 def read_regular_csv(spark: SparkSession, path: str, dialect: Dialect, line_end: str | None = None) -> DataFrame:
