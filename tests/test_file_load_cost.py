@@ -3,6 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark.sql import SparkSession
+
 from starloom.model import Field, Lookup, Star
 from starloom.operators import joins
 from starloom.operators.sorting import sort_packed
@@ -39,6 +41,14 @@ def test_a_file_keeps_its_splits_when_the_parallelism_changes(spark, tmp_path):
     assert_rows(records.where("record_no > 0"), [(key + 1, f'{key},"a\n\nb"', False) for key in range(50)])
 
 
+def test_a_file_is_read_with_the_settings_that_a_running_session_was_given(spark, tmp_path):
+    settings = {"spark.checkpoint.dir": str(tmp_path / "shared"), "spark.starloom.taskBytes": "4096"}
+    session = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, settings)
+    records = read_records(session, notes_file(tmp_path, 5), Dialect())
+    assert_rows(records.where("record_no > 0"), [(key + 1, f'{key},"a\n\nb"', False) for key in range(5)])
+    assert {name: records.sparkSession.conf.get(name) for name in settings} == settings
+
+
 def test_deliveries_share_one_shuffle_of_a_large_dimension(large_scale, tmp_path, monkeypatch):
     shuffles, salted_join = [], joins.salted_join
     monkeypatch.setattr(joins, "salted_join", lambda *arguments: shuffles.append(1) or salted_join(*arguments))
